@@ -1,0 +1,211 @@
+"""Load, repair and query a merchant-payments warehouse."""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from tillstar.functions.dates import TRAILING_DAYS, utc_now, utc_today
+from tillstar.models import forecast, rejection, segments
+from tillstar.plans import repair, upsert
+from tillstar.plans.facts import backfill
+from tillstar.plans.landing import land
+from tillstar.plans.nightly import load_extract, run_nightly
+from tillstar.plans.setup import initialise
+from tillstar.reports import (
+    audits,
+    estimates,
+    history,
+    identity,
+    kpis,
+    loads,
+    merchants,
+    payments,
+    serving,
+    star,
+)
+from tillstar.schema import CORE_TABLES, KPI_REQUESTS, PAYMENTS
+from tillstar.session import build_session
+from tillstar.sources.export import Export
+from tillstar.sources.warehouse import Warehouse
+
+REPORTS = {
+    "repeated-keys": audits.key_violations,
+    "orphaned-facts": audits.orphaned_facts,
+    "column-profiles": audits.column_profiles,
+    "history-findings": history.history_findings,
+    "change-log": history.change_log,
+    "key-resolution": loads.key_resolution,
+    "reload-preview": loads.reload_preview,
+    "skipped-payments": loads.skipped_payments,
+    "reconciliation": loads.reconciliation,
+    "payment-view": star.payment_view,
+    "payment-mix": star.payment_mix,
+    "weekly-trend": merchants.weekly_trend,
+    "cohort-retention": merchants.cohort_retention,
+    "concentration": merchants.concentration,
+    "top-rejected": merchants.top_rejected,
+    "identity-groups": identity.identity_groups,
+    "near-duplicates": identity.near_duplicates,
+    "ingestion-lags": payments.ingestion_lags,
+    "status-transitions": payments.status_transitions,
+    "duplicate-charges": payments.duplicate_charges,
+    "recoveries": payments.recoveries,
+    "amount-outliers": payments.amount_outliers,
+    "audit-sample": payments.audit_sample,
+    "amount-quantiles": estimates.amount_quantiles,
+    "dominant-keys": estimates.dominant_keys,
+    "propagated-risk": rejection.propagated_risk,
+    "segments": segments.segment_merchants,
+}
+DATED_REPORTS = {
+    "kpis": kpis.merchant_kpis,
+    "first-version-gap": kpis.first_version_gap,
+    "late-data-drift": kpis.late_data_drift,
+    "rejection-spikes": kpis.rejection_spikes,
+    "activity-spells": merchants.activity_spells,
+    "forecast": forecast.forecast_week,
+}
+REPAIRS = {
+    "deduplicate": lambda draft, _: repair.deduplicate_facts(draft),
+    "rekey": lambda draft, _: repair.rekey_facts(draft),
+    "recluster": lambda draft, _: repair.recluster_facts(draft),
+    "timeline": lambda draft, _: repair.write_timeline(draft),
+    "fill-placeholders": repair.fill_placeholders,
+}
+
+
+def _init(warehouse: Warehouse, args: Namespace) -> None:
+    if args.from_export:
+        export = Export(warehouse.spark, args.from_export)
+        export.working_copy(*CORE_TABLES, location=warehouse.location)
+    initialise(warehouse, args.run_time)
+
+
+def _load(warehouse: Warehouse, args: Namespace) -> None:
+    paths = (args.merchants, args.payments, warehouse.location)
+    report = run_nightly(warehouse.spark, *paths, args.run_time, args.all_or_nothing)
+    print(json.dumps(report.summary(), default=str))
+
+
+def _resume(warehouse: Warehouse, args: Namespace) -> None:
+    print(json.dumps(load_extract(warehouse, args.run_time).summary(), default=str))
+
+
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    with warehouse.transaction() as draft:
+        backfill(draft, args.first, args.last, args.run_time)
+
+
+def _upsert(warehouse: Warehouse, args: Namespace) -> None:
+    with warehouse.transaction() as draft:
+        land(draft, PAYMENTS, args.payments)
+        upsert.upsert_facts(draft, args.run_time)
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    with warehouse.transaction() as draft:
+        REPAIRS[args.name](draft, args.run_time)
+
+
+def _restore(warehouse: Warehouse, args: Namespace) -> None:
+    warehouse.restore(args.release)
+
+
+def _unused(warehouse: Warehouse, args: Namespace) -> None:
+    for folder in warehouse.unused_folders(args.keep):
+        print(folder)
+
+
+def _merchant(warehouse: Warehouse, args: Namespace) -> None:
+    figures = kpis.kpis_of(warehouse.release(), args.merchant_id, args.as_of, args.days)
+    documents = serving.kpi_documents(figures).collect()
+    if not documents:
+        raise SystemExit(f"no merchant has the id {args.merchant_id}")
+    for document in documents:
+        print(document.body)
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    serving.export_documents(warehouse.release(), args.as_of, args.folder)
+
+
+def _answer(warehouse: Warehouse, args: Namespace) -> None:
+    requests = warehouse.spark.read.schema(KPI_REQUESTS.ddl).parquet(args.requests)
+    _deliver(serving.answer_requests(requests, warehouse.release()), args.out)
+
+
+def _report(warehouse: Warehouse, args: Namespace) -> None:
+    release = warehouse.release(args.release)
+    if args.name in DATED_REPORTS:
+        _deliver(DATED_REPORTS[args.name](release, args.as_of), args.out)
+    else:
+        _deliver(REPORTS[args.name](release), args.out)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=False)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillstar", description=__doc__)
+    parser.add_argument("warehouse", help="the warehouse's folder")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    timed, dated, shown = (ArgumentParser(add_help=False) for _ in range(3))
+    timed.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
+    dated.add_argument("--as-of", type=date.fromisoformat, default=utc_today())
+    shown.add_argument("--out", help="a new folder for the result; else its first rows are shown")
+
+    def command(name: str, run: Callable, purpose: str, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose, parents=shared)
+        added.set_defaults(run=run)
+        return added
+
+    added = command("init", _init, "create the tables that are absent", timed)
+    added.add_argument("--from-export", help="start from these tables; their files stay in use")
+    added = command("load", _load, "apply a delivery of CSV files", timed)
+    added.add_argument("--merchants", required=True, help="a file, folder or pattern")
+    added.add_argument("--payments", required=True, help="a file, folder or pattern")
+    added.add_argument("--all-or-nothing", action="store_true", help="publish the star only once")
+    command("resume", _resume, "finish a load that stopped after landing", timed)
+    added = command("backfill", _backfill, "reload a range of dates from the mirror", timed)
+    added.add_argument("first", type=date.fromisoformat)
+    added.add_argument("last", type=date.fromisoformat)
+    added = command("upsert", _upsert, "merge CSV files that hold only part of a date", timed)
+    added.add_argument("--payments", required=True, help="a file, folder or pattern")
+    added = command("repair", _repair, "mend the stored facts or merchant history", timed)
+    added.add_argument("name", choices=REPAIRS)
+    added = command("restore", _restore, "publish an earlier release again")
+    added.add_argument("release", type=int)
+    added = command("unused", _unused, "list the folders that only old releases use")
+    added.add_argument("--keep", type=int, required=True, help="how many releases stay readable")
+    added = command("merchant", _merchant, "print one merchant's four KPIs as JSON", dated)
+    added.add_argument("merchant_id")
+    added.add_argument("--days", type=int, default=TRAILING_DAYS)
+    added = command("export", _export, "write every merchant's KPIs as JSON lines", dated)
+    added.add_argument("folder")
+    added = command("answer", _answer, "answer a Parquet table of KPI requests", shown)
+    added.add_argument("requests")
+    added = command("report", _report, "run a report", dated, shown)
+    added.add_argument("name", choices=[*DATED_REPORTS, *REPORTS])
+    added.add_argument("--release", type=int, help="read this release instead of the latest")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.INFO)
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if args.run not in (_init, _load) and not warehouse.release().number:
+        raise SystemExit(f"there is no warehouse at {warehouse.location}")
+    args.run(warehouse, args)

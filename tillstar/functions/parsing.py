@@ -40,12 +40,14 @@ def without_null_marker(text: Column) -> Column:
 
 def parse_date(text: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
     """The real day that the text names in one of ``formats``."""
-    return F.coalesce(
+    parsed = F.coalesce(
         *(
             F.when(has_shape(text, shape), F.try_to_date(text, date_format))
             for date_format, shape in formats.items()
         )
     )
+    # Spark accepts the year 0000, which no calendar has.
+    return F.when(F.year(parsed) > 0, parsed)
 
 
 def parse_field(text: Column, field: Field) -> Column:

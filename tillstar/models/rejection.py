@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.graph import spread_scores
-from tillstar.operators.joins import join_unique
+from tillstar.operators.joins import broadcast_if_tiny, join_unique
 from tillstar.schema import DERIVED, PAYMENTS, REJECTED, Field, Table
 from tillstar.session import run_together
-from tillstar.sources.scratch import local_rows
+from tillstar.sources.scratch import local_rows, stage
 from tillstar.sources.warehouse import Draft, Tables
 
 # Whose records count, each with the expected rejections it takes to half believe one.
@@ -46,8 +46,8 @@ SIZE = "ln(1 + abs(payment_amount))"
 
 def labelled(payments: DataFrame) -> DataFrame:
     """What the model needs of complete payments, with the label ``rejected``."""
-    rejected = (F.col("status") == REJECTED).alias("rejected")
-    return payments.select("payment_id", "payment_date", "payment_amount", *PRIOR_STRENGTH, rejected)
+    label = (F.col("status") == REJECTED).alias("rejected")
+    return payments.select("payment_id", "payment_date", "payment_amount", *PRIOR_STRENGTH, label)
 
 
 def fit(draft: Draft, history: DataFrame) -> None:
@@ -59,11 +59,11 @@ def fit(draft: Draft, history: DataFrame) -> None:
     method_rates = draft.read(TRACK_RECORDS["payment_method"]).selectExpr(
         "payment_method", "rejections / payments AS expected"
     )
-    examples = join_unique(examples, method_rates, ["payment_method"])
+    examples = examples.join(broadcast_if_tiny(method_rates), "payment_method")
     steps = (partial(_store_record, draft, p, examples) for p in ("merchant_id", "customer_id"))
     run_together(draft.spark, *steps)
     features = _with_features(examples, draft, own_rejections="label", own_expected="expected")
-    draft.replace(RISK_WEIGHTS, _fitted_weights(features.select("label", *FEATURES)))
+    draft.replace(RISK_WEIGHTS, _fitted_weights(stage(features.select("label", *FEATURES))))
 
 
 def score(tables: Tables, payments: DataFrame) -> DataFrame:
@@ -112,17 +112,18 @@ def _with_features(
 ) -> DataFrame:
     """A training payment's own part is taken out of the records, or they would leak its label."""
     features = {"size": SIZE, "relative_size": f"{SIZE} - merchant_id_record.usual_size"}
+    joined = payments
     for party, strength in PRIOR_STRENGTH.items():
         record = f"{party}_record"
         records = tables.read(TRACK_RECORDS[party]).select(
             party, F.struct("rejections", "expected", "usual_size").alias(record)
         )
-        payments = join_unique(payments, records, [party])
+        joined = join_unique(joined, records, [party], keys_like=payments)
         features[f"{party}_effect"] = (
             f"ln(({record}.rejections - {own_rejections} + {strength})"
             f" / ({record}.expected - {own_expected} + {strength}))"
         )
-    return payments.withColumns({name: F.zeroifnull(F.expr(sql)) for name, sql in features.items()})
+    return joined.withColumns({name: F.zeroifnull(F.expr(sql)) for name, sql in features.items()})
 
 
 def _fitted_weights(examples: DataFrame) -> DataFrame:
@@ -130,12 +131,11 @@ def _fitted_weights(examples: DataFrame) -> DataFrame:
     # One neutral example of each label keeps the fit defined when the history lacks a label.
     neutral = local_rows(
         spark,
-        ({"label": label, **dict.fromkeys(FEATURES, 0.0)} for label in (0, 1)),
+        ([label] + [0.0] * len(FEATURES) for label in (0, 1)),
         ", ".join(["label int", *(f"{name} double" for name in FEATURES)]),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(regParam=0.001, tol=1e-5)
     model = regression.fit(assembler.transform(examples.union(neutral)))
-    terms = {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray()))}
-    rows = ({"term": term, "weight": float(weight)} for term, weight in terms.items())
-    return local_rows(spark, rows, RISK_WEIGHTS.ddl)
+    weights = [(INTERCEPT, model.intercept), *zip(FEATURES, model.coefficients.toArray().tolist())]
+    return local_rows(spark, weights, RISK_WEIGHTS.ddl)

@@ -65,8 +65,9 @@ def segment_merchants(tables: Tables, segments: int = 5, starts: int = 4) -> Dat
         for name, (mean, spread) in zip(FEATURES, scales)
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    # The block solver fails when there are fewer distinct points than segments.
     runs = (
-        KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment")
+        KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row", predictionCol="segment")
         for seed in range(starts)
     )
     models = run_together(points.sparkSession, *(partial(run.fit, points) for run in runs))

@@ -46,7 +46,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     # With a count of no nulls each, the columns of an empty table are reported too.
     blanks = local_rows(
         rows.sparkSession,
-        ({"column_name": name, "count": 0} for name in rows.columns),
+        ((name, None, 0) for name in rows.columns),
         "column_name string, value string, count bigint",
     )
     return (

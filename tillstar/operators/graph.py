@@ -7,8 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_unique, salted_join
-from tillstar.operators.skew import hot_key_pieces
+from tillstar.operators.joins import join_unique, joined_often
 from tillstar.sources.scratch import stage
 
 
@@ -76,21 +75,13 @@ def spread_scores(links: DataFrame, passes: int, kept_share: float) -> DataFrame
             F.avg("value").alias("base"),
         )
     )
-    node_pieces, hub_pieces = hot_key_pieces(shared, ["node"]), hot_key_pieces(shared, ["hub"])
     mean_of_hubs = F.expr("(own_hubs * score + coalesce(received, 0)) / links")
     next_score = kept_share * F.col("base") + (1 - kept_share) * mean_of_hubs
     scores = nodes.withColumn("score", F.col("base"))
-    for _ in range(passes):
-        hub_scores = (
-            salted_join(shared, scores.select("node", "score"), ["node"], node_pieces)
-            .groupBy("hub")
-            .agg(F.avg("score").alias("score"))
-        )
-        received = (
-            salted_join(shared, hub_scores, ["hub"], hub_pieces)
-            .groupBy("node")
-            .agg(F.sum("score").alias("received"))
-        )
-        updated = scores.join(received, "node", "left").withColumn("score", next_score)
-        scores = stage(updated.drop("received"))
+    with joined_often(shared, ["node"]) as from_nodes, joined_often(shared, ["hub"]) as from_hubs:
+        for _ in range(passes):
+            at_hubs = from_nodes(scores.select("node", "score")).groupBy("hub")
+            at_nodes = from_hubs(at_hubs.agg(F.avg("score").alias("score"))).groupBy("node")
+            updated = scores.join(at_nodes.agg(F.sum("score").alias("received")), "node", "left")
+            scores = stage(updated.withColumn("score", next_score).drop("received"))
     return scores.drop("own_hubs")

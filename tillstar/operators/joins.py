@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import hot_key_pieces
+from tillstar.sources.scratch import stage
 
 TINY_BYTES = 1 << 20
-SALT = "_salt"
+SALT, BLOCK = "_salt", "_block"
+
+# Ids that differ only in this many low bits form a block.
+BLOCK_BITS = 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,25 +34,64 @@ def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
 
 
 def join_unique(
-    rows: DataFrame, unique: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    unique: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with at most one row per key; inner, left, semi or anti.
 
     A small table is broadcast. Otherwise the hot keys of ``rows`` are salted, and only their
-    partners are repeated. Finding them reads the keys once more, so ``rows`` should be stored
-    or staged.
+    partners are repeated. Finding them reads the keys once more. If ``rows`` are costly to compute,
+    pass the stored or staged rows that they got their keys from as ``keys_like``.
     """
-    pieces = None if fits_broadcast(unique) else hot_key_pieces(rows, on)
-    return salted_join(rows, unique, on, pieces, how)
-
-
-def salted_join(
-    rows: DataFrame, unique: DataFrame, on: Sequence[str], pieces: Column | None, how: str = "inner"
-) -> DataFrame:
-    """Join with each key cut into the ``pieces`` that ``hot_key_pieces`` found for ``rows``."""
+    sampled = rows if keys_like is None else keys_like
+    pieces = None if fits_broadcast(unique) else hot_key_pieces(sampled, on)
     if pieces is None:
         return rows.join(unique, list(on), how)
+    return _salted(rows, pieces).join(_repeated(unique, pieces), [*on, SALT], how).drop(SALT)
+
+
+@contextmanager
+def joined_often(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``join_unique`` for a loop: staged ``rows`` are shuffled once and cached."""
+    pieces = hot_key_pieces(rows, on)
+    keys = list(on) if pieces is None else [*on, SALT]
+    spread = rows if pieces is None else _salted(rows, pieces)
+    held = spread.repartition(*keys).sortWithinPartitions(*keys).persist()
+
+    def join(unique: DataFrame) -> DataFrame:
+        return held.join(unique if pieces is None else _repeated(unique, pieces), keys).drop(SALT)
+
+    try:
+        yield join
+    finally:
+        held.unpersist()
+
+
+def rows_with_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of a long history whose integer id is one of the unique ids in staged ``wanted``.
+
+    If those are too many to broadcast, the history is first narrowed to their range, which skips
+    whole files, and to their blocks. Ids that are issued in sequence leave little of it to shuffle.
+    """
+    ids = wanted.select(column)
+    if not fits_broadcast(ids):
+        block = F.shiftright(column, BLOCK_BITS)
+        blocks = stage(ids.select(block.alias(BLOCK)).distinct())
+        low, high = blocks.agg(F.zeroifnull(F.min(BLOCK)), F.zeroifnull(F.max(BLOCK))).first()
+        in_range = F.col(column).between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1)
+        history = history.where(in_range)
+        if fits_broadcast(blocks):
+            history = history.join(blocks, block == F.col(BLOCK), "semi")
+    return join_unique(history, ids, [column], "semi")
+
+
+def _salted(rows: DataFrame, pieces: Column) -> DataFrame:
     # The input partition tells identical rows apart, and stays the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    repeated = unique.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn(SALT, salt).join(repeated, [*on, SALT], how).drop(SALT)
+    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+
+
+def _repeated(unique: DataFrame, pieces: Column) -> DataFrame:
+    return unique.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -15,7 +15,8 @@ from tillstar.sources.warehouse import Tables
 
 def highest_key(stored: DataFrame, key: str) -> int:
     """The greatest key issued so far, 0 for an empty table."""
-    return stored.agg(F.zeroifnull(F.max(key))).first()[0]
+    highest = stored.select(key).orderBy(F.desc(key)).first()
+    return highest[0] if highest else 0
 
 
 def issue_keys(new: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> Numbered:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.records import any_null
 from tillstar.schema import PAYMENTS, Table
 
-# A payment's last word is its latest row; the other columns only make ties come out the same way.
-PAYMENT_PRECEDENCE = (
-    "ingestion_date",
-    *(name for name in PAYMENTS.columns if name not in ("payment_id", "ingestion_date")),
-)
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the columns ``by``, nulls lowest.
@@ -32,6 +26,16 @@ def complete_rows(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(~any_null(table.required_columns))
 
 
+def payment_precedence(columns: Collection[str]) -> list[str]:
+    """The order of a payment's rows: the latest is the greatest, and the rest only settles ties."""
+    others = (name for name in PAYMENTS.columns if name not in ("payment_id", "ingestion_date"))
+    return ["ingestion_date", *(name for name in others if name in columns)]
+
+
 def latest_payments(payments: DataFrame) -> DataFrame:
-    """One row per payment: the latest complete one, which supersedes those sent before."""
-    return greatest_per_key(complete_rows(payments, PAYMENTS), ["payment_id"], PAYMENT_PRECEDENCE)
+    """One row per payment: the latest complete one, which supersedes those sent before.
+
+    ``customer_id`` settles ties last. Callers with no use for it drop it first, to shuffle less.
+    """
+    complete = complete_rows(payments, PAYMENTS)
+    return greatest_per_key(complete, ["payment_id"], payment_precedence(payments.columns))

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import shuffle_partitions
+
 SAMPLE_SHARE = 0.01
 # With fewer sampled rows, a key is too light to matter and its estimate too noisy to trust.
 MIN_SAMPLED_ROWS = 20
@@ -22,7 +24,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     there are partitions are hot. None means that no key is. The estimate comes from a sample and
     only decides where rows are processed, never what the result is.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     digest = F.xxhash64(*keys)
     sample = rows.select(digest.alias("digest")).sample(SAMPLE_SHARE, seed=0)
     heaviest = sample.rollup("digest").count().orderBy(F.desc("count"), "digest")

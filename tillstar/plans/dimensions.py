@@ -14,8 +14,8 @@ from tillstar.operators.history import daily_records, expire_versions, new_versi
 from tillstar.operators.keys import issue_keys, unseen_names
 from tillstar.operators.ordering import Numbered
 from tillstar.operators.validity import placeholders_for
-from tillstar.plans.watermark import is_new, read_watermark
-from tillstar.schema import DIM_MERCHANT, LOOKUPS, MERCHANT, MERCHANTS, PAYMENTS, Lookup
+from tillstar.plans.watermark import new_payments
+from tillstar.schema import DIM_MERCHANT, LOOKUPS, MERCHANT, MERCHANTS, Lookup
 from tillstar.session import run_together
 from tillstar.sources.warehouse import Draft
 
@@ -51,8 +51,7 @@ def extend_lookups(draft: Draft, payments: DataFrame, run_time: datetime) -> Nam
 
 def load_lookups(draft: Draft, run_time: datetime) -> NamesAdded:
     """Extend both lookups from the mirrored payments that are newer than the watermark."""
-    delta = draft.read(PAYMENTS).where(is_new(read_watermark(draft)))
-    return extend_lookups(draft, delta, run_time)
+    return extend_lookups(draft, new_payments(draft), run_time)
 
 
 def key_versions(versions: DataFrame, stored: DataFrame, run_time: datetime) -> Numbered:

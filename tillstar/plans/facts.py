@@ -16,19 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day, days_between, moment, on_days
-from tillstar.operators.joins import join_unique
+from tillstar.operators.joins import join_unique, rows_with_ids
 from tillstar.operators.keys import with_lookup_keys
 from tillstar.operators.latest import complete_rows, latest_payments
 from tillstar.operators.validity import coverage
 from tillstar.plans.dimensions import NamesAdded, add_placeholders, extend_lookups
+from tillstar.plans.quarantine import quarantine_incomplete
 from tillstar.plans.watermark import is_new
-from tillstar.schema import DIM_MERCHANT, FACT_PAYMENTS, MERCHANT, PAYMENTS
+from tillstar.schema import DIM_MERCHANT, FACT_PAYMENTS, MERCHANT, MERCHANT_DAY, PAYMENTS
 from tillstar.session import run_together
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft, Tables
 
-MERCHANT_DAY = ["merchant_id", "payment_date"]
-
 
 class DayIntake(NamedTuple):
     rows: int
@@ -37,7 +36,7 @@ class DayIntake(NamedTuple):
 
 @dataclass(frozen=True)
 class Intake:
-    """Staged payments, one row per id, and what they hold for each payment date."""
+    """The payments to load, staged and one row per id, and what they hold for each date."""
 
     payments: DataFrame
     days: Mapping[date, DayIntake]
@@ -45,15 +44,12 @@ class Intake:
     @classmethod
     def of(cls, staged: DataFrame) -> Intake:
         per_day = staged.groupBy("payment_date").agg(F.count("*"), F.max("ingestion_date"))
-        return cls(staged, {row[0]: DayIntake(*row[1:]) for row in per_day.collect()})
+        return cls(staged, {on: DayIntake(*held) for on, *held in per_day.collect()})
 
     def only(self, days: Collection[date]) -> Intake:
-        kept = {day: self.days[day] for day in days if day in self.days}
+        kept = {on: self.days[on] for on in days if on in self.days}
         return Intake(self.payments.where(on_days("payment_date", kept)), kept)
 
-    def days_changed_since(self, watermark: date) -> list[date]:
-        return [day for day, held in self.days.items() if (held.last_ingested or date.min) > watermark]
-
     @property
     def last_ingested(self) -> date | None:
         return max(filter(None, (held.last_ingested for held in self.days.values())), default=None)
@@ -67,21 +63,21 @@ class FactLoad:
     placeholder_keys: range = range(0)
     deleted: Mapping[date, int] = field(default_factory=dict)
     inserted: Mapping[date, int] = field(default_factory=dict)
-    last_ingested: date | None = None
 
 
-def mirrored_intake(tables: Tables) -> Intake:
+def whole_intake(tables: Tables) -> Intake:
     """The last word on every payment in the mirror."""
-    return Intake.of(stage(latest_payments(tables.read(PAYMENTS)).drop("customer_id")))
+    return Intake.of(stage(latest_payments(tables.read(PAYMENTS).drop("customer_id"))))
 
 
-def reload_changed_dates(draft: Draft, watermark: date, run_time: datetime) -> FactLoad:
-    """Rebuild each payment date that has a row ingested after the watermark."""
-    if complete_rows(draft.read(PAYMENTS), PAYMENTS).where(is_new(watermark)).isEmpty():
-        return FactLoad()
-    intake = mirrored_intake(draft)
-    changed = intake.days_changed_since(watermark)
-    return load_facts(draft, intake.only(changed), changed, run_time)
+def changed_intake(tables: Tables, watermark: date) -> Intake:
+    """All payments, old and new, of the dates on which one was ingested after the watermark."""
+    delta = complete_rows(tables.read(PAYMENTS), PAYMENTS).where(is_new(watermark))
+    if delta.isEmpty():
+        return Intake(delta.drop("customer_id"), {})
+    whole = whole_intake(tables)
+    latest = {on: held.last_ingested for on, held in whole.days.items() if held.last_ingested}
+    return whole.only([on for on, ingested in latest.items() if ingested > watermark])
 
 
 def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactLoad:
@@ -91,8 +87,9 @@ def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactL
     """
     if first > last:
         raise ValueError(f"the range ends on {last}, before it begins on {first}")
+    quarantine_incomplete(draft, PAYMENTS)
     days = days_between(first, last)
-    return load_facts(draft, mirrored_intake(draft).only(days), days, run_time)
+    return load_facts(draft, whole_intake(draft).only(days), days, run_time)
 
 
 def load_facts(
@@ -102,18 +99,19 @@ def load_facts(
 
     The dimensions first gain whatever names and placeholders the payments need.
     """
+    if not intake.days and not cleared:
+        return FactLoad()
     payments = intake.payments
-    names, (day_keys, placeholder_keys), deleted = run_together(
+    names, (day_keys, placeholder_keys), (superseded, deleted) = run_together(
         draft.spark,
         partial(extend_lookups, draft, payments, run_time),
         partial(merchant_keys_by_day, draft, payments, run_time),
-        partial(count_replaced, draft, payments, cleared),
+        partial(find_replaced, draft, payments, cleared),
     )
-    keyed = join_unique(payments, day_keys, MERCHANT_DAY, "inner")
-    touched = {*deleted, *intake.days}
-    restate(draft, as_facts(keyed, draft, run_time), payments, cleared, touched)
-    inserted = {day: held.rows for day, held in intake.days.items()}
-    return FactLoad(names, placeholder_keys, deleted, inserted, intake.last_ingested)
+    facts = as_facts(join_unique(payments, day_keys, MERCHANT_DAY), draft, run_time)
+    restate(draft, facts, superseded, cleared, touched={*deleted, *intake.days})
+    inserted = {on: held.rows for on, held in intake.days.items()}
+    return FactLoad(names, placeholder_keys, deleted, inserted)
 
 
 def merchant_keys_by_day(
@@ -122,14 +120,15 @@ def merchant_keys_by_day(
     """The ``merchant_fk`` of each merchant and payment date, and the keys of new placeholders."""
     days = coverage(payments, draft.read(DIM_MERCHANT), MERCHANT, "payment_date")
     added = add_placeholders(draft, days, run_time)
-    found = days.where("matches > 0").select(*MERCHANT_DAY, "version")
-    inferred = (
-        days.where("matches = 0")
-        .join(added.rows, "merchant_id")
-        .where("payment_date BETWEEN from_date AND to_date")
-        .select(*MERCHANT_DAY, "merchant_pk")
-    )
-    return stage(found.union(inferred).withColumnRenamed("version", "merchant_fk")), added.numbers
+    keys = days.where("matches > 0").selectExpr(*MERCHANT_DAY, "version AS merchant_fk")
+    if added.numbers:
+        inferred = (
+            days.where("matches = 0")
+            .join(added.rows, "merchant_id")
+            .where("payment_date BETWEEN from_date AND to_date")
+        )
+        keys = keys.union(stage(inferred.select(*MERCHANT_DAY, "merchant_pk")))
+    return keys, added.numbers
 
 
 def as_facts(keyed: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
@@ -141,35 +140,33 @@ def as_facts(keyed: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
     return with_lookup_keys(keyed, tables).withColumns(stamps).select(*FACT_PAYMENTS.columns)
 
 
-def count_replaced(
+def find_replaced(
     tables: Tables, payments: DataFrame, cleared: Collection[date]
-) -> dict[date, int]:
-    """Per date, how many stored facts lie on a cleared date or have the id of one of the payments.
+) -> tuple[DataFrame, dict[date, int]]:
+    """The payments' ids that are stored outside the cleared dates, and the facts to go per date.
 
     A correction can move a payment to another date, so its old row is looked for on all of them.
     Only the id column is read for that.
     """
     stored = tables.read(FACT_PAYMENTS).select("payment_id", "payment_date")
     is_cleared = on_days("payment_date", cleared)
-    ids = payments.select("payment_id")
-    superseded = join_unique(stored.where(~is_cleared), ids, ["payment_id"], "semi")
-    replaced = stored.where(is_cleared).unionByName(superseded)
-    return dict(replaced.groupBy("payment_date").count().collect())
+    elsewhere = stage(rows_with_ids(stored.where(~is_cleared), payments, "payment_id"))
+    per_date = stored.where(is_cleared).unionByName(elsewhere).groupBy("payment_date").count()
+    return elsewhere.select("payment_id").distinct(), dict(per_date.collect())
 
 
 def restate(
     draft: Draft,
     facts: DataFrame,
-    payments: DataFrame,
+    superseded: DataFrame,
     cleared: Collection[date],
     touched: Collection[date],
 ) -> None:
-    """Rewrite the ``touched`` dates, those that gain or lose a fact, with the payments' ``facts``.
+    """Rewrite the ``touched`` dates, those that gain or lose a fact, with the new ``facts``.
 
-    On dates that are not ``cleared``, the facts of all other payments are carried over unchanged.
+    A date that is not ``cleared`` also keeps its stored facts, but for the ``superseded`` ids.
     """
     if shared := set(touched) - set(cleared):
-        stored = draft.read(FACT_PAYMENTS).where(on_days("payment_date", shared))
-        others = join_unique(stored, payments.select("payment_id"), ["payment_id"], "anti")
-        facts = facts.unionByName(others)
+        stored = draft.read(FACT_PAYMENTS, shared)
+        facts = facts.unionByName(join_unique(stored, superseded, ["payment_id"], "anti"))
     draft.replace_days(FACT_PAYMENTS, facts, touched)

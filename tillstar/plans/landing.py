@@ -68,10 +68,11 @@ def land_whole_files(draft: Draft, judged: DataFrame, file_names: DataFrame) ->
     """
     verdicts = stage(judge_files(judged, file_names))
     accepted = verdicts.where("accepted").select("file_name")
-    refusals = verdicts.unpivot("file_name", list(FILE_FAULTS), "reason", "cases").where("cases > 0")
+    landed = join_unique(judged, accepted, ["file_name"], "semi")
+    faults = verdicts.unpivot("file_name", list(FILE_FAULTS), "reason", "cases")
     run_together(
         draft.spark,
-        partial(draft.replace, TRACED_PAYMENTS, join_unique(judged, accepted, ["file_name"], "semi")),
-        partial(draft.replace, REFUSED_FILES, refusals),
+        partial(draft.replace, TRACED_PAYMENTS, landed),
+        partial(draft.replace, REFUSED_FILES, faults.where("cases > 0")),
     )
     return verdicts

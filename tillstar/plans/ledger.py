@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import distinct_days, on_days
+from tillstar.functions.dates import distinct_days
 from tillstar.functions.figures import kpi_shares, kpi_sums
-from tillstar.operators.joins import join_unique
-from tillstar.operators.latest import PAYMENT_PRECEDENCE, latest_payments
-from tillstar.schema import DERIVED, KPI_FIELDS, MERCHANT_ID, PAYMENTS, REJECTED, Field, Table
+from tillstar.operators.joins import rows_with_ids
+from tillstar.operators.latest import latest_payments, payment_precedence
+from tillstar.schema import (
+    DERIVED,
+    KPI_FIELDS,
+    MERCHANT_DAY,
+    MERCHANT_ID,
+    PAYMENTS,
+    REJECTED,
+    Field,
+    Table,
+)
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft
 
-SUMMARY_LEDGER = Table("summary_ledger", DERIVED, PAYMENTS.fields)
+LEDGER_FIELDS = tuple(field for field in PAYMENTS.fields if field.name != "customer_id")
+SUMMARY_LEDGER = Table("summary_ledger", DERIVED, LEDGER_FIELDS)
 DAILY_SUMMARY = Table(
     "daily_summary",
     DERIVED,
@@ -26,17 +36,16 @@ DAILY_SUMMARY = Table(
     day_column="payment_date",
 )
 
-MERCHANT_DAY = ("merchant_id", "payment_date")
-
 
 def record_payments(draft: Draft, ledger: Table, batch: DataFrame) -> DataFrame:
     """Add to the ledger the batch's rows that are the new last word on their payment.
 
     Returns them staged. ``previous`` is the row that each supersedes, null for a new payment.
     """
-    sent, whole_row = stage(latest_payments(batch)), F.struct(*PAYMENT_PRECEDENCE)
+    sent = stage(latest_payments(batch.select(*ledger.columns)))
+    whole_row = F.struct(*payment_precedence(ledger.columns))
     known = (
-        join_unique(draft.read(ledger), sent.select("payment_id"), ["payment_id"], "semi")
+        rows_with_ids(draft.read(ledger), sent, "payment_id")
         .groupBy("payment_id")
         .agg(F.max(whole_row).alias("previous"))
     )
@@ -70,5 +79,5 @@ def refresh_daily_summary(draft: Draft, batch: DataFrame) -> None:
     """Take in new and corrected payments, and rewrite only the days whose figures they move."""
     movements = stage(daily_movements(record_payments(draft, SUMMARY_LEDGER, batch)))
     days = distinct_days(movements, "payment_date")
-    stored = draft.read(DAILY_SUMMARY).where(on_days("payment_date", days))
+    stored = draft.read(DAILY_SUMMARY, days)
     draft.replace_days(DAILY_SUMMARY, apply_movements(stored, movements), days)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from enum import Enum
 from functools import partial
@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import SparkSession
 
 from tillstar.plans.dimensions import DimensionLoad, load_dimensions
-from tillstar.plans.facts import reload_changed_dates
+from tillstar.plans.facts import FactLoad, Intake, changed_intake, load_facts
 from tillstar.plans.landing import land
 from tillstar.plans.quarantine import incomplete_table, quarantine_incomplete
 from tillstar.plans.setup import initialise
@@ -71,9 +71,21 @@ class LoadReport:
     watermark_before: date
     watermark_after: date
 
+    def summary(self) -> dict[str, int | date]:
+        """The report with counts in place of its lists, for logs and tables."""
+        fields = asdict(self)
+        fields["placeholders_added"] = len(fields.pop("placeholder_keys"))
+        fields["dates_reloaded"] = len(fields.pop("reloaded_dates"))
+        return fields
+
 
 def run_nightly(
-    spark: SparkSession, merchants_path: str, payments_path: str, location: str, run_time: datetime
+    spark: SparkSession,
+    merchants_path: str,
+    payments_path: str,
+    location: str,
+    run_time: datetime,
+    all_or_nothing: bool = False,
 ) -> LoadReport:
     """Apply a delivery of CSV files to the warehouse at ``location``, creating it if need be."""
     warehouse = Warehouse(spark, location)
@@ -84,7 +96,7 @@ def run_nightly(
             partial(land, draft, MERCHANTS, merchants_path),
             partial(land, draft, PAYMENTS, payments_path),
         )
-    return load_extract(warehouse, run_time)
+    return load_extract(warehouse, run_time, all_or_nothing)
 
 
 def load_extract(
@@ -99,47 +111,57 @@ def load_extract(
     published ahead of them, so that a restart need not merge them again, unless ``all_or_nothing``.
     """
     with staging_scope(warehouse.spark), warehouse.transaction() as draft:
-        dimensions = _load_dimensions_once(draft, run_time)
+        watermark = read_watermark(draft)
+        dimensions, intake = run_together(
+            draft.spark,
+            partial(_load_dimensions_once, draft, run_time),
+            partial(changed_intake, draft, watermark),
+        )
         if not all_or_nothing:
             draft.publish()
         on_step(Step.DIMENSIONS_WRITTEN)
-        report = load_new_facts(draft, run_time, on_step)
-    return replace(
-        report,
-        methods_added=report.methods_added + dimensions.names.methods,
-        statuses_added=report.statuses_added + dimensions.names.statuses,
-        versions_added=dimensions.versions_added,
-    )
+        facts = _reload_dates(draft, intake, run_time, on_step)
+        return _report(draft, watermark, intake, dimensions, facts)
 
 
 def load_facts_only(warehouse: Warehouse, run_time: datetime) -> LoadReport:
     """Load the mirrored payments against the merchant history as it is stored."""
     with staging_scope(warehouse.spark), warehouse.transaction() as draft:
-        quarantine_incomplete(draft, PAYMENTS)
-        return load_new_facts(draft, run_time)
+        watermark = read_watermark(draft)
+        _, intake = run_together(
+            draft.spark,
+            partial(quarantine_incomplete, draft, PAYMENTS),
+            partial(changed_intake, draft, watermark),
+        )
+        facts = _reload_dates(draft, intake, run_time, log_step)
+        return _report(draft, watermark, intake, DimensionLoad(), facts)
 
 
-def load_new_facts(
-    draft: Draft, run_time: datetime, on_step: Callable[[Step], None] = log_step
-) -> LoadReport:
-    """Reload the dates that changed since the watermark, and then move the watermark."""
-    watermark = read_watermark(draft)
-    facts = reload_changed_dates(draft, watermark, run_time)
+def _reload_dates(
+    draft: Draft, intake: Intake, run_time: datetime, on_step: Callable[[Step], None]
+) -> FactLoad:
+    facts = load_facts(draft, intake, intake.days, run_time)
     on_step(Step.FACTS_WRITTEN)
-    if facts.last_ingested:
-        advance_watermark(draft, facts.last_ingested, run_time)
+    if intake.last_ingested:
+        advance_watermark(draft, intake.last_ingested, run_time)
     on_step(Step.ALL_WRITTEN)
+    return facts
+
+
+def _report(
+    draft: Draft, watermark: date, intake: Intake, dimensions: DimensionLoad, facts: FactLoad
+) -> LoadReport:
     return LoadReport(
         rows_quarantined=draft.read(incomplete_table(PAYMENTS)).count(),
-        methods_added=facts.names.methods,
-        statuses_added=facts.names.statuses,
-        versions_added=0,
+        methods_added=dimensions.names.methods + facts.names.methods,
+        statuses_added=dimensions.names.statuses + facts.names.statuses,
+        versions_added=dimensions.versions_added,
         placeholder_keys=facts.placeholder_keys,
         reloaded_dates=sorted(facts.inserted),
         facts_deleted=sum(facts.deleted.values()),
         facts_inserted=sum(facts.inserted.values()),
         watermark_before=watermark,
-        watermark_after=facts.last_ingested or watermark,
+        watermark_after=intake.last_ingested or watermark,
     )
 
 

@@ -6,13 +6,11 @@ rerun doubles nothing. Earlier deliveries' rows remain readable in earlier relea
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillstar.functions.records import any_null, missing_reason
 from tillstar.schema import QUARANTINE, Field, Table
-from tillstar.session import run_together
+from tillstar.session import for_each
 from tillstar.sources.warehouse import Draft
 
 REASON = Field("reason", "string")
@@ -36,8 +34,8 @@ def incomplete_rows(rows: DataFrame, mirror: Table) -> DataFrame:
 
 def quarantine_incomplete(draft: Draft, *mirrors: Table) -> None:
     """Store the mirror tables' incomplete rows with their reasons."""
-    steps = (
-        partial(draft.replace, incomplete_table(mirror), incomplete_rows(draft.read(mirror), mirror))
-        for mirror in mirrors
-    )
-    run_together(draft.spark, *steps)
+
+    def set_aside(mirror: Table) -> None:
+        draft.replace(incomplete_table(mirror), incomplete_rows(draft.read(mirror), mirror))
+
+    for_each(draft.spark, mirrors, set_aside)

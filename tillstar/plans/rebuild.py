@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day
 from tillstar.operators.history import build_versions, daily_records
 from tillstar.plans.dimensions import key_versions
-from tillstar.plans.facts import load_facts, mirrored_intake
+from tillstar.plans.facts import load_facts, whole_intake
 from tillstar.plans.nightly import LoadReport, load_extract
 from tillstar.plans.quarantine import quarantine_incomplete
 from tillstar.plans.setup import initialise
@@ -45,7 +45,7 @@ def build_star(draft: Draft, run_time: datetime) -> int:
         draft.spark,
         partial(quarantine_incomplete, draft, PAYMENTS, MERCHANTS),
         partial(build_history, draft, run_time),
-        partial(mirrored_intake, draft),
+        partial(whole_intake, draft),
     )
     load_facts(draft, intake, intake.days, run_time)
     if intake.last_ingested:

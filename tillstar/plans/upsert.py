@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.figures import amount_or_zero
 from tillstar.operators.history import current_versions, dated_records
-from tillstar.operators.joins import join_unique
+from tillstar.operators.joins import rows_with_ids
 from tillstar.operators.keys import with_lookup_names, with_merchant_id
 from tillstar.operators.latest import greatest_per_key, latest_payments
 from tillstar.plans.facts import Intake, load_facts
+from tillstar.plans.quarantine import quarantine_incomplete
 from tillstar.schema import (
     AMOUNT,
     DERIVED,
@@ -53,7 +54,7 @@ COMPARED = ("payment_date", "payment_amount", "merchant_id", "payment_method", "
 def compare_with_facts(payments: DataFrame, tables: Tables) -> DataFrame:
     """Add to staged payments the ``action`` that a merge takes, and the facts stored so far."""
     stored = tables.read(FACT_PAYMENTS).drop("ingestion_date", "sys_loading_date")
-    matching = stage(join_unique(stored, payments.select("payment_id"), ["payment_id"], "semi"))
+    matching = stage(rows_with_ids(stored, payments, "payment_id"))
     held = (
         with_lookup_names(with_merchant_id(matching, tables, "left"), tables)
         .groupBy("payment_id")
@@ -64,8 +65,9 @@ def compare_with_facts(payments: DataFrame, tables: Tables) -> DataFrame:
         )
     )
     agrees = (F.col("stored_facts") == 1) & (F.col("stored") == F.struct(*COMPARED))
+    action = F.when(F.isnull("stored"), "insert").when(agrees, "unchanged").otherwise("update")
     outcome = {
-        "action": F.when(F.isnull("stored"), "insert").when(agrees, "unchanged").otherwise("update"),
+        "action": action,
         "stored_facts": F.zeroifnull("stored_facts"),
         "stored_amount": amount_or_zero("stored_amount"),
     }
@@ -77,7 +79,8 @@ def upsert_facts(draft: Draft, run_time: datetime) -> None:
 
     Facts that the mirror does not mention stay, so it may hold only part of a date.
     """
-    latest = stage(latest_payments(draft.read(PAYMENTS)).drop("customer_id"))
+    quarantine_incomplete(draft, PAYMENTS)
+    latest = stage(latest_payments(draft.read(PAYMENTS).drop("customer_id")))
     compared = stage(compare_with_facts(latest, draft))
     draft.replace(FACT_CHANGES, compared)
     changed = compared.where("action != 'unchanged'").select(*latest.columns)

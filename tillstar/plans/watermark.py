@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day, distinct_days, moment
-from tillstar.schema import MANAGE_SOURCES
+from tillstar.schema import MANAGE_SOURCES, PAYMENTS
 from tillstar.sources.warehouse import Draft, Tables
 
 # The control row of the payment load, and the watermark of a warehouse that was never loaded.
@@ -57,15 +57,11 @@ def is_new(watermark: date) -> Column:
     return F.col("ingestion_date") > day(watermark)
 
 
-def changed_dates(payments: DataFrame, watermark: date) -> DataFrame:
-    """The payment dates with new rows: how many ``delta_rows``, and their ``high_mark``."""
-    return (
-        payments.where(is_new(watermark) & F.isnotnull("payment_date"))
-        .groupBy("payment_date")
-        .agg(F.count("*").alias("delta_rows"), F.max("ingestion_date").alias("high_mark"))
-    )
+def new_payments(tables: Tables) -> DataFrame:
+    """The mirrored payment rows that are newer than the stored watermark."""
+    return tables.read(PAYMENTS).where(is_new(read_watermark(tables)))
 
 
 def changed_days(payments: DataFrame, watermark: date) -> list[date]:
-    """The changed dates as a list, for filters that skip the files of all other dates."""
+    """The payment dates that have new rows, for filters that skip the files of all others."""
     return distinct_days(payments.where(is_new(watermark)), "payment_date")

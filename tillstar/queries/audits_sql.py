@@ -1,6 +1,14 @@
 """The results of ``audits`` in DuckDB's SQL."""
 
-from tillstar.queries.common_sql import DETAILS, KEPT, OPEN_END, WATERMARK, latest, money
+from tillstar.queries.common_sql import (
+    DETAILS,
+    KEPT,
+    LOOKUP_KEYS,
+    OPEN_END,
+    WATERMARK,
+    latest,
+    money,
+)
 from tillstar.queries.landing_sql import delivered
 from tillstar.schema import MERCHANTS, PAYMENTS
 
@@ -73,12 +81,9 @@ UNION ALL
 SELECT merchant_pk, 'extra_open', merchant_id, NULL
 FROM compared WHERE to_date = {OPEN_END} AND later_open"""
 
-RESOLVED_KEYS = """
+RESOLVED_KEYS = f"""
 SELECT payment_id, merchant_id, payment_date, coalesce(highest, -1) AS merchant_fk, matches,
-    (SELECT min(payment_method_pk) FROM dim_payment_method
-        WHERE payment_method_name = payment_method) AS payment_method_fk,
-    (SELECT min(payment_status_pk) FROM dim_payment_status
-        WHERE payment_status_name = status) AS payment_status_fk
+    {LOOKUP_KEYS}
 FROM payments p, LATERAL (
     SELECT max(merchant_pk) AS highest, count(*) AS matches FROM dim_merchant d
     WHERE d.merchant_id = p.merchant_id AND payment_date BETWEEN from_date AND to_date)"""

@@ -2,6 +2,7 @@
 
 DETAILS = "merchant_name, address, phone_number, email"
 OPEN_END = "DATE '2999-12-31'"
+RUN_TIME = "TIMESTAMP '2024-04-01 02:00:00'"
 IS_PLACEHOLDER = f"coalesce([{DETAILS}] = ['unknown', 'unknown', 'unknown', 'unknown'], false)"
 IS_COMPLETE = """(merchant_id IS NOT NULL AND payment_amount IS NOT NULL
     AND payment_method IS NOT NULL AND status IS NOT NULL AND payment_date IS NOT NULL)"""
@@ -47,6 +48,11 @@ def covering_key(payment: str) -> str:
 
 
 VOLUME = f"count(payment_amount) AS facts, {money('sum(payment_amount)')} AS amount"
+LOOKUP_KEYS = """
+    (SELECT min(payment_method_pk) FROM dim_payment_method
+        WHERE payment_method_name = payment_method) AS payment_method_fk,
+    (SELECT min(payment_status_pk) FROM dim_payment_status
+        WHERE payment_status_name = status) AS payment_status_fk"""
 WATERMARK = """(
     SELECT coalesce(max(to_ts)::DATE, DATE '2000-01-01') FROM manage_sources
     WHERE table_name = 'merchants.payments')"""

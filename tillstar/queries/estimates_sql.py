@@ -1,4 +1,28 @@
-"""Those results of ``estimates`` that are exact, in DuckDB's SQL."""
+"""The exact results of ``estimates`` in DuckDB's SQL, and the yardsticks for the others."""
+
+from tillstar.queries.common_sql import FACTS, KEPT
+
+TRAILING_CUSTOMERS = """
+SELECT merchant_id, days, count(DISTINCT payment_date), count(DISTINCT customer_id)
+FROM (SELECT *, unnest([7, 30, 90]) AS days FROM payments)
+WHERE merchant_id IS NOT NULL AND customer_id IS NOT NULL
+    AND payment_date >= DATE '2024-03-31' - days
+GROUP BY merchant_id, days"""
+
+METHOD_RATES = f"""
+WITH {KEPT}, history AS (
+    SELECT payment_method, (status = 'Rejected')::INT AS label FROM kept
+    WHERE payment_date < DATE '2024-03-11')
+SELECT payment_id, coalesce(rate, (SELECT avg(label) FROM history))
+FROM kept LEFT JOIN (SELECT payment_method, avg(label) AS rate FROM history GROUP BY ALL)
+    USING (payment_method)
+WHERE payment_date >= DATE '2024-03-11'
+"""
+
+TRAINING_MEANS = f"""
+WITH {FACTS}
+SELECT merchant_id, count(*) / 42 FROM owned
+WHERE payment_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-11' GROUP BY merchant_id"""
 
 DOMINANT_KEYS = """
 SELECT column_name, key_value, count(*) AS estimated_rows,

@@ -20,10 +20,10 @@ def _typed(field: Field) -> str:
         return f"CASE WHEN length({text}) <= {field.max_length} THEN {text} END"
     if field.data_type == "date":
         branches = " ".join(
-            f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{pattern}')::DATE"
+            f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{pattern}')"
             for pattern, shape in _DATE_SHAPES.items()
         )
-        return f"CASE {branches} END"
+        return f"(CASE {branches} END)::DATE"
     shape = r"-?\d+" if field.data_type == "bigint" else r"-?\d{1,8}(\.\d{1,2})?"
     cast = f"TRY_CAST({text} AS {field.data_type})"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {cast} END"
@@ -74,8 +74,8 @@ WITH {delivered(PAYMENTS)}, counted AS (
     SELECT file_name, data_lines,
         data_lines - (SELECT count(*) FROM sound_payments s WHERE s.file_name = f.file_name)
             AS malformed,
-        (SELECT count(*) FROM sound_payments s WHERE s.file_name = f.file_name AND NOT {IS_COMPLETE})
-            AS incomplete,
+        (SELECT count(*) FROM sound_payments s
+            WHERE s.file_name = f.file_name AND NOT {IS_COMPLETE}) AS incomplete,
         (SELECT count(*) FROM (
             SELECT payment_id FROM sound_payments s WHERE s.file_name = f.file_name
             GROUP BY payment_id HAVING count(*) > 1)) AS repeated_ids
@@ -86,6 +86,12 @@ SELECT *, malformed + incomplete + repeated_ids = 0 AS accepted,
     CASE WHEN accepted THEN data_lines ELSE 0 END AS landed_rows
 FROM counted"""
 
+# All but the number of files, which depends on the cluster.
+CLUSTERED_DATES = f"""
+SELECT payment_date, {VOLUME}, count(DISTINCT merchant_fk) AS merchant_keys,
+    0::BIGINT AS unsorted_files
+FROM fact_payments GROUP BY payment_date"""
+
 VERSION_VOLUMES = f"""
 SELECT merchant_pk, merchant_id, {DETAILS},
     from_date::VARCHAR AS from_date, to_date::VARCHAR AS to_date, {VOLUME}

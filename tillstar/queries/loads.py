@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import asdict
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day, on_days
 from tillstar.functions.figures import kpi_sums, total
 from tillstar.operators.joins import join_unique
-from tillstar.operators.keys import with_lookup_names, with_merchant_id
+from tillstar.operators.keys import highest_key, with_lookup_names, with_merchant_id
 from tillstar.operators.validity import coverage
 from tillstar.plans import dimensions
 from tillstar.plans.facts import backfill
@@ -62,7 +61,8 @@ PAYMENT_VALUES = ("payment_method", "status", "payment_date", "payment_amount")
 WEEKLY_CUTOFFS = tuple(EXTRACT_AS_OF - timedelta(weeks=back) for back in (4, 3, 2, 1, 0))
 
 
-def _apply_delivery(export: Export, warehouse: Warehouse, run_time: datetime) -> LoadReport:
+def apply_delivery(export: Export, warehouse: Warehouse, run_time: datetime) -> LoadReport:
+    """Restore the export's archived CSV files and run the nightly load on them."""
     archives = (export.read(MERCHANTS_CSV), export.read(PAYMENTS_CSV))
     merchants_path, payments_path = for_each(export.spark, archives, restore_delivery)
     return run_nightly(export.spark, merchants_path, payments_path, warehouse.location, run_time)
@@ -70,8 +70,7 @@ def _apply_delivery(export: Export, warehouse: Warehouse, run_time: datetime) ->
 
 def _on_new_placeholder(report: LoadReport) -> Column:
     keys = report.placeholder_keys
-    is_loaded = on_days("payment_date", report.reloaded_dates)
-    return is_loaded & F.col("merchant_fk").between(keys.start, keys.stop - 1)
+    return F.col("merchant_fk").between(keys.start, keys.stop - 1)
 
 
 def warehouse_nightly_run(
@@ -83,9 +82,9 @@ def warehouse_nightly_run(
     """
     export = Export(spark, folder)
     warehouse = export.working_copy(*STAR_TABLES, MANAGE_SOURCES)
-    report = _apply_delivery(export, warehouse, run_time)
+    report = apply_delivery(export, warehouse, run_time)
     after = warehouse.release()
-    loaded = after.read(FACT_PAYMENTS).where(on_days("payment_date", report.reloaded_dates))
+    loaded = after.read(FACT_PAYMENTS, report.reloaded_dates)
     inferred = _on_new_placeholder(report)
     return with_lookup_names(with_merchant_id(loaded, after), after).select(
         "payment_id", "merchant_id", *PAYMENT_VALUES, inferred.alias("inferred")
@@ -98,7 +97,7 @@ def warehouse_first_load(
     """Apply the CSV delivery to an empty warehouse; each fact with its merchant's details."""
     export = Export(spark, folder)
     warehouse = export.working_copy()
-    _apply_delivery(export, warehouse, run_time)
+    apply_delivery(export, warehouse, run_time)
     after = warehouse.release()
     details = ("merchant_id", *MERCHANT.attributes)
     versions = after.read(DIM_MERCHANT).selectExpr("merchant_pk AS merchant_fk", *details)
@@ -183,13 +182,11 @@ def lookup_dimensions_load(
         dimensions.load_lookups(draft, run_time)
     after = warehouse.release()
     methods, statuses = (
-        after.read(lookup.table)
-        .join(export.read(lookup.table).selectExpr(lookup.key, "false AS added"), lookup.key, "left")
-        .selectExpr(
+        after.read(lookup.table).selectExpr(
             f"'{lookup.source}' AS dimension",
             f"{lookup.key} AS member_pk",
             f"{lookup.label} AS member_name",
-            "coalesce(added, true) AS added",
+            f"{lookup.key} > {highest_key(export.read(lookup.table), lookup.key)} AS added",
         )
         for lookup in LOOKUPS
     )
@@ -212,22 +209,37 @@ def late_merchant_placeholders(
 def fact_incremental_load(
     spark: SparkSession, folder: str, run_time: datetime = EXTRACT_RUN
 ) -> DataFrame:
-    """Run the fact load; all facts afterwards, with the keys of new placeholders shown as -1."""
-    warehouse = Export(spark, folder).working_copy(*CORE_TABLES)
+    """Run the fact load; all facts afterwards, with the keys of new placeholders shown as -1.
+
+    Facts that stayed are named by the lookups as they were, so that a dangling key still shows as
+    null when the load happens to issue that very number.
+    """
+    export = Export(spark, folder)
+    warehouse = export.working_copy(*CORE_TABLES)
     report = load_facts_only(warehouse, run_time)
     after = warehouse.release()
+    facts, reloaded = after.read(FACT_PAYMENTS), on_days("payment_date", report.reloaded_dates)
     shown_key = F.when(_on_new_placeholder(report), UNRESOLVED_KEY).otherwise(F.col("merchant_fk"))
-    return with_lookup_names(after.read(FACT_PAYMENTS), after).select(
-        "payment_id", shown_key.alias("merchant_fk"), *PAYMENT_VALUES, "ingestion_date"
-    )
+    loaded = with_lookup_names(facts.where(reloaded).withColumn("merchant_fk", shown_key), after)
+    stayed = with_lookup_names(facts.where(~reloaded), export)
+    shown = ("payment_id", "merchant_fk", *PAYMENT_VALUES, "ingestion_date")
+    return loaded.union(stayed).select(*shown)
 
 
 def load_report(spark: SparkSession, folder: str, run_time: datetime = EXTRACT_RUN) -> DataFrame:
     """Run the fact load; one row that counts what it wrote."""
     report = load_facts_only(Export(spark, folder).working_copy(*CORE_TABLES), run_time)
+    counts = (
+        report.rows_quarantined,
+        report.methods_added,
+        report.statuses_added,
+        len(report.reloaded_dates),
+        report.facts_deleted,
+        report.facts_inserted,
+    )
     return local_rows(
         spark,
-        [{**asdict(report), "dates_reloaded": len(report.reloaded_dates)}],
+        [(*counts, report.watermark_before, report.watermark_after)],
         "rows_quarantined bigint, methods_added bigint, statuses_added bigint,"
         " dates_reloaded bigint, facts_deleted bigint, facts_inserted bigint,"
         " watermark_before date, watermark_after date",
@@ -241,14 +253,14 @@ def weekly_catch_up_loads(
     export = Export(spark, folder)
     warehouse = export.working_copy()
     runs = [
-        {
-            "cutoff": cutoff,
-            "watermark": report.watermark_after,
-            "dates_reloaded": len(report.reloaded_dates),
-            "facts_deleted": report.facts_deleted,
-            "facts_inserted": report.facts_inserted,
-            **warehouse.release().read(FACT_PAYMENTS).agg(*volume()).first().asDict(),
-        }
+        (
+            cutoff,
+            report.watermark_after,
+            len(report.reloaded_dates),
+            report.facts_deleted,
+            report.facts_inserted,
+            *warehouse.release().read(FACT_PAYMENTS).agg(*volume()).first(),
+        )
         for cutoff, report in zip(cutoffs, catch_up(warehouse, export, cutoffs, EXTRACT_RUN))
     ]
     return local_rows(
@@ -266,19 +278,11 @@ def date_range_backfill(
     export = Export(spark, folder)
     warehouse = export.working_copy(PAYMENTS, *STAR_TABLES)
     with warehouse.transaction() as draft:
-        quarantine_incomplete(draft, PAYMENTS)
         load = backfill(draft, first, last, EXTRACT_RUN)
     touched = {*load.deleted, *load.inserted}
     changes = local_rows(
         spark,
-        (
-            {
-                "payment_date": on,
-                "facts_deleted": load.deleted.get(on, 0),
-                "facts_inserted": load.inserted.get(on, 0),
-            }
-            for on in touched
-        ),
+        ((on, load.deleted.get(on, 0), load.inserted.get(on, 0)) for on in touched),
         "payment_date date, facts_deleted bigint, facts_inserted bigint",
     )
     for name, tables in (("amount_before", export), ("amount_after", warehouse.release())):
@@ -294,7 +298,6 @@ def fact_upsert_by_id(
     """Merge the extract into the facts payment by payment; the change feed."""
     warehouse = Export(spark, folder).working_copy(PAYMENTS, *STAR_TABLES)
     with warehouse.transaction() as draft:
-        quarantine_incomplete(draft, PAYMENTS)
         upsert_facts(draft, run_time)
     return warehouse.release().read(FACT_CHANGES)
 

@@ -21,13 +21,13 @@ from tillstar.queries.common_sql import (
 from tillstar.queries.landing_sql import delivered
 from tillstar.schema import LOOKUPS, MERCHANTS, PAYMENTS, Lookup
 
-_DELIVERY = f"{delivered(PAYMENTS)}, {delivered(MERCHANTS)}, kept AS {latest('sound_payments')}"
-_IS_REPLACED = """(payment_date IN (SELECT payment_date FROM loaded)
+DELIVERY = f"{delivered(PAYMENTS)}, {delivered(MERCHANTS)}, kept AS {latest('sound_payments')}"
+IS_REPLACED = """(payment_date IN (SELECT payment_date FROM loaded)
     OR payment_id IN (SELECT payment_id FROM loaded))"""
 _HIGHEST_KEY = "(SELECT coalesce(max(merchant_pk), 0) FROM dim_merchant)"
 
 NIGHTLY_FACTS = f"""
-WITH {_DELIVERY}, {LOADED}
+WITH {DELIVERY}, {LOADED}
 SELECT payment_id, merchant_id, payment_method, status, payment_date, payment_amount,
     {covering_key("p")} IS NULL AND (
         merchant_id IN (SELECT merchant_id FROM dim_merchant WHERE to_date = {OPEN_END})
@@ -38,7 +38,7 @@ SELECT payment_id, merchant_id, payment_method, status, payment_date, payment_am
 FROM loaded p"""
 
 FIRST_LOAD_FACTS = f"""
-WITH {_DELIVERY}, records AS {daily("sound_merchants")}
+WITH {DELIVERY}, records AS {daily("sound_merchants")}
 SELECT payment_id, p.merchant_id,
     if(r.merchant_id IS NULL, 'unknown', merchant_name) AS merchant_name,
     if(r.merchant_id IS NULL, 'unknown', address) AS address,
@@ -55,7 +55,7 @@ SELECT payment_date, {VOLUME},
     greatest({WATERMARK}, (SELECT max(ingestion_date) FROM kept)) AS watermark
 FROM (
     SELECT payment_date, payment_amount FROM loaded UNION ALL
-    SELECT payment_date, payment_amount FROM fact_payments WHERE NOT {_IS_REPLACED})
+    SELECT payment_date, payment_amount FROM fact_payments WHERE NOT {IS_REPLACED})
 GROUP BY payment_date"""
 
 # ``opened`` is the versions that the extract adds, ``merged`` the stored ones once they are closed.
@@ -100,13 +100,16 @@ def extended_lookup(lookup: Lookup) -> str:
 
 EXTENDED_LOOKUPS = " UNION ALL ".join(map(extended_lookup, LOOKUPS))
 
-NEW_PLACEHOLDERS = f"""
+
+def placeholders(on_dates: str) -> str:
+    """The placeholders for the uncovered rows whose payment date meets a condition."""
+    return f"""
 WITH uncovered AS (
     SELECT merchant_id, payment_date, count(*) AS payment_rows,
         lag(payment_date) OVER (PARTITION BY merchant_id ORDER BY payment_date) AS previous
     FROM payments p
     WHERE merchant_id IS NOT NULL AND {covering_key("p")} IS NULL
-        AND payment_date IN (SELECT payment_date FROM payments WHERE ingestion_date > {WATERMARK})
+        AND {on_dates}
     GROUP BY merchant_id, payment_date
 ), split AS (
     SELECT *, EXISTS (
@@ -122,6 +125,11 @@ SELECT {_HIGHEST_KEY} + row_number() OVER (ORDER BY merchant_id, gap) AS merchan
     sum(payment_rows)::BIGINT AS payment_rows
 FROM gaps GROUP BY merchant_id, gap"""
 
+
+NEW_PLACEHOLDERS = placeholders(
+    f"payment_date IN (SELECT payment_date FROM payments WHERE ingestion_date > {WATERMARK})"
+)
+
 FACTS_AFTER_LOAD = f"""
 WITH {KEPT}, {LOADED}, {FACTS}
 SELECT payment_id, coalesce({covering_key("p")}, -1) AS merchant_fk, payment_method, status,
@@ -129,17 +137,18 @@ SELECT payment_id, coalesce({covering_key("p")}, -1) AS merchant_fk, payment_met
 FROM loaded p
 UNION ALL
 SELECT payment_id, merchant_fk, payment_method, status, payment_date, payment_amount, ingestion_date
-FROM named WHERE NOT {_IS_REPLACED}"""
+FROM named WHERE NOT {IS_REPLACED}"""
 
 LOAD_COUNTS = f"""
 WITH {KEPT}, {LOADED}
 SELECT (SELECT count(*) FROM payments WHERE NOT {IS_COMPLETE}) AS rows_quarantined,
     count(DISTINCT payment_method) FILTER (
-        payment_method NOT IN (SELECT payment_method_name FROM dim_payment_method)) AS methods_added,
+        payment_method NOT IN (SELECT payment_method_name FROM dim_payment_method)
+    ) AS methods_added,
     count(DISTINCT status) FILTER (
         status NOT IN (SELECT payment_status_name FROM dim_payment_status)) AS statuses_added,
     count(DISTINCT payment_date) AS dates_reloaded,
-    (SELECT count(*) FROM fact_payments WHERE {_IS_REPLACED}) AS facts_deleted,
+    (SELECT count(*) FROM fact_payments WHERE {IS_REPLACED}) AS facts_deleted,
     count(*) AS facts_inserted,
     {WATERMARK} AS watermark_before,
     greatest({WATERMARK}, max(ingestion_date)) AS watermark_after
@@ -162,7 +171,8 @@ def _weekly_run(run: int) -> str:
     ), report{run} AS MATERIALIZED (
         SELECT {cutoff} AS cutoff, greatest({before}, max(ingestion_date)) AS watermark,
             count(DISTINCT payment_date) AS dates_reloaded,
-            (SELECT count(*) FROM facts{run - 1}) - (SELECT count(*) FROM left{run}) AS facts_deleted,
+            (SELECT count(*) FROM facts{run - 1}) - (SELECT count(*) FROM left{run})
+                AS facts_deleted,
             count(*) AS facts_inserted, (SELECT count(*) FROM facts{run}) AS facts,
             (SELECT {money("sum(payment_amount)")} FROM facts{run}) AS amount
         FROM loaded{run})"""

@@ -5,14 +5,15 @@ from tillstar.queries.common_sql import DETAILS, FACTS, LATEST_NAME, RECORDS, VO
 _WEEK = "date_trunc('week', payment_date)::DATE"
 _TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
+FINGERPRINT = f"""if(list_count([{DETAILS}]) = 4,
+    md5(format('({{}})', concat_ws(',|,', {DETAILS}))), NULL)"""
+
 STAGED_RECORDS = f"""
 SELECT merchant_id,
     row_number() OVER (PARTITION BY merchant_id ORDER BY
         ingestion_date DESC NULLS LAST, merchant_name DESC NULLS LAST, address DESC NULLS LAST,
         phone_number DESC NULLS LAST, email DESC NULLS LAST) AS rn,
-    {DETAILS}, ingestion_date AS from_date,
-    if(list_count([{DETAILS}]) = 4, md5(format('({{}})', concat_ws(',|,', {DETAILS}))), NULL)
-        AS details
+    {DETAILS}, ingestion_date AS from_date, {FINGERPRINT} AS details
 FROM merchants"""
 
 CHANGE_LOG = f"""

@@ -53,7 +53,8 @@ QUALIFY 1 = row_number() OVER (PARTITION BY merchant_pk ORDER BY
 
 CURRENT_MERCHANTS = f"""
 WITH {RECORDS}, {CURRENT}, newest AS (
-    SELECT * FROM records QUALIFY ingestion_date = max(ingestion_date) OVER (PARTITION BY merchant_id)
+    SELECT * FROM records
+    QUALIFY ingestion_date = max(ingestion_date) OVER (PARTITION BY merchant_id)
 ), written AS (
     SELECT n.merchant_id, n.merchant_name, n.address, n.phone_number, n.email,
         ingestion_date AS since_date, if(from_date IS NULL, 'insert', 'update') AS action

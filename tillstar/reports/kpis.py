@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import TRAILING_DAYS, day, in_trailing_window, within
 from tillstar.functions.figures import KPI_NAMES, amount_or_zero, kpi_sums, total
 from tillstar.operators.keys import merchant_ids
-from tillstar.operators.latest import PAYMENT_PRECEDENCE, complete_rows
+from tillstar.operators.latest import complete_rows, payment_precedence
 from tillstar.reports.star import flagged_facts, kpis_by_merchant, kpis_by_version
 from tillstar.schema import KPI_FIELDS, PAYMENTS, REJECTED
+from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
 
+def recent_facts(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
+    """The facts in the window, with the flag ``rejected``."""
+    return flagged_facts(tables).where(in_trailing_window("payment_date", as_of, days))
+
+
 def version_kpis(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
     """Every merchant version with its KPIs, which are null if it has no fact in the window."""
-    recent = flagged_facts(tables).where(in_trailing_window("payment_date", as_of, days))
-    return merchant_ids(tables).join(kpis_by_version(recent), "merchant_fk", "left")
+    figures = kpis_by_version(recent_facts(tables, as_of, days))
+    return merchant_ids(tables).join(figures, "merchant_fk", "left")
 
 
 def merchant_kpis(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
@@ -31,6 +37,14 @@ def merchant_kpis(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> Dat
     return version_kpis(tables, as_of, days).groupBy("merchant_id").agg(*kpi_sums())
 
 
+def kpis_of(tables: Tables, merchant_id: str, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
+    """One merchant's KPIs, without aggregating the others. An unknown id gives no row."""
+    versions = merchant_ids(tables).where(F.col("merchant_id") == merchant_id)
+    own = recent_facts(tables, as_of, days).join(stage(versions), "merchant_fk", "semi")
+    figures = versions.join(kpis_by_version(own), "merchant_fk", "left")
+    return figures.groupBy("merchant_id").agg(*kpi_sums())
+
+
 def first_version_gap(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
     """The KPIs of each merchant's first version alone, and the payments that this view misses.
 
@@ -78,10 +92,10 @@ def late_data_drift(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> D
 
     Both views of a payment come out of one aggregate, so the extract is shuffled once.
     """
-    row = F.struct(*PAYMENT_PRECEDENCE)
+    payments = complete_rows(tables.read(PAYMENTS).drop("customer_id"), PAYMENTS)
+    row = F.struct(*payment_precedence(payments.columns))
     views = (
-        complete_rows(tables.read(PAYMENTS), PAYMENTS)
-        .groupBy("payment_id")
+        payments.groupBy("payment_id")
         .agg(
             F.max(F.when(F.col("ingestion_date") <= day(as_of), row)).alias("then"),
             F.max(row).alias("now"),
@@ -106,7 +120,6 @@ def rejection_spikes(
 
     ``alert`` is raised when the rate has grown by ``factor`` over enough rejections to matter.
     """
-    period = in_trailing_window("payment_date", as_of, TRAILING_DAYS + base_days)
     recent, rejected = in_trailing_window("payment_date", as_of), F.col("rejected")
     counted = {
         "recent_count": recent,
@@ -120,8 +133,7 @@ def rejection_spikes(
         f" >= CAST(base_rejected AS decimal(18)) * recent_count * {factor}"
     )
     return (
-        flagged_facts(tables)
-        .where(period)
+        recent_facts(tables, as_of, TRAILING_DAYS + base_days)
         .groupBy("merchant_fk")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         .join(merchant_ids(tables), "merchant_fk")

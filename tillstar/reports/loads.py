@@ -42,7 +42,7 @@ def key_resolution(tables: Tables) -> DataFrame:
 
 
 def reload_preview(tables: Tables) -> DataFrame:
-    """The dates that the next load touches, and the facts it would lose as the mirror lacks them."""
+    """The dates that the next load touches, and the stored facts that the mirror lacks."""
     payments, watermark = tables.read(PAYMENTS), read_watermark(tables)
     changed = on_days("payment_date", changed_days(payments, watermark))
     extract = (
@@ -76,7 +76,7 @@ def reload_preview(tables: Tables) -> DataFrame:
 def skipped_payments(tables: Tables) -> DataFrame:
     """Payments that are in no fact and that the next load will skip again, with the ``reason``."""
     shown = ("payment_id", "merchant_id", "payment_date", "payment_amount", "ingestion_date")
-    latest = stage(latest_payments(tables.read(PAYMENTS)).select(*shown))
+    latest = stage(latest_payments(tables.read(PAYMENTS).drop("customer_id")).select(*shown))
     untouched = latest.where(~on_days("payment_date", changed_days(latest, read_watermark(tables))))
     loaded = tables.read(FACT_PAYMENTS).select("payment_id").distinct()
     reason = F.expr("if(ingestion_date IS NULL, 'no_ingestion_date', 'behind_watermark')")
@@ -85,7 +85,8 @@ def skipped_payments(tables: Tables) -> DataFrame:
 
 def reconciliation(tables: Tables) -> DataFrame:
     """Per payment date, the facts against the mirrored payments that should be loaded by now."""
-    due = latest_payments(tables.read(PAYMENTS).where(~is_new(read_watermark(tables))))
+    sent = tables.read(PAYMENTS).drop("customer_id")
+    due = latest_payments(sent.where(~is_new(read_watermark(tables))))
     entry = ("payment_date", "payment_id")
     source = due.selectExpr(*entry, "payment_amount AS sent", "NULL AS stored")
     facts = tables.read(FACT_PAYMENTS).selectExpr(*entry, "NULL", "payment_amount")

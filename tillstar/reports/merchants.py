@@ -130,7 +130,7 @@ def top_rejected(tables: Tables, places: int = 10) -> DataFrame:
     """For each week, the merchants with the largest rejected amount, and that week's total."""
     rejected = flagged_facts(tables).where("rejected")
     weekly = stage(volume_by_merchant(rejected, tables, week_start=week_start("payment_date")))
-    # Spark applies a limit on a rank before the shuffle, so a week's merchants never meet in a task.
+    # Spark applies a limit on a rank before the shuffle, so no task gets all of a week.
     largest_first = Window.partitionBy("week_start").orderBy(F.desc("amount"), "merchant_id")
     leaders = weekly.withColumn("place", F.row_number().over(largest_first)).where(
         F.col("place") <= places

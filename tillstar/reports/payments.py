@@ -110,7 +110,8 @@ def recoveries(tables: Tables, days: int = 7) -> DataFrame:
     attempts = stage(
         latest_payments(tables.read(PAYMENTS))
         .where(F.col("status").isin(APPROVED, REJECTED))
-        .select("payment_id", *PURCHASE, "payment_date", (F.col("status") == APPROVED).alias("paid"))
+        .withColumn("paid", F.col("status") == APPROVED)
+        .select("payment_id", *PURCHASE, "payment_date", "paid")
     )
     followed = with_preceding(
         attempts.where("customer_id IS NOT NULL OR NOT paid"),
@@ -138,7 +139,8 @@ def amount_outliers(tables: Tables, factor: int = 10, min_facts: int = 20) -> Da
         "payment_id", "merchant_fk", "payment_date", "payment_amount"
     )
     amounts = with_merchant_id(facts.select("merchant_fk", "payment_amount"), tables)
-    counts, merchant = stage(amounts.groupBy("merchant_id", "payment_amount").count()), ["merchant_id"]
+    merchant = ["merchant_id"]
+    counts = stage(amounts.groupBy(*merchant, "payment_amount").count())
     medians = median_amount(counts, merchant, "payment_amount", "median_amount")
     centres = stage(medians.where(F.col("size") >= min_facts).drop("size"))
     distance = F.abs(F.col("payment_amount") - F.col("median_amount"))

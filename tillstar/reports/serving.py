@@ -32,7 +32,7 @@ def known_merchants(tables: Tables) -> DataFrame:
 
 
 def kpis_since(windows: DataFrame, tables: Tables, earliest: date) -> DataFrame:
-    """The KPIs for distinct pairs of ``merchant_id`` and ``window_start``, none before ``earliest``.
+    """The KPIs for distinct pairs of ``merchant_id`` and ``window_start``, from ``earliest`` on.
 
     The starts are slotted in among the merchant's daily totals, which are then summed from the
     latest backwards. So any number of windows costs one pass.

@@ -30,8 +30,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Namespace:
+    """A group of tables. In a ``strict`` one, writing null to a required column is an error."""
+
     name: str
     comment: str
+    strict: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    def forbids_null(self, field: Field) -> bool:
+        return self.namespace.strict and field.required
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -87,7 +93,7 @@ class Versioned:
 
 
 MIRROR = Namespace("mrr_merchants", "Typed copies of the delivered files, and load progress")
-STAR = Namespace("merchants", "Star schema of the merchants' payments")
+STAR = Namespace("merchants", "Star schema of the merchants' payments", strict=True)
 QUARANTINE = Namespace("quarantine", "Rows that were set aside, each with its reason")
 DERIVED = Namespace("derived", "Summaries and side tables kept by maintenance and streaming jobs")
 
@@ -223,6 +229,7 @@ DIMENSIONS = (DIM_MERCHANT, DIM_PAYMENT_METHOD, DIM_PAYMENT_STATUS)
 STAR_TABLES = (*DIMENSIONS, FACT_PAYMENTS)
 CORE_TABLES = MIRROR_TABLES + STAR_TABLES
 
+MERCHANT_DAY = ("merchant_id", "payment_date")
 MERCHANT = Versioned("merchant_id", "merchant_pk", tuple(field.name for field in MERCHANT_DETAILS))
 METHOD = Lookup(
     DIM_PAYMENT_METHOD,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import scratch_folder
 
-LINES_PER_PART = 1_000_000
+MIN_PART_LINES = 100_000
 
 # A restored file lies in a folder that spells its name in hex, which suits every file system.
 NAME_FOLDER = "delivered_as"
@@ -18,12 +19,14 @@ def data_lines(archived: DataFrame) -> DataFrame:
     return archived.where("line_no > 1")
 
 
-def restore_delivery(archived: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
+def restore_delivery(archived: DataFrame, min_part_lines: int = MIN_PART_LINES) -> str:
     """Write one CSV file per ``file_name`` to scratch space, and return their folder.
 
-    So that no task writes a huge file alone, one with more than ``lines_per_part`` lines comes
-    back in parts, each beginning with the file's header.
+    So that no task writes a huge file alone, a long one that would overfill a shuffle partition
+    comes back in parts, each beginning with the file's header.
     """
+    fair_share = archived.count() // shuffle_partitions(archived.sparkSession)
+    lines_per_part = max(min_part_lines, fair_share)
     lines = archived.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     headers = (
         lines.groupBy("file_name")

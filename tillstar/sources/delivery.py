@@ -18,26 +18,14 @@ from tillstar.sources.scratch import stage
 
 # One field by RFC 4180. The quantifiers are possessive, so a long line is matched in one sweep.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-CSV_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\n"}
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line of the files under ``path``, as input for ``without_headers``."""
+    """Every line of the files under ``path``, headers included, as input for ``judge_scanned``."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-    )
-
-
-def without_headers(lines: DataFrame) -> DataFrame:
-    """``file_name`` and ``raw_line`` of all scanned lines but the first of each file."""
-    numbered = stage(lines.withColumn("position", F.monotonically_increasing_id()))
-    headers = (
-        numbered.where("in_first_split").groupBy("path").agg(F.min("position").alias("position"))
-    )
-    return numbered.join(stage(headers.select("position")), "position", "left_anti").select(
-        delivered_name(F.col("path")).alias("file_name"), "raw_line"
+        delivered_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS start_of"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
     )
 
 
@@ -46,15 +34,13 @@ def split_fields(lines: DataFrame, table: Table) -> DataFrame:
 
     It is null when the quoting is broken or the number of fields is not the table's.
     """
-    line = F.col("raw_line")
-    as_text = ", ".join(f"{name} string" for name in table.columns)
-    is_record = has_shape(line, rf"{FIELD}(?:,{FIELD}){{{len(table.fields) - 1}}}")
-    resolved = (without_null_marker(F.col(f"text.{name}")).alias(name) for name in table.columns)
-    # The generator keeps Spark from parsing the line anew for each field and filter that uses it.
-    parsed = F.explode(F.array(F.when(is_record, F.from_csv(line, as_text, CSV_OPTIONS))))
-    return lines.withColumn("text", parsed).withColumn(
-        "text", F.when(F.isnotnull("text"), F.struct(*resolved))
+    # The generator keeps Spark from splitting the line anew for each field and filter that uses it.
+    split = lines.withColumn("text", F.explode(F.array(_raw_fields(F.col("raw_line")))))
+    fields = (
+        without_null_marker(_unquoted(f"text[{index}]")).alias(name)
+        for index, name in enumerate(table.columns)
     )
+    return split.withColumn("text", F.when(F.size("text") == len(table.fields), F.struct(*fields)))
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -77,18 +63,45 @@ def is_invalid(column: str) -> Column:
 
 def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Parse the lines once and stage the outcome. Only faulty lines keep their ``raw_line``."""
-    faulty_line = F.when(F.isnotnull("reason"), F.col("raw_line")).alias("raw_line")
-    return stage(parse_lines(lines, table).select("file_name", *table.columns, faulty_line, "reason"))
+    faulty_line = F.when(F.isnotnull("reason"), F.col("raw_line"))
+    return stage(parse_lines(lines, table).drop("text").withColumn("raw_line", faulty_line))
+
+
+def judge_scanned(lines: DataFrame, table: Table) -> DataFrame:
+    """``judge_lines`` for scanned files, without the first line of each, whatever it holds.
+
+    Spark does not number a file's lines, but it reads a file's first split from the top. The
+    positions are staged with the lines, so they hold even if a task has to be run again.
+    """
+    judged = judge_lines(lines.withColumn("position", F.monotonically_increasing_id()), table)
+    headers = judged.where("start_of IS NOT NULL").groupBy("start_of").agg(F.min("position"))
+    positions = stage(headers.drop("start_of").toDF("position"))
+    return judged.join(positions, "position", "anti").drop("position", "start_of")
 
 
 def read_delivery(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The judged data lines of a CSV file, or of all files under a folder or pattern."""
-    return judge_lines(without_headers(scan_lines(spark.read, path)), table)
+    return judge_scanned(scan_lines(spark.read, path), table)
+
+
+def _is_well_quoted(line: Column) -> Column:
+    return has_shape(line, rf"{FIELD}(?:,{FIELD})*+")
+
+
+def _raw_fields(line: Column) -> Column:
+    """The line's fields with their quotes still on, or null if its quoting is broken."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(_is_well_quoted(line), by_pattern)
+
+
+def _unquoted(field: str) -> Column:
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
 
 
 def _shape_fault(line: Column) -> Column:
     return (
         F.when(line == "", "empty line")
-        .when(has_shape(line, rf"{FIELD}(?:,{FIELD})*+"), "wrong number of fields")
+        .when(_is_well_quoted(line), "wrong number of fields")
         .otherwise("broken quoting")
     )

@@ -62,7 +62,7 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        # Unlike FileSystem.rename, FileContext.rename refuses an existing target on local disks too.
+        # Unlike FileSystem, FileContext refuses to rename onto a file on local disks too.
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         no_options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
         try:

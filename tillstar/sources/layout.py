@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.schema import Table
@@ -10,6 +10,22 @@ from tillstar.schema import Table
 MAX_ROWS_PER_FILE = 20_000_000
 
 
+def conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns of ``rows``, in order and typed. A forbidden null fails the job."""
+    values = []
+    for field in table.fields:
+        value = field.name
+        if table.forbids_null(field):
+            value = f"coalesce({value}, raise_error('{table.name}.{field.name} must not be null'))"
+        values.append(f"CAST({value} AS {field.data_type}) AS {field.name}")
+    return rows.selectExpr(*values)
+
+
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.data_type}) AS {field.name}" for field in table.fields)
+    return spark.range(0).selectExpr(*nulls).where("false")
+
+
 def write_clustered(rows: DataFrame, table: Table, folder: str) -> None:
     """Write to a new folder, split by day, distributed and sorted as the table declares.
 
@@ -31,9 +47,13 @@ def file_order(stored: DataFrame, table: Table) -> DataFrame:
     A file is sorted when the row positions of each sort value all lie before those of the next,
     so only one row per file and sort value is shuffled.
     """
-    runs = stored.groupBy(
-        table.day_column, F.col("_metadata.file_path").alias("file"), *table.sort_by
-    ).agg(F.min("_metadata.row_index").alias("first"), F.max("_metadata.row_index").alias("last"))
+    # An empty table is read from no file, and so has no file metadata.
+    place = "_metadata" if stored.inputFiles() else "struct('' AS file_path, 0 AS row_index)"
+    runs = (
+        stored.selectExpr("*", f"{place}.file_path AS file", f"{place}.row_index AS position")
+        .groupBy(table.day_column, "file", *table.sort_by)
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    )
     in_order = Window.partitionBy(table.day_column, "file").orderBy(*table.sort_by)
     return (
         runs.withColumn("misplaced", F.lag("last", default=-1).over(in_order) > F.col("first"))

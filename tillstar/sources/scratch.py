@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillstar.sources.files import Files
 
@@ -69,8 +70,9 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
+def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few rows of counts or dates as a DataFrame, without starting Python workers."""
-    text = json.dumps(list(rows), default=str)
-    parsed = F.from_json(F.lit(text), f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
+    schema = StructType.fromDDL(ddl)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.dates import distinct_days, on_days
 from tillstar.schema import Table
 from tillstar.sources.files import Files
-from tillstar.sources.layout import write_clustered
+from tillstar.sources.layout import conformed, no_rows, write_clustered
 
 
 class Tables(Protocol):
@@ -52,7 +52,7 @@ class Contents:
     days: Mapping[date, str | None] = field(default_factory=dict)
 
     def to_json(self) -> dict[str, Any]:
-        days = {day.isoformat(): folder for day, folder in sorted(self.days.items())}
+        days = {day.isoformat(): folder for day, folder in self.days.items()}
         return {"folders": self.folders, "days": days}
 
     @classmethod
@@ -63,12 +63,25 @@ class Contents:
 
 @dataclass
 class Release:
-    """All tables as of one moment. ``marks`` is the progress that jobs saved along with them."""
+    """All tables as of one moment, with the progress that jobs saved along with them.
+
+    ``batches`` is the last micro-batch of each streaming job, and ``marks`` is for other jobs.
+    """
 
     spark: SparkSession
     number: int
-    contents: dict[str, Contents]
-    marks: dict[str, Any]
+    contents: dict[str, Contents] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def to_text(self) -> str:
+        tables = {name: contents.to_json() for name, contents in self.contents.items()}
+        saved = {"tables": tables, "marks": self.marks, "batches": self.batches}
+        return json.dumps(saved, indent=1, sort_keys=True)
+
+    def folders(self) -> set[str]:
+        named = ((*table.folders, *table.days.values()) for table in self.contents.values())
+        return set().union(*named) - {None}
 
     def has(self, table: Table) -> bool:
         return table.name in self.contents
@@ -76,25 +89,26 @@ class Release:
     def contents_of(self, table: Table) -> Contents:
         return self.contents.get(table.name, Contents())
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. One that was never written is empty."""
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows, or those on ``days``. A table that was never written is empty."""
         contents = self.contents_of(table)
-        scans = []
+        day_folders = defaultdict(list)
+        for day in contents.days if days is None else days:
+            if folder := contents.days.get(day):
+                day_folders[folder.rpartition("/")[0]].append(f"{folder}/{table.day_column}={day}")
+        scans = [self._scan(table, paths, basePath=base) for base, paths in day_folders.items()]
         if contents.folders:
-            rows = self.spark.read.schema(table.ddl).parquet(*contents.folders)
-            if contents.days:
+            rows = self._scan(table, contents.folders)
+            if days is not None:
+                rows = rows.where(on_days(table.day_column, set(days) - set(contents.days)))
+            elif contents.days:
                 rows = rows.where(~on_days(table.day_column, contents.days))
             scans.append(rows)
-        day_folders = defaultdict(list)
-        for day, folder in contents.days.items():
-            if folder:
-                day_folders[folder.rpartition("/")[0]].append(f"{folder}/{table.day_column}={day}")
-        for base, paths in day_folders.items():
-            scans.append(self.spark.read.schema(table.ddl).option("basePath", base).parquet(*paths))
-        if not scans:
-            nulls = (f"CAST(NULL AS {f.data_type}) AS {f.name}" for f in table.fields)
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        return reduce(DataFrame.union, (scan.select(*table.columns) for scan in scans))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
+
+    def _scan(self, table: Table, paths: Iterable[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl).options(**options)
+        return reader.parquet(*paths).select(*table.columns)
 
 
 class Draft(Release):
@@ -105,9 +119,9 @@ class Draft(Release):
 
     def __init__(self, warehouse: Warehouse) -> None:
         latest = warehouse.release()
-        super().__init__(latest.spark, latest.number, dict(latest.contents), dict(latest.marks))
+        super().__init__(**vars(latest))
         self._warehouse = warehouse
-        self._published = (latest.contents, latest.marks)
+        self._published = self.to_text()
         self._written: list[str] = []
 
     def create(self, table: Table) -> None:
@@ -124,8 +138,7 @@ class Draft(Release):
         """Add rows. In a table stored by day, the days that gain rows are rewritten."""
         if table.day_column:
             days = distinct_days(rows, table.day_column)
-            stored = self.read(table).where(on_days(table.day_column, days))
-            self.replace_days(table, stored.unionByName(rows.select(*table.columns)), days)
+            self.replace_days(table, self.read(table, days).union(conformed(rows, table)), days)
         else:
             folders = (*self.contents_of(table).folders, self._write(table, rows))
             self.contents[table.name] = Contents(folders)
@@ -150,10 +163,9 @@ class Draft(Release):
 
     def publish(self) -> None:
         """Show all changes so far to readers, at once. Without changes, no release is made."""
-        if (self.contents, self.marks) == self._published:
+        text = self.to_text()
+        if text == self._published:
             return
-        tables = {name: contents.to_json() for name, contents in sorted(self.contents.items())}
-        text = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
         # If the outcome of publishing is unknown, the folders may be in use and must stay.
         written, self._written = self._written, []
         try:
@@ -162,7 +174,7 @@ class Draft(Release):
             self._written = written
             raise PublishConflict(f"release {self.number + 1} was published meanwhile") from error
         self.number += 1
-        self._published = (dict(self.contents), dict(self.marks))
+        self._published = text
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote and did not publish."""
@@ -173,8 +185,7 @@ class Draft(Release):
         # The letter keeps Spark from reading an id such as 12e345 as a number.
         folder = f"{self._warehouse.folder_of(table)}/write=w{uuid4().hex}"
         self._written.append(folder)
-        typed = (f"CAST({f.name} AS {f.data_type}) AS {f.name}" for f in table.fields)
-        write_clustered(rows.selectExpr(*typed), table, folder)
+        write_clustered(conformed(rows, table), table, folder)
         return folder
 
     def _write_days(self, table: Table, rows: DataFrame) -> dict[date, str]:
@@ -203,10 +214,10 @@ class Warehouse:
             names = self.files.names(f"{self.location}/releases")
             number = int(names[-1].removesuffix(".json")) if names else 0
         if number == 0:
-            return Release(self.spark, 0, {}, {})
+            return Release(self.spark, 0)
         saved = json.loads(self.files.read_text(self.release_file(number)))
         contents = {name: Contents.from_json(entry) for name, entry in saved["tables"].items()}
-        return Release(self.spark, number, contents, saved["marks"])
+        return Release(self.spark, number, contents, saved["marks"], saved["batches"])
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
@@ -217,3 +228,26 @@ class Warehouse:
             draft.publish()
         finally:
             draft.discard()
+
+    def restore(self, number: int) -> None:
+        """Undo later loads by publishing the tables of an earlier release again.
+
+        A streaming job would not repeat the batches that this undoes, so it is refused then.
+        """
+        earlier = self.release(number)
+        with self.transaction() as draft:
+            if draft.batches != earlier.batches:
+                raise ValueError(f"a streaming job has written since release {number}")
+            draft.contents, draft.marks = earlier.contents, earlier.marks
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The written folders that only releases before the last ``keep`` use.
+
+        Removing them is left to whoever knows that no reader still holds such a release.
+        """
+        if keep < 1:
+            raise ValueError("at least the latest release must be kept")
+        numbers = range(1, self.release().number + 1)
+        used = [self.release(number).folders() for number in numbers]
+        unused = set().union(*used[:-keep]).difference(*used[-keep:])
+        return sorted(folder for folder in unused if folder.startswith(f"{self.location}/"))

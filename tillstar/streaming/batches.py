@@ -40,15 +40,15 @@ def start_batches(
     A batch's number is published along with its changes. So a batch that Spark repeats after a
     crash is recognised and skipped, and one that failed halfway has left nothing behind.
     """
-    mark, progress = f"last_batch/{name}", f"{warehouse.location}/streams/{name}"
-    if mark in warehouse.release().marks and not warehouse.files.exists(progress):
+    progress = f"{warehouse.location}/streams/{name}"
+    if name in warehouse.release().batches and not warehouse.files.exists(progress):
         raise FileNotFoundError(f"{name} has run before, but its progress at {progress} is gone")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with staging_scope(warehouse.spark), warehouse.transaction() as draft:
-            if number > draft.marks.get(mark, -1):
+            if number > draft.batches.get(name, -1):
                 apply(draft, batch)
-                draft.marks[mark] = number
+                draft.batches[name] = number
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -16,7 +16,13 @@ from tillstar.operators.validity import join_as_of, key_or_unresolved
 from tillstar.plans.dimensions import extend_lookups
 from tillstar.plans.facts import as_facts, restate
 from tillstar.plans.landing import TRACED_PAYMENTS
-from tillstar.plans.ledger import DAILY_SUMMARY, apply_movements, daily_movements, record_payments
+from tillstar.plans.ledger import (
+    DAILY_SUMMARY,
+    LEDGER_FIELDS,
+    apply_movements,
+    daily_movements,
+    record_payments,
+)
 from tillstar.plans.quarantine import incomplete_rows, incomplete_table, malformed_table
 from tillstar.schema import (
     DERIVED,
@@ -28,12 +34,12 @@ from tillstar.schema import (
     Table,
 )
 from tillstar.session import run_together
-from tillstar.sources.delivery import judge_lines, scan_lines, without_headers
+from tillstar.sources.delivery import judge_scanned, scan_lines
 from tillstar.sources.warehouse import Draft, Warehouse
 from tillstar.streaming.batches import file_stream, start_batches
 
-FACT_LEDGER = Table("fact_ledger", DERIVED, PAYMENTS.fields)
-KPI_LEDGER = Table("kpi_ledger", DERIVED, PAYMENTS.fields)
+FACT_LEDGER = Table("fact_ledger", DERIVED, LEDGER_FIELDS)
+KPI_LEDGER = Table("kpi_ledger", DERIVED, LEDGER_FIELDS)
 RECENT_DAYS = Table("recent_days", DERIVED, DAILY_SUMMARY.fields)
 LIVE_KPIS = Table("live_kpis", DERIVED, (MERCHANT_ID, *KPI_FIELDS))
 
@@ -45,7 +51,7 @@ def start_landing(inbox: str, warehouse: Warehouse, every: str | None = None) ->
 
 
 def land_batch(draft: Draft, lines: DataFrame) -> None:
-    judged = judge_lines(without_headers(lines), PAYMENTS)
+    judged = judge_scanned(lines, PAYMENTS)
     run_together(
         draft.spark,
         partial(draft.append, TRACED_PAYMENTS, judged.where("reason IS NULL")),
@@ -77,7 +83,7 @@ def upsert_batch(draft: Draft, batch: DataFrame, run_time: datetime) -> None:
         partial(draft.append, incomplete_table(PAYMENTS), incomplete_rows(batch, PAYMENTS)),
         partial(record_payments, draft, FACT_LEDGER, batch),
     )
-    payments = changes.drop("previous", "customer_id")
+    payments = changes.drop("previous")
     dates = changes.select(F.explode(F.array("payment_date", "previous.payment_date")).alias("day"))
     _, dated, touched = run_together(
         draft.spark,
@@ -86,7 +92,8 @@ def upsert_batch(draft: Draft, batch: DataFrame, run_time: datetime) -> None:
         partial(distinct_days, dates, "day"),
     )
     facts = as_facts(dated.withColumn("merchant_fk", key_or_unresolved()), draft, run_time)
-    restate(draft, facts, payments, cleared=(), touched=touched)
+    superseded = changes.where("previous IS NOT NULL").select("payment_id")
+    restate(draft, facts, superseded, cleared=(), touched=touched)
 
 
 def start_live_kpis(

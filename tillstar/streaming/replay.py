@@ -37,7 +37,7 @@ class Feed:
 
 
 def feed_table(tables: Tables, table: Table) -> tuple[Feed, DataFrame]:
-    """A feed of all the table's rows, dealt into waves regardless of their dates, and its stream."""
+    """A feed of all the table's rows, dealt into waves whatever their dates, and its stream."""
     rows = tables.read(table)
     spark = rows.sparkSession
     held = scratch_folder(spark, "feed")
