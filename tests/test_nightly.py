@@ -131,16 +131,16 @@ def test_control_row_holds_both_watermarks(loaded):
 
 
 def test_faulty_rows_are_quarantined_once_with_a_reason(runs):
-    _, release = runs[2]
-    assert listed(release.read(malformed_table(PAYMENTS)), "file_name", "reason") == [
-        ("p.csv", "invalid payment_date")
-    ]
-    assert listed(release.read(incomplete_table(PAYMENTS)), "payment_id", "reason") == [
-        (98, "missing merchant_id, payment_amount")
-    ]
-    assert listed(release.read(incomplete_table(MERCHANTS)), "merchant_id", "reason") == [
-        ("m4", "missing ingestion_date")
-    ]
+    # Every delivery has the two faulty payments; only the first has the undated merchant.
+    undated_merchants = ([("m4", "missing ingestion_date")], [], [])
+    for (_, release), undated in zip(runs, undated_merchants, strict=True):
+        assert listed(release.read(malformed_table(PAYMENTS)), "file_name", "reason") == [
+            ("p.csv", "invalid payment_date")
+        ]
+        assert listed(release.read(incomplete_table(PAYMENTS)), "payment_id", "reason") == [
+            (98, "missing merchant_id, payment_amount")
+        ]
+        assert listed(release.read(incomplete_table(MERCHANTS)), "merchant_id", "reason") == undated
 
 
 def test_the_same_delivery_again_changes_nothing(runs, loaded):
