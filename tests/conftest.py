@@ -7,11 +7,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rows import write_export
+from tillstar.operators.sizes import TINY_SETTING
 from tillstar.session import build_session
 from tillstar.sources.export import Export
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# With these, jobs plan as for tables that are too large to broadcast or to fit into one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    TINY_SETTING: "0",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -40,16 +48,26 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     before = {}
 
     def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Plans as for tables that are too large to broadcast or to fit into one partition."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session

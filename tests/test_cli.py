@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from tests.rows import fact
+from tests.rows import fact, listed
 from tillstar.cli import main
+from tillstar.plans.ledger import DAILY_SUMMARY
+from tillstar.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -17,23 +19,27 @@ def run(spark, tmp_path, capsys):
     return call
 
 
-def test_load_ask_correct_and_undo(run, tmp_path):
+def test_load_ask_correct_and_undo(spark, run, tmp_path):
     # Made-up files.
     merchants, payments = tmp_path / "merchants.csv", tmp_path / "payments.csv"
     merchants.write_text("header\nm1,Acme,,,,2024-01-01\n")
     payments.write_text("header\n1,m1,12.3,Card,Rejected,2024-01-05,c1,2024-01-06\n")
-    report = json.loads(run("load", "--merchants", merchants, "--payments", payments))
+    report = json.loads(run("load", "--strict", "--merchants", merchants, "--payments", payments))
     assert (report["facts_inserted"], report["watermark_after"]) == (1, "2024-01-06")
     assert json.loads(run("resume"))["facts_inserted"] == 0
     ask = ("merchant", "m1", "--as-of", "2024-01-10")
     assert '{"rejected_payments_amount":"12.30"}' in run(*ask)
-    loaded = len(list((tmp_path / "warehouse/releases").glob("*.json")))
+    loaded, *changed = run("releases", "--last", 1).split()
+    assert changed == ["fact_payments", "manage_sources"]
 
     payments.write_text("header\n2,m1,1,Cash,Approved,2024-01-05,c1,2024-01-06\n")
     run("upsert", "--payments", payments)
     assert '{"payments_count":2}' in run(*ask)
     run("backfill", "2024-01-05", "2024-01-05")
     assert '{"payments_amount":"1.00"}' in run(*ask)
+    run("changes", loaded, "--out", tmp_path / "changes")
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert listed(changes, "payment_id", "change") == [(1, -1), (2, 1)]
     run("restore", loaded)
     assert '{"payments_amount":"12.30"}' in run(*ask)
     assert "fact_payments" in run("unused", "--keep", 1)
@@ -49,3 +55,17 @@ def test_start_from_an_export_and_repair_it(spark, run, export_of, tmp_path):
     run("repair", "deduplicate")
     run("report", "repeated-keys", "--out", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+def test_stream_files_in_and_query_their_summary(spark, run, tmp_path):
+    # A made-up file.
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("header\n1,m1,12.3,Card,Rejected,2024-01-05,c1,2024-01-06\n")
+    with pytest.raises(SystemExit, match="2 folder"):
+        run("stream", "matching", inbox)
+    run("stream", "landing", inbox)
+    assert "12.30" in run("sql", "SELECT sum(payment_amount) FROM mrr_merchants.payments")
+    run("summarise")
+    summary = Warehouse(spark, str(tmp_path / "warehouse")).release().read(DAILY_SUMMARY)
+    assert listed(summary, "merchant_id", "rejected_payments_count") == [("m1", 1)]

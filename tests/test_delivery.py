@@ -3,6 +3,8 @@
 import csv
 import gzip
 import io
+import re
+from contextlib import redirect_stdout
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +16,7 @@ from tests.rows import listed
 from tillstar.plans.landing import REFUSED_FILES, land_whole_files
 from tillstar.schema import MERCHANTS, PAYMENTS, PAYMENTS_CSV
 from tillstar.sources.archive import data_lines, restore_delivery
-from tillstar.sources.delivery import judge_lines, parse_lines, read_delivery
+from tillstar.sources.delivery import judge_lines, parse_lines, read_delivery, scan_lines
 from tillstar.sources.scratch import local_rows
 
 
@@ -30,7 +32,8 @@ def parsed(spark, lines, table, *columns):
 def test_every_date_format_is_read(spark):
     spellings = ["2024-03-05", "20240305", "3/5/2024", "03/05/2024", "2024/3/5", "5-Mar-2024"]
     lines = [line(on=on) for on in (*spellings, '"2024-03-05 23:59:59"')]
-    assert set(parsed(spark, lines, PAYMENTS, "payment_date", "reason")) == {(date(2024, 3, 5), None)}
+    readings = parsed(spark, lines, PAYMENTS, "payment_date", "reason")
+    assert set(readings) == {(date(2024, 3, 5), None)}
 
 
 def test_values_at_their_limits_are_accepted(spark):
@@ -77,6 +80,15 @@ def test_what_a_csv_writer_writes_is_read_back(spark, records):
     assert got == [(*(field or None for field in fields), None, None) for fields in records] * 2
 
 
+def test_the_generated_parser_is_small_enough_for_the_jvm_to_compile(spark, tmp_path):
+    (tmp_path / "payments.csv").write_text(line())
+    typed = parse_lines(scan_lines(spark.read, str(tmp_path)), PAYMENTS).drop("text")
+    with redirect_stdout(io.StringIO()) as explained:
+        typed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained.getvalue())
+    assert max(map(int, sizes)) < 8000
+
+
 def test_only_the_first_line_of_each_file_is_skipped(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 500)
     (tmp_path / "split.csv").write_text("".join(f"{line(n // 2)}\n" for n in range(61)))

@@ -12,7 +12,7 @@ from tillstar.sources.layout import file_order
 
 
 def test_deduplication_moves_the_other_copies_to_a_side_table(export_of):
-    facts = [fact(1, 1), fact(1, 1), fact(1, 2, loaded=RUN_TIME), fact(2, 3), fact(2, 3), fact(3, 3)]
+    facts = [*[fact(1, 1), fact(2, 3)] * 2, fact(1, 2, loaded=RUN_TIME), fact(3, 3)]
     export = export_of(fact_payments=facts)
     warehouse = export.working_copy(FACT_PAYMENTS)
     for _ in range(2):

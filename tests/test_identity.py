@@ -8,6 +8,7 @@ import pytest
 from tests.rows import listed, record
 from tillstar.operators.graph import connected_components
 from tillstar.operators.similarity import similar_texts
+from tillstar.operators.sizes import TINY_SETTING
 from tillstar.queries.merchants import merchant_near_duplicates
 from tillstar.sources.scratch import local_rows, stage
 
@@ -22,7 +23,8 @@ def edit_distance(a, b):
 
 
 def close_pairs(texts, edits=2):
-    measured = ((a, b, edit_distance(texts[a], texts[b])) for a, b in combinations(sorted(texts), 2))
+    pairs = combinations(sorted(texts), 2)
+    measured = ((a, b, edit_distance(texts[a], texts[b])) for a, b in pairs)
     return [pair for pair in measured if pair[2] <= edits]
 
 
@@ -33,7 +35,9 @@ def mistyped(random, text, alphabet):
     return text
 
 
-def test_components_of_long_chains_and_stars(spark, as_if_large):
+@pytest.mark.parametrize("tiny", [0, 5000, 10**6], ids=["in passes", "both", "in one task"])
+def test_components_of_long_chains_and_stars(spark, as_if_large, configure, tiny):
+    configure(TINY_SETTING, tiny)
     chain = [(number, number + 1) for number in range(300)]
     star = [(1000, number) for number in range(1001, 1200)]
     edges = local_rows(spark, [*chain, *star, (2000, 2001), (2001, 2000)], "a int, b int")

@@ -41,3 +41,11 @@ def test_an_export_replaces_the_last_and_tells_nothing_from_zero(spark, export_o
         amounts = read_documents(spark, str(tmp_path / "out")).where("kpi = 'payments_amount'")
         body = f'{{"payments_amount":"{text}"}}'
         assert listed(amounts, "merchant_id", "body") == [(' "m\n1', body)]
+
+
+def test_an_unfinished_export_is_not_served_and_other_files_stay(spark, export_of, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    export_documents(export_of(dim_merchant=[version(1, "m1", 1)]), jan(5), str(tmp_path))
+    (tmp_path / "edition-000002").mkdir()
+    assert read_documents(spark, str(tmp_path)).count() == len(KPI_NAMES)
+    assert (tmp_path / "notes.txt").exists()

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import counted, listed
-from tillstar.operators.joins import join_unique, joined_often, rows_with_ids
+from tillstar.operators.joins import join_unique, joined_often, near_ids, rows_with_ids
 from tillstar.operators.ordering import (
     number_rows,
     rank_within,
@@ -14,6 +14,9 @@ from tillstar.operators.ordering import (
     running_sum,
     with_preceding,
 )
+from tillstar.operators.sizes import TINY_SETTING
+from tillstar.operators.validity import join_as_of
+from tillstar.schema import Versioned
 from tillstar.sources.scratch import stage
 
 ROWS = 24_000
@@ -38,7 +41,8 @@ def largest_share(result):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     unique = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS label")
-    assert counted(join_unique(rows, unique, ["key"], how)) == counted(rows.join(unique, "key", how))
+    plain = rows.join(unique, "key", how)
+    assert counted(join_unique(rows, unique, ["key"], how)) == counted(plain)
 
 
 def test_a_salted_join_spreads_even_identical_rows(spark, rows):
@@ -47,6 +51,28 @@ def test_a_salted_join_spreads_even_identical_rows(spark, rows):
     assert largest_share(join_unique(keys, unique, ["key"])) < 1 / 4
 
 
+def test_overlapping_versions_of_a_hot_member_neither_multiply_nor_gather_rows(spark, rows):
+    def some_day(seed):
+        return f"date_from_unix_date(pmod(hash(id, {seed}), 30))"
+
+    dated = rows.selectExpr("key", "id", f"{some_day(0)} AS day")
+    versions = spark.range(3000).selectExpr(
+        "if(id < 50, 0, id % 900) AS key",
+        "id AS pk",
+        f"{some_day(1)} AS from_date",
+        f"{some_day(2)} AS to_date",
+    )
+    result = join_as_of(dated, versions, Versioned("key", "pk", ()), "day")
+    covering = F.expr("key = member AND day BETWEEN from_date AND to_date")
+    plain = (
+        dated.join(versions.withColumnRenamed("key", "member"), covering, "left")
+        .groupBy(*dated.columns)
+        .agg(F.nullifzero(F.count("pk")), F.max("pk"))
+    )
+    assert counted(result.select(*dated.columns, "matches", "version")) == counted(plain)
+    assert largest_share(result) < 1 / 4
+
+
 def test_a_cached_join_can_be_repeated(spark, rows):
     with joined_often(rows, ["key"]) as join:
         for step in (1, 5):
@@ -74,8 +100,10 @@ def test_identical_rows_are_ranked_consecutively(rows):
     assert largest_share(ranked) < 1 / 4
 
 
+@pytest.mark.parametrize("tiny", [0, 10**6], ids=["in slices", "in one task"])
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_numbers_do_not_depend_on_partitioning(spark, partitions):
+def test_numbers_do_not_depend_on_partitioning(spark, configure, partitions, tiny):
+    configure(TINY_SETTING, tiny)
     names = spark.range(500, numPartitions=partitions).selectExpr("string(id) AS name")
     numbered = number_rows(names, ["name"], "number", after=40)
     assert numbered.numbers == range(41, 541)
@@ -87,7 +115,14 @@ def test_numbers_do_not_depend_on_partitioning(spark, partitions):
 def test_narrowing_a_history_loses_no_row(spark, configure, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     extremes = spark.sql(f"SELECT explode(array({-(2**63)}L, {2**63 - 1}L)) AS id")
-    history = stage(spark.range(-9000, 9000).union(spark.range(100)).union(extremes))
+    history = stage(spark.range(-90_000, 90_000).union(spark.range(100)).union(extremes))
     for wanted in (spark.range(-5000, 5000, 2), spark.range(-4096, 4096).union(extremes)):
         found = rows_with_ids(history, stage(wanted), "id")
         assert counted(found) == counted(history.join(wanted, "id", "semi"))
+
+
+def test_sequential_ids_leave_little_of_a_history(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    history = stage(spark.range(200_000))
+    wanted = stage(spark.range(5000, 5100).union(spark.range(190_000, 190_100)))
+    assert 200 <= near_ids(history, wanted, "id").count() <= 4096

@@ -5,8 +5,18 @@ from pathlib import Path
 import pytest
 
 from tests.rows import METHODS, RUN_TIME, counted, fact, jan, listed
+from tillstar.plans.repair import REMOVED_FACTS
 from tillstar.plans.setup import initialise
-from tillstar.schema import CORE_TABLES, DIM_PAYMENT_METHOD, FACT_PAYMENTS, MANAGE_SOURCES, STAR
+from tillstar.schema import (
+    CORE_TABLES,
+    DERIVED,
+    DIM_PAYMENT_METHOD,
+    FACT_PAYMENTS,
+    MANAGE_SOURCES,
+    STAR,
+    Field,
+    Table,
+)
 from tillstar.session import run_together
 from tillstar.sources import catalog
 from tillstar.sources.files import Files
@@ -66,6 +76,47 @@ def test_of_two_writers_the_second_fails(warehouse):
     assert warehouse.release().read(DIM_PAYMENT_METHOD).count() == len(METHODS)
 
 
+def test_writers_of_unrelated_tables_both_succeed(warehouse):
+    with warehouse.transaction() as slow:
+        move_second_day_to_third(slow)
+        for number in range(2):
+            with warehouse.transaction() as quick:
+                quick.append(REMOVED_FACTS, quick.read(FACT_PAYMENTS))
+                quick.batches["job"] = number
+    latest = warehouse.release()
+    assert ids_by_day(latest) == [(jan(1), 1), (jan(3), 2)]
+    assert (latest.number, latest.batches, latest.read(REMOVED_FACTS).count()) == (4, {"job": 1}, 6)
+
+
+def test_two_writers_of_one_side_table_conflict(warehouse):
+    with pytest.raises(PublishConflict, match="removed_facts"), warehouse.transaction() as slow:
+        slow.append(REMOVED_FACTS, slow.read(FACT_PAYMENTS))
+        with warehouse.transaction() as quick:
+            quick.append(REMOVED_FACTS, quick.read(FACT_PAYMENTS))
+    assert warehouse.release().read(REMOVED_FACTS).count() == 3
+
+
+def test_the_latest_release_is_found_whatever_its_number(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for number in range(20):
+        assert warehouse.release().number == number
+        with warehouse.transaction() as draft:
+            draft.batches["job"] = number
+
+
+def test_appending_often_keeps_few_folders_and_leaves_a_large_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.warehouse.MAX_FOLDERS", 3)
+    table = Table("numbers", DERIVED, (Field("id", "bigint"),))
+    with warehouse.transaction() as draft:
+        draft.append(table, spark.range(-20_000, 0))
+        (large,) = draft.contents_of(table).folders
+        for number in range(6):
+            assert listed(draft.append(table, spark.range(number, number + 1)), "id") == [(number,)]
+    folders = draft.contents_of(table).folders
+    assert len(folders) <= 3 and folders[0] == large
+    assert counted(draft.read(table)) == counted(spark.range(-20_000, 6))
+
+
 def test_restoring_undoes_a_load_and_frees_its_folders(export, warehouse):
     with warehouse.transaction() as draft:
         move_second_day_to_third(draft)

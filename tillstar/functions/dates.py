@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 OPEN_END = date(2999, 12, 31)
 TRAILING_DAYS = 7
 
+EPOCH = date(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The present time in UTC, without a zone, as timestamps are stored."""
@@ -48,6 +50,16 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return [row[0] for row in rows.select(column).dropna().distinct().collect()]
 
 
+def valid_on_any(days: Iterable[date]) -> Column:
+    """Whether the period from ``from_date`` to ``to_date`` holds one of ``days``."""
+    numbers = {(value - EPOCH).days for value in days}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    runs = ", ".join(f"array({first}, {last})" for first, last in zip(firsts, lasts))
+    overlaps = "unix_date(to_date) >= run[0] AND unix_date(from_date) <= run[1]"
+    return F.expr(f"exists(array({runs}), run -> {overlaps})") if runs else F.lit(False)
+
+
 def within(column: str, first: date, last: date) -> Column:
     """Whether ``column`` lies from ``first`` to ``last``, both included."""
     return F.col(column).between(day(first), day(last))

@@ -16,14 +16,18 @@ from tillstar.schema import AMOUNT, Field
 # The texts that stand for a missing value.
 NULL_MARKERS = ("", "NULL")
 
+# Spark would accept the year 0000, which no calendar has.
+YEAR = r"(?!0000)\d{4}"
+ISO_DAY = "yyyy-MM-dd"
+
 # The accepted date formats, each with the shape of the text that is tried against it.
 DATE_FORMATS = {
-    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
-    "yyyyMMdd": r"\d{8}",
-    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
-    "yyyy/M/d": r"\d{4}/\d\d?/\d\d?",
-    "d-MMM-yyyy": r"\d\d?-[A-Za-z]{3}-\d{4}",
-    "yyyy-MM-dd HH:mm:ss": r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    "yyyy-MM-dd": rf"{YEAR}-\d\d-\d\d",
+    "yyyyMMdd": rf"{YEAR}\d\d\d\d",
+    "M/d/yyyy": rf"\d\d?/\d\d?/{YEAR}",
+    "yyyy/M/d": rf"{YEAR}/\d\d?/\d\d?",
+    "d-MMM-yyyy": rf"\d\d?-[A-Za-z]{{3}}-{YEAR}",
+    "yyyy-MM-dd HH:mm:ss": rf"{YEAR}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
 
 NUMBER_SHAPES = {"bigint": r"-?\d+", AMOUNT: r"-?\d{1,8}(\.\d\d?)?"}
@@ -40,14 +44,11 @@ def without_null_marker(text: Column) -> Column:
 
 def parse_date(text: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
     """The real day that the text names in one of ``formats``."""
-    parsed = F.coalesce(
-        *(
-            F.when(has_shape(text, shape), F.try_to_date(text, date_format))
-            for date_format, shape in formats.items()
-        )
+    readings = (
+        F.when(has_shape(text, shape), _read_day(text, date_format))
+        for date_format, shape in formats.items()
     )
-    # Spark accepts the year 0000, which no calendar has.
-    return F.when(F.year(parsed) > 0, parsed)
+    return F.coalesce(*readings)
 
 
 def parse_field(text: Column, field: Field) -> Column:
@@ -57,3 +58,10 @@ def parse_field(text: Column, field: Field) -> Column:
     if field.data_type == "string":
         return F.when(F.length(text) <= field.max_length, text) if field.max_length else text
     return F.when(has_shape(text, NUMBER_SHAPES[field.data_type]), text.try_cast(field.data_type))
+
+
+def _read_day(text: Column, date_format: str) -> Column:
+    # A cast reads ISO text several times as fast as a formatter does.
+    if date_format.partition(" ")[0] == ISO_DAY:
+        return text.try_cast("date")
+    return F.try_to_date(text, date_format)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_unique
-from tillstar.sources.scratch import local_rows
+from tillstar.operators.sizes import is_tiny
+from tillstar.sources.scratch import local_rows, stage
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -17,7 +18,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The repeated key values, with their ``row_count`` and the ``distinct_rows`` among those."""
+    """The repeated key values, with their ``row_count`` and the ``distinct_rows`` among those.
+
+    Unless the table is tiny, its keys are counted first, and whole rows only where these repeat.
+    """
+    rows = rows.dropna(subset=list(key))
+    if not is_tiny(rows):
+        rows = join_unique(rows, stage(repeated_keys(rows, key)), key, "semi")
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))

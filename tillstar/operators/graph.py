@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_unique, joined_often
+from tillstar.operators.sizes import is_tiny
+from tillstar.session import run_together
 from tillstar.sources.scratch import stage
 
+# Scores are written out after this many passes, which keeps plans short and recovery cheap.
+PASSES_PER_STAGE = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``a``-``b``, with a ``component`` label that is one of its nodes.
@@ -17,17 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node merges into the first of itself and its neighbours, under an order
     that is shuffled anew. A constant share of the nodes goes each time, so even a long chain takes
     logarithmically many passes, and the edges never grow (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    connected component analysis", 2020). The passes end when a tiny graph is all that is left.
     """
     merges = []
     edges = stage(edges.select("a", "b"))
-    for seed in count():
-        merged = stage(_first_neighbours(edges, seed))
-        merges.append(merged)
-        edges = stage(_contracted(edges, merged))
-        if edges.isEmpty():
-            break
-    labels = merges.pop()
+    while not (is_tiny(edges) or edges.isEmpty()):
+        merges.append(stage(_first_neighbours(edges, seed=len(merges))))
+        edges = stage(_contracted(edges, merges[-1]))
+    labels = stage(_tiny_components(edges))
     for merged in reversed(merges):
         onward = labels.selectExpr("node AS component", "component AS final")
         labels = stage(
@@ -48,13 +52,38 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    moved = edges
     for end in "ab":
         renamed = merged.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        edges = join_unique(edges, renamed, [end])
-    between = edges.where("new_a != new_b")
+        moved = join_unique(moved, renamed, [end], keys_like=edges)
+    between = moved.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
+def _tiny_components(edges: DataFrame) -> DataFrame:
+    """The components of a graph that is known to fit into one task, by union-find."""
+
+    # Nested, so that it travels with the task and executors need not import this package.
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, node_type = {}, None
+
+        def root(node: Any) -> Any:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            node_type = batch["a"].type
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if nodes := list(parents):
+            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
+            yield pa.record_batch(columns, names=["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+
+
 def spread_scores(links: DataFrame, passes: int, kept_share: float) -> DataFrame:
     """Let the nodes of a two-sided graph influence each other through the hubs they share.
 
@@ -63,25 +92,38 @@ def spread_scores(links: DataFrame, passes: int, kept_share: float) -> DataFrame
     mean score of its nodes; a node then keeps ``kept_share`` of its base and takes the rest from
     the mean of its hubs.
     """
-    links = stage(links)
-    hubs = stage(links.groupBy("hub").agg(F.count("*").alias("hub_links")).where("hub_links > 1"))
-    # A hub with a single node only hands that node its own score back, so it needs no shuffle.
-    sized = stage(join_unique(links, hubs, ["hub"]))
-    shared = sized.where("hub_links IS NOT NULL").select("node", "hub")
-    nodes = stage(
-        sized.groupBy("node").agg(
-            F.count("*").alias("links"),
-            F.count_if(F.isnull("hub_links")).alias("own_hubs"),
-            F.avg("value").alias("base"),
-        )
+    nodes, graph = _numbered_graph(stage(links))
+    base = F.sum("value") / F.sum("links")
+    mean_of_hubs = F.sum(F.col("links") * F.col("score")) / F.sum("links")
+    next_score = (kept_share * base + (1 - kept_share) * mean_of_hubs).alias("score")
+    scores = nodes.selectExpr("node_id", "base AS score")
+    with (
+        joined_often(graph.select("node_id", "hub_id"), ["node_id"]) as from_nodes,
+        joined_often(graph, ["hub_id"]) as from_hubs,
+    ):
+        for remaining in reversed(range(passes)):
+            hub_means = from_nodes(scores).groupBy("hub_id").agg(F.avg("score").alias("score"))
+            scores = from_hubs(hub_means).groupBy("node_id").agg(next_score)
+            if remaining % PASSES_PER_STAGE == 0:
+                scores = stage(scores)
+    return nodes.join(scores, "node_id").drop("node_id")
+
+
+def _numbered_graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with a ``node_id``, and the links between such integers, which shuffle cheaply.
+
+    A hub with a single node only hands that node its own score back. So all those of a node are
+    merged into one private hub, whose link counts as so many ``links``.
+    """
+    number = F.monotonically_increasing_id()
+    per_node = links.groupBy("node").agg(F.count("*").alias("links"), F.avg("value").alias("base"))
+    shared = links.groupBy("hub").count().where("count > 1")
+    nodes, hubs = run_together(
+        links.sparkSession,
+        lambda: stage(per_node.withColumn("node_id", number)),
+        lambda: stage(shared.select("hub", number.alias("hub_id"))),
     )
-    mean_of_hubs = F.expr("(own_hubs * score + coalesce(received, 0)) / links")
-    next_score = kept_share * F.col("base") + (1 - kept_share) * mean_of_hubs
-    scores = nodes.withColumn("score", F.col("base"))
-    with joined_often(shared, ["node"]) as from_nodes, joined_often(shared, ["hub"]) as from_hubs:
-        for _ in range(passes):
-            at_hubs = from_nodes(scores.select("node", "score")).groupBy("hub")
-            at_nodes = from_hubs(at_hubs.agg(F.avg("score").alias("score"))).groupBy("node")
-            updated = scores.join(at_nodes.agg(F.sum("score").alias("received")), "node", "left")
-            scores = stage(updated.withColumn("score", next_score).drop("received"))
-    return scores.drop("own_hubs")
+    with_hubs = join_unique(links, hubs, ["hub"])
+    numbered = join_unique(with_hubs, nodes.select("node", "node_id"), ["node"], keys_like=links)
+    merged = numbered.groupBy("node_id", F.expr("coalesce(hub_id, -1 - node_id) AS hub_id"))
+    return nodes, stage(merged.agg(F.count("*").alias("links"), F.sum("value").alias("value")))

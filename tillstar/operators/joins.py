@@ -8,49 +8,50 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizes import estimated_bytes, fits_broadcast, is_tiny
 from tillstar.operators.skew import hot_key_pieces
 from tillstar.sources.scratch import stage
 
-TINY_BYTES = 1 << 20
 SALT, BLOCK = "_salt", "_block"
 
 # Ids that differ only in this many low bits form a block.
 BLOCK_BITS = 10
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate. For stored or staged rows it comes from the files' real size."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast these rows by itself, under the session's threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+# A history is worth narrowing once it is this many times as large as what is looked up in it.
+LONG_HISTORY = 4
 
 
 def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
     """Mark a code list for broadcast, unless it has outgrown that and needs a shuffle join."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= TINY_BYTES else rows
+    return F.broadcast(rows) if is_tiny(rows) else rows
 
 
 def join_unique(
     rows: DataFrame,
-    unique: DataFrame,
+    partners: DataFrame,
     on: Sequence[str],
     how: str = "left",
+    *,
+    matching: Column | None = None,
     keys_like: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key; inner, left, semi or anti.
+    """Join rows that have at most one partner each; inner, left, semi or anti.
 
-    A small table is broadcast. Otherwise the hot keys of ``rows`` are salted, and only their
-    partners are repeated. Finding them reads the keys once more. If ``rows`` are costly to compute,
-    pass the stored or staged rows that they got their keys from as ``keys_like``.
+    A partner has the same values ``on`` these columns and meets ``matching``, if that is given.
+    Few partners are broadcast. Otherwise the hot keys of ``rows`` are salted, and only their
+    partners are repeated.
+
+    Finding hot keys reads the keys once more, and only the size of stored or staged rows is known.
+    So for computed ``rows``, pass those that they got their keys from as ``keys_like``, and for
+    computed ``partners``, pass those that bound their size as ``sized_like``.
     """
-    sampled = rows if keys_like is None else keys_like
-    pieces = None if fits_broadcast(unique) else hot_key_pieces(sampled, on)
+    if fits_broadcast(partners if sized_like is None else sized_like):
+        return _join(rows, F.broadcast(partners), on, how, matching)
+    pieces = hot_key_pieces(rows if keys_like is None else keys_like, on)
     if pieces is None:
-        return rows.join(unique, list(on), how)
-    return _salted(rows, pieces).join(_repeated(unique, pieces), [*on, SALT], how).drop(SALT)
+        return _join(rows, partners, on, how, matching)
+    salted, repeated = _salted(rows, pieces), _repeated(partners, pieces)
+    return _join(salted, repeated, [*on, SALT], how, matching).drop(SALT)
 
 
 @contextmanager
@@ -62,7 +63,8 @@ def joined_often(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataF
     held = spread.repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def join(unique: DataFrame) -> DataFrame:
-        return held.join(unique if pieces is None else _repeated(unique, pieces), keys).drop(SALT)
+        partners = unique if pieces is None else _repeated(unique, pieces)
+        return held.join(partners.hint("merge"), keys).drop(SALT)
 
     try:
         yield join
@@ -70,28 +72,45 @@ def joined_often(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataF
         held.unpersist()
 
 
-def rows_with_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows of a long history whose integer id is one of the unique ids in staged ``wanted``.
+def near_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow a long history, without shuffling it, to a part that holds all the wanted ids.
 
-    If those are too many to broadcast, the history is first narrowed to their range, which skips
-    whole files, and to their blocks. Ids that are issued in sequence leave little of it to shuffle.
+    Only their range is read, which skips whole files, and of that only their blocks are kept.
+    Integer ids that are issued in sequence leave little more than the wanted rows.
     """
     ids = wanted.select(column)
-    if not fits_broadcast(ids):
-        block = F.shiftright(column, BLOCK_BITS)
-        blocks = stage(ids.select(block.alias(BLOCK)).distinct())
-        low, high = blocks.agg(F.zeroifnull(F.min(BLOCK)), F.zeroifnull(F.max(BLOCK))).first()
-        in_range = F.col(column).between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1)
-        history = history.where(in_range)
-        if fits_broadcast(blocks):
-            history = history.join(blocks, block == F.col(BLOCK), "semi")
-    return join_unique(history, ids, [column], "semi")
+    if estimated_bytes(history.select(column)) <= LONG_HISTORY * estimated_bytes(ids):
+        return history
+    block = F.shiftright(column, BLOCK_BITS)
+    blocks = stage(ids.select(block.alias(BLOCK)).distinct())
+    low, high = blocks.agg(F.zeroifnull(F.min(BLOCK)), F.zeroifnull(F.max(BLOCK))).first()
+    ranged = history.where(F.col(column).between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1))
+    return ranged.join(blocks, block == F.col(BLOCK), "semi") if fits_broadcast(blocks) else ranged
+
+
+def rows_with_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of a long history whose integer id is one of the unique ids in staged ``wanted``."""
+    ids = wanted.select(column)
+    candidates = history if fits_broadcast(ids) else near_ids(history, ids, column)
+    return join_unique(candidates, ids, [column], "semi")
+
+
+def _join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str, matching: Column | None
+) -> DataFrame:
+    if matching is None:
+        return rows.join(partners, list(on), how)
+    renamed = {name: f"_partner_{name}" for name in on}
+    same_keys = [F.col(name) == F.col(theirs) for name, theirs in renamed.items()]
+    joined = rows.join(partners.withColumnsRenamed(renamed), [*same_keys, matching], how)
+    return joined.drop(*renamed.values())
 
 
 def _salted(rows: DataFrame, pieces: Column) -> DataFrame:
     # The input partition tells identical rows apart, and stays the same when a task is retried.
-    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    return rows.withColumn(SALT, F.pmod(spread, pieces))
 
 
-def _repeated(unique: DataFrame, pieces: Column) -> DataFrame:
-    return unique.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+def _repeated(partners: DataFrame, pieces: Column) -> DataFrame:
+    return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import broadcast_if_tiny, join_unique
 from tillstar.operators.ordering import Numbered, number_rows
-from tillstar.schema import DIM_MERCHANT, LOOKUPS, Lookup
+from tillstar.operators.validity import join_as_of
+from tillstar.schema import DIM_MERCHANT, LOOKUPS, MERCHANT, Lookup
 from tillstar.sources.warehouse import Tables
 
 
@@ -61,6 +63,30 @@ def with_lookup_names(
     return facts
 
 
+def with_merchant_key(
+    payments: DataFrame,
+    tables: Tables,
+    how: str = "left",
+    *,
+    days: Collection[date] | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``merchant_fk``, the version valid on the payment date, as ``join_as_of`` finds it."""
+    versions = tables.read(DIM_MERCHANT)
+    dated = join_as_of(
+        payments, versions, MERCHANT, "payment_date", how, days=days, keys_like=keys_like
+    )
+    return dated.withColumnRenamed("version", "merchant_fk").drop("matches")
+
+
+def uncovered_payments(
+    payments: DataFrame, tables: Tables, days: Collection[date] | None = None
+) -> DataFrame:
+    """The payments on whose date no version of their merchant is valid."""
+    keyed = with_merchant_key(payments, tables, days=days)
+    return keyed.where("merchant_fk IS NULL").drop("merchant_fk")
+
+
 def merchant_ids(tables: Tables) -> DataFrame:
     """The ``merchant_id`` behind each ``merchant_fk``."""
     return tables.read(DIM_MERCHANT).selectExpr("merchant_pk AS merchant_fk", "merchant_id")

@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizes import is_tiny
 from tillstar.operators.skew import hot_key_pieces
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 
 SLICE, GROUP, ORIGIN, POSITION = "_slice", "_group", "_origin", "_position"
@@ -32,11 +34,17 @@ class Numbered(NamedTuple):
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> Numbered:
     """Number all rows in ``order`` from ``after`` + 1, without gaps, in the new column ``name``.
 
-    The numbers depend neither on how the input is partitioned nor on the size of the cluster.
+    No two rows may tie. The numbers then depend neither on how the input is partitioned nor on the
+    size of the cluster.
     """
+    staged = stage(rows)
     position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
+    if is_tiny(staged):
+        one_slice = staged.coalesce(1)
+        numbered = one_slice.sortWithinPartitions(*order).withColumn(name, position + after + 1)
+        return Numbered(numbered, range(after + 1, after + 1 + one_slice.count()))
     sliced = stage(
-        rows.repartitionByRange(*order)
+        staged.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), POSITION: position})
     )
@@ -134,10 +142,11 @@ def _over_slices(
             for name, measure in measures.items()
         ),
     )
+    # Placed by hash, several slices would meet in one task.
+    placed = sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    within_slice = _over_groups(placed, [GROUP, SLICE], order, measures)
     # One row per slice and hot group: at most three times the number of shuffle partitions.
-    joined = _over_groups(sliced, [GROUP, SLICE], order, measures).join(
-        F.broadcast(carried), [GROUP, SLICE]
-    )
+    joined = within_slice.join(F.broadcast(carried), [GROUP, SLICE])
     merged = (
         measure.merge(f"_carried_{name}", name).alias(name) for name, measure in measures.items()
     )

@@ -42,8 +42,9 @@ def median_amount(counts: DataFrame, keys: Sequence[str], amount: str, name: str
         .where("place BETWEEN 1 AND count")
         .select(*band, "size", "place")
     )
+    # A merge join leaves the rows partitioned as the window needs them.
     return (
-        banded.join(middle_band, band)
+        banded.join(middle_band.hint("merge"), band)
         .withColumn("reached", F.sum("count").over(Window.partitionBy(*band).orderBy(amount)))
         .where("reached >= place")
         .groupBy(*band, "size")

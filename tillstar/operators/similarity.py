@@ -17,7 +17,7 @@ from tillstar.operators.joins import join_unique
 from tillstar.sources.scratch import stage
 
 # A bucket is compared directly once one of its two sides has no more texts than this.
-SMALL_SIDE = 16
+SMALL_SIDE = 64
 
 
 def similar_texts(texts: DataFrame, edits: int, small_side: int = SMALL_SIDE) -> DataFrame:

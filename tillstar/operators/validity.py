@@ -1,85 +1,85 @@
 """Point-in-time lookups in a type-2 dimension, and placeholders for the days it does not cover.
 
-Versions are matched with a member's distinct days, never with its rows. So overlapping versions
-cannot multiply rows, and the work for the busiest member is bounded by the calendar.
+Stored versions may overlap. They are cut into disjoint periods before rows meet them, so that a
+row has one partner at most, and a member has no more periods than the calendar has days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import day_before
-from tillstar.functions.figures import tally
+from tillstar.functions.dates import day_before, distinct_days, valid_on_any
 from tillstar.functions.records import is_placeholder
 from tillstar.operators.joins import join_unique
 from tillstar.schema import UNKNOWN, UNRESOLVED_KEY, Versioned
-from tillstar.sources.scratch import stage
 
 
-def resolve_days(
-    days: DataFrame,
+def join_as_of(
+    rows: DataFrame,
     versions: DataFrame,
     dimension: Versioned,
     at: str,
-    precedence: Column | None = None,
+    how: str = "left",
+    *,
+    days: Collection[date] | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up distinct days of members, given as the dimension's key and the column ``at``.
-
-    Adds three columns:
+    """Add the key of the ``version`` valid on each row's day ``at``, and how many ``matches``.
 
-    * ``matches``: how many versions cover the day.
-    * ``version``: the greatest ``precedence`` among them, by default the surrogate key.
-    * ``last_start``: when a version last began. The days of one gap in the history share it.
+    Of several, the last issued is taken. An uncovered row gets nulls, or is left out if ``how`` is
+    ``inner``. Callers who know the ``days`` that the rows lie on save a pass over them.
     """
-    choice = F.col(dimension.surrogate) if precedence is None else precedence
-    periods = (
-        versions.where("from_date <= to_date")
-        .groupBy(F.col(dimension.key).alias("member"), "from_date", "to_date")
-        .agg(F.max(choice).alias("choice"), F.count("*").alias("copies"))
-    )
-    begun = F.expr(f"member = {dimension.key} AND from_date <= {at}")
-    covers = F.col(at) <= F.col("to_date")
-    return (
-        days.join(periods, begun, "left")
-        .groupBy(*days.columns)
-        .agg(
-            tally(F.when(covers, F.col("copies"))).alias("matches"),
-            F.max(F.when(covers, F.col("choice"))).alias("version"),
-            F.max("from_date").alias("last_start"),
-        )
-    )
+    stored = versions.select(dimension.key, dimension.surrogate, "from_date", "to_date")
+    needed = valid_on_any(distinct_days(rows, at) if days is None else days)
+    turns = _turns(stored.where(needed), dimension, F.col(dimension.surrogate))
+    # There are fewer than two periods per version.
+    periods = _periods(turns, dimension).where(needed)
+    return join_periods(rows, periods, dimension, at, how, keys_like=keys_like, sized_like=stored)
 
 
-def coverage(rows: DataFrame, versions: DataFrame, dimension: Versioned, at: str) -> DataFrame:
-    """The resolved days on which members have rows, each with its ``row_count``, staged."""
-    days = rows.groupBy(dimension.key, at).agg(F.count("*").alias("row_count")).dropna()
-    return stage(resolve_days(days, versions, dimension, at))
-
-
-def join_as_of(
-    rows: DataFrame, versions: DataFrame, dimension: Versioned, at: str, how: str = "left"
+def join_periods(
+    rows: DataFrame,
+    periods: DataFrame,
+    dimension: Versioned,
+    at: str,
+    how: str = "left",
+    **stand_ins: DataFrame | None,
 ) -> DataFrame:
-    """Add the key of the ``version`` valid on each row's day, and the number of ``matches``.
+    """Add the other columns of the member's period that holds ``at``. Periods must be disjoint.
 
-    An uncovered row gets nulls, or is left out if ``how`` is ``inner``.
+    ``stand_ins`` are the ``keys_like`` and ``sized_like`` of ``join_unique``.
     """
-    covered = coverage(rows, versions, dimension, at).where("matches > 0")
-    on = [dimension.key, at]
-    return join_unique(rows, covered.select(*on, "version", "matches"), on, how)
+    inside = F.expr(f"{at} BETWEEN from_date AND to_date")
+    joined = join_unique(rows, periods, [dimension.key], how, matching=inside, **stand_ins)
+    return joined.drop("from_date", "to_date")
 
 
-def key_or_unresolved(key: str = "version") -> Column:
+def key_or_unresolved(key: str) -> Column:
     return F.coalesce(key, F.lit(UNRESOLVED_KEY))
 
 
-def placeholders_for(covered_days: DataFrame, dimension: Versioned, at: str) -> DataFrame:
-    """One keyless placeholder version per member and gap in which ``coverage`` found rows.
+def placeholders_for(
+    uncovered: DataFrame, versions: DataFrame, dimension: Versioned, at: str
+) -> DataFrame:
+    """One keyless placeholder per member and gap in its versions that has ``uncovered`` rows.
 
-    It lasts from the first to the last of these rows, so it overlaps no other version.
+    It lasts from the first to the last of these rows, so it overlaps no other version, and has
+    their ``row_count``. The days of one gap are those that agree on when a version last began.
     """
+    days = uncovered.groupBy(dimension.key, at).agg(F.count("*").alias("row_count")).dropna()
+    starts = (
+        versions.where("from_date <= to_date")
+        .selectExpr(f"{dimension.key} AS member", "from_date AS start")
+        .distinct()
+    )
     return (
-        covered_days.where("matches = 0")
+        days.join(starts, F.expr(f"member = {dimension.key} AND start <= {at}"), "left")
+        .groupBy(*days.columns)
+        .agg(F.max("start").alias("last_start"))
         .groupBy(dimension.key, "last_start")
         .agg(
             F.min(at).alias("from_date"),
@@ -97,25 +97,49 @@ def flatten_timeline(versions: DataFrame, dimension: Versioned) -> DataFrame:
     Where versions overlap, a real one governs before a placeholder, then the last issued. Adjacent
     periods with equal attributes are merged; ``source_pk`` is the version behind the first day.
     """
-    turning_days = (
-        versions.where("from_date <= to_date")
-        .selectExpr(dimension.key, "explode(array(from_date, date_add(to_date, 1))) AS turn")
-        .distinct()
-    )
     precedence = F.struct(
         (~is_placeholder(dimension)).alias("is_real"),
         F.col(dimension.surrogate).alias("source_pk"),
         F.struct(*dimension.attributes).alias("details"),
     )
-    by_turn = Window.partitionBy(dimension.key).orderBy("turn")
     details = F.col("version.details")
-    return (
-        resolve_days(turning_days, versions, dimension, "turn", precedence)
-        .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(by_turn)))
+    changes = (
+        _turns(versions, dimension, precedence)
+        .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(_by_turn(dimension))))
         .where("changed")
-        .withColumn("to_date", day_before(F.lead("turn").over(by_turn)))
-        .where("matches > 0")
-        .selectExpr(
-            dimension.key, "turn AS from_date", "to_date", "version.details.*", "version.source_pk"
-        )
     )
+    return _periods(changes, dimension).select(
+        dimension.key, "from_date", "to_date", "version.details.*", "version.source_pk"
+    )
+
+
+def _turns(versions: DataFrame, dimension: Versioned, precedence: Column) -> DataFrame:
+    """Each ``turn``, a day on which a member's version begins or has just ended.
+
+    ``matches`` counts the versions that cover it, and ``version`` is their greatest ``precedence``.
+    Both are null in a gap.
+    """
+    valid = versions.where("from_date <= to_date")
+    turns = valid.selectExpr(
+        dimension.key, "explode(array(from_date, date_add(to_date, 1))) AS turn"
+    ).distinct()
+    spans = valid.groupBy(F.col(dimension.key).alias("member"), "from_date", "to_date").agg(
+        F.max(precedence).alias("choice"), F.count("*").alias("copies")
+    )
+    covers = F.expr(f"member = {dimension.key} AND turn BETWEEN from_date AND to_date")
+    return (
+        turns.join(spans, covers, "left")
+        .groupBy(dimension.key, "turn")
+        .agg(F.sum("copies").alias("matches"), F.max("choice").alias("version"))
+    )
+
+
+def _periods(turns: DataFrame, dimension: Versioned) -> DataFrame:
+    """The covered periods from each turn to the day before the next."""
+    to_date = day_before(F.lead("turn").over(_by_turn(dimension)))
+    covered = turns.withColumn("to_date", to_date).where("matches > 0")
+    return covered.withColumnRenamed("turn", "from_date")
+
+
+def _by_turn(dimension: Versioned) -> WindowSpec:
+    return Window.partitionBy(dimension.key).orderBy("turn")

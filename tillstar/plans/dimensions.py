@@ -81,10 +81,11 @@ def merge_merchants(draft: Draft, run_time: datetime) -> int:
     return len(opened.numbers)
 
 
-def add_placeholders(draft: Draft, covered_days: DataFrame, run_time: datetime) -> Numbered:
-    """Append a version for the payment dates that have none, so that no payment is lost."""
-    needed = placeholders_for(covered_days, MERCHANT, "payment_date")
-    added = key_versions(needed, draft.read(DIM_MERCHANT), run_time)
+def add_placeholders(draft: Draft, uncovered: DataFrame, run_time: datetime) -> Numbered:
+    """Append versions for payments that no stored version covers, so that none of them is lost."""
+    stored = draft.read(DIM_MERCHANT)
+    needed = placeholders_for(uncovered, stored, MERCHANT, "payment_date")
+    added = key_versions(needed, stored, run_time)
     if added.numbers:
         draft.append(DIM_MERCHANT, added.rows)
     return added

@@ -15,15 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import day, days_between, moment, on_days
+from tillstar.functions.dates import day, days_between, distinct_days, moment, on_days
 from tillstar.operators.joins import join_unique, rows_with_ids
-from tillstar.operators.keys import with_lookup_keys
-from tillstar.operators.latest import complete_rows, latest_payments
-from tillstar.operators.validity import coverage
+from tillstar.operators.keys import with_lookup_keys, with_merchant_key
+from tillstar.operators.latest import latest_payments
+from tillstar.operators.validity import join_periods
 from tillstar.plans.dimensions import NamesAdded, add_placeholders, extend_lookups
 from tillstar.plans.quarantine import quarantine_incomplete
-from tillstar.plans.watermark import is_new
-from tillstar.schema import DIM_MERCHANT, FACT_PAYMENTS, MERCHANT, MERCHANT_DAY, PAYMENTS
+from tillstar.plans.watermark import changed_days
+from tillstar.schema import FACT_PAYMENTS, MERCHANT, PAYMENTS
 from tillstar.session import run_together
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft, Tables
@@ -36,7 +36,10 @@ class DayIntake(NamedTuple):
 
 @dataclass(frozen=True)
 class Intake:
-    """The payments to load, staged and one row per id, and what they hold for each date."""
+    """The payments to load, staged and one row per id, and what they hold for each date.
+
+    They have the ``merchant_fk`` of the stored history, which is null where that has a gap.
+    """
 
     payments: DataFrame
     days: Mapping[date, DayIntake]
@@ -65,19 +68,27 @@ class FactLoad:
     inserted: Mapping[date, int] = field(default_factory=dict)
 
 
+def intake_on(tables: Tables, days: Collection[date]) -> Intake:
+    """The mirrored payments whose last word puts them on one of ``days``."""
+    mirror = tables.read(PAYMENTS).drop("customer_id")
+    latest = latest_payments(mirror).where(on_days("payment_date", days))
+    keyed = with_merchant_key(latest, tables, days=days, keys_like=mirror)
+    return Intake.of(stage(keyed)) if days else Intake(keyed, {})
+
+
 def whole_intake(tables: Tables) -> Intake:
     """The last word on every payment in the mirror."""
-    return Intake.of(stage(latest_payments(tables.read(PAYMENTS).drop("customer_id"))))
+    return intake_on(tables, distinct_days(tables.read(PAYMENTS), "payment_date"))
 
 
 def changed_intake(tables: Tables, watermark: date) -> Intake:
-    """All payments, old and new, of the dates on which one was ingested after the watermark."""
-    delta = complete_rows(tables.read(PAYMENTS), PAYMENTS).where(is_new(watermark))
-    if delta.isEmpty():
-        return Intake(delta.drop("customer_id"), {})
-    whole = whole_intake(tables)
-    latest = {on: held.last_ingested for on, held in whole.days.items() if held.last_ingested}
-    return whole.only([on for on, ingested in latest.items() if ingested > watermark])
+    """All payments, old and new, of the dates on which one was ingested after the watermark.
+
+    A new row that is incomplete or superseded does not make its date count as changed.
+    """
+    touched = intake_on(tables, changed_days(tables.read(PAYMENTS), watermark))
+    latest = {on: held.last_ingested for on, held in touched.days.items() if held.last_ingested}
+    return touched.only([on for on, ingested in latest.items() if ingested > watermark])
 
 
 def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactLoad:
@@ -87,9 +98,13 @@ def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactL
     """
     if first > last:
         raise ValueError(f"the range ends on {last}, before it begins on {first}")
-    quarantine_incomplete(draft, PAYMENTS)
     days = days_between(first, last)
-    return load_facts(draft, whole_intake(draft).only(days), days, run_time)
+    _, intake = run_together(
+        draft.spark,
+        partial(quarantine_incomplete, draft, PAYMENTS),
+        partial(intake_on, draft, days),
+    )
+    return load_facts(draft, intake, days, run_time)
 
 
 def load_facts(
@@ -101,34 +116,32 @@ def load_facts(
     """
     if not intake.days and not cleared:
         return FactLoad()
-    payments = intake.payments
-    names, (day_keys, placeholder_keys), (superseded, deleted) = run_together(
+    (covered, placeholder_keys), names, (superseded, deleted) = run_together(
         draft.spark,
-        partial(extend_lookups, draft, payments, run_time),
-        partial(merchant_keys_by_day, draft, payments, run_time),
-        partial(find_replaced, draft, payments, cleared),
+        partial(cover_gaps, draft, intake.payments, run_time),
+        partial(extend_lookups, draft, intake.payments, run_time),
+        partial(find_replaced, draft, intake.payments, cleared),
     )
-    facts = as_facts(join_unique(payments, day_keys, MERCHANT_DAY), draft, run_time)
+    facts = as_facts(covered, draft, run_time)
     restate(draft, facts, superseded, cleared, touched={*deleted, *intake.days})
     inserted = {on: held.rows for on, held in intake.days.items()}
     return FactLoad(names, placeholder_keys, deleted, inserted)
 
 
-def merchant_keys_by_day(
-    draft: Draft, payments: DataFrame, run_time: datetime
-) -> tuple[DataFrame, range]:
-    """The ``merchant_fk`` of each merchant and payment date, and the keys of new placeholders."""
-    days = coverage(payments, draft.read(DIM_MERCHANT), MERCHANT, "payment_date")
-    added = add_placeholders(draft, days, run_time)
-    keys = days.where("matches > 0").selectExpr(*MERCHANT_DAY, "version AS merchant_fk")
-    if added.numbers:
-        inferred = (
-            days.where("matches = 0")
-            .join(added.rows, "merchant_id")
-            .where("payment_date BETWEEN from_date AND to_date")
-        )
-        keys = keys.union(stage(inferred.select(*MERCHANT_DAY, "merchant_pk")))
-    return keys, added.numbers
+def cover_gaps(draft: Draft, payments: DataFrame, run_time: datetime) -> tuple[DataFrame, range]:
+    """Add placeholders for the staged payments that lack a ``merchant_fk``, and give them one.
+
+    Returns all the payments, and the placeholders' keys. Only those that lacked one are joined.
+    """
+    uncovered = payments.where("merchant_fk IS NULL").drop("merchant_fk")
+    added = add_placeholders(draft, uncovered, run_time)
+    if not added.numbers:
+        return payments, added.numbers
+    periods = added.rows.selectExpr(
+        "merchant_id", "from_date", "to_date", "merchant_pk AS merchant_fk"
+    )
+    inferred = join_periods(uncovered, periods, MERCHANT, "payment_date")
+    return payments.where("merchant_fk IS NOT NULL").unionByName(inferred), added.numbers
 
 
 def as_facts(keyed: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
@@ -143,16 +156,17 @@ def as_facts(keyed: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
 def find_replaced(
     tables: Tables, payments: DataFrame, cleared: Collection[date]
 ) -> tuple[DataFrame, dict[date, int]]:
-    """The payments' ids that are stored outside the cleared dates, and the facts to go per date.
+    """The facts with the payments' ids outside the cleared dates, and the facts to go per date.
 
     A correction can move a payment to another date, so its old row is looked for on all of them.
     Only the id column is read for that.
     """
     stored = tables.read(FACT_PAYMENTS).select("payment_id", "payment_date")
     is_cleared = on_days("payment_date", cleared)
-    elsewhere = stage(rows_with_ids(stored.where(~is_cleared), payments, "payment_id"))
-    per_date = stored.where(is_cleared).unionByName(elsewhere).groupBy("payment_date").count()
-    return elsewhere.select("payment_id").distinct(), dict(per_date.collect())
+    found = rows_with_ids(stored.where(~is_cleared), payments, "payment_id")
+    elsewhere = stage(found.groupBy("payment_id", "payment_date").count())
+    going = stored.where(is_cleared).withColumn("count", F.lit(1)).unionByName(elsewhere)
+    return elsewhere.drop("count"), dict(going.groupBy("payment_date").sum("count").collect())
 
 
 def restate(
@@ -164,9 +178,10 @@ def restate(
 ) -> None:
     """Rewrite the ``touched`` dates, those that gain or lose a fact, with the new ``facts``.
 
-    A date that is not ``cleared`` also keeps its stored facts, but for the ``superseded`` ids.
+    A date that is not ``cleared`` also keeps its stored facts, but for the ``superseded`` ones.
+    These are given as distinct pairs of ``payment_id`` and ``payment_date``.
     """
     if shared := set(touched) - set(cleared):
         stored = draft.read(FACT_PAYMENTS, shared)
-        facts = facts.unionByName(join_unique(stored, superseded, ["payment_id"], "anti"))
+        facts = facts.unionByName(join_unique(stored, superseded, superseded.columns, "anti"))
     draft.replace_days(FACT_PAYMENTS, facts, touched)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import distinct_days
 from tillstar.functions.figures import kpi_shares, kpi_sums
-from tillstar.operators.joins import rows_with_ids
-from tillstar.operators.latest import latest_payments, payment_precedence
+from tillstar.operators.joins import near_ids
+from tillstar.operators.latest import complete_rows, payment_precedence
 from tillstar.schema import (
     DERIVED,
     KPI_FIELDS,
@@ -27,7 +27,12 @@ from tillstar.schema import (
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft
 
-LEDGER_FIELDS = tuple(field for field in PAYMENTS.fields if field.name != "customer_id")
+ENTRY_FIELDS = {field.name: field for field in PAYMENTS.fields if field.name != "customer_id"}
+ENTRY_VALUES = payment_precedence(ENTRY_FIELDS)
+ENTRY_TYPE = ", ".join(f"{name}: {ENTRY_FIELDS[name].data_type}" for name in ENTRY_VALUES)
+
+# ``previous`` holds the values that an entry supersedes, and is null for a payment's first.
+LEDGER_FIELDS = (*ENTRY_FIELDS.values(), Field("previous", f"struct<{ENTRY_TYPE}>", required=False))
 SUMMARY_LEDGER = Table("summary_ledger", DERIVED, LEDGER_FIELDS)
 DAILY_SUMMARY = Table(
     "daily_summary",
@@ -38,22 +43,21 @@ DAILY_SUMMARY = Table(
 
 
 def record_payments(draft: Draft, ledger: Table, batch: DataFrame) -> DataFrame:
-    """Add to the ledger the batch's rows that are the new last word on their payment.
+    """Enter the batch's rows that are the new last word on their payment, and return the entries.
 
-    Returns them staged. ``previous`` is the row that each supersedes, null for a new payment.
+    The batch and the ledger's entries near its ids meet in one aggregate.
     """
-    sent = stage(latest_payments(batch.select(*ledger.columns)))
-    whole_row = F.struct(*payment_precedence(ledger.columns))
-    known = (
-        rows_with_ids(draft.read(ledger), sent, "payment_id")
+    values = F.struct(*ENTRY_VALUES)
+    sent = complete_rows(batch, PAYMENTS).select("payment_id", values.alias("sent"))
+    entries = near_ids(draft.read(ledger), batch, "payment_id")
+    known = entries.select("payment_id", values.alias("previous"))
+    changes = (
+        sent.unionByName(known, allowMissingColumns=True)
         .groupBy("payment_id")
-        .agg(F.max(whole_row).alias("previous"))
+        .agg(F.max("sent").alias("sent"), F.max("previous").alias("previous"))
+        .where("previous IS NULL OR sent > previous")
     )
-    is_news = F.isnull("previous") | (whole_row > F.col("previous"))
-    changes = stage(sent.join(known, "payment_id", "left").where(is_news))
-    if not changes.isEmpty():
-        draft.append(ledger, changes)
-    return changes
+    return draft.append(ledger, changes.select("payment_id", "sent.*", "previous"))
 
 
 def daily_movements(changes: DataFrame) -> DataFrame:

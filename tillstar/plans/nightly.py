@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from tillstar.plans.dimensions import DimensionLoad, load_dimensions
 from tillstar.plans.facts import FactLoad, Intake, changed_intake, load_facts
+from tillstar.plans.guards import require_faultless, require_whole_dates
 from tillstar.plans.landing import land
 from tillstar.plans.quarantine import incomplete_table, quarantine_incomplete
 from tillstar.plans.setup import initialise
@@ -85,9 +86,16 @@ def run_nightly(
     payments_path: str,
     location: str,
     run_time: datetime,
+    *,
+    strict: bool = False,
+    max_shrink: float = 1.0,
     all_or_nothing: bool = False,
 ) -> LoadReport:
-    """Apply a delivery of CSV files to the warehouse at ``location``, creating it if need be."""
+    """Apply a delivery of CSV files to the warehouse at ``location``, creating it if need be.
+
+    Faulty lines and rows are quarantined, unless ``strict``, when any fault refuses the delivery.
+    The other options are those of ``load_extract``.
+    """
     warehouse = Warehouse(spark, location)
     initialise(warehouse, run_time)
     with staging_scope(spark), warehouse.transaction() as draft:
@@ -96,12 +104,16 @@ def run_nightly(
             partial(land, draft, MERCHANTS, merchants_path),
             partial(land, draft, PAYMENTS, payments_path),
         )
-    return load_extract(warehouse, run_time, all_or_nothing)
+        if strict:
+            require_faultless(draft)
+    return load_extract(warehouse, run_time, max_shrink=max_shrink, all_or_nothing=all_or_nothing)
 
 
 def load_extract(
     warehouse: Warehouse,
     run_time: datetime,
+    *,
+    max_shrink: float = 1.0,
     all_or_nothing: bool = False,
     on_step: Callable[[Step], None] = log_step,
 ) -> LoadReport:
@@ -109,18 +121,17 @@ def load_extract(
 
     Facts, their placeholders and the watermark always appear together. The dimensions are
     published ahead of them, so that a restart need not merge them again, unless ``all_or_nothing``.
+    The load is refused if a reloaded date would lose over the share ``max_shrink`` of its facts.
     """
     with staging_scope(warehouse.spark), warehouse.transaction() as draft:
-        watermark = read_watermark(draft)
-        dimensions, intake = run_together(
-            draft.spark,
-            partial(_load_dimensions_once, draft, run_time),
-            partial(changed_intake, draft, watermark),
-        )
+        dimensions = _load_dimensions_once(draft, run_time)
         if not all_or_nothing:
             draft.publish()
         on_step(Step.DIMENSIONS_WRITTEN)
+        watermark = read_watermark(draft)
+        intake = changed_intake(draft, watermark)
         facts = _reload_dates(draft, intake, run_time, on_step)
+        require_whole_dates(facts, max_shrink)
         return _report(draft, watermark, intake, dimensions, facts)
 
 

@@ -41,12 +41,12 @@ def build_star(draft: Draft, run_time: datetime) -> int:
 
     Returns the number of real merchant versions. Placeholders take the keys after theirs.
     """
-    _, versions, intake = run_together(
+    _, versions = run_together(
         draft.spark,
         partial(quarantine_incomplete, draft, PAYMENTS, MERCHANTS),
         partial(build_history, draft, run_time),
-        partial(whole_intake, draft),
     )
+    intake = whole_intake(draft)
     load_facts(draft, intake, intake.days, run_time)
     if intake.last_ingested:
         advance_watermark(draft, intake.last_ingested, run_time)

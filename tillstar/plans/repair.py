@@ -14,7 +14,7 @@ from tillstar.functions.records import is_placeholder
 from tillstar.operators.constraints import repeated_keys
 from tillstar.operators.history import daily_records
 from tillstar.operators.joins import join_unique
-from tillstar.operators.keys import merchant_ids
+from tillstar.operators.keys import with_merchant_id
 from tillstar.operators.ordering import rank_within
 from tillstar.operators.validity import flatten_timeline, join_as_of
 from tillstar.plans.dimensions import stamp_modified
@@ -80,18 +80,18 @@ def rekey_facts(draft: Draft) -> DataFrame:
     Returns the facts that named another version, with ``old_merchant_fk`` and ``new_merchant_fk``.
     Where no version covers the date, the new key is null and the fact keeps its old one.
     """
-    stored, version_day = draft.read(FACT_PAYMENTS), ["merchant_fk", "payment_date"]
-    in_use = stage(stored.select(*version_day).distinct().join(merchant_ids(draft), "merchant_fk"))
-    moves = stage(
-        join_as_of(in_use, draft.read(DIM_MERCHANT), MERCHANT, "payment_date")
-        .where("NOT version <=> merchant_fk")
-        .drop("matches")
-    )
-    days = distinct_days(moves.where("version IS NOT NULL"), "payment_date")
-    affected = join_unique(stored.where(on_days("payment_date", days)), moves, version_day)
-    rekeyed = affected.withColumn("merchant_fk", F.coalesce("version", "merchant_fk"))
+    stored = draft.read(FACT_PAYMENTS)
+    owned = with_merchant_id(stored.select("payment_id", "payment_date", "merchant_fk"), draft)
+    versions, stored_days = draft.read(DIM_MERCHANT), distinct_days(stored, "payment_date")
+    dated = join_as_of(owned, versions, MERCHANT, "payment_date", days=stored_days)
+    misplaced = stage(dated.where("NOT version <=> merchant_fk").drop("matches"))
+    version_day = ["merchant_fk", "payment_date"]
+    moves = misplaced.select(*version_day, "version").dropna()
+    days = distinct_days(moves, "payment_date")
+    affected = stored.where(on_days("payment_date", days))
+    moved = join_unique(affected, moves.distinct(), version_day, sized_like=moves)
+    rekeyed = moved.withColumn("merchant_fk", F.coalesce("version", "merchant_fk"))
     draft.replace_days(FACT_PAYMENTS, rekeyed, days)
-    misplaced = join_unique(stored.select("payment_id", *version_day), moves, version_day, "inner")
     return misplaced.selectExpr(
         "payment_id",
         "payment_date",

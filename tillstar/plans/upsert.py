@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import distinct_days
 from tillstar.functions.figures import amount_or_zero
 from tillstar.operators.history import current_versions, dated_records
-from tillstar.operators.joins import rows_with_ids
-from tillstar.operators.keys import with_lookup_names, with_merchant_id
+from tillstar.operators.joins import near_ids
+from tillstar.operators.keys import with_lookup_names, with_merchant_id, with_merchant_key
 from tillstar.operators.latest import greatest_per_key, latest_payments
 from tillstar.plans.facts import Intake, load_facts
 from tillstar.plans.quarantine import quarantine_incomplete
@@ -28,6 +30,7 @@ from tillstar.schema import (
     Field,
     Table,
 )
+from tillstar.session import run_together
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft, Tables
 
@@ -51,12 +54,12 @@ CURRENT_MERCHANTS = Table(
 COMPARED = ("payment_date", "payment_amount", "merchant_id", "payment_method", "status")
 
 
-def compare_with_facts(payments: DataFrame, tables: Tables) -> DataFrame:
-    """Add to staged payments the ``action`` that a merge takes, and the facts stored so far."""
+def compare_with_facts(mirror: DataFrame, tables: Tables) -> DataFrame:
+    """The last word on each payment, with the ``action`` of a merge and the facts stored so far."""
     stored = tables.read(FACT_PAYMENTS).drop("ingestion_date", "sys_loading_date")
-    matching = stage(rows_with_ids(stored, payments, "payment_id"))
+    nearby = near_ids(stored, mirror, "payment_id")
     held = (
-        with_lookup_names(with_merchant_id(matching, tables, "left"), tables)
+        with_lookup_names(with_merchant_id(nearby, tables, "left"), tables)
         .groupBy("payment_id")
         .agg(
             F.count("*").alias("stored_facts"),
@@ -71,7 +74,8 @@ def compare_with_facts(payments: DataFrame, tables: Tables) -> DataFrame:
         "stored_facts": F.zeroifnull("stored_facts"),
         "stored_amount": amount_or_zero("stored_amount"),
     }
-    return payments.join(held, "payment_id", "left").withColumns(outcome).drop("stored")
+    compared = latest_payments(mirror).join(held, "payment_id", "left")
+    return compared.withColumns(outcome).drop("stored")
 
 
 def upsert_facts(draft: Draft, run_time: datetime) -> None:
@@ -80,11 +84,16 @@ def upsert_facts(draft: Draft, run_time: datetime) -> None:
     Facts that the mirror does not mention stay, so it may hold only part of a date.
     """
     quarantine_incomplete(draft, PAYMENTS)
-    latest = stage(latest_payments(draft.read(PAYMENTS).drop("customer_id")))
-    compared = stage(compare_with_facts(latest, draft))
-    draft.replace(FACT_CHANGES, compared)
-    changed = compared.where("action != 'unchanged'").select(*latest.columns)
-    load_facts(draft, Intake.of(changed), cleared=(), run_time=run_time)
+    mirror = draft.read(PAYMENTS).drop("customer_id")
+    days = distinct_days(mirror, "payment_date")
+    compared = compare_with_facts(mirror, draft)
+    keyed = stage(with_merchant_key(compared, draft, days=days, keys_like=mirror))
+    changed = Intake.of(keyed.where("action != 'unchanged'").select(*mirror.columns, "merchant_fk"))
+    run_together(
+        draft.spark,
+        partial(load_facts, draft, changed, cleared=(), run_time=run_time),
+        partial(draft.replace, FACT_CHANGES, keyed),
+    )
 
 
 def start_current_merchants(draft: Draft) -> None:

@@ -56,3 +56,8 @@ def payments_behind_watermark(spark: SparkSession, folder: str) -> DataFrame:
 def source_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per payment date, whether the facts agree with their source."""
     return loads.reconciliation(Export(spark, folder))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant ids, methods and statuses that are a commoner one in other case or spacing."""
+    return audits.spelling_variants(Export(spark, folder))

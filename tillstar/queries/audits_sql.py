@@ -5,6 +5,7 @@ from tillstar.queries.common_sql import (
     KEPT,
     LOOKUP_KEYS,
     OPEN_END,
+    TO_LOWER,
     WATERMARK,
     latest,
     money,
@@ -121,3 +122,13 @@ SELECT payment_date,
 FROM {latest(where=f"ingestion_date <= {WATERMARK}")}
 FULL JOIN stored USING (payment_date, payment_id)
 GROUP BY payment_date"""
+
+SPELLING_VARIANTS = " UNION ALL ".join(
+    f"""SELECT '{column}' AS column_name, {column} AS variant,
+        first_value({column}) OVER (
+            PARTITION BY translate(trim({column}, ' '), {TO_LOWER})
+            ORDER BY count(*) DESC, {column}) AS usual,
+        count(*) AS row_count, {money("sum(payment_amount)")} AS amount
+    FROM payments GROUP BY {column} QUALIFY variant != usual"""
+    for column in ("merchant_id", "payment_method", "status")
+)

@@ -3,6 +3,7 @@
 DETAILS = "merchant_name, address, phone_number, email"
 OPEN_END = "DATE '2999-12-31'"
 RUN_TIME = "TIMESTAMP '2024-04-01 02:00:00'"
+TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 IS_PLACEHOLDER = f"coalesce([{DETAILS}] = ['unknown', 'unknown', 'unknown', 'unknown'], false)"
 IS_COMPLETE = """(merchant_id IS NOT NULL AND payment_amount IS NOT NULL
     AND payment_method IS NOT NULL AND status IS NOT NULL AND payment_date IS NOT NULL)"""

@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day, on_days
 from tillstar.operators.joins import join_unique
-from tillstar.operators.keys import with_lookup_keys
-from tillstar.operators.validity import join_as_of, key_or_unresolved
+from tillstar.operators.keys import with_lookup_keys, with_merchant_key
+from tillstar.operators.validity import key_or_unresolved
 from tillstar.plans import watermark
 from tillstar.plans.facts import Intake, as_facts, changed_intake, find_replaced, whole_intake
 from tillstar.plans.nightly import load_facts_only
 from tillstar.queries.loads import apply_delivery
 from tillstar.queries.periods import DELIVERY_RUN, EXTRACT_RUN
-from tillstar.reports.loads import resolve_keys
 from tillstar.reports.star import volume
 from tillstar.schema import (
     CORE_TABLES,
-    DIM_MERCHANT,
     FACT_PAYMENTS,
     LOOKUPS,
     MANAGE_SOURCES,
-    MERCHANT,
     MERCHANT_DAY,
     PAYMENTS,
 )
@@ -36,14 +33,9 @@ def _next_intake(export: Export) -> Intake:
     return changed_intake(export, watermark.read_watermark(export))
 
 
-def _dated(export: Export, payments: DataFrame, how: str = "left") -> DataFrame:
-    return join_as_of(payments, export.read(DIM_MERCHANT), MERCHANT, "payment_date", how)
-
-
 def _dated_mirror(export: Export, how: str) -> DataFrame:
-    shown = ("payment_id", *MERCHANT_DAY)
-    dated = _dated(export, export.read(PAYMENTS).select(*shown), how)
-    return dated.selectExpr(*shown, "version AS merchant_pk")
+    payments = export.read(PAYMENTS).select("payment_id", *MERCHANT_DAY)
+    return with_merchant_key(payments, export, how).withColumnRenamed("merchant_fk", "merchant_pk")
 
 
 def watermark_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +86,7 @@ def restated_rows_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The last word on each mirrored payment, frozen as a load freezes it before it writes."""
-    return whole_intake(Export(spark, folder)).payments
+    return whole_intake(Export(spark, folder)).payments.drop("merchant_fk")
 
 
 def lookup_key_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,23 +115,23 @@ def unknown_key_default(spark: SparkSession, folder: str) -> DataFrame:
 def fact_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The payments of the next load, with the three keys that the dimensions give them now."""
     export = Export(spark, folder)
-    keys = ("merchant_fk", *(lookup.foreign_key for lookup in LOOKUPS))
-    keyed = resolve_keys(_next_intake(export).payments, export)
-    return keyed.select("payment_id", *MERCHANT_DAY, "payment_amount", *keys)
+    keyed = with_lookup_keys(_next_intake(export).payments, export)
+    merchant_key = key_or_unresolved("merchant_fk").alias("merchant_fk")
+    lookup_keys = (lookup.foreign_key for lookup in LOOKUPS)
+    return keyed.select("payment_id", *MERCHANT_DAY, "payment_amount", merchant_key, *lookup_keys)
 
 
 def unresolved_key_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The payments of the next load that no stored merchant version covers."""
-    export = Export(spark, folder)
-    uncovered = _dated(export, _next_intake(export).payments).where("version IS NULL")
+    uncovered = _next_intake(Export(spark, folder)).payments.where("merchant_fk IS NULL")
     return uncovered.select("payment_id", *MERCHANT_DAY, "payment_amount")
 
 
 def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The covered payments of the next load in the layout of the fact table."""
     export = Export(spark, folder)
-    covered = _dated(export, _next_intake(export).payments, "inner")
-    return as_facts(covered.withColumnRenamed("version", "merchant_fk"), export, EXTRACT_RUN)
+    covered = _next_intake(export).payments.where("merchant_fk IS NOT NULL")
+    return as_facts(covered, export, EXTRACT_RUN)
 
 
 def fact_delete_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +140,8 @@ def fact_delete_dates(spark: SparkSession, folder: str) -> DataFrame:
     intake = _next_intake(export)
     superseded, _ = find_replaced(export, intake.payments, intake.days)
     other_dates = export.read(FACT_PAYMENTS).where(~on_days("payment_date", intake.days))
-    return join_unique(other_dates, superseded, ["payment_id"], "anti")
+    staying = join_unique(other_dates, superseded, superseded.columns, "anti")
+    return staying.select(*FACT_PAYMENTS.columns)
 
 
 def fact_restate_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +173,7 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return local_rows(spark, counts, "table_name string, action string, row_count bigint")
 
 
-def warehouse_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Take the CSV delivery through all steps into an empty warehouse; the size of each table."""
     export = Export(spark, folder)
     warehouse = export.working_copy()

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day, on_days
 from tillstar.functions.figures import kpi_sums, total
 from tillstar.operators.joins import join_unique
-from tillstar.operators.keys import highest_key, with_lookup_names, with_merchant_id
-from tillstar.operators.validity import coverage
+from tillstar.operators.keys import (
+    highest_key,
+    uncovered_payments,
+    with_lookup_names,
+    with_merchant_id,
+)
 from tillstar.plans import dimensions
 from tillstar.plans.facts import backfill
 from tillstar.plans.ledger import DAILY_SUMMARY, refresh_daily_summary
@@ -34,6 +38,7 @@ from tillstar.plans.watermark import changed_days, is_new, read_watermark
 from tillstar.queries.periods import DELIVERY_RUN, EXTRACT_AS_OF, EXTRACT_RUN, STAR_AS_OF
 from tillstar.reports.history import shown_versions
 from tillstar.reports.kpis import merchant_kpis
+from tillstar.reports.loads import fact_changes
 from tillstar.reports.star import volume
 from tillstar.schema import (
     CORE_TABLES,
@@ -42,6 +47,7 @@ from tillstar.schema import (
     LOOKUPS,
     MANAGE_SOURCES,
     MERCHANT,
+    MERCHANT_DAY,
     MERCHANTS,
     MERCHANTS_CSV,
     PAYMENTS,
@@ -200,9 +206,10 @@ def late_merchant_placeholders(
     warehouse = Export(spark, folder).working_copy(*CORE_TABLES)
     with warehouse.transaction() as draft:
         payments = draft.read(PAYMENTS)
-        changed = on_days("payment_date", changed_days(payments, read_watermark(draft)))
-        days = coverage(payments.where(changed), draft.read(DIM_MERCHANT), MERCHANT, "payment_date")
-        added = dimensions.add_placeholders(draft, days, run_time).rows
+        days = changed_days(payments, read_watermark(draft))
+        reloaded = payments.where(on_days("payment_date", days)).select(*MERCHANT_DAY)
+        uncovered = uncovered_payments(reloaded, draft, days)
+        added = dimensions.add_placeholders(draft, uncovered, run_time).rows
     return shown_versions(added.selectExpr(*DIM_MERCHANT.columns, "row_count AS payment_rows"))
 
 
@@ -246,6 +253,16 @@ def load_report(spark: SparkSession, folder: str, run_time: datetime = EXTRACT_R
     )
 
 
+def fact_load_changes(
+    spark: SparkSession, folder: str, run_time: datetime = EXTRACT_RUN
+) -> DataFrame:
+    """Run the fact load; the facts that it really added or took away, without those it restated."""
+    warehouse = Export(spark, folder).working_copy(*CORE_TABLES)
+    before = warehouse.release()
+    load_facts_only(warehouse, run_time)
+    return fact_changes(before, warehouse.release())
+
+
 def weekly_catch_up_loads(
     spark: SparkSession, folder: str, cutoffs: Sequence[date] = WEEKLY_CUTOFFS
 ) -> DataFrame:

@@ -225,3 +225,12 @@ SELECT f.merchant_id, if(v.merchant_id IS NULL, 'unknown', v.merchant_name) AS m
     (SELECT count(*) FROM versions o WHERE o.merchant_id = f.merchant_id) AS versions,
     f.* EXCLUDE merchant_id
 FROM figures f LEFT JOIN versions v ON v.merchant_id = f.merchant_id AND to_date = {OPEN_END}"""
+
+NET_FACT_CHANGES = f"""
+WITH {KEPT}, {LOADED}
+SELECT payment_id, payment_date, payment_amount, sum(sign)::BIGINT AS change
+FROM (
+    SELECT payment_id, payment_date, payment_amount, 1 AS sign FROM loaded
+    UNION ALL
+    SELECT payment_id, payment_date, payment_amount, -1 FROM fact_payments WHERE {IS_REPLACED})
+GROUP BY ALL HAVING change != 0"""

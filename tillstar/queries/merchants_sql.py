@@ -1,9 +1,16 @@
 """The results of ``merchants`` in DuckDB's SQL."""
 
-from tillstar.queries.common_sql import DETAILS, FACTS, LATEST_NAME, RECORDS, VOLUME, money
+from tillstar.queries.common_sql import (
+    DETAILS,
+    FACTS,
+    LATEST_NAME,
+    RECORDS,
+    TO_LOWER,
+    VOLUME,
+    money,
+)
 
 _WEEK = "date_trunc('week', payment_date)::DATE"
-_TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 FINGERPRINT = f"""if(list_count([{DETAILS}]) = 4,
     md5(format('({{}})', concat_ws(',|,', {DETAILS}))), NULL)"""
@@ -106,7 +113,7 @@ WITH RECURSIVE contacts AS (
     SELECT merchant_id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS contact FROM merchants
     WHERE length(contact) >= 7 AND trim(contact, '0') != ''
     UNION
-    SELECT merchant_id, translate(trim(email, ' '), {_TO_LOWER}) FROM merchants
+    SELECT merchant_id, translate(trim(email, ' '), {TO_LOWER}) FROM merchants
     WHERE contains(email, '@')
 ), reached(merchant_id, other) AS (
     SELECT DISTINCT merchant_id, merchant_id FROM merchants WHERE merchant_id IS NOT NULL

@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.figures import total
+from tillstar.functions.records import lower_ascii
 from tillstar.operators.constraints import key_conflicts, orphans, profile_columns
+from tillstar.operators.joins import join_unique
 from tillstar.schema import (
     CORE_TABLES,
     DIM_MERCHANT,
@@ -18,7 +21,9 @@ from tillstar.schema import (
     PAYMENTS,
     Table,
 )
+from tillstar.session import for_each
 from tillstar.sources.delivery import is_invalid, parse_lines
+from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
 # Each foreign key of the facts, and the table whose primary key it names.
@@ -37,15 +42,14 @@ def column_violations(lines: DataFrame, mirror: Table) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.required).alias("required"),
-            F.expr("count(*) AS checked"),
-            F.expr(f"count_if(text.{field.name} IS NULL) AS nulls"),
+            F.expr("count(text) AS checked"),
+            F.expr(f"count(text) - count(text.{field.name}) AS nulls"),
             F.count_if(is_invalid(field.name)).alias("invalid"),
         )
         for field in mirror.fields
     )
     return (
         parse_lines(lines, mirror)
-        .where("text IS NOT NULL")
         .agg(F.array(*counts).alias("counts"))
         .select(F.lit(mirror.name).alias("source"), F.inline("counts"))
         .withColumn("violations", F.expr("invalid + if(required, nulls, 0)"))
@@ -54,18 +58,19 @@ def column_violations(lines: DataFrame, mirror: Table) -> DataFrame:
 
 def key_violations(tables: Tables, audited: Sequence[Table] = CORE_TABLES) -> DataFrame:
     """Every value of a declared key that repeats. One distinct row means exact copies."""
-    reports = (
-        key_conflicts(tables.read(table), [key]).selectExpr(
+
+    def report(declared: tuple[Table, str]) -> DataFrame:
+        table, key = declared
+        return key_conflicts(tables.read(table), [key]).selectExpr(
             f"'{table.name}' AS table_name",
             f"'{key}' AS column_name",
             f"string({key}) AS key_value",
             "row_count",
             "distinct_rows",
         )
-        for table in audited
-        for key in table.unique
-    )
-    return reduce(DataFrame.union, reports)
+
+    keys = [(table, key) for table in audited for key in table.unique]
+    return reduce(DataFrame.union, for_each(tables.spark, keys, report))
 
 
 def orphaned_facts(tables: Tables) -> DataFrame:
@@ -89,3 +94,28 @@ def column_profiles(
         for table in profiled
     )
     return reduce(DataFrame.union, reports)
+
+
+def spelling_variants(
+    tables: Tables, columns: Sequence[str] = ("merchant_id", "payment_method", "status")
+) -> DataFrame:
+    """Mirrored values that differ from a commoner one only in case or in the spaces around them.
+
+    Loads match text exactly. So each such ``variant`` becomes a placeholder merchant or a lookup
+    name of its own, and its rows are missing from the KPIs of the ``usual`` spelling.
+    """
+    counts = stage(
+        tables.read(PAYMENTS)
+        .unpivot("payment_amount", list(columns), "column_name", "variant")
+        .where("variant IS NOT NULL")
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("row_count"), total("payment_amount").alias("amount"))
+        .withColumn("plain", lower_ascii(F.trim("variant")))
+    )
+    family = ["column_name", "plain"]
+    commonest = F.expr("min(struct(-row_count AS rarity, variant)).variant AS usual")
+    return (
+        join_unique(counts, counts.groupBy(*family).agg(commonest), family)
+        .where("variant != usual")
+        .select("column_name", "variant", "usual", "row_count", "amount")
+    )

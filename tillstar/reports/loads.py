@@ -14,28 +14,22 @@ from tillstar.operators.validity import join_as_of, key_or_unresolved
 from tillstar.plans.watermark import changed_days, is_new, read_watermark
 from tillstar.schema import DIM_MERCHANT, FACT_PAYMENTS, MERCHANT, PAYMENTS
 from tillstar.sources.scratch import stage
-from tillstar.sources.warehouse import Tables
+from tillstar.sources.warehouse import Release, Tables
 
 
-def resolve_keys(payments: DataFrame, tables: Tables) -> DataFrame:
-    """Add the three keys as the dimensions stand, and how many versions ``matches`` the date.
+def key_resolution(tables: Tables) -> DataFrame:
+    """A dry run of key resolution: each mirrored row's keys, and how many versions ``matches``.
 
     Nothing is added to a dimension: an unknown name gets null and an uncovered merchant -1.
     """
-    dated = join_as_of(payments, tables.read(DIM_MERCHANT), MERCHANT, "payment_date")
-    resolved = {"merchant_fk": key_or_unresolved(), "matches": F.zeroifnull("matches")}
-    return with_lookup_keys(dated, tables).withColumns(resolved).drop("version")
-
-
-def key_resolution(tables: Tables) -> DataFrame:
-    """A dry run of key resolution for every mirrored row."""
     payments = tables.read(PAYMENTS).drop("payment_amount", "customer_id", "ingestion_date")
-    return resolve_keys(payments, tables).select(
+    dated = join_as_of(payments, tables.read(DIM_MERCHANT), MERCHANT, "payment_date")
+    return with_lookup_keys(dated, tables).select(
         "payment_id",
         "merchant_id",
         "payment_date",
-        "merchant_fk",
-        "matches",
+        key_or_unresolved("version").alias("merchant_fk"),
+        F.zeroifnull("matches").alias("matches"),
         "payment_method_fk",
         "payment_status_fk",
     )
@@ -112,3 +106,16 @@ def reconciliation(tables: Tables) -> DataFrame:
         )
         .withColumn("balanced", F.greatest("missing_ids", "extra_ids", "differing_ids") == 0)
     )
+
+
+def fact_changes(before: Release, after: Release) -> DataFrame:
+    """What the loads between two releases did to the books, for systems that follow the warehouse.
+
+    ``change`` is how many facts with an id, date and amount came or, if negative, went. Facts that
+    were reloaded as they were cancel out, and dates that kept their files are not read.
+    """
+    entry = ("payment_id", "payment_date", "payment_amount")
+    days = after.contents_of(FACT_PAYMENTS).days_changed_since(before.contents_of(FACT_PAYMENTS))
+    came = after.read(FACT_PAYMENTS, days).select(*entry, F.lit(1).alias("sign"))
+    went = before.read(FACT_PAYMENTS, days).select(*entry, F.lit(-1))
+    return came.union(went).groupBy(*entry).agg(F.sum("sign").alias("change")).where("change != 0")

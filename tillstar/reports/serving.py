@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from tillstar.operators.joins import join_unique
 from tillstar.reports.kpis import merchant_kpis
 from tillstar.reports.star import flagged_facts, kpis_by_merchant
 from tillstar.schema import DIM_MERCHANT, KPI_FIELDS
+from tillstar.sources.files import Files
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
@@ -80,10 +82,32 @@ def kpi_documents(kpis: DataFrame) -> DataFrame:
     return bodies.unpivot("merchant_id", list(KPI_NAMES), "kpi", "body")
 
 
-def export_documents(tables: Tables, as_of: date, folder: str) -> None:
-    """Write every merchant's documents as JSON lines, in place of an earlier export."""
-    kpi_documents(merchant_kpis(tables, as_of)).write.mode("overwrite").json(folder)
+def export_documents(tables: Tables, as_of: date, folder: str) -> str:
+    """Write every merchant's documents as JSON lines, in place of an earlier export.
+
+    Each export is a numbered edition under ``folder``, whose path is returned. It takes over once
+    it is complete, so clients never find the folder empty or half written.
+    """
+    edition = _edition_path(folder, max(_editions(tables.spark, folder), default=0) + 1)
+    documents = kpi_documents(merchant_kpis(tables, as_of))
+    documents.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).json(edition)
+    return edition
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT_SCHEMA).json(folder, mode="FAILFAST")
+    """The documents of the latest complete export under ``folder``."""
+    files = Files(spark, folder)
+    for number in sorted(_editions(spark, folder), reverse=True):
+        edition = _edition_path(folder, number)
+        if files.exists(f"{edition}/_SUCCESS"):
+            return spark.read.schema(DOCUMENT_SCHEMA).json(edition, mode="FAILFAST")
+    raise FileNotFoundError(f"there is no complete export under {folder}")
+
+
+def _editions(spark: SparkSession, folder: str) -> list[int]:
+    found = (re.fullmatch(r"edition-(\d+)", name) for name in Files(spark, folder).names(folder))
+    return [int(match[1]) for match in found if match]
+
+
+def _edition_path(folder: str, number: int) -> str:
+    return f"{folder}/edition-{number:06d}"

@@ -18,14 +18,16 @@ from tillstar.sources.scratch import stage
 
 # One field by RFC 4180. The quantifiers are possessive, so a long line is matched in one sweep.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A field of a well-quoted line and the comma after it. The group leaves out the outer quotes.
+FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every line of the files under ``path``, headers included, as input for ``judge_scanned``."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        delivered_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS start_of"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start = 0 AS in_first_split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
     )
 
 
@@ -34,12 +36,11 @@ def split_fields(lines: DataFrame, table: Table) -> DataFrame:
 
     It is null when the quoting is broken or the number of fields is not the table's.
     """
-    # The generator keeps Spark from splitting the line anew for each field and filter that uses it.
-    split = lines.withColumn("text", F.explode(F.array(_raw_fields(F.col("raw_line")))))
     fields = (
-        without_null_marker(_unquoted(f"text[{index}]")).alias(name)
+        without_null_marker(F.get("text", index)).alias(name)
         for index, name in enumerate(table.columns)
     )
+    split = lines.withColumn("text", _raw_fields(F.col("raw_line")))
     return split.withColumn("text", F.when(F.size("text") == len(table.fields), F.struct(*fields)))
 
 
@@ -74,9 +75,13 @@ def judge_scanned(lines: DataFrame, table: Table) -> DataFrame:
     positions are staged with the lines, so they hold even if a task has to be run again.
     """
     judged = judge_lines(lines.withColumn("position", F.monotonically_increasing_id()), table)
-    headers = judged.where("start_of IS NOT NULL").groupBy("start_of").agg(F.min("position"))
-    positions = stage(headers.drop("start_of").toDF("position"))
-    return judged.join(positions, "position", "anti").drop("position", "start_of")
+    headers = judged.where("in_first_split").groupBy("file_path").agg(F.min("position"))
+    positions = stage(headers.drop("file_path").toDF("position"))
+    return (
+        judged.join(positions, "position", "anti")
+        .withColumn("file_name", delivered_name(F.col("file_path")))
+        .drop("position", "file_path", "in_first_split")
+    )
 
 
 def read_delivery(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -89,14 +94,14 @@ def _is_well_quoted(line: Column) -> Column:
 
 
 def _raw_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if its quoting is broken."""
-    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(_is_well_quoted(line), by_pattern)
+    """The line's fields without their quotes, or null if its quoting is broken.
 
-
-def _unquoted(field: str) -> Column:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
+    ``transform`` also keeps splitting apart from typing in Spark's generated code. As one method
+    the two are too large for the JVM to compile, and run several times slower.
+    """
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_CONTENT))
+    unquoted = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(_is_well_quoted(line), unquoted)
 
 
 def _shape_fault(line: Column) -> Column:

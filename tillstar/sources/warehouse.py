@@ -14,6 +14,7 @@ publishes has changed nothing. Published files are never overwritten or removed.
 from __future__ import annotations
 
 import json
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -26,19 +27,27 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import distinct_days, on_days
-from tillstar.schema import Table
+from tillstar.schema import MANAGE_SOURCES, STAR_TABLES, Table
 from tillstar.sources.files import Files
 from tillstar.sources.layout import conformed, no_rows, write_clustered
 
+# A table that is appended to is compacted when it lies in more folders than this.
+MAX_FOLDERS = 24
+
+# These tables refer to each other, so only one job at a time may change any of them.
+LINKED_TABLES = frozenset(table.name for table in (*STAR_TABLES, MANAGE_SOURCES))
+
 
 class Tables(Protocol):
     """Anything that reports can read: a release, a draft or an export."""
 
+    spark: SparkSession
+
     def read(self, table: Table) -> DataFrame: ...
 
 
 class PublishConflict(RuntimeError):
-    """Another job published first. Nothing of this one is visible, and it can be run again."""
+    """Another job changed the same tables first. This one left no trace, and can be run again."""
 
 
 @dataclass(frozen=True)
@@ -51,6 +60,12 @@ class Contents:
     folders: tuple[str, ...] = ()
     days: Mapping[date, str | None] = field(default_factory=dict)
 
+    def days_changed_since(self, earlier: Contents) -> set[date] | None:
+        """The days that lie in other files than before, or None if all of them may."""
+        if self.folders != earlier.folders:
+            return None
+        return {day for day, _ in self.days.items() ^ earlier.days.items()}
+
     def to_json(self) -> dict[str, Any]:
         days = {day.isoformat(): folder for day, folder in self.days.items()}
         return {"folders": self.folders, "days": days}
@@ -79,6 +94,18 @@ class Release:
         saved = {"tables": tables, "marks": self.marks, "batches": self.batches}
         return json.dumps(saved, indent=1, sort_keys=True)
 
+    def copy(self) -> Release:
+        return Release(self.spark, self.number, *map(dict, self._listings()))
+
+    def changed_since(self, earlier: Release) -> set[str]:
+        """The names of the tables, marks and streaming jobs that differ."""
+        return {
+            name
+            for now, then in zip(self._listings(), earlier._listings())
+            for name in now.keys() | then.keys()
+            if now.get(name) != then.get(name)
+        }
+
     def folders(self) -> set[str]:
         named = ((*table.folders, *table.days.values()) for table in self.contents.values())
         return set().union(*named) - {None}
@@ -106,6 +133,9 @@ class Release:
             scans.append(rows)
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
 
+    def _listings(self) -> tuple[dict, ...]:
+        return self.contents, self.marks, self.batches
+
     def _scan(self, table: Table, paths: Iterable[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).options(**options)
         return reader.parquet(*paths).select(*table.columns)
@@ -121,7 +151,7 @@ class Draft(Release):
         latest = warehouse.release()
         super().__init__(**vars(latest))
         self._warehouse = warehouse
-        self._published = self.to_text()
+        self._published = latest.copy()
         self._written: list[str] = []
 
     def create(self, table: Table) -> None:
@@ -134,14 +164,22 @@ class Draft(Release):
         """Take existing Parquet files as the table's rows. They are not copied, and only read."""
         self.contents[table.name] = Contents((path,))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. In a table stored by day, the days that gain rows are rewritten."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them. In a table stored by day, the days that gain are rewritten.
+
+        From any other table they are returned as stored, so that they need not be computed again.
+        """
         if table.day_column:
-            days = distinct_days(rows, table.day_column)
-            self.replace_days(table, self.read(table, days).union(conformed(rows, table)), days)
-        else:
-            folders = (*self.contents_of(table).folders, self._write(table, rows))
-            self.contents[table.name] = Contents(folders)
+            days, added = distinct_days(rows, table.day_column), conformed(rows, table)
+            self.replace_days(table, self.read(table, days).union(added), days)
+            return added
+        folder = self._write(table, rows)
+        added = self._scan(table, [folder])
+        if added.isEmpty():
+            self._warehouse.files.remove(folder)
+            return no_rows(self.spark, table)
+        self.contents[table.name] = Contents((*self._compacted(table), folder))
+        return added
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -163,24 +201,48 @@ class Draft(Release):
 
     def publish(self) -> None:
         """Show all changes so far to readers, at once. Without changes, no release is made."""
-        text = self.to_text()
-        if text == self._published:
-            return
-        # If the outcome of publishing is unknown, the folders may be in use and must stay.
-        written, self._written = self._written, []
-        try:
-            self._warehouse.files.create_text(self._warehouse.release_file(self.number + 1), text)
-        except FileExistsError as error:
-            self._written = written
-            raise PublishConflict(f"release {self.number + 1} was published meanwhile") from error
-        self.number += 1
-        self._published = text
+        while self.changed_since(self._published):
+            # If the outcome of publishing is unknown, the folders may be in use and must stay.
+            written, self._written = self._written, []
+            try:
+                path = self._warehouse.release_file(self.number + 1)
+                self._warehouse.files.create_text(path, self.to_text())
+            except FileExistsError:
+                self._written = written
+                self._catch_up()
+            else:
+                self.number += 1
+                self._published = self.copy()
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote and did not publish."""
         while self._written:
             self._warehouse.files.remove(self._written.pop())
 
+    def _catch_up(self) -> None:
+        """Take over what other jobs have published meanwhile, unless it concerns this one."""
+        latest = self._warehouse.release()
+        own, others = self.changed_since(self._published), latest.changed_since(self._published)
+        if own & others or (own & LINKED_TABLES and others & LINKED_TABLES):
+            raise PublishConflict(f"{', '.join(sorted(others))} changed in the meantime")
+        for listing, newer in zip(self._listings(), latest._listings()):
+            kept = {name: listing[name] for name in own & listing.keys()}
+            listing.clear()
+            listing.update({name: newer[name] for name in newer.keys() - own}, **kept)
+        self.number, self._published = latest.number, latest
+
+    def _compacted(self, table: Table) -> tuple[str, ...]:
+        """The table's folders, the latest merged into one if there are too many.
+
+        A folder is merged once those after it have outgrown it, so old rows are rarely rewritten.
+        """
+        folders = self.contents_of(table).folders
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        sizes = [self._warehouse.files.size(folder) for folder in folders]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2)
+        return (*folders[:first], self._write(table, self._scan(table, folders[first:])))
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         # The letter keeps Spark from reading an id such as 12e345 as a number.
         folder = f"{self._warehouse.folder_of(table)}/write=w{uuid4().hex}"
@@ -211,8 +273,7 @@ class Warehouse:
     def release(self, number: int | None = None) -> Release:
         """The latest release, or an earlier one. Number 0 is the empty warehouse."""
         if number is None:
-            names = self.files.names(f"{self.location}/releases")
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            number = self._latest_number()
         if number == 0:
             return Release(self.spark, 0)
         saved = json.loads(self.files.read_text(self.release_file(number)))
@@ -251,3 +312,14 @@ class Warehouse:
         used = [self.release(number).folders() for number in numbers]
         unused = set().union(*used[:-keep]).difference(*used[-keep:])
         return sorted(folder for folder in unused if folder.startswith(f"{self.location}/"))
+
+    def _latest_number(self) -> int:
+        """Streams make too many releases to list, but their numbers have no gaps."""
+
+        def is_unused(number: int) -> bool:
+            return not self.files.exists(self.release_file(number))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect(range(1, bound), False, lo=bound // 2, key=is_unused)

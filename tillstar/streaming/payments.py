@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import distinct_days, in_trailing_window, utc_now, utc_today
 from tillstar.functions.figures import kpi_sums
-from tillstar.operators.validity import join_as_of, key_or_unresolved
+from tillstar.operators.keys import with_merchant_key
+from tillstar.operators.validity import key_or_unresolved
 from tillstar.plans.dimensions import extend_lookups
 from tillstar.plans.facts import as_facts, restate
 from tillstar.plans.landing import TRACED_PAYMENTS
@@ -24,15 +25,7 @@ from tillstar.plans.ledger import (
     record_payments,
 )
 from tillstar.plans.quarantine import incomplete_rows, incomplete_table, malformed_table
-from tillstar.schema import (
-    DERIVED,
-    DIM_MERCHANT,
-    KPI_FIELDS,
-    MERCHANT,
-    MERCHANT_ID,
-    PAYMENTS,
-    Table,
-)
+from tillstar.schema import DERIVED, KPI_FIELDS, MERCHANT_ID, PAYMENTS, Table
 from tillstar.session import run_together
 from tillstar.sources.delivery import judge_scanned, scan_lines
 from tillstar.sources.warehouse import Draft, Warehouse
@@ -84,16 +77,16 @@ def upsert_batch(draft: Draft, batch: DataFrame, run_time: datetime) -> None:
         partial(record_payments, draft, FACT_LEDGER, batch),
     )
     payments = changes.drop("previous")
+    superseded = changes.select("payment_id", "previous.payment_date").dropna()
     dates = changes.select(F.explode(F.array("payment_date", "previous.payment_date")).alias("day"))
-    _, dated, touched = run_together(
+    _, touched = run_together(
         draft.spark,
         partial(extend_lookups, draft, payments, run_time),
-        partial(join_as_of, payments, draft.read(DIM_MERCHANT), MERCHANT, "payment_date"),
         partial(distinct_days, dates, "day"),
     )
-    facts = as_facts(dated.withColumn("merchant_fk", key_or_unresolved()), draft, run_time)
-    superseded = changes.where("previous IS NOT NULL").select("payment_id")
-    restate(draft, facts, superseded, cleared=(), touched=touched)
+    keyed = with_merchant_key(payments, draft, days=touched)
+    resolved = keyed.withColumn("merchant_fk", key_or_unresolved("merchant_fk"))
+    restate(draft, as_facts(resolved, draft, run_time), superseded, cleared=(), touched=touched)
 
 
 def start_live_kpis(
