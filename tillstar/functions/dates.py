@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 OPEN_END = date(2999, 12, 31)
 TRAILING_DAYS = 7
 
-EPOCH = date(1970, 1, 1)
-
 
 def utc_now() -> datetime:
     """The present time in UTC, without a zone, as timestamps are stored."""
@@ -50,14 +48,19 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return [row[0] for row in rows.select(column).dropna().distinct().collect()]
 
 
-def valid_on_any(days: Iterable[date]) -> Column:
-    """Whether the period from ``from_date`` to ``to_date`` holds one of ``days``."""
-    numbers = {(value - EPOCH).days for value in days}
-    firsts = sorted(number for number in numbers if number - 1 not in numbers)
-    lasts = sorted(number for number in numbers if number + 1 not in numbers)
-    runs = ", ".join(f"array({first}, {last})" for first, last in zip(firsts, lasts))
-    overlaps = "unix_date(to_date) >= run[0] AND unix_date(from_date) <= run[1]"
-    return F.expr(f"exists(array({runs}), run -> {overlaps})") if runs else F.lit(False)
+def validity_clipped_to(days: Iterable[date]) -> dict[str, Column]:
+    """Both validity dates moved inwards to the nearest of ``days``.
+
+    A period that holds none of them becomes empty or null.
+    """
+    numbers = {value.toordinal() for value in days}
+    firsts = _day_array(number for number in numbers if number - 1 not in numbers)
+    lasts = _day_array(number for number in numbers if number + 1 not in numbers)
+    # Days mostly come in unbroken runs, so only the ends of each run are compared.
+    per_run = f"{firsts}, {lasts}, (first, last)"
+    starts = f"zip_with({per_run} -> if(last >= from_date, greatest(first, from_date), NULL))"
+    ends = f"zip_with({per_run} -> if(first <= to_date, least(last, to_date), NULL))"
+    return {"from_date": F.array_min(F.expr(starts)), "to_date": F.array_max(F.expr(ends))}
 
 
 def within(column: str, first: date, last: date) -> Column:
@@ -96,3 +99,7 @@ def week_start(column: str) -> Column:
 def validity_as_text() -> dict[str, Column]:
     """Both validity dates as ISO text, for clients such as pandas that cannot hold the open end."""
     return {name: F.col(name).cast("string") for name in ("from_date", "to_date")}
+
+
+def _day_array(numbers: Iterable[int]) -> str:
+    return f"CAST(array({day_list(map(date.fromordinal, numbers))}) AS array<date>)"

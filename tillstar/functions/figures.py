@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.schema import KPI_FIELDS, TOTAL
+from tillstar.schema import AMOUNT, KPI_FIELDS, TOTAL
 
 KPI_NAMES = tuple(field.name for field in KPI_FIELDS)
 
@@ -25,6 +25,15 @@ def amount_or_zero(amount: Column | str) -> Column:
     return F.zeroifnull(amount).cast(TOTAL)
 
 
+def in_cents(amount: str) -> Column:
+    """The amount as an integer, which is as exact and several times as fast to compute with."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column, data_type: str = AMOUNT) -> Column:
+    return (cents.cast("decimal(15)") * F.expr("0.01")).cast(data_type)
+
+
 def tally(count: Column | str) -> Column:
     """The sum of partial counts, zero when there are none."""
     return F.zeroifnull(F.sum(count))

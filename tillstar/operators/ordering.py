@@ -125,9 +125,11 @@ def _over_slices(
     measures: dict[str, Running],
 ) -> DataFrame:
     # As a struct, null keys match each other. The origin lets identical rows span several slices.
+    # They compress to almost nothing, so unless their number is fixed, Spark merges those slices.
+    slices = shuffle_partitions(rows.sparkSession)
     sliced = stage(
         rows.withColumn(ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, ORIGIN)
+        .repartitionByRange(slices, *keys, *order, ORIGIN)
         .withColumns({GROUP: F.struct(F.lit(0), *keys), SLICE: F.spark_partition_id()})
     )
     per_slice = sliced.groupBy(GROUP, SLICE).agg(
@@ -143,7 +145,7 @@ def _over_slices(
         ),
     )
     # Placed by hash, several slices would meet in one task.
-    placed = sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    placed = sliced.repartitionById(slices, SLICE)
     within_slice = _over_groups(placed, [GROUP, SLICE], order, measures)
     # One row per slice and hot group: at most three times the number of shuffle partitions.
     joined = within_slice.join(F.broadcast(carried), [GROUP, SLICE])

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# An amount has ten digits. Split in the middle, neither half has over 200,000 possible values.
-BAND_WIDTH = 1000
+# Amounts in cents span 35 bits. Split in the middle, neither half has over 2^18 possible values.
+BAND_BITS = 17
 
 
 def with_cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -27,14 +27,14 @@ def percentile(value: str, percent: int) -> Column:
     return F.expr(f"min({value}) FILTER (WHERE reached * 100 >= size * {percent})")
 
 
-def median_amount(counts: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Per group, its ``size`` and its lower median, from a ``count`` per group and amount.
+def median_cents(counts: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Per group, its ``size`` and its lower median, from a ``count`` per group and amount in cents.
 
     The median is found in two steps, first its band and then its place within the band. That
     bounds both windows, however many different amounts a group has.
     """
     band = [*keys, "band"]
-    banded = counts.withColumn("band", F.floor(F.col(amount) / BAND_WIDTH).cast("int"))
+    banded = counts.withColumn("band", F.shiftright(amount, BAND_BITS))
     bands = banded.groupBy(*band).agg(F.sum("count").alias("count"))
     middle_band = (
         with_cumulative_counts(bands, keys, "band")

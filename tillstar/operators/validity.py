@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import day_before, distinct_days, valid_on_any
+from tillstar.functions.dates import day_before, distinct_days, validity_clipped_to
 from tillstar.functions.records import is_placeholder
 from tillstar.operators.joins import join_unique
 from tillstar.schema import UNKNOWN, UNRESOLVED_KEY, Versioned
@@ -34,10 +34,10 @@ def join_as_of(
     ``inner``. Callers who know the ``days`` that the rows lie on save a pass over them.
     """
     stored = versions.select(dimension.key, dimension.surrogate, "from_date", "to_date")
-    needed = valid_on_any(distinct_days(rows, at) if days is None else days)
-    turns = _turns(stored.where(needed), dimension, F.col(dimension.surrogate))
-    # There are fewer than two periods per version.
-    periods = _periods(turns, dimension).where(needed)
+    needed = distinct_days(rows, at) if days is None else days
+    clipped = stored.withColumns(validity_clipped_to(needed))
+    # There are fewer than two periods per version, and per member fewer than two per needed day.
+    periods = _periods(_turns(clipped, dimension, F.col(dimension.surrogate)), dimension)
     return join_periods(rows, periods, dimension, at, how, keys_like=keys_like, sized_like=stored)
 
 
@@ -70,16 +70,16 @@ def placeholders_for(
     It lasts from the first to the last of these rows, so it overlaps no other version, and has
     their ``row_count``. The days of one gap are those that agree on when a version last began.
     """
-    days = uncovered.groupBy(dimension.key, at).agg(F.count("*").alias("row_count")).dropna()
-    starts = (
-        versions.where("from_date <= to_date")
-        .selectExpr(f"{dimension.key} AS member", "from_date AS start")
-        .distinct()
-    )
+    rows = uncovered.select(dimension.key, at, F.lit(True).alias("is_row")).dropna()
+    starts = versions.where("from_date <= to_date").select(dimension.key, "from_date", F.lit(False))
+    # No version begins on an uncovered day, so the starts are the days without rows.
+    last_start = F.max(F.when(F.col("row_count") == 0, F.col(at)))
     return (
-        days.join(starts, F.expr(f"member = {dimension.key} AND start <= {at}"), "left")
-        .groupBy(*days.columns)
-        .agg(F.max("start").alias("last_start"))
+        rows.union(starts)
+        .groupBy(dimension.key, at)
+        .agg(F.count_if("is_row").alias("row_count"))
+        .withColumn("last_start", last_start.over(Window.partitionBy(dimension.key).orderBy(at)))
+        .where("row_count > 0")
         .groupBy(dimension.key, "last_start")
         .agg(
             F.min(at).alias("from_date"),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import distinct_days, on_days
@@ -119,22 +119,8 @@ def fill_placeholders(draft: Draft, run_time: datetime) -> DataFrame:
     """
     stored, start = draft.read(DIM_MERCHANT), ["merchant_id", "from_date"]
     placeholders = stored.where(is_placeholder(MERCHANT))
-    records = daily_records(draft.read(MERCHANTS), MERCHANT).withColumnRenamed(
-        "from_date", "record_date"
-    )
-    nearest_first = F.struct(
-        F.expr("record_date < from_date").alias("is_earlier"),
-        F.abs(F.datediff("record_date", "from_date")).alias("distance"),
-        "record_date",
-        *MERCHANT.attributes,
-    )
-    chosen = stage(
-        placeholders.select(*start)
-        .distinct()
-        .join(records, "merchant_id")
-        .groupBy(*start)
-        .agg(F.min(nearest_first).alias("record"))
-    )
+    records = daily_records(draft.read(MERCHANTS), MERCHANT)
+    chosen = stage(_nearest_records(placeholders.select(*start).distinct(), records))
     matched, found = join_unique(placeholders, chosen, start), F.isnotnull("record")
     details = {
         name: F.when(found, F.col(f"record.{name}")).otherwise(F.col(name))
@@ -148,3 +134,19 @@ def fill_placeholders(draft: Draft, run_time: datetime) -> DataFrame:
 def write_timeline(draft: Draft) -> None:
     """Store the merchant history without overlaps as a table of its own. Facts keep their keys."""
     draft.replace(MERCHANT_TIMELINE, flatten_timeline(draft.read(DIM_MERCHANT), MERCHANT))
+
+
+def _nearest_records(starts: DataFrame, daily: DataFrame) -> DataFrame:
+    """For merchants' distinct days, the first ``record`` from then on, or else the last of all."""
+    record = F.struct(F.col("from_date").alias("record_date"), *MERCHANT.attributes)
+    concerned = daily.join(starts, "merchant_id", "semi")
+    records = concerned.select("merchant_id", "from_date", record.alias("record"))
+    backwards = Window.partitionBy("merchant_id").orderBy(F.desc("from_date"))
+    following = F.min("record").over(backwards)
+    latest = F.max("record").over(Window.partitionBy("merchant_id"))
+    return (
+        records.unionByName(starts, allowMissingColumns=True)
+        .withColumn("nearest", F.coalesce(following, latest))
+        .where("record IS NULL AND nearest IS NOT NULL")
+        .selectExpr("merchant_id", "from_date", "nearest AS record")
+    )

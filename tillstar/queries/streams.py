@@ -21,17 +21,16 @@ from tillstar.schema import (
     PAYMENTS_CSV,
     STAR_TABLES,
 )
-from tillstar.sources.archive import restore_delivery
 from tillstar.sources.export import Export
 from tillstar.streaming import merchants, payments, requests
-from tillstar.streaming.replay import Feed, feed_table, replay
+from tillstar.streaming.replay import feed_delivery, feed_table, replay
 
 
 def stream_payment_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the payments files as they appear; what each file brought for each date."""
     export = Export(spark, folder)
     warehouse = export.working_copy()
-    feed = Feed(spark, restore_delivery(export.read(PAYMENTS_CSV)))
+    feed = feed_delivery(export.read(PAYMENTS_CSV))
     replay(lambda: payments.start_landing(feed.inbox, warehouse), feed)
     landed = warehouse.release().read(TRACED_PAYMENTS)
     return landed.groupBy("file_name", "payment_date").agg(

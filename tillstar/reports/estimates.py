@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import in_trailing_window
+from tillstar.functions.figures import from_cents, in_cents
 from tillstar.operators.keys import with_merchant_id
-from tillstar.schema import AMOUNT, DERIVED, FACT_PAYMENTS, MERCHANT_ID, PAYMENTS, Field, Table
+from tillstar.schema import DERIVED, FACT_PAYMENTS, MERCHANT_ID, PAYMENTS, Field, Table
 from tillstar.sources.warehouse import Draft, Tables
 
 CUSTOMER_SKETCHES = Table(
@@ -55,12 +56,9 @@ def amount_quantiles(tables: Tables, rank_error: float = 0.0005) -> DataFrame:
     """Each merchant's exact extremes, and quantiles whose rank is off by at most ``rank_error``."""
     facts = tables.read(FACT_PAYMENTS).select("merchant_fk", "payment_amount")
     # The sketch holds doubles, in which whole cents are exact.
-    cents = F.expr("bigint(payment_amount * 100)")
+    cents = in_cents("payment_amount")
     sketch = F.percentile_approx(cents, list(QUANTILES.values()), int(1 / rank_error))
-    quantiles = (
-        f"CAST(CAST(cents[{index}] AS decimal(10)) / 100 AS {AMOUNT}) AS {name}"
-        for index, name in enumerate(QUANTILES)
-    )
+    quantiles = (from_cents(F.get("cents", at)).alias(name) for at, name in enumerate(QUANTILES))
     return (
         with_merchant_id(facts, tables)
         .groupBy("merchant_id")
@@ -70,7 +68,7 @@ def amount_quantiles(tables: Tables, rank_error: float = 0.0005) -> DataFrame:
             sketch.alias("cents"),
             F.max("payment_amount").alias("max_amount"),
         )
-        .selectExpr("merchant_id", "facts", "min_amount", *quantiles, "max_amount")
+        .select("merchant_id", "facts", "min_amount", *quantiles, "max_amount")
     )
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import TRAILING_DAYS
-from tillstar.functions.figures import amount_or_zero, tally
+from tillstar.functions.figures import from_cents, in_cents, tally
 from tillstar.operators.joins import join_unique
 from tillstar.operators.keys import merchant_ids, with_merchant_id
 from tillstar.operators.latest import latest_payments
 from tillstar.operators.ordering import running_min, with_preceding
-from tillstar.operators.quantiles import median_amount, percentile, with_cumulative_counts
+from tillstar.operators.quantiles import median_cents, percentile, with_cumulative_counts
 from tillstar.reports.star import flagged_facts
-from tillstar.schema import APPROVED, FACT_PAYMENTS, PAYMENTS, REJECTED
+from tillstar.schema import APPROVED, FACT_PAYMENTS, PAYMENTS, REJECTED, TOTAL
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
@@ -138,28 +138,25 @@ def amount_outliers(tables: Tables, factor: int = 10, min_facts: int = 20) -> Da
     facts = tables.read(FACT_PAYMENTS).select(
         "payment_id", "merchant_fk", "payment_date", "payment_amount"
     )
-    amounts = with_merchant_id(facts.select("merchant_fk", "payment_amount"), tables)
-    merchant = ["merchant_id"]
-    counts = stage(amounts.groupBy(*merchant, "payment_amount").count())
-    medians = median_amount(counts, merchant, "payment_amount", "median_amount")
+    merchant, cents = ["merchant_id"], in_cents("payment_amount")
+    amounts = with_merchant_id(facts.select("merchant_fk", cents.alias("cents")), tables)
+    counts = stage(amounts.groupBy(*merchant, "cents").count())
+    medians = median_cents(counts, merchant, "cents", "centre")
     centres = stage(medians.where(F.col("size") >= min_facts).drop("size"))
-    distance = F.abs(F.col("payment_amount") - F.col("median_amount"))
-    distances = join_unique(counts, centres, merchant, "inner").withColumn("distance", distance)
-    usual = stage(
-        median_amount(distances, [*merchant, "median_amount"], "distance", "deviation")
-        .where("deviation > 0")
-        .join(merchant_ids(tables), "merchant_id")
-    )
+    centred = join_unique(counts, centres, merchant, "inner")
+    distances = centred.withColumn("distance", F.expr("abs(cents - centre)"))
+    spreads = median_cents(distances, [*merchant, "centre"], "distance", "spread")
+    usual = stage(join_unique(merchant_ids(tables), spreads.where("spread > 0"), merchant, "inner"))
     return (
         join_unique(facts, usual, ["merchant_fk"], "inner")
-        .where(distance > factor * F.col("deviation"))
+        .where(F.abs(cents - F.col("centre")) > factor * F.col("spread"))
         .select(
             "payment_id",
             "merchant_id",
             "payment_date",
             "payment_amount",
-            "median_amount",
-            amount_or_zero("deviation").alias("deviation"),
+            from_cents(F.col("centre")).alias("median_amount"),
+            from_cents(F.col("spread"), TOTAL).alias("deviation"),
         )
     )
 

@@ -20,7 +20,14 @@ def data_lines(archived: DataFrame) -> DataFrame:
 
 
 def restore_delivery(archived: DataFrame, min_part_lines: int = MIN_PART_LINES) -> str:
-    """Write one CSV file per ``file_name`` to scratch space, and return their folder.
+    """``write_delivery`` to scratch space. Returns the folder."""
+    folder = scratch_folder(archived.sparkSession, "delivery")
+    write_delivery(archived, folder, min_part_lines)
+    return folder
+
+
+def write_delivery(archived: DataFrame, folder: str, min_part_lines: int = MIN_PART_LINES) -> None:
+    """Write one CSV file per ``file_name`` to a new folder, each in a subfolder of its own.
 
     So that no task writes a huge file alone, a long one that would overfill a shuffle partition
     comes back in parts, each beginning with the file's header.
@@ -41,7 +48,6 @@ def restore_delivery(archived: DataFrame, min_part_lines: int = MIN_PART_LINES)
             F.explode("parts").alias("part"),
         )
     )
-    folder = scratch_folder(archived.sparkSession, "delivery")
     (
         data_lines(lines)
         .unionByName(headers)
@@ -53,7 +59,6 @@ def restore_delivery(archived: DataFrame, min_part_lines: int = MIN_PART_LINES)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    return folder
 
 
 def delivered_name(path: Column) -> Column:

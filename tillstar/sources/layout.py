@@ -33,7 +33,8 @@ def write_clustered(rows: DataFrame, table: Table, folder: str) -> None:
     """
     by_day = [table.day_column] if table.day_column else []
     if table.distribute_by:
-        rows = rows.repartitionByRange(*by_day, *table.distribute_by, *table.unique)
+        tie_breakers = (*table.unique, F.spark_partition_id())
+        rows = rows.repartitionByRange(*by_day, *table.distribute_by, *tie_breakers)
     elif by_day:
         rows = rows.hint("rebalance", *by_day)
     if table.sort_by:

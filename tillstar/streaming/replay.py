@@ -7,12 +7,14 @@ nothing but its saved progress.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schema import Table
+from tillstar.sources.archive import write_delivery
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.warehouse import Tables
@@ -22,14 +24,18 @@ WAVES = 3
 
 
 class Feed:
-    """Hands the subfolders of the scratch folder ``held`` to a new ``inbox``, wave by wave."""
+    """A new ``inbox`` in scratch space, which is filled wave by wave.
 
-    def __init__(self, spark: SparkSession, held: str) -> None:
+    ``write`` puts all the data into subfolders of a new folder, and these are handed out in turn.
+    """
+
+    def __init__(self, spark: SparkSession, write: Callable[[str], None]) -> None:
         self.inbox = scratch_folder(spark, "inbox")
-        self._held = held
-        self._files = Files(spark, held)
+        self._held = scratch_folder(spark, "held")
+        self._files = Files(spark, self.inbox)
         self._files.make_folder(self.inbox)
-        self._names = self._files.names(held)
+        write(self._held)
+        self._names = self._files.names(self._held)
 
     def deliver(self, wave: int) -> None:
         for name in self._names[wave::WAVES]:
@@ -39,12 +45,14 @@ class Feed:
 def feed_table(tables: Tables, table: Table) -> tuple[Feed, DataFrame]:
     """A feed of all the table's rows, dealt into waves whatever their dates, and its stream."""
     rows = tables.read(table)
-    spark = rows.sparkSession
-    held = scratch_folder(spark, "feed")
-    wave = F.pmod(F.xxhash64(*table.columns), WAVES)
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(held)
-    feed = Feed(spark, held)
-    return feed, read_inbox(spark, feed.inbox, table)
+    waves = rows.withColumn("wave", F.pmod(F.xxhash64(*table.columns), WAVES))
+    feed = Feed(tables.spark, waves.write.partitionBy("wave").parquet)
+    return feed, read_inbox(tables.spark, feed.inbox, table)
+
+
+def feed_delivery(archived: DataFrame) -> Feed:
+    """A feed of an archived delivery's CSV files."""
+    return Feed(archived.sparkSession, partial(write_delivery, archived))
 
 
 def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
