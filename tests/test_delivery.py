@@ -103,6 +103,19 @@ def test_only_the_first_line_of_each_file_is_skipped(spark, tmp_path, configure)
     ]
 
 
+def test_fields_may_hold_line_breaks_on_request(spark, tmp_path):
+    records = ['m1,"A ""B""","1 Road\nTown",NULL,,3/5/2024', "m2,,,,,never", "m3,short"]
+    (tmp_path / "m.csv").write_text("\n".join(["header", *records]))
+    judged = read_delivery(spark, str(tmp_path), MERCHANTS, multiline=True)
+    assert listed(judged.where("reason IS NULL"), *MERCHANTS.columns) == [
+        ("m1", 'A "B"', "1 Road\nTown", None, None, date(2024, 3, 5))
+    ]
+    assert listed(judged.where("reason IS NOT NULL"), "file_name", "reason") == [
+        ("m.csv", "invalid ingestion_date"),
+        ("m.csv", "wrong number of fields"),
+    ]
+
+
 def test_a_long_file_is_restored_in_parts_with_its_header(spark, export_of):
     lines = [("long.csv", number, line(number)) for number in range(1, 26)]
     archive = export_of(payments_csv=[*lines, ("short.csv", 1, "id"), ("short.csv", 2, "")])

@@ -11,11 +11,13 @@ import numpy as np
 import pytest
 
 from tests.comparison import duckdb_over
-from tests.rows import METHODS, STATUSES, fact, listed, payment, version
+from tests.rows import METHODS, STATUSES, fact, jan, listed, payment, version
 from tillstar.models.segments import FEATURES
-from tillstar.operators.quantiles import median_amount
+from tillstar.operators.quantiles import median_cents
 from tillstar.queries import estimates
 from tillstar.queries.estimates_sql import METHOD_RATES, TRAILING_CUSTOMERS, TRAINING_MEANS
+from tillstar.reports.estimates import store_customer_sketches, trailing_customers
+from tillstar.schema import PAYMENTS
 from tillstar.sources.scratch import local_rows
 
 
@@ -46,6 +48,20 @@ def test_customer_estimates_ignore_repeats_and_nulls_only(spark, export_of):
     assert listed(got, "days", "active_days", "customers") == [(7, 2, 2), (30, 2, 2), (90, 3, 2)]
 
 
+def test_later_deliveries_add_to_the_stored_sketches(export_of):
+    def visit(on, customer):
+        return (*payment(1, on, on)[:6], customer, None)
+
+    first = export_of(payments=[visit(1, "a"), visit(2, "b")])
+    later = export_of(payments=[visit(2, "a"), visit(2, "c")])
+    warehouse = first.working_copy()
+    for delivery in (first, later, later):
+        with warehouse.transaction() as draft:
+            draft.adopt(PAYMENTS, delivery.path_of(PAYMENTS))
+            store_customer_sketches(draft)
+    assert listed(trailing_customers(draft, jan(5), [7]), "active_days", "customers") == [(2, 3)]
+
+
 def test_quantiles_are_own_amounts_of_nearly_the_right_rank(spark, export_of):
     random = Random(2)
     amounts = {
@@ -69,13 +85,13 @@ def test_quantiles_are_own_amounts_of_nearly_the_right_rank(spark, export_of):
 def test_medians_are_exact_across_bands(spark):
     random, values = Random(4), defaultdict(list)
     counts = [
-        (random.randrange(30), Decimal(random.randint(-6, 6) * 500), random.randint(1, 4))
+        (random.randrange(30), random.randint(-6, 6) * 50_000, random.randint(1, 4))
         for _ in range(200)
     ]
     for key, amount, count in counts:
         values[key] += [amount] * count
-    rows = local_rows(spark, counts, "key int, amount decimal(10,2), count bigint")
-    medians = listed(median_amount(rows, ["key"], "amount", "median"), "key", "size", "median")
+    rows = local_rows(spark, counts, "key int, amount bigint, count bigint")
+    medians = listed(median_cents(rows, ["key"], "amount", "median"), "key", "size", "median")
     assert medians == [(key, len(own), median_low(own)) for key, own in sorted(values.items())]
 
 
@@ -102,7 +118,8 @@ def test_rejection_scores_ignore_the_scored_statuses(spark, export_of):
 def test_the_forecast_beats_last_week(spark, folder):
     means = dict(duckdb_over(folder).sql(TRAINING_MEANS).fetchall())
     rows = estimates.merchant_volume_forecast(spark, folder).collect()
-    assert len({(row.merchant_id, row.forecast_date) for row in rows}) == len(rows) == 7 * len(means)
+    merchant_days = {(row.merchant_id, row.forecast_date) for row in rows}
+    assert len(merchant_days) == len(rows) == 7 * len(means)
     assert all(0 <= row.forecast < math.inf for row in rows)
     forecast, last_week = (
         sum((row[name] - row.actual) ** 2 / (1 + means[row.merchant_id]) for row in rows)

@@ -72,6 +72,15 @@ def test_a_payment_that_moves_leaves_its_old_date(warehouse_of):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_row_on_an_unchanged_date_still_supersedes_one_on_a_changed_date(warehouse_of):
+    history = [payment(number, on=1, sent=1) for number in range(0, 50_000, 5000)]
+    moved_away = [payment(7, on=5, sent=5), payment(7, on=1, sent=6)]
+    warehouse = warehouse_of(payments=[*history, *moved_away, payment(8, on=5, sent=11)])
+    load_facts_only(warehouse, RUN_TIME)
+    assert facts_of(warehouse, "payment_date") == [(8, jan(5))]
+
+
 def test_placeholders_fill_gaps_without_overlapping(warehouse_of):
     warehouse = warehouse_of(
         payments=[payment(day, on=day, sent=11) for day in (2, 4, 5, 7, 9)],

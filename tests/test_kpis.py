@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
+
 from tests.rows import STATUSES, STORED_AT, fact, jan, listed, version
 from tillstar.functions.figures import KPI_NAMES
 from tillstar.plans.repair import recluster_facts
-from tillstar.reports.kpis import merchant_kpis
+from tillstar.reports.kpis import kpis_of, merchant_kpis
 from tillstar.reports.serving import export_documents, read_documents
 from tillstar.schema import STAR_TABLES
 
@@ -30,6 +32,16 @@ def test_only_the_needed_days_and_columns_are_read(export_of):
     assert "payment_id" not in scan and "sys_loading_date" not in scan
 
 
+@pytest.mark.parametrize("listed_keys", [2, 1], ids=["by filter", "by join"])
+def test_one_merchant_has_the_facts_of_all_its_versions(export_of, monkeypatch, listed_keys):
+    monkeypatch.setattr("tillstar.reports.kpis.MAX_LISTED_KEYS", listed_keys)
+    export = export_of(
+        dim_merchant=[version(1, "m1", 1, 2), version(2, "m2", 1), version(3, "m1", 3)],
+        fact_payments=[fact(key, on=key, merchant_fk=key) for key in (1, 2, 3)],
+    )
+    assert listed(kpis_of(export, "m1", jan(5)), "merchant_id", "payments_count") == [("m1", 2)]
+
+
 def test_an_export_replaces_the_last_and_tells_nothing_from_zero(spark, export_of, tmp_path):
     export = export_of(
         dim_merchant=[version(1, ' "m\n1', 1)],

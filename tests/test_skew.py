@@ -73,6 +73,16 @@ def test_overlapping_versions_of_a_hot_member_neither_multiply_nor_gather_rows(s
     assert largest_share(result) < 1 / 4
 
 
+def test_a_small_batch_meets_only_its_own_members_of_a_large_dimension(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    period = ("DATE'2024-01-01' AS from_date", "DATE'2024-01-31' AS to_date")
+    versions = stage(spark.range(ROWS).selectExpr("id AS key", "-id AS pk", *period))
+    batch = spark.range(-1, 2).selectExpr("id AS key", "DATE'2024-01-05' AS day")
+    result = join_as_of(batch, versions, Versioned("key", "pk", ()), "day")
+    assert listed(result, "key", "version") == [(-1, None), (0, 0), (1, -1)]
+    assert "LeftSemi" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_cached_join_can_be_repeated(spark, rows):
     with joined_often(rows, ["key"]) as join:
         for step in (1, 5):
@@ -92,6 +102,13 @@ def test_running_aggregates_equal_a_plain_window(rows, keys):
     assert largest_share(result) < 1 / 4
 
 
+def test_the_slices_of_a_hot_group_stay_apart_when_spark_merges_small_partitions(rows, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranked = rank_within(rows.select("key", F.lit(1).alias("order")), ["key"], ["order"], "rank")
+    only_hot_group = ranked.where("rank > 100")
+    assert largest_share(only_hot_group) < 1 / 3
+
+
 def test_identical_rows_are_ranked_consecutively(rows):
     keys = rows.select("key", F.lit(1).alias("order"))
     ranked = rank_within(keys, ["key"], ["order"], "rank")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,7 @@ DATED_REPORTS = {
     "late-data-drift": kpis.late_data_drift,
     "rejection-spikes": kpis.rejection_spikes,
     "activity-spells": merchants.activity_spells,
+    "trailing-customers": estimates.trailing_customers,
     "forecast": forecast.forecast_week,
 }
 
@@ -142,7 +144,10 @@ def add_commands(commands: Commands) -> None:
     commands.add(answer, out_option).add_argument("requests")
 
     command = commands.add(report, as_of_option, out_option)
-    command.add_argument("name", choices=[*DATED_REPORTS, *REPORTS])
+    reports = {**DATED_REPORTS, **REPORTS}
+    command.add_argument("name", choices=reports, metavar="name", help="one of those below")
+    command.epilog = "\n".join(f"{name:20}{_purpose(run)}" for name, run in reports.items())
+    command.formatter_class = RawDescriptionHelpFormatter
     command.add_argument("--release", type=int, help="read this release instead of the latest")
 
     commands.add(sql, out_option).add_argument("query")
@@ -158,6 +163,10 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--keep", type=int, required=True, help="how many releases stay readable")
 
 
+def _purpose(run: Callable[..., DataFrame]) -> str:
+    return (run.__doc__ or "").partition("\n")[0]
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)

@@ -20,6 +20,7 @@ from tillstar.plans.repair import (
 )
 from tillstar.plans.setup import initialise
 from tillstar.plans.upsert import upsert_facts
+from tillstar.reports.estimates import store_customer_sketches
 from tillstar.schema import CORE_TABLES, KPI_REQUESTS, MERCHANTS, PAYMENTS
 from tillstar.sources.export import Export
 from tillstar.sources.warehouse import Warehouse
@@ -55,15 +56,26 @@ def init(warehouse: Warehouse, args: Namespace) -> None:
 
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Apply a delivery of CSV files."""
-    paths = (args.merchants, args.payments, warehouse.location)
-    options = {name: getattr(args, name) for name in ("strict", "max_shrink", "all_or_nothing")}
-    _print_report(run_nightly(warehouse.spark, *paths, args.run_time, **options))
+    report = run_nightly(
+        warehouse.spark,
+        args.merchants,
+        args.payments,
+        warehouse.location,
+        args.run_time,
+        multiline=args.multiline,
+        strict=args.strict,
+        max_shrink=args.max_shrink,
+        all_or_nothing=args.all_or_nothing,
+    )
+    _print_report(report)
 
 
 def resume(warehouse: Warehouse, args: Namespace) -> None:
     """Finish a load that stopped after landing."""
-    options = {name: getattr(args, name) for name in ("max_shrink", "all_or_nothing")}
-    _print_report(load_extract(warehouse, args.run_time, **options))
+    report = load_extract(
+        warehouse, args.run_time, max_shrink=args.max_shrink, all_or_nothing=args.all_or_nothing
+    )
+    _print_report(report)
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -80,9 +92,10 @@ def upsert(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def summarise(warehouse: Warehouse, _: Namespace) -> None:
-    """Bring the daily summary up to date with the mirror."""
+    """Bring the daily summary and the customer sketches up to date with the mirror."""
     with warehouse.transaction() as draft:
         refresh_daily_summary(draft, draft.read(PAYMENTS))
+        store_customer_sketches(draft)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -114,6 +127,7 @@ def add_commands(commands: Commands) -> None:
 
     loading = commands.add(load, run_time_option, payments_option, creates=True)
     loading.add_argument("--merchants", required=True, help="a CSV file, folder or pattern")
+    loading.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
     loading.add_argument("--strict", action="store_true", help="refuse a delivery with any fault")
     for command in (loading, commands.add(resume, run_time_option)):
         command.add_argument("--all-or-nothing", action="store_true", help="publish the star once")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 OPEN_END = date(2999, 12, 31)
 TRAILING_DAYS = 7
 
+# Ranges of days skip more of a Parquet file than a list does, but many are slow to test.
+MAX_RANGES = 16
+
 
 def utc_now() -> datetime:
     """The present time in UTC, without a zone, as timestamps are stored."""
@@ -24,7 +27,7 @@ def utc_today() -> date:
 
 def day(value: date) -> Column:
     """A date literal."""
-    return F.expr(f"DATE'{value.isoformat()}'")
+    return F.expr(_literal(value))
 
 
 def moment(value: datetime) -> Column:
@@ -34,13 +37,24 @@ def moment(value: datetime) -> Column:
 
 def day_list(days: Iterable[date]) -> str:
     """The days as the body of an SQL ``IN`` list."""
-    return ", ".join(f"DATE'{value.isoformat()}'" for value in sorted(days))
+    return ", ".join(map(_literal, sorted(days)))
+
 
+def day_runs(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run of days."""
+    numbers = {value.toordinal() for value in days}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    return list(zip(map(date.fromordinal, firsts), map(date.fromordinal, lasts)))
 
-def on_days(column: str, days: Iterable[date]) -> Column:
+
+def on_days(column: str, days: Collection[date]) -> Column:
     """Whether ``column`` is one of ``days``, as literals, so that Spark skips other partitions."""
-    listed = day_list(days)
-    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    runs = day_runs(days)
+    if len(runs) > MAX_RANGES:
+        return F.expr(f"{column} IN ({day_list(days)})")
+    ranges = (f"{column} BETWEEN {_literal(first)} AND {_literal(last)}" for first, last in runs)
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -53,13 +67,10 @@ def validity_clipped_to(days: Iterable[date]) -> dict[str, Column]:
 
     A period that holds none of them becomes empty or null.
     """
-    numbers = {value.toordinal() for value in days}
-    firsts = _day_array(number for number in numbers if number - 1 not in numbers)
-    lasts = _day_array(number for number in numbers if number + 1 not in numbers)
-    # Days mostly come in unbroken runs, so only the ends of each run are compared.
-    per_run = f"{firsts}, {lasts}, (first, last)"
-    starts = f"zip_with({per_run} -> if(last >= from_date, greatest(first, from_date), NULL))"
-    ends = f"zip_with({per_run} -> if(first <= to_date, least(last, to_date), NULL))"
+    listed = ", ".join(f"array({day_list(run)})" for run in day_runs(days))
+    runs = f"CAST(array({listed}) AS array<array<date>>)"
+    starts = f"transform({runs}, run -> if(run[1] >= from_date, greatest(run[0], from_date), NULL))"
+    ends = f"transform({runs}, run -> if(run[0] <= to_date, least(run[1], to_date), NULL))"
     return {"from_date": F.array_min(F.expr(starts)), "to_date": F.array_max(F.expr(ends))}
 
 
@@ -101,5 +112,5 @@ def validity_as_text() -> dict[str, Column]:
     return {name: F.col(name).cast("string") for name in ("from_date", "to_date")}
 
 
-def _day_array(numbers: Iterable[int]) -> str:
-    return f"CAST(array({day_list(map(date.fromordinal, numbers))}) AS array<date>)"
+def _literal(value: date) -> str:
+    return f"DATE'{value.isoformat()}'"

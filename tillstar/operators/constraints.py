@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.figures import tally
 from tillstar.operators.joins import join_unique
 from tillstar.operators.sizes import is_tiny
-from tillstar.sources.scratch import local_rows, stage
+from tillstar.sources.scratch import stage
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -42,30 +44,21 @@ def orphans(rows: DataFrame, foreign_key: str, parents: DataFrame, key: str) ->
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact nulls, distinct values, longest value and dominant value of each column, as text.
 
-    All columns are counted in one scan. Of equally frequent values the least is the dominant one.
+    Of equally frequent values the least is the dominant one. Each column is read and counted by
+    itself, in its own type, and only its distinct values are turned into text.
     """
-    counts = (
-        rows.select(*(F.col(name).cast("string") for name in rows.columns))
-        .unpivot([], rows.columns, "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-    )
-    # With a count of no nulls each, the columns of an empty table are reported too.
-    blanks = local_rows(
-        rows.sparkSession,
-        ((name, None, 0) for name in rows.columns),
-        "column_name string, value string, count bigint",
-    )
-    return (
-        counts.union(blanks)
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS nulls"),
-            F.count("value").alias("distinct_values"),
-            F.max(F.length("value")).alias("max_length"),
-            F.expr("min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL) AS top"),
-        )
-        .withColumns({"top_value": F.col("top.value"), "top_count": -F.zeroifnull("top.rarity")})
-        .drop("top")
+    return reduce(DataFrame.union, (_profile_column(rows, name) for name in rows.columns))
+
+
+def _profile_column(rows: DataFrame, name: str) -> DataFrame:
+    counts = rows.groupBy(F.col(name).alias("value")).count()
+    top = F.expr("min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
+    return counts.withColumn("value", F.col("value").cast("string")).agg(
+        F.lit(name).alias("column_name"),
+        tally("count").alias("row_count"),
+        tally(F.when(F.isnull("value"), F.col("count"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
+        top["value"].alias("top_value"),
+        (-F.zeroifnull(top["rarity"])).alias("top_count"),
     )

@@ -72,22 +72,25 @@ def joined_often(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataF
         held.unpersist()
 
 
-def near_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Narrow a long history, without shuffling it, to a part that holds all the wanted ids.
+def in_id_blocks(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow rows, without shuffling them, to a part that holds all those with a wanted id.
 
-    Only their range is read, which skips whole files, and of that only their blocks are kept.
+    Only the ids' range is read, which skips whole files, and of that only their blocks are kept.
     Integer ids that are issued in sequence leave little more than the wanted rows.
     """
-    ids = wanted.select(column)
-    if estimated_bytes(history.select(column)) <= LONG_HISTORY * estimated_bytes(ids):
-        return history
     block = F.shiftright(column, BLOCK_BITS)
-    blocks = stage(ids.select(block.alias(BLOCK)).distinct())
+    blocks = stage(wanted.select(block.alias(BLOCK)).distinct())
     low, high = blocks.agg(F.zeroifnull(F.min(BLOCK)), F.zeroifnull(F.max(BLOCK))).first()
-    ranged = history.where(F.col(column).between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1))
+    ranged = rows.where(F.col(column).between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1))
     return ranged.join(blocks, block == F.col(BLOCK), "semi") if fits_broadcast(blocks) else ranged
 
 
+def near_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``in_id_blocks`` if the history is long enough for that to pay, and else all of it."""
+    held, sought = (estimated_bytes(rows.select(column)) for rows in (history, wanted))
+    return in_id_blocks(history, wanted, column) if held > LONG_HISTORY * sought else history
+
+
 def rows_with_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows of a long history whose integer id is one of the unique ids in staged ``wanted``."""
     ids = wanted.select(column)

@@ -42,10 +42,11 @@ def median_cents(counts: DataFrame, keys: Sequence[str], amount: str, name: str)
         .where("place BETWEEN 1 AND count")
         .select(*band, "size", "place")
     )
+    so_far = Window.partitionBy(*band).orderBy(amount).rowsBetween(Window.unboundedPreceding, 0)
     # A merge join leaves the rows partitioned as the window needs them.
     return (
         banded.join(middle_band.hint("merge"), band)
-        .withColumn("reached", F.sum("count").over(Window.partitionBy(*band).orderBy(amount)))
+        .withColumn("reached", F.sum("count").over(so_far))
         .where("reached >= place")
         .groupBy(*band, "size")
         .agg(F.min(amount).alias(name))

@@ -33,22 +33,18 @@ def similar_texts(texts: DataFrame, edits: int, small_side: int = SMALL_SIDE) ->
         .where("length(rest) >= surplus")
         .withColumn("bucket", F.expr("bigint(length(rest) - surplus)"))
     )
-    candidates = []
+    found = []
     while True:
         split = _by_segment(entries, edits)
         buckets = stage(_shared_buckets(split, edits, small_side))
         small = buckets.where("NOT crowded").select("bucket")
         crowded = buckets.where("crowded").select("bucket")
-        members = split.select("bucket", "is_cut", "id")
-        candidates.append(_pairs(stage(join_unique(members, small, ["bucket"], "semi"))))
+        members = join_unique(split.select("bucket", "is_cut", "id"), small, ["bucket"], "semi")
+        found.append(_close_pairs(stage(members.join(texts, "id")), edits))
         if crowded.isEmpty():
             break
         entries = stage(join_unique(split, crowded, ["bucket"], "semi").distinct())
-    pairs = reduce(DataFrame.union, candidates).distinct()
-    for side in "ab":
-        pairs = pairs.join(texts.selectExpr(f"id AS id_{side}", f"text AS {side}"), f"id_{side}")
-    distance = F.levenshtein("a", "b", edits).alias("distance")
-    return pairs.select("id_a", "id_b", distance).where("distance >= 0")
+    return reduce(DataFrame.union, found).distinct()
 
 
 def _by_segment(entries: DataFrame, edits: int) -> DataFrame:
@@ -103,8 +99,18 @@ def _shared_buckets(entries: DataFrame, edits: int, small_side: int) -> DataFram
     )
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    cut = members.where("is_cut").selectExpr("bucket", "id AS one")
-    searched = members.where("NOT is_cut").selectExpr("bucket", "id AS other")
-    met = cut.join(searched, "bucket").where("one != other")
-    return met.selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
+def _close_pairs(members: DataFrame, edits: int) -> DataFrame:
+    """Measure the texts where they meet, so that only true pairs are shuffled any further."""
+    cut = members.where("is_cut").selectExpr("bucket", "id AS one", "text AS one_text")
+    searched = members.where("NOT is_cut").selectExpr("bucket", "id AS other", "text")
+    # Texts of equal length meet in both roles, and once is enough.
+    return (
+        cut.join(searched, "bucket")
+        .where("one < other OR length(one_text) < length(text)")
+        .select(
+            F.least("one", "other").alias("id_a"),
+            F.greatest("one", "other").alias("id_b"),
+            F.levenshtein("one_text", "text", edits).alias("distance"),
+        )
+        .where("distance >= 0")
+    )

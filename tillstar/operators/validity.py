@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_before, distinct_days, validity_clipped_to
 from tillstar.functions.records import is_placeholder
 from tillstar.operators.joins import join_unique
+from tillstar.operators.sizes import fits_broadcast
 from tillstar.schema import UNKNOWN, UNRESOLVED_KEY, Versioned
 
 
@@ -31,11 +32,15 @@ def join_as_of(
     """Add the key of the ``version`` valid on each row's day ``at``, and how many ``matches``.
 
     Of several, the last issued is taken. An uncovered row gets nulls, or is left out if ``how`` is
-    ``inner``. Callers who know the ``days`` that the rows lie on save a pass over them.
+    ``inner``. Callers who know the ``days`` that the rows lie on save a pass over them. Only
+    versions valid on those days are shuffled and, for a small batch, only those of its members.
     """
     stored = versions.select(dimension.key, dimension.surrogate, "from_date", "to_date")
     needed = distinct_days(rows, at) if days is None else days
     clipped = stored.withColumns(validity_clipped_to(needed))
+    members = (rows if keys_like is None else keys_like).select(dimension.key)
+    if fits_broadcast(members) and not fits_broadcast(stored):
+        clipped = clipped.join(F.broadcast(members.distinct()), dimension.key, "semi")
     # There are fewer than two periods per version, and per member fewer than two per needed day.
     periods = _periods(_turns(clipped, dimension, F.col(dimension.surrogate)), dimension)
     return join_periods(rows, periods, dimension, at, how, keys_like=keys_like, sized_like=stored)

@@ -6,7 +6,7 @@ row of each date it touches. For deliveries that don't, see ``upsert``.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -15,44 +15,54 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import day, days_between, distinct_days, moment, on_days
-from tillstar.operators.joins import join_unique, rows_with_ids
+from tillstar.functions.dates import day, days_between, moment, on_days
+from tillstar.operators.joins import in_id_blocks, join_unique, rows_with_ids
 from tillstar.operators.keys import with_lookup_keys, with_merchant_key
 from tillstar.operators.latest import latest_payments
+from tillstar.operators.sizes import fits_broadcast
 from tillstar.operators.validity import join_periods
 from tillstar.plans.dimensions import NamesAdded, add_placeholders, extend_lookups
 from tillstar.plans.quarantine import quarantine_incomplete
-from tillstar.plans.watermark import changed_days
 from tillstar.schema import FACT_PAYMENTS, MERCHANT, PAYMENTS
 from tillstar.session import run_together
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft, Tables
 
 
-class DayIntake(NamedTuple):
+class PaymentDay(NamedTuple):
+    """What some payments hold for one date."""
+
+    payment_date: date
     rows: int
     last_ingested: date | None
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The payments to load, staged and one row per id, and what they hold for each date.
+    """Stored or staged payments, and what they hold for each date.
 
-    They have the ``merchant_fk`` of the stored history, which is null where that has a gap.
+    Those that are ready to load have one row per id, and the ``merchant_fk`` of the stored
+    history, which is null where that has a gap.
     """
 
     payments: DataFrame
-    days: Mapping[date, DayIntake]
+    days: Mapping[date, PaymentDay]
 
     @classmethod
-    def of(cls, staged: DataFrame) -> Intake:
-        per_day = staged.groupBy("payment_date").agg(F.count("*"), F.max("ingestion_date"))
-        return cls(staged, {on: DayIntake(*held) for on, *held in per_day.collect()})
-
-    def only(self, days: Collection[date]) -> Intake:
-        kept = {on: self.days[on] for on in days if on in self.days}
+    def of(cls, payments: DataFrame) -> Intake:
+        dated = payments.where("payment_date IS NOT NULL").groupBy("payment_date")
+        per_day = dated.agg(F.count("*"), F.max("ingestion_date"))
+        # The calendar bounds the number of these rows.
+        return cls(payments, {row.payment_date: PaymentDay(*row) for row in per_day.collect()})
+
+    def only(self, is_wanted: Callable[[PaymentDay], bool]) -> Intake:
+        kept = {on: held for on, held in self.days.items() if is_wanted(held)}
         return Intake(self.payments.where(on_days("payment_date", kept)), kept)
 
+    @property
+    def rows(self) -> int:
+        return sum(held.rows for held in self.days.values())
+
     @property
     def last_ingested(self) -> date | None:
         return max(filter(None, (held.last_ingested for held in self.days.values())), default=None)
@@ -68,27 +78,30 @@ class FactLoad:
     inserted: Mapping[date, int] = field(default_factory=dict)
 
 
-def intake_on(tables: Tables, days: Collection[date]) -> Intake:
-    """The mirrored payments whose last word puts them on one of ``days``."""
-    mirror = tables.read(PAYMENTS).drop("customer_id")
-    latest = latest_payments(mirror).where(on_days("payment_date", days))
-    keyed = with_merchant_key(latest, tables, days=days, keys_like=mirror)
-    return Intake.of(stage(keyed)) if days else Intake(keyed, {})
+def intake_on(tables: Tables, is_wanted: Callable[[PaymentDay], bool]) -> Intake:
+    """Stage the mirrored payments whose last word puts them on a wanted date, ready to load.
+
+    A date must be wanted both for its mirrored rows and for those that remain of them, so an
+    incomplete or superseded row counts for nothing.
+    """
+    mirror = Intake.of(tables.read(PAYMENTS).drop("customer_id"))
+    wanted, sent = mirror.only(is_wanted), mirror.payments
+    # Rows of other dates matter only if they supersede a wanted one, so most need no shuffle.
+    if 0 < wanted.rows < mirror.rows / 2 and not fits_broadcast(sent):
+        sent = in_id_blocks(sent, wanted.payments, "payment_id")
+    latest = latest_payments(sent).where(on_days("payment_date", wanted.days))
+    keyed = with_merchant_key(latest, tables, days=wanted.days, keys_like=wanted.payments)
+    return Intake.of(stage(keyed)).only(is_wanted) if wanted.days else Intake(keyed, {})
 
 
 def whole_intake(tables: Tables) -> Intake:
     """The last word on every payment in the mirror."""
-    return intake_on(tables, distinct_days(tables.read(PAYMENTS), "payment_date"))
+    return intake_on(tables, lambda _: True)
 
 
 def changed_intake(tables: Tables, watermark: date) -> Intake:
-    """All payments, old and new, of the dates on which one was ingested after the watermark.
-
-    A new row that is incomplete or superseded does not make its date count as changed.
-    """
-    touched = intake_on(tables, changed_days(tables.read(PAYMENTS), watermark))
-    latest = {on: held.last_ingested for on, held in touched.days.items() if held.last_ingested}
-    return touched.only([on for on, ingested in latest.items() if ingested > watermark])
+    """All payments, old and new, of the dates on which one was ingested after the watermark."""
+    return intake_on(tables, lambda held: (held.last_ingested or watermark) > watermark)
 
 
 def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactLoad:
@@ -98,13 +111,12 @@ def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactL
     """
     if first > last:
         raise ValueError(f"the range ends on {last}, before it begins on {first}")
-    days = days_between(first, last)
     _, intake = run_together(
         draft.spark,
         partial(quarantine_incomplete, draft, PAYMENTS),
-        partial(intake_on, draft, days),
+        partial(intake_on, draft, lambda held: first <= held.payment_date <= last),
     )
-    return load_facts(draft, intake, days, run_time)
+    return load_facts(draft, intake, days_between(first, last), run_time)
 
 
 def load_facts(

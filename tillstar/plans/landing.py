@@ -26,9 +26,9 @@ REFUSED_FILES = Table("refused_files", QUARANTINE, (FILE_NAME, REASON, Field("ca
 FILE_FAULTS = ("malformed", "incomplete", "repeated_ids")
 
 
-def land(draft: Draft, mirror: Table, path: str) -> None:
+def land(draft: Draft, mirror: Table, path: str, multiline: bool = False) -> None:
     """Replace the mirror table with the sound lines of the CSV files, and quarantine the rest."""
-    judged = read_delivery(draft.spark, path, mirror)
+    judged = read_delivery(draft.spark, path, mirror, multiline)
     run_together(
         draft.spark,
         partial(draft.replace, mirror, judged.where("reason IS NULL")),

@@ -87,6 +87,7 @@ def run_nightly(
     location: str,
     run_time: datetime,
     *,
+    multiline: bool = False,
     strict: bool = False,
     max_shrink: float = 1.0,
     all_or_nothing: bool = False,
@@ -94,6 +95,7 @@ def run_nightly(
     """Apply a delivery of CSV files to the warehouse at ``location``, creating it if need be.
 
     Faulty lines and rows are quarantined, unless ``strict``, when any fault refuses the delivery.
+    With ``multiline``, quoted fields may hold line breaks, at the price of one task per file.
     The other options are those of ``load_extract``.
     """
     warehouse = Warehouse(spark, location)
@@ -101,8 +103,8 @@ def run_nightly(
     with staging_scope(spark), warehouse.transaction() as draft:
         run_together(
             spark,
-            partial(land, draft, MERCHANTS, merchants_path),
-            partial(land, draft, PAYMENTS, payments_path),
+            partial(land, draft, MERCHANTS, merchants_path, multiline),
+            partial(land, draft, PAYMENTS, payments_path, multiline),
         )
         if strict:
             require_faultless(draft)

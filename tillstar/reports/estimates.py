@@ -8,17 +8,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import in_trailing_window
+from tillstar.functions.dates import distinct_days, in_trailing_window
 from tillstar.functions.figures import from_cents, in_cents
 from tillstar.operators.keys import with_merchant_id
-from tillstar.schema import DERIVED, FACT_PAYMENTS, MERCHANT_ID, PAYMENTS, Field, Table
+from tillstar.schema import (
+    DERIVED,
+    FACT_PAYMENTS,
+    MERCHANT_DAY,
+    MERCHANT_ID,
+    PAYMENTS,
+    Field,
+    Table,
+)
 from tillstar.sources.warehouse import Draft, Tables
 
 CUSTOMER_SKETCHES = Table(
     "customer_sketches",
     DERIVED,
     (MERCHANT_ID, Field("payment_date", "date"), Field("customers", "binary")),
-    sort_by=("payment_date",),
+    day_column="payment_date",
 )
 
 # 2^14 buckets: a standard error of 0.8% in at most 16 KB. Small sets take a few bytes each.
@@ -27,11 +35,21 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def store_customer_sketches(draft: Draft) -> None:
-    """Store a HyperLogLog sketch of the customers of each merchant and day."""
-    visits = draft.read(PAYMENTS).select("merchant_id", "payment_date", "customer_id").dropna()
+    """Store a HyperLogLog sketch of the customers of each merchant and day in the mirror.
+
+    It is merged with the one stored before, so a later delivery adds to a day and a repeated one
+    changes no estimate. Days that the mirror lacks are not touched.
+    """
+    payments = draft.read(PAYMENTS)
+    days = distinct_days(payments, "payment_date")
     # Hashed first, because the sketch would skip an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("customers")
-    draft.replace(CUSTOMER_SKETCHES, visits.groupBy("merchant_id", "payment_date").agg(sketch))
+    visits = payments.select(*MERCHANT_DAY, "customer_id").dropna()
+    sketches = visits.groupBy(*MERCHANT_DAY).agg(sketch)
+    if draft.has(CUSTOMER_SKETCHES):
+        both = sketches.union(draft.read(CUSTOMER_SKETCHES, days))
+        sketches = both.groupBy(*MERCHANT_DAY).agg(F.hll_union_agg("customers").alias("customers"))
+    draft.replace_days(CUSTOMER_SKETCHES, sketches, days)
 
 
 def trailing_customers(

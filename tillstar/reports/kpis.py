@@ -17,9 +17,11 @@ from tillstar.operators.keys import merchant_ids
 from tillstar.operators.latest import complete_rows, payment_precedence
 from tillstar.reports.star import flagged_facts, kpis_by_merchant, kpis_by_version
 from tillstar.schema import KPI_FIELDS, PAYMENTS, REJECTED
-from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
+# For a merchant with more versions than this, a join takes the place of a filter on its keys.
+MAX_LISTED_KEYS = 1000
+
 
 def recent_facts(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
     """The facts in the window, with the flag ``rejected``."""
@@ -38,9 +40,14 @@ def merchant_kpis(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> Dat
 
 
 def kpis_of(tables: Tables, merchant_id: str, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
-    """One merchant's KPIs, without aggregating the others. An unknown id gives no row."""
+    """One merchant's KPIs, without aggregating the others. An unknown id gives no row.
+
+    Its keys go into the scan as a filter, which skips most files once the facts are reclustered.
+    """
     versions = merchant_ids(tables).where(F.col("merchant_id") == merchant_id)
-    own = recent_facts(tables, as_of, days).join(stage(versions), "merchant_fk", "semi")
+    keys = [version.merchant_fk for version in versions.take(MAX_LISTED_KEYS + 1)]
+    facts = recent_facts(tables, as_of, days)
+    own = facts.where(F.col("merchant_fk").isin(keys)) if len(keys) <= MAX_LISTED_KEYS else facts
     figures = versions.join(kpis_by_version(own), "merchant_fk", "left")
     return figures.groupBy("merchant_id").agg(*kpi_sums())
 

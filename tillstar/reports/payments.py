@@ -51,12 +51,17 @@ def ingestion_lags(tables: Tables) -> DataFrame:
 
 
 def status_transitions(tables: Tables) -> DataFrame:
-    """How often corrections move payments from one status to another, and after how many days."""
+    """How often corrections move payments from one status to another, and after how many days.
+
+    Most payments are sent on one day only, and are set aside before anything is sorted.
+    """
+    sent = tables.read(PAYMENTS).select("payment_id", "ingestion_date", "status").dropna()
+    is_resent = (F.min("ingestion_date") < F.max("ingestion_date")).alias("is_resent")
+    resent = stage(sent.groupBy("payment_id").agg(is_resent).where("is_resent"))
     over_time = Window.partitionBy("payment_id").orderBy("ingestion_date")
     days = F.datediff("ingestion_date", F.lag("ingestion_date").over(over_time))
     return (
-        tables.read(PAYMENTS)
-        .dropna(subset=["status", "ingestion_date"])
+        join_unique(sent, resent, ["payment_id"], "semi")
         .groupBy("payment_id", "ingestion_date")
         .agg(F.max("status").alias("to_status"))
         .withColumn("from_status", F.lag("to_status").over(over_time))

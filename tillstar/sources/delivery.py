@@ -84,8 +84,35 @@ def judge_scanned(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def read_delivery(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def scan_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The data records of files whose quoted fields may hold line breaks, each as a ``raw_line``.
+
+    Such a file cannot be split, so one task reads it. Spark's CSV source finds the records, and
+    they are spelled out again in full quotes so that the same rules judge them.
+    """
+    schema = ", ".join(f"{name} string" for name in (*table.columns, "raw_line"))
+    records = spark.read.schema(schema).csv(
+        path,
+        header=True,
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord="raw_line",
+        recursiveFileLookup=True,
+    )
+    escaped = (F.expr(f"""replace(coalesce({name}, ''), '"', '""')""") for name in table.columns)
+    quoted = F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"'))
+    return records.select(
+        delivered_name(F.col("_metadata.file_path")).alias("file_name"),
+        F.coalesce("raw_line", quoted).alias("raw_line"),
+    )
+
+
+def read_delivery(
+    spark: SparkSession, path: str, table: Table, multiline: bool = False
+) -> DataFrame:
     """The judged data lines of a CSV file, or of all files under a folder or pattern."""
+    if multiline:
+        return judge_lines(scan_records(spark, path, table), table)
     return judge_scanned(scan_lines(spark.read, path), table)
 
 
