@@ -79,14 +79,6 @@ def with_merchant_key(
     return dated.withColumnRenamed("version", "merchant_fk").drop("matches")
 
 
-def uncovered_payments(
-    payments: DataFrame, tables: Tables, days: Collection[date] | None = None
-) -> DataFrame:
-    """The payments on whose date no version of their merchant is valid."""
-    keyed = with_merchant_key(payments, tables, days=days)
-    return keyed.where("merchant_fk IS NULL").drop("merchant_fk")
-
-
 def merchant_ids(tables: Tables) -> DataFrame:
     """The ``merchant_id`` behind each ``merchant_fk``."""
     return tables.read(DIM_MERCHANT).selectExpr("merchant_pk AS merchant_fk", "merchant_id")

@@ -68,30 +68,32 @@ def key_or_unresolved(key: str) -> Column:
 
 
 def placeholders_for(
-    uncovered: DataFrame, versions: DataFrame, dimension: Versioned, at: str
+    rows: DataFrame, versions: DataFrame, dimension: Versioned, at: str
 ) -> DataFrame:
-    """One keyless placeholder per member and gap in its versions that has ``uncovered`` rows.
+    """One keyless placeholder per member and gap in its versions into which some rows fall.
 
     It lasts from the first to the last of these rows, so it overlaps no other version, and has
-    their ``row_count``. The days of one gap are those that agree on when a version last began.
+    their ``row_count``. A day lies in a gap if it is beyond the reach of the versions that have
+    begun by then, and the days of one gap agree on that reach.
     """
-    rows = uncovered.select(dimension.key, at, F.lit(True).alias("is_row")).dropna()
-    starts = versions.where("from_date <= to_date").select(dimension.key, "from_date", F.lit(False))
-    # No version begins on an uncovered day, so the starts are the days without rows.
-    last_start = F.max(F.when(F.col("row_count") == 0, F.col(at)))
+    starts = versions.where("from_date <= to_date").selectExpr(
+        dimension.key, f"from_date AS {at}", "to_date AS reach"
+    )
     return (
-        rows.union(starts)
+        rows.select(dimension.key, at)
+        .dropna()
+        .unionByName(starts, allowMissingColumns=True)
         .groupBy(dimension.key, at)
-        .agg(F.count_if("is_row").alias("row_count"))
-        .withColumn("last_start", last_start.over(Window.partitionBy(dimension.key).orderBy(at)))
-        .where("row_count > 0")
-        .groupBy(dimension.key, "last_start")
+        .agg(F.count_if(F.isnull("reach")).alias("row_count"), F.max("reach").alias("reach"))
+        .withColumn("reach", F.max("reach").over(Window.partitionBy(dimension.key).orderBy(at)))
+        .where(f"reach IS NULL OR reach < {at}")
+        .groupBy(dimension.key, "reach")
         .agg(
             F.min(at).alias("from_date"),
             F.max(at).alias("to_date"),
             F.sum("row_count").alias("row_count"),
         )
-        .drop("last_start")
+        .drop("reach")
         .withColumns(dict.fromkeys(dimension.attributes, F.lit(UNKNOWN)))
     )
 

@@ -81,10 +81,10 @@ def merge_merchants(draft: Draft, run_time: datetime) -> int:
     return len(opened.numbers)
 
 
-def add_placeholders(draft: Draft, uncovered: DataFrame, run_time: datetime) -> Numbered:
-    """Append versions for payments that no stored version covers, so that none of them is lost."""
+def add_placeholders(draft: Draft, payments: DataFrame, run_time: datetime) -> Numbered:
+    """Append versions for those payments that no stored version covers, so that none is lost."""
     stored = draft.read(DIM_MERCHANT)
-    needed = placeholders_for(uncovered, stored, MERCHANT, "payment_date")
+    needed = placeholders_for(payments, stored, MERCHANT, "payment_date")
     added = key_versions(needed, stored, run_time)
     if added.numbers:
         draft.append(DIM_MERCHANT, added.rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_before, validity_as_text
 from tillstar.functions.records import fingerprint
 from tillstar.operators.history import daily_records, expire_versions, in_date_order, new_versions
-from tillstar.operators.keys import distinct_names, uncovered_payments
+from tillstar.operators.keys import distinct_names, with_merchant_key
 from tillstar.operators.validity import placeholders_for
 from tillstar.plans.dimensions import add_placeholders, extend_lookup, key_versions, merge_merchants
 from tillstar.plans.watermark import new_payments
@@ -38,10 +38,6 @@ def _opened(export: Export) -> DataFrame:
     return new_versions(export.read(DIM_MERCHANT), _daily_records(export), MERCHANT)
 
 
-def _uncovered(export: Export) -> DataFrame:
-    return uncovered_payments(export.read(PAYMENTS).select(*MERCHANT_DAY).dropna(), export)
-
-
 def _extended(export: Export, lookup: Lookup) -> DataFrame:
     warehouse = export.working_copy(*CORE_TABLES)
     with warehouse.transaction() as draft:
@@ -145,7 +141,9 @@ def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_span_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Per merchant, the first and last payment date that none of its versions covers."""
-    uncovered = _uncovered(Export(spark, folder))
+    export = Export(spark, folder)
+    payments = export.read(PAYMENTS).select(*MERCHANT_DAY).dropna()
+    uncovered = with_merchant_key(payments, export).where("merchant_fk IS NULL")
     return uncovered.groupBy("merchant_id").agg(
         F.min("payment_date").alias("first_date"), F.max("payment_date").alias("last_date")
     )
@@ -155,7 +153,7 @@ def late_arriving_members(spark: SparkSession, folder: str) -> DataFrame:
     """The placeholders that it would take to cover the whole extract, whatever the watermark."""
     export = Export(spark, folder)
     versions = export.read(DIM_MERCHANT)
-    needed = placeholders_for(_uncovered(export), versions, MERCHANT, "payment_date")
+    needed = placeholders_for(export.read(PAYMENTS), versions, MERCHANT, "payment_date")
     return shown_versions(needed.select("merchant_id", "from_date", "to_date", "row_count"))
 
 
@@ -164,7 +162,7 @@ def append_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     warehouse = export.working_copy(DIM_MERCHANT)
     with warehouse.transaction() as draft:
-        add_placeholders(draft, _uncovered(export), EXTRACT_RUN)
+        add_placeholders(draft, export.read(PAYMENTS), EXTRACT_RUN)
     versions = warehouse.release().read(DIM_MERCHANT)
     return versions.groupBy("date_created", "data_modified").agg(F.count("*").alias("versions"))
 

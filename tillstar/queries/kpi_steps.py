@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from tillstar.functions.figures import COUNT_BEHIND, amount_text
 from tillstar.operators.joins import join_unique
 from tillstar.queries.kpis import merchant_kpis_7d
 from tillstar.queries.periods import STAR_AS_OF
+from tillstar.reports.audits import FOREIGN_KEYS
 from tillstar.reports.kpis import recent_facts
 from tillstar.reports.serving import known_merchants
-from tillstar.reports.star import flagged_facts
-from tillstar.schema import DIM_MERCHANT, KPI_REQUESTS, MERCHANT
+from tillstar.reports.star import flagged_facts, volume
+from tillstar.schema import DIM_MERCHANT, FACT_PAYMENTS, KPI_REQUESTS, MERCHANT, Table
 from tillstar.sources.export import Export
 
 
@@ -33,6 +35,21 @@ def first_match(spark: SparkSession, folder: str) -> DataFrame:
     return versions.groupBy("merchant_id").agg(first).select("merchant_id", "first.*")
 
 
+def star_navigation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the three dimensions, with the volume of the facts that point at it."""
+    export = Export(spark, folder)
+    links = (_member_volumes(export, key, parent) for key, parent in FOREIGN_KEYS.items())
+    return reduce(DataFrame.union, links)
+
+
+def _member_volumes(export: Export, foreign_key: str, parent: Table) -> DataFrame:
+    members = export.read(parent).selectExpr(
+        f"{parent.unique[0]} AS member_pk", f"'{parent.name}' AS dimension"
+    )
+    by_member = export.read(FACT_PAYMENTS).groupBy(F.col(foreign_key).alias("member_pk"))
+    return members.join(by_member.agg(*volume()), "member_pk", "left").fillna(0)
+
+
 def status_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected facts."""
     return flagged_facts(Export(spark, folder)).where("rejected").drop("rejected")

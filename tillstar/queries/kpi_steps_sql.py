@@ -1,6 +1,6 @@
 """The results of ``kpi_steps`` in DuckDB's SQL."""
 
-from tillstar.queries.common_sql import DETAILS, FACTS
+from tillstar.queries.common_sql import DETAILS, FACTS, VOLUME
 from tillstar.queries.kpis_sql import IN_WEEK, MERCHANT_KPIS
 
 FOUND_MERCHANTS = """
@@ -42,3 +42,9 @@ PAYMENT_AMOUNTS = f"SELECT merchant_id, payments_amount FROM ({MERCHANT_KPIS})"
 REJECTED_COUNTS = f"SELECT merchant_id, rejected_payments_count FROM ({MERCHANT_KPIS})"
 
 REJECTED_AMOUNTS = f"SELECT merchant_id, rejected_payments_amount FROM ({MERCHANT_KPIS})"
+
+MEMBER_VOLUMES = " UNION ALL ".join(
+    f"""SELECT {member}_pk AS member_pk, 'dim_{member}' AS dimension, {VOLUME}
+    FROM dim_{member} LEFT JOIN fact_payments ON {member}_fk = {member}_pk GROUP BY {member}_pk"""
+    for member in ("merchant", "payment_method", "payment_status")
+)

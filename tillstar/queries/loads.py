@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day, on_days
 from tillstar.functions.figures import kpi_sums, total
 from tillstar.operators.joins import join_unique
-from tillstar.operators.keys import (
-    highest_key,
-    uncovered_payments,
-    with_lookup_names,
-    with_merchant_id,
-)
+from tillstar.operators.keys import highest_key, with_lookup_names, with_merchant_id
 from tillstar.plans import dimensions
 from tillstar.plans.facts import backfill
 from tillstar.plans.ledger import DAILY_SUMMARY, refresh_daily_summary
@@ -47,7 +42,6 @@ from tillstar.schema import (
     LOOKUPS,
     MANAGE_SOURCES,
     MERCHANT,
-    MERCHANT_DAY,
     MERCHANTS,
     MERCHANTS_CSV,
     PAYMENTS,
@@ -206,10 +200,8 @@ def late_merchant_placeholders(
     warehouse = Export(spark, folder).working_copy(*CORE_TABLES)
     with warehouse.transaction() as draft:
         payments = draft.read(PAYMENTS)
-        days = changed_days(payments, read_watermark(draft))
-        reloaded = payments.where(on_days("payment_date", days)).select(*MERCHANT_DAY)
-        uncovered = uncovered_payments(reloaded, draft, days)
-        added = dimensions.add_placeholders(draft, uncovered, run_time).rows
+        changed = on_days("payment_date", changed_days(payments, read_watermark(draft)))
+        added = dimensions.add_placeholders(draft, payments.where(changed), run_time).rows
     return shown_versions(added.selectExpr(*DIM_MERCHANT.columns, "row_count AS payment_rows"))
 
 
