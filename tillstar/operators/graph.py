@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_unique, joined_often
-from tillstar.operators.sizes import is_tiny
 from tillstar.session import run_together
 from tillstar.sources.scratch import stage
 
@@ -21,17 +16,18 @@ PASSES_PER_STAGE = 2
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``a``-``b``, with a ``component`` label that is one of its nodes.
 
-    In every pass each node merges into the first of itself and its neighbours, under an order
-    that is shuffled anew. A constant share of the nodes goes each time, so even a long chain takes
+    In every pass each node merges into the first of itself and its neighbours, until no edge is
+    left. The order is at first the nodes' own and is shuffled anew after every two passes, which is
+    what a star takes. A constant share of the nodes goes each time, so even a long chain takes
     logarithmically many passes, and the edges never grow (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The passes end when a tiny graph is all that is left.
+    connected component analysis", 2020).
     """
     merges = []
     edges = stage(edges.select("a", "b"))
-    while not (is_tiny(edges) or edges.isEmpty()):
-        merges.append(stage(_first_neighbours(edges, seed=len(merges))))
+    while not (merges and edges.isEmpty()):
+        merges.append(stage(_first_neighbours(edges, seed=len(merges) // 2)))
         edges = stage(_contracted(edges, merges[-1]))
-    labels = stage(_tiny_components(edges))
+    labels = merges.pop()
     for merged in reversed(merges):
         onward = labels.selectExpr("node AS component", "component AS final")
         labels = stage(
@@ -43,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({end}, {seed}) AS place, {end} AS node)" for end in "ab")
+    places = {end: f"xxhash64({end}, {seed})" if seed else "0" for end in "ab"}
+    a, b = (f"struct({place} AS place, {end} AS node)" for end, place in places.items())
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS first")
         .groupBy("node")
@@ -60,30 +57,6 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _tiny_components(edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to fit into one task, by union-find."""
-
-    # Nested, so that it travels with the task and executors need not import this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def root(node: Any) -> Any:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if nodes := list(parents):
-            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
-
-
 def spread_scores(links: DataFrame, passes: int, kept_share: float) -> DataFrame:
     """Let the nodes of a two-sided graph influence each other through the hubs they share.
 
