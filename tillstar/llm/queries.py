@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.extraction import extract_main_text
+from tillstar.llm.jaccard import similarity_groups
 from tillstar.llm.mixing import Source, Weights, plan_mix, words_taken
 from tillstar.llm.packing import pack
 from tillstar.llm.pseudonyms import pseudonymise
 from tillstar.llm.quality import OrdinalModel, fit_grades, with_grades
+from tillstar.llm.repeats import remove_repeats
 from tillstar.llm.rules import judge_by_host
 from tillstar.llm.search import quantised, top_inner_products
 from tillstar.llm.tokens import token_pieces
+from tillstar.llm.toxicity import fit_from_documents, tag_toxicity
 
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
 
@@ -72,6 +75,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where documents link that share 85% of their four-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return similarity_groups(documents, shingle_words=4, threshold=0.85)
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in repeats of 400 bytes, and a digest of what is left."""
+    return remove_repeats(read_table(spark, folder, "documents"), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected grade, and whether it is more likely sound than junk."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -97,3 +117,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = embeddings.select("vec_id", quantised("embedding", 1024).alias("vector"))
     queries = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
     return top_inner_products(vectors, queries, k=10)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The tagger never sees the labels of the fifth that is held out."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    tagger = fit_from_documents(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    tagged = tag_toxicity(documents, tagger)
+    return tagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
