@@ -36,7 +36,8 @@ def test_the_host_overrules_a_page_whose_chatter_is_longer(spark):
         return f'{story}<div class="talk">{"chat " * 20}</div>'
 
     rows = [(at, f"https://www.News.example/{at}", page(at, "word " * 200)) for at in range(6)]
-    rows += [(6, "http://news.example:80/6", page(6, "Brief.")), (7, "//lone.example", page(7, "Hi"))]
+    rows.append((6, "http://news.example:80/6", page(6, "Brief.")))
+    rows.append((7, "//lone.example", page(7, "Hi")))
     pages = pages_of(spark, rows)
     assert listed(winning_paths(pages), "host", "paths") == [("news.example", ["div.story"])]
     assert listed(extract_main_text(pages), "page_id", "text")[6:] == [

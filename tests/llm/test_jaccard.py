@@ -55,7 +55,7 @@ def test_odd_texts_and_the_exact_threshold(spark):
     twenty, huge = words(random, 23), words(random, 400_000)
     texts = [None, None, "", " \n\t", "One two", "ONE\ttwo\n", "one two three", "É", "é", "a b"]
     texts += [" ".join(twenty[:size]) for size in (23, 20, 17)]
-    texts += [" ".join(huge), edited(random, huge, 50), "la " * 500, "la la la la", prose(random, 9)]
+    texts += [" ".join(huge), edited(random, huge, 50), "la " * 500, "la " * 4, prose(random, 9)]
     rows = [*enumerate(texts), (len(texts) - 1, texts[-1])]
     found = counted(similarity_groups(documents_of(spark, rows), 4, 0.85))
     assert found == all_pairs(rows, 4, Fraction(85, 100))

@@ -21,7 +21,8 @@ def test_what_capped_sources_cannot_supply_is_shared_again():
 
 def test_the_tree_deals_every_block_once_as_a_shuffle_would():
     quotas, shards = [30_000, 0, 9_993, 7], 400
-    earlier, own = map(np.array, zip(*(shard_quotas(quotas, shards, at, 0) for at in range(shards))))
+    dealt = (shard_quotas(quotas, shards, shard, seed=0) for shard in range(shards))
+    earlier, own = map(np.array, zip(*dealt))
     assert own.sum(axis=0).tolist() == quotas and set(own.sum(axis=1)) == {100}
     assert (earlier == own.cumsum(axis=0) - own).all()
     assert own[:, 0].var() == pytest.approx(100 * 0.75 * 0.25, rel=0.2)
@@ -49,13 +50,14 @@ def test_a_mix_meets_its_targets_in_shuffled_shards(spark):
     mixed = mixed_documents(documents, mix)
     assert mixed.columns == documents.columns
     placed = mixed.select("doc_id", "source", F.spark_partition_id()).collect()
-    assert Counter(row[0] for row in placed) == Counter({r.doc_id: r.taken // r.size for r in result})
+    drawn = Counter({row.doc_id: row.taken // row.size for row in result})
+    assert Counter(row.doc_id for row in placed) == drawn
     assert len({row[2] for row in placed}) == mix.shards > 1
     assert len({row.source for row in placed[:40]}) >= 3
 
 
 def test_odd_documents(spark):
-    rows = [(1, None, "a"), (2, " ", "b"), (3, "x " * 500_000, "b"), (4, "x y", "c"), (4, "x y", "c")]
+    rows = [(1, None, "a"), (2, " ", "b"), (3, "x " * 500_000, "b"), *[(4, "x y", "c")] * 2]
     mix = plan_mix(documents_of(spark, rows), {"a": 1, "b": 1, "c": 1})
     assert listed(words_taken(mix), "doc_id", "size", "target", "taken") == [
         (1, 0, 0, 0),

@@ -27,7 +27,11 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append(docs.collect()) or stage(spark, docs, folder)
+        def apply(spark, docs, folder):
+            inputs.append(docs.collect())
+            return stage(spark, docs, folder)
+
+        return apply
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)

@@ -37,9 +37,11 @@ def test_page_texts_are_the_articles(spark, folder):
 
 
 def test_quality_is_right_on_held_out_labels(spark, folder):
-    documents, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    documents = queries.read_table(spark, folder, "documents")
+    labels = queries.read_table(spark, folder, "labels")
     model = queries.quality_model(documents, labels.where("doc_id % 3 > 0"))
-    tested = with_grades(documents, model, queries.SOUND).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    held_out = labels.where("doc_id % 3 = 0")
+    tested = with_grades(documents, model, queries.SOUND).join(held_out, "doc_id")
     assert tested.agg(F.expr("avg(int(int(kept) = quality))")).first()[0] > 0.97
 
 

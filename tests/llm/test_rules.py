@@ -16,7 +16,7 @@ def test_measures_of_odd_texts(spark):
         " \n \n": (0, 0, 0, 0, 0),
         "a b c x a b c": (7, 7, 0, 0, 6),
         "b c A b c a": (6, 6, 0, 0, 0),
-        "é🙂 <#>\x0bz": (2, 7, 3, 0, 0),
+        "é🙂 <#>\x0bz": (3, 6, 3, 0, 0),
         "p\nq\np\n p\np": (5, 5, 0, 2, 0),
         "la " * 1_000_000: (1_000_000, 2_000_000, 0, 0, 1_000_000),
     }

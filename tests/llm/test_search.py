@@ -20,10 +20,12 @@ def test_many_shards_and_ties_give_the_exact_ranking(spark):
     points = np.random.default_rng(1).integers(-4, 5, (900, 5))
     points[::3] = 4
     rows = list(enumerate(points.astype(float).tolist()))
-    found = search(spark, rows, 1, "vec_id % 10 = 0", k=7, shard_size=200, block_size=40, leaf_size=8)
+    sizes = {"shard_size": 200, "block_size": 40, "leaf_size": 8}
+    found = search(spark, rows, 1, "vec_id % 10 = 0", k=7, **sizes)
     expected = []
     for query in range(0, 900, 10):
-        ranking = sorted((-score, at) for at, score in enumerate(points @ points[query]) if at != query)
+        scores = enumerate(points @ points[query])
+        ranking = sorted((-score, at) for at, score in scores if at != query)
         expected += [(query, rank, at, -score) for rank, (score, at) in enumerate(ranking[:7], 1)]
     assert found == expected
 

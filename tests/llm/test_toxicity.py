@@ -1,4 +1,4 @@
-"""The span tagger against enumerating all taggings, and on unseen texts. Its insults are made up."""
+"""The span tagger against all possible taggings, and on unseen texts. The insults are made up."""
 
 from itertools import product
 from random import Random
@@ -38,7 +38,7 @@ def test_document_labels_teach_spans_and_unseen_forms(spark):
     long = prose(random, 400_000)
     unseen = [None, "", "é 🙂 ZORGly, blechs! bade «zorg»", f"{long} zorgs", prose(random, 500)]
     tagged = tag_toxicity(documents_of(spark, [*enumerate(unseen), (0, None)]), tagger)
-    rounded = {at: (round(score), spans) for at, (score, spans) in by_id(tagged, "score", "spans").items()}
+    rounded = {row.doc_id: (round(row.score), row.spans) for row in tagged.collect()}
     assert rounded == {
         0: (0, []),
         1: (0, []),

@@ -1,4 +1,4 @@
-"""Exact inference in a linear-chain conditional random field that tags tokens as in or out of spans.
+"""Exact inference in a linear-chain conditional random field that tags the tokens of spans.
 
 With two tags, a tagging scores the ``emissions`` of the tokens in spans, plus ``coupling`` for each
 two neighbours that are both in. That is the general two-by-two transition matrix, less the
@@ -50,6 +50,7 @@ def _recurrence(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     (a0, b0, c0), (a1, b1, c1) = (a[:-1:2], b[:-1:2], c[:-1:2]), (a[1::2], b[1::2], c[1::2])
     scale = 1 / (c1 * b0 + 1)
     x = b.copy()
-    x[1::2] = _recurrence((a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale)
+    paired = (a1 * a0 + b1 * c0) * scale, (a1 * b0 + b1) * scale, (c1 * a0 + c0) * scale
+    x[1::2] = _recurrence(*paired)
     x[2::2] = (a[2::2] * x[1:-1:2] + b[2::2]) / (c[2::2] * x[1:-1:2] + 1)
     return x

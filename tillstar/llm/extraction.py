@@ -34,7 +34,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int =
     time, other columns are ignored, and no pages give no rows.
     """
     winners = winning_paths(pages, min_share, min_votes)
-    hosted = pages.select("page_id", "url", host_of("url").alias("host"), F.col("html").alias("text"))
+    html = F.col("html").alias("text")
+    hosted = pages.select("page_id", "url", host_of("url").alias("host"), html)
     return map_texts(
         join_unique(hosted, winners, ["host"]),
         _extract,
@@ -54,7 +55,8 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2)
         votes = stage(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
         turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
         needed = F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
-        won = join_unique(votes, turnout, ["host"], sized_like=votes).where(F.col("votes") >= needed)
+        counted = join_unique(votes, turnout, ["host"], sized_like=votes)
+        won = counted.where(F.col("votes") >= needed)
         ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
         return keep(won.groupBy("host").agg(ranked["path"].alias("paths")))
 

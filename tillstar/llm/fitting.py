@@ -15,7 +15,9 @@ TOLERANCE = 1e-7
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_rows: int
+) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents.
 
     They are chosen by a hash of the id, so reruns agree. Only their ids are broadcast, and no other

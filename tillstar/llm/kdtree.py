@@ -11,7 +11,7 @@ NOTHING = np.iinfo(np.int64).min
 class KdTree:
     """Points split at the median of their widest axis, with the tightest box around each node.
 
-    The children of node ``n`` are ``2n + 1`` and ``2n + 2``. Equal points are split like any others,
+    The children of node ``n`` are ``2n + 1`` and ``2n + 2``. Equal points are split like others,
     so the tree is always balanced.
     """
 

@@ -140,5 +140,5 @@ def _described(attributes: str) -> tuple[str, bool]:
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     names = [re.findall("[a-z]+", label) for label in labels]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = any(FURNITURE_WORDS.intersection(name) and LAYOUT_WORDS.isdisjoint(name) for name in names)
+    marked = any(FURNITURE_WORDS & {*name} and LAYOUT_WORDS.isdisjoint(name) for name in names)
     return "-".join(names[0]) if names else "", hidden or marked

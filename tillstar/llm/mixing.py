@@ -126,7 +126,7 @@ def capped_targets(
 def shard_quotas(
     quotas: Sequence[int], shards: int, shard: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, the blocks that go to earlier shards and to this one, by walking down the tree."""
+    """Per source, the blocks of earlier shards and of this one, by walking down the tree."""
     low, high = 0, shards
     earlier, own = np.zeros(len(quotas), np.int64), np.array(quotas, np.int64)
     while high - low > 1:

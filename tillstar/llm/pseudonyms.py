@@ -74,7 +74,9 @@ def _rewrite(text: str, swap: Swap) -> tuple[str, int]:
     return "".join(parts) + text[done:], len(parts)
 
 
-def _swap(key: bytes, steps: int, tweak: str, values: Sequence, choices: Sequence[Sequence]) -> list:
+def _swap(
+    key: bytes, steps: int, tweak: str, values: Sequence, choices: Sequence[Sequence]
+) -> list:
     number = 0
     for value, among in zip(values, choices, strict=True):
         number = number * len(among) + among.index(value)
@@ -139,7 +141,8 @@ def _ssn(value: str, swap: Swap) -> str:
 def _phone(value: str, swap: Swap) -> str:
     digits = _bare(value)
     country = max(len(digits) - 10, value.startswith("+"))
-    return _punctuated_like(value, digits[:country] + _like_for_like(digits[country:], "phone", swap))
+    number = _like_for_like(digits[country:], "phone", swap)
+    return _punctuated_like(value, digits[:country] + number)
 
 
 def _ipv4(value: str, swap: Swap) -> str:

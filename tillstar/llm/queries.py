@@ -100,7 +100,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What a mix as large as the corpus takes of each document, if sources weigh 1, 2, 3 in turn."""
+    """What a mix the size of the corpus takes of each document. Sources weigh 1, 2, 3 in turn."""
     return words_taken(plan_mix(read_table(spark, folder, "documents"), rotating_weights))
 
 

@@ -33,7 +33,7 @@ RULE_VERDICTS = f"""
 WITH split AS (
     SELECT doc_id, coalesce(source, '') AS host, coalesce(text, '') AS body,
         regexp_extract_all(body, {_WORDS}) AS words,
-        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, {_WORDS})) AS lines
+        list_filter(string_split(body, chr(10)), lambda x: regexp_matches(x, {_WORDS})) AS lines
     FROM documents
 ), repeats AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS place

@@ -38,12 +38,14 @@ def link_regions(members: DataFrame, threshold: Fraction, tile_load: int, pivots
     its component, and their ``links`` add up to the copies of all sets that are similar to it.
     """
     load = F.greatest(F.size("shingles"), F.lit(MIN_LOAD))
-    members = stage(members.selectExpr("*", "true AS home", "true AS guest", "bigint(NULL) AS before"))
+    loads = [F.sum(F.when(F.col(side), load)).alias(f"{side}s") for side in ("home", "guest")]
+    roles = "true AS home", "true AS guest", "bigint(NULL) AS before"
+    members = stage(members.selectExpr("*", *roles))
     found = []
     while True:
         regions = stage(
             members.groupBy("region", "before")
-            .agg(*(F.sum(F.when(F.col(side), load)).alias(f"{side}s") for side in ("home", "guest")))
+            .agg(*loads)
             .dropna(subset=["homes", "guests"])
             .withColumn("thinned", F.expr(f"before IS NULL OR guests <= {PROGRESS} * before"))
             .withColumn("split", F.expr(f"thinned AND least(homes, guests) > {tile_load}"))
@@ -126,7 +128,8 @@ def _linked_cores(cores: DataFrame) -> DataFrame:
 def _compared_in_tiles(members: DataFrame, threshold: Fraction, tile_load: int) -> DataFrame:
     """Deal a region's homes into rows and its guests into columns. Most regions are one tile."""
     tiled = (
-        members.selectExpr("*", f"ceil(homes / {tile_load}) AS rows", f"ceil(guests / {tile_load}) AS columns")
+        members.withColumn("rows", F.ceil(F.col("homes") / tile_load))
+        .withColumn("columns", F.ceil(F.col("guests") / tile_load))
         .selectExpr("*", "pmod(hash(set_id), rows) AS row", "pmod(hash(set_id), columns) AS column")
         .selectExpr(
             "*",
@@ -151,7 +154,7 @@ def _compared_in_tiles(members: DataFrame, threshold: Fraction, tile_load: int)
         similar = threshold.denominator * shared >= threshold.numerator * unions
         rows, columns = np.nonzero(similar & (homes[:, None] < guests))
         ones, others = homes[rows], guests[columns]
-        links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
+        links = np.bincount(np.r_[ones, others], copies[np.r_[others, ones]], len(ids))
         roots = ids[_roots(len(ids), ones, others)]
         linked = pa.table({"set_id": ids, "connected_to": roots, "links": links.astype(np.int64)})
         return linked.filter(links > 0)

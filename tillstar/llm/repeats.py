@@ -50,7 +50,7 @@ def _repeated_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
         def join_up(rows: pa.Array) -> pa.Array:
             each = zip(rows.field("runs"), rows.field("alone"))
-            spans = [_spans(_numbers(runs), _numbers(alone), phrasing.length) for runs, alone in each]
+            spans = [_spans(*map(_numbers, lists), phrasing.length) for lists in each]
             return pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
 
         spans = F.arrow_udf(join_up, SPANS.removeprefix("spans "))(F.struct("runs", "alone"))
@@ -81,9 +81,10 @@ def _matches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 def _runs(texts: DataFrame, matches: DataFrame, phrasing: Phrasing) -> DataFrame:
     def judge(rows: pa.RecordBatch) -> Columns:
         ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
+        matched = rows["positions"], rows["shared"]
         found = [
             (doc_id, *run)
-            for doc_id, text, positions, shared in zip(ids, texts, rows["positions"], rows["shared"])
+            for doc_id, text, positions, shared in zip(ids, texts, *matched)
             for run in phrasing.runs(text, _numbers(positions), _numbers(shared))
         ]
         names = enumerate(("doc_id", *Run._fields))

@@ -100,7 +100,8 @@ def host_failure_rates(measured: DataFrame) -> DataFrame:
 def beta_prior(hosts: DataFrame) -> BetaPrior:
     """The beta-binomial moment estimate. Each host counts once, so a huge one does not set it."""
     rate = F.col("failures") / F.col("documents")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / hosts.documents)).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents")))
+    mean, variance, noise = moments.first()
     if mean in (None, 0, 1) or noise == 1:
         return BetaPrior(mean or 0.0, WEAKEST_PRIOR)
     # How much the hosts differ beyond what drawing few documents from each would explain.

@@ -41,7 +41,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """
     words = split_words(pc.ascii_lower(texts))
     padded = np.zeros(len(words.ids) + (len(texts) + 1) * width, np.uint64)
-    padded[np.arange(len(words.ids)) + words.owners * width] = hashes_of(words.vocabulary)[words.ids]
+    places = np.arange(len(words.ids)) + words.owners * width
+    padded[places] = hashes_of(words.vocabulary)[words.ids]
     hashes = np.uint64(0)
     for place in range(width):
         hashes = scrambled(hashes + padded[place : place - width])
@@ -53,7 +54,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def with_shingles(documents: DataFrame, width: int, sketch_for: Fraction | None = None) -> DataFrame:
+def with_shingles(
+    documents: DataFrame, width: int, sketch_for: Fraction | None = None
+) -> DataFrame:
     """Each ``doc_id`` with its ``shingles``, their number ``n_shingles`` and their ``digest``.
 
     With a threshold as ``sketch_for``, only the lowest are returned, as ``may_link`` needs them.
@@ -79,7 +82,7 @@ def may_link(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     """Those staged sketches of distinct sets, by ``set_id``, that share enough with any others.
 
     The lowest shingles that two similar sets have in common lie in both sketches, at least one for
-    every ``SKETCH_STEP`` of their least overlap. That rules out most sets from a quarter of the data.
+    every ``SKETCH_STEP`` of their least overlap. So a quarter of the data rules out most sets.
     """
     unshared = (
         sketches.select("set_id", F.explode("shingles").alias("shingle"))
@@ -106,12 +109,13 @@ def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
         commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
         rare = stage(
             join_unique(held, shared, ["shingle"], "inner")
-            .withColumn("is_rare", F.row_number().over(commonest_first) >= _least_overlap(threshold))
-            .where("is_rare")
+            .withColumn("place", F.row_number().over(commonest_first))
+            .where(F.col("place") >= _least_overlap(threshold))
             .select("set_id", "shingle")
         )
         firsts = rare.groupBy("shingle").agg(F.min("set_id").alias("a"))
-        ties = join_unique(rare, firsts, ["shingle"], sized_like=rare).selectExpr("a", "set_id AS b")
+        led = join_unique(rare, firsts, ["shingle"], sized_like=rare)
+        ties = led.selectExpr("a", "set_id AS b")
         return keep(connected_components(ties.where("a != b").distinct()).toDF("set_id", "region"))
 
 

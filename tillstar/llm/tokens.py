@@ -104,7 +104,7 @@ class _Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: np.ndarray, inner: np.ndarray) -> list[bytes]:
-        """``inner`` words start with a blank and end without, so many can go through in one call."""
+        """``inner`` words start with a blank and end without, so many can share one call."""
         known = self._known
         if len(known) > CACHED_WORDS:
             known.clear()

@@ -96,7 +96,8 @@ def fit_tagger(
         forms = pc.if_else(_has_any(tokens.forms, stems), tokens.forms, "").take(words.ids)
         places = np.arange(len(words.ids)) - bounds_of(words.counts)[words.owners]
         sizes = np.diff(np.flatnonzero(places % CHAIN_TOKENS == 0), append=len(places))
-        return {"forms": lists_of(forms, sizes), "tags": lists_of(tokens.within(rows["spans"]), sizes)}
+        tags = tokens.within(rows["spans"])
+        return {"forms": lists_of(forms, sizes), "tags": lists_of(tags, sizes)}
 
     counted = map_texts(marked, cut, "forms array<string>, tags array<boolean>")
     counted = counted.groupBy("forms", "tags").count()
@@ -157,7 +158,8 @@ class _Tokens:
         apart = np.diff(tokens + words.owners[tokens], prepend=-2, append=-2) != 1
         firsts, lasts = tokens[apart[:-1]], tokens[apart[1:]]
         origins = self._text_starts[words.owners[firsts]]
-        offsets = (self._code_points(at) - origins for at in (words.starts[firsts], words.ends[lasts]))
+        ends = words.starts[firsts], words.ends[lasts]
+        offsets = [self._code_points(end) - origins for end in ends]
         return lists_of(pa.StructArray.from_arrays(offsets, ["start", "end"]), words.count(firsts))
 
     def within(self, spans: pa.Array) -> np.ndarray:
@@ -178,7 +180,7 @@ def _stems(forms: pa.Array) -> pa.Array:
     """For one length after another, each form's stem or null. A space marks a whole word."""
     lengths = pc.utf8_length(forms)
     beginnings = (
-        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(forms, 0, length), None)
+        pc.if_else(pc.less(lengths, length), None, pc.utf8_slice_codeunits(forms, 0, length))
         for length in STEM_LENGTHS
     )
     return pa.concat_arrays([*beginnings, pc.binary_join_element_wise(forms, "", " ")])
@@ -223,7 +225,8 @@ def _holders(texts: DataFrame, stems: list[str]) -> dict[str, set[int]]:
 
     numbered = texts.select("text", F.xxhash64("text").alias("holder"))
     held = map_texts(numbered, find, "place long, holder long").groupBy("place")
-    return {stems[place]: set(holders) for place, holders in held.agg(F.collect_list("holder")).collect()}
+    listed = held.agg(F.collect_list("holder")).collect()
+    return {stems[place]: set(holders) for place, holders in listed}
 
 
 def _tokens_by_stem(rows: pa.RecordBatch) -> Columns:
