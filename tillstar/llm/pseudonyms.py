@@ -38,7 +38,7 @@ def pseudonymise(documents: DataFrame, key: bytes, *, undo: bool = False) -> Dat
     Card numbers and IBANs with right check digits, social security and phone numbers, IPv4
     addresses, real dates from 1900 to 2099, email addresses and hexadecimal secrets each become
     another valid value of their kind. A value has one pseudonym however it is punctuated, and
-    what fails validation stays. ``undo`` maps pseudonyms back.
+    what fails validation stays. ``undo`` maps pseudonyms back, though a date may gain zeros.
 
     Null and empty texts stay as they are. Every row is returned, repeated ones too, with its other
     columns. One that is already called ``n_pseudonyms`` is replaced.
@@ -166,7 +166,7 @@ def _date(value: str, swap: Swap) -> str:
 def _email(value: str, swap: Swap) -> str:
     name, domain = value.split("@")
     host, ending = domain.rsplit(".", 1)
-    name = _like_for_like(name, f"email {domain.lower()}", swap)
+    name = _like_for_like(name, "email", swap)
     return f"{name}@{_like_for_like(host, 'domain', swap)}.{ending}"
 
 
