@@ -9,6 +9,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -116,15 +117,19 @@ def test_fields_may_hold_line_breaks_on_request(spark, tmp_path):
     ]
 
 
-def test_a_long_file_is_restored_in_parts_with_its_header(spark, export_of):
-    lines = [("long.csv", number, line(number)) for number in range(1, 26)]
-    archive = export_of(payments_csv=[*lines, ("short.csv", 1, "id"), ("short.csv", 2, "")])
-    folder = restore_delivery(archive.read(PAYMENTS_CSV), min_part_lines=10)
-    headers = [path.read_text().splitlines()[0] for path in Path(folder).rglob("part-*")]
-    assert sorted(headers) == [line(1)] * 3 + ["id"]
+@pytest.mark.parametrize("joins", [True, False], ids=["joined from parts", "written whole"])
+def test_a_long_file_with_a_long_name_is_restored_as_one(spark, export_of, monkeypatch, joins):
+    if not joins:
+        monkeypatch.setattr("tillstar.sources.files.Files.can_concatenate", lambda *_: False)
+    name, lines = "é" * 125 + ".csv", [line(number) for number in range(1, 126)]
+    rows = [(name, number, text) for number, text in enumerate(lines, 1)][::-1]
+    archive = export_of(payments_csv=[*rows, ("short.csv", 1, "id"), ("short.csv", 2, "")])
+    folder = restore_delivery(archive.read(PAYMENTS_CSV), part_lines=10)
+    files = sorted(path.read_text().splitlines() for path in Path(folder).rglob("part-*"))
+    assert files == [lines, ["id", ""]]
     assert listed(read_delivery(spark, folder, PAYMENTS), "file_name", "payment_id") == [
-        *(("long.csv", number) for number in range(2, 26)),
         ("short.csv", None),
+        *((name, number) for number in range(2, 126)),
     ]
 
 

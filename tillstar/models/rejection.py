@@ -43,9 +43,6 @@ FEATURES = (*(f"{party}_effect" for party in PRIOR_STRENGTH), "size", "relative_
 INTERCEPT = "intercept"
 SIZE = "ln(1 + abs(payment_amount))"
 
-# All features are logarithms. For fitting they are rounded to multiples of this.
-GRID_STEP = 0.2
-
 
 def labelled(payments: DataFrame) -> DataFrame:
     """What the model needs of complete payments, with the label ``rejected``."""
@@ -66,7 +63,7 @@ def fit(draft: Draft, history: DataFrame) -> None:
     steps = (partial(_store_record, draft, p, examples) for p in ("merchant_id", "customer_id"))
     run_together(draft.spark, *steps)
     features = _with_features(examples, draft, own_rejections="label", own_expected="expected")
-    draft.replace(RISK_WEIGHTS, _fitted_weights(stage(_on_grid(features))))
+    draft.replace(RISK_WEIGHTS, _fitted_weights(stage(features.select("label", *FEATURES))))
 
 
 def score(tables: Tables, payments: DataFrame) -> DataFrame:
@@ -129,22 +126,16 @@ def _with_features(
     return joined.withColumns({name: F.zeroifnull(F.expr(sql)) for name, sql in features.items()})
 
 
-def _on_grid(features: DataFrame) -> DataFrame:
-    """The ``count`` of examples per grid cell, so that the fit does not grow with the history."""
-    cell = ((F.rint(F.col(name) / GRID_STEP) * GRID_STEP).alias(name) for name in FEATURES)
-    return features.groupBy("label", *cell).count()
-
-
 def _fitted_weights(examples: DataFrame) -> DataFrame:
     spark = examples.sparkSession
     # One neutral example of each label keeps the fit defined when the history lacks a label.
     neutral = local_rows(
         spark,
-        ([label, *[0.0] * len(FEATURES), 1] for label in (0, 1)),
-        ", ".join(["label int", *(f"{name} double" for name in FEATURES), "count bigint"]),
+        ([label, *[0.0] * len(FEATURES)] for label in (0, 1)),
+        ", ".join(["label int", *(f"{name} double" for name in FEATURES)]),
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LogisticRegression(regParam=0.001, tol=1e-5, weightCol="count")
+    regression = LogisticRegression(regParam=0.001, tol=1e-5)
     model = regression.fit(assembler.transform(examples.union(neutral)))
     weights = [(INTERCEPT, model.intercept), *zip(FEATURES, model.coefficients.toArray().tolist())]
     return local_rows(spark, weights, RISK_WEIGHTS.ddl)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import shuffle_partitions
+from tillstar.sources.files import Files
 from tillstar.sources.scratch import scratch_folder
 
-MIN_PART_LINES = 100_000
+PART_LINES = 1_000_000
 
-# A restored file lies in a folder that spells its name in hex, which suits every file system.
-NAME_FOLDER = "delivered_as"
+# A restored file lies in folders that spell its name in hex, which suits every file system. Each
+# spells so many bytes of it, because the length of a folder's name is limited.
+NAME_FOLDER, NAME_BYTES = "delivered_as", 100
 
 
 def data_lines(archived: DataFrame) -> DataFrame:
@@ -19,52 +23,50 @@ def data_lines(archived: DataFrame) -> DataFrame:
     return archived.where("line_no > 1")
 
 
-def restore_delivery(archived: DataFrame, min_part_lines: int = MIN_PART_LINES) -> str:
+def restore_delivery(archived: DataFrame, part_lines: int = PART_LINES) -> str:
     """``write_delivery`` to scratch space. Returns the folder."""
     folder = scratch_folder(archived.sparkSession, "delivery")
-    write_delivery(archived, folder, min_part_lines)
+    write_delivery(archived, folder, part_lines)
     return folder
 
 
-def write_delivery(archived: DataFrame, folder: str, min_part_lines: int = MIN_PART_LINES) -> None:
+def write_delivery(archived: DataFrame, folder: str, part_lines: int = PART_LINES) -> None:
     """Write one CSV file per ``file_name`` to a new folder, each in a subfolder of its own.
 
-    So that no task writes a huge file alone, a long one that would overfill a shuffle partition
-    comes back in parts, each beginning with the file's header.
+    Where the file system can join files, a long one is written by several tasks and then joined.
     """
-    fair_share = archived.count() // shuffle_partitions(archived.sparkSession)
-    lines_per_part = max(min_part_lines, fair_share)
-    lines = archived.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    headers = (
-        lines.groupBy("file_name")
-        .agg(
-            F.max(F.when(F.col("line_no") == 1, F.col("raw_line"))).alias("header"),
-            F.collect_set("part").alias("parts"),
-        )
-        .select(
-            "file_name",
-            F.lit(1).alias("line_no"),
-            F.coalesce("header", F.lit("")).alias("raw_line"),
-            F.explode("parts").alias("part"),
-        )
-    )
+    files = Files(archived.sparkSession, folder)
+    lengths = archived.select(F.octet_length("file_name").alias("length"))
+    (longest,) = lengths.orderBy(F.desc("length")).first() or (0,)
+    spelled = {
+        f"{NAME_FOLDER}{at}": F.hex("file_name").substr(2 * NAME_BYTES * at + 1, 2 * NAME_BYTES)
+        for at in range(max(1, math.ceil(longest / NAME_BYTES)))
+    }
+    part = F.expr(f"(line_no - 1) div {part_lines}" if files.can_concatenate(folder) else "0")
+    header = F.expr("coalesce(max(if(line_no = 1, raw_line, NULL)), '') AS raw_line")
     (
-        data_lines(lines)
-        .unionByName(headers)
-        .withColumn(NAME_FOLDER, F.hex("file_name"))
-        .repartition(NAME_FOLDER, "part")
-        .sortWithinPartitions(NAME_FOLDER, "part", "line_no")
-        .select(NAME_FOLDER, "part", "raw_line")
-        .write.partitionBy(NAME_FOLDER, "part")
+        data_lines(archived)
+        .unionByName(archived.groupBy("file_name").agg(F.lit(1).alias("line_no"), header))
+        .withColumns({**spelled, "part": part})
+        .repartition(*spelled, "part")
+        .sortWithinPartitions(*spelled, "part", "line_no")
+        .select(*spelled, "part", "raw_line")
+        .write.partitionBy(*spelled, "part")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
+    later_parts = defaultdict(list)
+    for path in files.matching(folder, "*/" * len(spelled) + "part=[1-9]*"):
+        own_folder, _, number = path.rpartition("/part=")
+        later_parts[own_folder].append(int(number))
+    for own_folder, numbers in later_parts.items():
+        parts = [files.matching(own_folder, f"part={n}/part-*")[0] for n in (0, *sorted(numbers))]
+        files.concatenate(parts, f"{own_folder}/part-all.txt")
 
 
 def delivered_name(path: Column) -> Column:
     """The name under which the file at this URI was delivered, whether restored or not."""
-    marker = f"/{NAME_FOLDER}="
-    spelled = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
-    restored = F.coalesce(F.unhex(spelled).cast("string"), F.lit(""))
+    spelled = F.regexp_extract_all(path, F.lit(rf"/{NAME_FOLDER}\d+=([0-9A-F]*)"))
+    restored = F.unhex(F.array_join(spelled, "")).cast("string")
     own_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.when(path.contains(marker), restored).otherwise(F.url_decode(own_name))
+    return F.when(path.contains(f"/{NAME_FOLDER}0="), restored).otherwise(F.url_decode(own_name))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -12,7 +16,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._settings = spark._jsc.hadoopConfiguration()
@@ -32,6 +36,12 @@ class Files:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that a glob pattern matches."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        found = self._system.globStatus(self._path(f"{literal}/{pattern}"))
+        return [entry.getPath().toString() for entry in found]
+
     def size(self, folder: str) -> int:
         """The bytes in all files under a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()
@@ -43,6 +53,23 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def overwrite(self, target: str, source: str) -> None:
+        """Move a finished file into place, so that readers get its old content or its new."""
+        self._rename(source, target, self._hadoop.Options.Rename.OVERWRITE)
+
+    def can_concatenate(self, path: str) -> bool:
+        return self._unchecked().hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Make one new file of files that were made in this run. HDFS copies no bytes for it."""
+        system = self._unchecked()
+        # HDFS wants them in one folder.
+        first, *rest = beside = [self._path(f"{target}.{index}") for index in range(len(parts))]
+        for part, place in zip(parts, beside):
+            system.rename(self._path(part), place)
+        system.concat(first, self._array(self._path, rest))
+        self.move(first.toString(), target)
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Callers pass only paths that they made in this run."""
         self._system.delete(self._path(path), True)
@@ -66,13 +93,27 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        # Unlike FileSystem, FileContext refuses to rename onto a file on local disks too.
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        no_options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
         try:
-            context.rename(self._path(hidden), self._path(path), no_options)
+            self._rename(hidden, path)
         except Py4JJavaError as error:
             self.remove(hidden)
             if self.exists(path):
                 raise FileExistsError(path) from error
             raise
+
+    def _rename(self, source: str, target: str, *options: Any) -> None:
+        # Unlike FileSystem, FileContext treats an existing target alike on all file systems.
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        chosen = self._array(self._hadoop.Options.Rename, options)
+        context.rename(self._path(source), self._path(target), chosen)
+
+    def _unchecked(self) -> Any:
+        """The file system without the checksum files that Hadoop keeps on local disks."""
+        is_checked = is_instance_of(self._gateway, self._system, self._hadoop.ChecksumFileSystem)
+        return self._system.getRawFileSystem() if is_checked else self._system
+
+    def _array(self, kind: Any, values: Sequence[Any]) -> Any:
+        array = self._gateway.new_array(kind, len(values))
+        for index, value in enumerate(values):
+            array[index] = value
+        return array
