@@ -4,8 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.rows import counted, listed
-from tillstar.operators.joins import join_unique, joined_often, near_ids, rows_with_ids
+from tests.rows import counted, listed, record
+from tillstar.operators.joins import (
+    in_id_ranges,
+    join_unique,
+    joined_often,
+    near_ids,
+    rows_with_ids,
+)
 from tillstar.operators.ordering import (
     number_rows,
     rank_within,
@@ -16,6 +22,7 @@ from tillstar.operators.ordering import (
 )
 from tillstar.operators.sizes import TINY_SETTING
 from tillstar.operators.validity import join_as_of
+from tillstar.reports.identity import near_duplicates
 from tillstar.schema import Versioned
 from tillstar.sources.scratch import stage
 
@@ -143,3 +150,31 @@ def test_sequential_ids_leave_little_of_a_history(spark, configure):
     history = stage(spark.range(200_000))
     wanted = stage(spark.range(5000, 5100).union(spark.range(190_000, 190_100)))
     assert 200 <= near_ids(history, wanted, "id").count() <= 4096
+
+
+def test_an_old_correction_does_not_widen_the_scan(spark):
+    history = stage(spark.range(200_000))
+    narrowed = in_id_ranges(history, spark.range(190_000, 190_100).union(spark.range(7, 8)), "id")
+    assert narrowed.count() == 101
+    assert "PushedFilters: [Or(" in narrowed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hundred_thousand_nested_versions_are_swept_not_paired(spark):
+    versions = spark.range(100_000).selectExpr(
+        "0 AS key",
+        "id AS pk",
+        "date_from_unix_date(int(id - 100000)) AS from_date",
+        "date_from_unix_date(int(100000 - id)) AS to_date",
+    )
+    day = "date_from_unix_date(int(id)) AS day"
+    days = spark.range(-100_000, 100_001).selectExpr("0 AS key", "id", day)
+    found = join_as_of(days, versions, Versioned("key", "pk", ()), "day")
+    right = "version = least(100000 - abs(id), 99999) AND matches = version + 1"
+    assert found.where(right).count() == 200_001
+
+
+def test_the_pairs_of_one_label_come_from_all_tasks(export_of):
+    export = export_of(merchants=[record(f"m{n}", 1, "The very same name") for n in range(2000)])
+    pairs = near_duplicates(export)
+    assert pairs.count() == 2000 * 1999 // 2
+    assert largest_share(pairs) < 1 / 4

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ SALT, BLOCK = "_salt", "_block"
 
 # Ids that differ only in this many low bits form a block.
 BLOCK_BITS = 10
+# A scan is given at most so many ranges of ids, told apart by so many of their leading bits.
+MAX_ID_RANGES, RANGE_BITS = 16, 10
 # A history is worth narrowing once it is this many times as large as what is looked up in it.
 LONG_HISTORY = 4
 
@@ -72,16 +76,32 @@ def joined_often(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataF
         held.unpersist()
 
 
+def in_id_ranges(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow rows to the ranges in which the wanted ids cluster, so that scans skip whole files.
+
+    The widest gaps between the ids are left out, so a few old ids don't cost all that lies between.
+    """
+    leading = F.expr(f"length(bin({column}))"), F.expr(f"left(bin({column}), {RANGE_BITS})")
+    clusters = wanted.groupBy(*leading).agg(F.array(F.min(column), F.max(column)).alias("ends"))
+    found = sorted(row.ends for row in clusters.where("ends[0] IS NOT NULL").collect())
+    if not found:
+        return rows.where("false")
+    gaps = ((before[1], after[0]) for before, after in pairwise(found))
+    widest = sorted(nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [found[0][0], *chain.from_iterable(widest), found[-1][1]]
+    ranges = (f"{column} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
+    return rows.where(" OR ".join(ranges))
+
+
 def in_id_blocks(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Narrow rows, without shuffling them, to a part that holds all those with a wanted id.
 
-    Only the ids' range is read, which skips whole files, and of that only their blocks are kept.
-    Integer ids that are issued in sequence leave little more than the wanted rows.
+    Only the ids' ranges are read, and of those only their blocks are kept. Integer ids that are
+    issued in sequence leave little more than the wanted rows.
     """
     block = F.shiftright(column, BLOCK_BITS)
     blocks = stage(wanted.select(block.alias(BLOCK)).distinct())
-    low, high = blocks.agg(F.zeroifnull(F.min(BLOCK)), F.zeroifnull(F.max(BLOCK))).first()
-    ranged = rows.where(F.col(column).between(low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1))
+    ranged = in_id_ranges(rows, wanted, column)
     return ranged.join(blocks, block == F.col(BLOCK), "semi") if fits_broadcast(blocks) else ranged
 
 
@@ -94,8 +114,8 @@ def near_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 def rows_with_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows of a long history whose integer id is one of the unique ids in staged ``wanted``."""
     ids = wanted.select(column)
-    candidates = history if fits_broadcast(ids) else near_ids(history, ids, column)
-    return join_unique(candidates, ids, [column], "semi")
+    narrow = in_id_ranges if fits_broadcast(ids) else in_id_blocks
+    return join_unique(narrow(history, ids, column), ids, [column], "semi")
 
 
 def _join(

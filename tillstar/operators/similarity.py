@@ -18,6 +18,8 @@ from tillstar.sources.scratch import stage
 
 # A bucket is compared directly once one of its two sides has no more texts than this.
 SMALL_SIDE = 64
+# The other side may be of any size, so it is cut into pieces of about so many texts.
+PIECE_TEXTS = 2048
 
 
 def similar_texts(texts: DataFrame, edits: int, small_side: int = SMALL_SIDE) -> DataFrame:
@@ -37,9 +39,9 @@ def similar_texts(texts: DataFrame, edits: int, small_side: int = SMALL_SIDE) ->
     while True:
         split = _by_segment(entries, edits)
         buckets = stage(_shared_buckets(split, edits, small_side))
-        small = buckets.where("NOT crowded").select("bucket")
+        small = buckets.where("NOT crowded").drop("crowded")
         crowded = buckets.where("crowded").select("bucket")
-        members = join_unique(split.select("bucket", "is_cut", "id"), small, ["bucket"], "semi")
+        members = join_unique(split.select("bucket", "is_cut", "id"), small, ["bucket"], "inner")
         found.append(_close_pairs(stage(members.join(texts, "id")), edits))
         if crowded.isEmpty():
             break
@@ -94,18 +96,23 @@ def _shared_buckets(entries: DataFrame, edits: int, small_side: int) -> DataFram
         # A cut text always meets itself, so it takes a second searched one to make a pair.
         .where("cut > 0 AND searched > 1")
         .selectExpr(
-            "bucket", f"least(cut, searched) > {small_side} AND left_over > {edits} AS crowded"
+            "bucket",
+            f"least(cut, searched) > {small_side} AND left_over > {edits} AS crowded",
+            f"ceil(greatest(cut, searched) / {PIECE_TEXTS}) AS pieces",
+            "cut > searched AS cut_is_larger",
         )
     )
 
 
 def _close_pairs(members: DataFrame, edits: int) -> DataFrame:
     """Measure the texts where they meet, so that only true pairs are shuffled any further."""
-    cut = members.where("is_cut").selectExpr("bucket", "id AS one", "text AS one_text")
-    searched = members.where("NOT is_cut").selectExpr("bucket", "id AS other", "text")
+    piece = "if(is_cut = cut_is_larger, array(pmod(hash(id), pieces)), sequence(0, pieces - 1))"
+    salted = members.withColumn("piece", F.explode(F.expr(piece)))
+    cut = salted.where("is_cut").selectExpr("bucket", "piece", "id AS one", "text AS one_text")
+    searched = salted.where("NOT is_cut").selectExpr("bucket", "piece", "id AS other", "text")
     # Texts of equal length meet in both roles, and once is enough.
     return (
-        cut.join(searched, "bucket")
+        cut.join(searched, ["bucket", "piece"])
         .where("one < other OR length(one_text) < length(text)")
         .select(
             F.least("one", "other").alias("id_a"),

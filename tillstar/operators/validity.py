@@ -18,6 +18,9 @@ from tillstar.operators.joins import join_unique
 from tillstar.operators.sizes import fits_broadcast
 from tillstar.schema import UNKNOWN, UNRESOLVED_KEY, Versioned
 
+# A date as a number that is positive in any year.
+DAY_NUMBER = "(unix_date({}) + 8388608)"
+
 
 def join_as_of(
     rows: DataFrame,
@@ -124,20 +127,43 @@ def _turns(versions: DataFrame, dimension: Versioned, precedence: Column) -> Dat
     """Each ``turn``, a day on which a member's version begins or has just ended.
 
     ``matches`` counts the versions that cover it, and ``version`` is their greatest ``precedence``.
-    Both are null in a gap.
+    In a gap they are 0 and null.
+
+    Turns are swept, not paired with versions. The highest bit in which a version's two ends differ
+    cuts it into the tail of one aligned block of days and the head of the next. Within such blocks
+    a running maximum, forwards or backwards, finds what covers a day. A member has at most one row
+    per day and block size, however many versions it has.
     """
-    valid = versions.where("from_date <= to_date")
-    turns = valid.selectExpr(
-        dimension.key, "explode(array(from_date, date_add(to_date, 1))) AS turn"
-    ).distinct()
-    spans = valid.groupBy(F.col(dimension.key).alias("member"), "from_date", "to_date").agg(
-        F.max(precedence).alias("choice"), F.count("*").alias("copies")
+    first, last, turn = map(DAY_NUMBER.format, ("from_date", "to_date", "turn"))
+    ends = (
+        versions.where("from_date <= to_date")
+        .select(
+            dimension.key,
+            precedence.alias("choice"),
+            F.expr(f"length(bin({first} ^ {last})) - 1 AS own_bits"),
+            F.expr("stack(3, from_date, 1, to_date, 0, to_date + 1, -1) AS (turn, change)"),
+        )
+        .groupBy(dimension.key, "turn", "own_bits")
+        .agg(
+            F.expr("max(if(change >= 0, choice, NULL)) AS choice"),
+            F.sum("change").alias("change"),
+            F.expr("bool_or(change != 0) AS is_turn"),
+        )
     )
-    covers = F.expr(f"member = {dimension.key} AND turn BETWEEN from_date AND to_date")
+    block, is_own = F.expr(f"shiftright({turn}, bits)"), F.expr("bits = own_bits")
+    inwards = F.unix_date("turn") * (1 - block % 2 * 2)
+    sweep = Window.partitionBy(dimension.key, "bits", block).orderBy(inwards)
     return (
-        turns.join(spans, covers, "left")
+        ends.withColumn("bits", F.collect_set("own_bits").over(Window.partitionBy(dimension.key)))
+        .withColumn("bits", F.expr("explode(if(is_turn, bits, array(own_bits)))"))
+        .withColumn("version", F.max(F.when(is_own, F.col("choice"))).over(sweep))
+        .where("is_turn")
         .groupBy(dimension.key, "turn")
-        .agg(F.sum("copies").alias("matches"), F.max("choice").alias("version"))
+        .agg(
+            F.sum(F.when(is_own, F.col("change"))).alias("matches"),
+            F.max("version").alias("version"),
+        )
+        .withColumn("matches", F.sum("matches").over(_by_turn(dimension)))
     )
 
 

@@ -11,11 +11,14 @@ from tillstar.operators.joins import join_unique
 from tillstar.operators.latest import greatest_per_key
 from tillstar.operators.similarity import similar_texts
 from tillstar.schema import MERCHANTS
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
 MIN_PHONE_DIGITS = 7
 MIN_LABEL_LENGTH = 20
+# The merchants of one label are paired in blocks of about so many, which spread over all tasks.
+BLOCK_MERCHANTS = 64
 
 
 def contacts(records: DataFrame) -> DataFrame:
@@ -80,10 +83,21 @@ def near_duplicates(tables: Tables, edits: int = 2) -> DataFrame:
     )
     same = labels.where("users > 1").selectExpr("id AS id_a", "id AS id_b", "0 AS distance")
     pairs = similar_texts(labels.drop("users"), edits).union(same)
-    users = stage(join_unique(labelled, labels, ["text"]).select("id", "merchant_id"))
+    sizes = labels.selectExpr("id", "text", f"ceil(users / {BLOCK_MERCHANTS}) AS blocks")
+    blocks = stage(
+        join_unique(labelled, sizes, ["text"])
+        .groupBy("id", F.expr("pmod(hash(merchant_id), blocks) AS block"))
+        .agg(F.collect_list("merchant_id"))
+    )
+    for side in "ab":
+        counts = sizes.selectExpr(f"id AS id_{side}", f"blocks AS block_{side}")
+        pairs = pairs.join(counts, f"id_{side}")
     for side in "ab":
-        spelled = users.selectExpr(f"id AS id_{side}", f"merchant_id AS {side}")
-        pairs = pairs.join(spelled, f"id_{side}")
+        place = [f"id_{side}", f"block_{side}"]
+        pairs = pairs.withColumn(place[1], F.expr(f"explode(sequence(0, {place[1]} - 1))"))
+        pairs = pairs.repartition(shuffle_partitions(tables.spark), *place)
+        pairs = pairs.join(blocks.toDF(*place, side), place)
+    pairs = pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
     return pairs.where("id_a != id_b OR a < b").selectExpr(
         "least(a, b) AS merchant_a", "greatest(a, b) AS merchant_b", "distance"
     )
