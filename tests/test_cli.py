@@ -36,10 +36,10 @@ def test_load_ask_correct_and_undo(spark, run, tmp_path):
     run("upsert", "--payments", payments)
     assert '{"payments_count":2}' in run(*ask)
     run("backfill", "2024-01-05", "2024-01-05")
-    assert '{"payments_amount":"1.00"}' in run(*ask)
+    assert '{"payments_amount":"13.30"}' in run(*ask)
     run("changes", loaded, "--out", tmp_path / "changes")
     changes = spark.read.parquet(str(tmp_path / "changes"))
-    assert listed(changes, "payment_id", "change") == [(1, -1), (2, 1)]
+    assert listed(changes, "payment_id", "change") == [(2, 1)]
     run("restore", loaded)
     assert '{"payments_amount":"12.30"}' in run(*ask)
     assert "fact_payments" in run("unused", "--keep", 1)
@@ -66,6 +66,6 @@ def test_stream_files_in_and_query_their_summary(spark, run, tmp_path):
         run("stream", "matching", inbox)
     run("stream", "landing", inbox)
     assert "12.30" in run("sql", "SELECT sum(payment_amount) FROM mrr_merchants.payments")
-    run("summarise")
+    run("summarise", "--of-mirror")
     summary = Warehouse(spark, str(tmp_path / "warehouse")).release().read(DAILY_SUMMARY)
     assert listed(summary, "merchant_id", "rejected_payments_count") == [("m1", 1)]

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.rows import STATUSES, STORED_AT, fact, jan, listed, version
+from tests.rows import RUN_TIME, STATUSES, STORED_AT, fact, jan, listed, payment, version
 from tillstar.functions.figures import KPI_NAMES
+from tillstar.plans.nightly import load_facts_only
 from tillstar.plans.repair import recluster_facts
 from tillstar.reports.kpis import kpis_of, merchant_kpis
 from tillstar.reports.serving import export_documents, read_documents
-from tillstar.schema import STAR_TABLES
+from tillstar.schema import CORE_TABLES, STAR_TABLES
 
 
 def test_the_window_has_eight_days_and_no_end(export_of):
@@ -55,9 +56,26 @@ def test_an_export_replaces_the_last_and_tells_nothing_from_zero(spark, export_o
         assert listed(amounts, "merchant_id", "body") == [(' "m\n1', body)]
 
 
-def test_an_unfinished_export_is_not_served_and_other_files_stay(spark, export_of, tmp_path):
+def test_any_reader_sees_only_the_last_export_and_other_files_stay(spark, export_of, tmp_path):
+    for merchants in (40, 1):
+        export = export_of(dim_merchant=[version(key, f"m{key}", 1) for key in range(merchants)])
+        export_documents(export, jan(5), str(tmp_path))
+        assert spark.read.json(str(tmp_path)).count() == merchants * len(KPI_NAMES)
     (tmp_path / "notes.txt").write_text("kept")
-    export_documents(export_of(dim_merchant=[version(1, "m1", 1)]), jan(5), str(tmp_path))
-    (tmp_path / "edition-000002").mkdir()
-    assert read_documents(spark, str(tmp_path)).count() == len(KPI_NAMES)
-    assert (tmp_path / "notes.txt").exists()
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_documents(export_of(), jan(5), str(tmp_path))
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
+
+
+def test_a_year_of_facts_costs_a_lookup_only_its_window_and_keys(export_of):
+    warehouse = export_of(
+        payments=[payment(day, on=day, sent=day) for day in range(1, 366)],
+        dim_merchant=[version(7, "m1", 1)],
+    ).working_copy(*CORE_TABLES)
+    load_facts_only(warehouse, RUN_TIME)
+    figures = kpis_of(warehouse.release(), "m1", jan(365))
+    assert len([path for path in figures.inputFiles() if "fact_payments" in path]) == 8
+    assert listed(figures, "payments_count") == [(8,)]
+    plan = figures._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"merchant_fk#\d+L = 7", plan)

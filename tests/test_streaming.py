@@ -2,6 +2,7 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -100,7 +101,7 @@ def test_a_late_record_turns_a_resend_into_a_change(records, warehouse):
     ):
         records.deliver(*batch)
         merchants.start_history(records.stream, warehouse).awaitTermination()
-    history = warehouse.release().read(merchants.MERCHANT_HISTORY)
+    history = merchants.history(warehouse.release())
     assert listed(history, "merchant_id", "from_date", "to_date", "merchant_name") == [
         ("m1", jan(1), jan(4), "A"),
         ("m1", jan(5), jan(8), "B"),
@@ -118,7 +119,27 @@ def test_payments_wait_until_their_merchant_is_known(sent, records, warehouse):
     assert waits() == [(1, "waiting", None), (2, "waiting", None)]
     records.deliver(record("m1", 9, "A"))
     assert waits() == [(1, "released", 7), (2, "released", 3)]
-    assert warehouse.release().read(merchants.WAITING_PAYMENTS).isEmpty()
+    assert merchants.waiting(warehouse.release()).isEmpty()
     records.deliver(record("m1", 5, "A"))
     sent.deliver(payment(1, 2, 1))
     assert waits() == [(1, "released", 4)]
+
+
+@pytest.mark.parametrize("job", ["facts", "history", "matching"])
+def test_a_small_batch_writes_little_of_a_large_state(sent, records, warehouse, tmp_path, job):
+    start = {
+        "facts": lambda: payments.start_fact_upsert(sent.stream, warehouse),
+        "history": lambda: merchants.start_history(records.stream, warehouse),
+        "matching": lambda: merchants.start_matching(sent.stream, records.stream, warehouse),
+    }[job]
+
+    def rows_written(numbers):
+        before = set(tmp_path.rglob("*.parquet"))
+        sent.deliver(*(payment(number, 5, 5, merchant=f"late{number}") for number in numbers))
+        records.deliver(*(record(f"m{number}", 1, "A") for number in numbers))
+        start().awaitTermination()
+        written = set(tmp_path.rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written(range(5000)) >= 10_000
+    assert rows_written(range(5000, 5010)) == 20

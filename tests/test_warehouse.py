@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import METHODS, RUN_TIME, counted, fact, jan, listed
+from tests.rows import METHODS, RUN_TIME, STORED_AT, counted, fact, jan, listed
 from tillstar.plans.repair import REMOVED_FACTS
 from tillstar.plans.setup import initialise
 from tillstar.schema import (
@@ -123,7 +123,7 @@ def test_restoring_undoes_a_load_and_frees_its_folders(export, warehouse):
     warehouse.restore(1)
     assert ids_by_day(warehouse.release()) == ids_by_day(export)
     assert warehouse.unused_folders(keep=2) == []
-    assert warehouse.unused_folders(keep=1) == [draft.contents_of(FACT_PAYMENTS).days[jan(3)]]
+    assert warehouse.unused_folders(keep=1) == [*draft.contents_of(FACT_PAYMENTS).days[jan(3)]]
 
 
 def test_a_working_copy_never_takes_over_a_warehouse(export, warehouse):
@@ -133,24 +133,40 @@ def test_a_working_copy_never_takes_over_a_warehouse(export, warehouse):
 
 def test_initialising_twice_equals_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    for _ in range(2):
-        initialise(warehouse, RUN_TIME)
+    initialise(warehouse, RUN_TIME)
     release = warehouse.release()
-    assert release.number == release.read(MANAGE_SOURCES).count() == 1
+    initialise(warehouse, RUN_TIME)
+    assert warehouse.release() == release and release.read(MANAGE_SOURCES).count() == 1
     assert all(map(release.has, CORE_TABLES))
+    assert spark.table("merchants.fact_payments").columns == FACT_PAYMENTS.columns
 
 
-def test_the_catalog_shows_the_latest_release(spark, warehouse):
-    catalog.register(warehouse, prefix="shown_")
-    with warehouse.transaction() as draft:
+def test_names_show_every_later_release_of_their_own_warehouse(spark, export, warehouse):
+    displaced = export.working_copy()
+    for each in (displaced, warehouse):
+        initialise(each, RUN_TIME)
+    with Warehouse(spark, warehouse.location).transaction() as draft:
         move_second_day_to_third(draft)
-    catalog.register(warehouse, prefix="shown_")
-    assert spark.catalog.getDatabase("shown_merchants").description == STAR.comment
+    with displaced.transaction() as other:
+        other.append(FACT_PAYMENTS, export.read(FACT_PAYMENTS))
+    assert spark.catalog.getDatabase("merchants").description == STAR.comment
     for table in CORE_TABLES:
-        shown = spark.table(catalog.catalog_name(table, "shown_"))
+        shown = spark.table(catalog.Namespaces().name_of(table))
         assert counted(shown) == counted(draft.read(table))
 
 
+def test_omitted_audit_columns_default_to_the_run(export, warehouse):
+    first = export.read(FACT_PAYMENTS).where("payment_id = 1")
+    with warehouse.transaction() as draft:
+        draft.append(FACT_PAYMENTS, first.drop("sys_loading_date"), RUN_TIME)
+        draft.append(FACT_PAYMENTS, first.drop("ingestion_date", "sys_loading_date"), RUN_TIME)
+    assert listed(draft.read(FACT_PAYMENTS, [jan(1)]), "ingestion_date", "sys_loading_date") == [
+        (STORED_AT.date(), STORED_AT),
+        (STORED_AT.date(), RUN_TIME),
+        (RUN_TIME.date(), RUN_TIME),
+    ]
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = stage(spark.range(3))
     with staging_scope(spark):

@@ -81,8 +81,8 @@ def merchant(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def export(warehouse: Warehouse, args: Namespace) -> None:
-    """Write every merchant's KPIs as JSON lines, and print where."""
-    print(serving.export_documents(warehouse.release(), args.as_of, args.folder))
+    """Write every merchant's KPIs as JSON lines, in place of the last export."""
+    serving.export_documents(warehouse.release(), args.as_of, args.folder, args.parts)
 
 
 def answer(warehouse: Warehouse, args: Namespace) -> None:
@@ -140,7 +140,10 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("merchant_id")
     command.add_argument("--days", type=int, default=TRAILING_DAYS)
 
-    commands.add(export, as_of_option).add_argument("folder")
+    command = commands.add(export, as_of_option)
+    command.add_argument("folder")
+    command.add_argument("--parts", type=int, default=8, help="the number of files")
+
     commands.add(answer, out_option).add_argument("requests")
 
     command = commands.add(report, as_of_option, out_option)

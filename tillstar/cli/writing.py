@@ -8,20 +8,23 @@ from datetime import date
 
 from tillstar.cli.commands import Commands, payments_option, run_time_option
 from tillstar.plans import facts
-from tillstar.plans.landing import land
 from tillstar.plans.ledger import refresh_daily_summary
-from tillstar.plans.nightly import LoadReport, load_extract, run_nightly
+from tillstar.plans.nightly import LoadReport, load_extract, load_facts_guarded, run_nightly
 from tillstar.plans.repair import (
     deduplicate_facts,
     fill_placeholders,
     recluster_facts,
     rekey_facts,
+    repair_orphans,
     write_timeline,
 )
+from tillstar.plans.retention import archive_before
 from tillstar.plans.setup import initialise
-from tillstar.plans.upsert import upsert_facts
+from tillstar.plans.summary import refresh_fact_summary
+from tillstar.plans.upsert import apply_partial_delivery
 from tillstar.reports.estimates import store_customer_sketches
 from tillstar.schema import CORE_TABLES, KPI_REQUESTS, MERCHANTS, PAYMENTS
+from tillstar.sources.catalog import Namespaces
 from tillstar.sources.export import Export
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import merchants, payments, requests
@@ -30,6 +33,7 @@ from tillstar.streaming.batches import read_inbox
 REPAIRS = {
     "deduplicate": lambda draft, _: deduplicate_facts(draft),
     "rekey": lambda draft, _: rekey_facts(draft),
+    "orphans": lambda draft, _: repair_orphans(draft),
     "recluster": lambda draft, _: recluster_facts(draft),
     "timeline": lambda draft, _: write_timeline(draft),
     "fill-placeholders": fill_placeholders,
@@ -47,11 +51,11 @@ STREAMS = {
 
 
 def init(warehouse: Warehouse, args: Namespace) -> None:
-    """Create the tables that are absent."""
+    """Create the namespaces and tables that are absent."""
     if args.from_export:
         export = Export(warehouse.spark, args.from_export)
         export.working_copy(*CORE_TABLES, location=warehouse.location)
-    initialise(warehouse, args.run_time)
+    initialise(warehouse, args.run_time, args.namespaces and Namespaces(*args.namespaces))
 
 
 def load(warehouse: Warehouse, args: Namespace) -> None:
@@ -78,6 +82,15 @@ def resume(warehouse: Warehouse, args: Namespace) -> None:
     _print_report(report)
 
 
+def reload(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the mirror's new payments, unless a date would lose too many of its facts."""
+    losses, published = load_facts_guarded(warehouse, args.run_time, args.max_lost, args.force)
+    for loss in losses:
+        print(json.dumps(loss._asdict(), default=str))
+    if not published:
+        raise SystemExit("nothing was loaded; --force accepts the loss on the blocking dates")
+
+
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Reload a range of payment dates from the mirror."""
     with warehouse.transaction() as draft:
@@ -87,17 +100,24 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 def upsert(warehouse: Warehouse, args: Namespace) -> None:
     """Merge CSV files that hold only part of a date."""
     with warehouse.transaction() as draft:
-        land(draft, PAYMENTS, args.payments)
-        upsert_facts(draft, args.run_time)
+        apply_partial_delivery(draft, args.payments, args.run_time)
 
 
-def summarise(warehouse: Warehouse, _: Namespace) -> None:
-    """Bring the daily summary and the customer sketches up to date with the mirror."""
+def summarise(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring the daily summary of the facts and the customer sketches up to date."""
     with warehouse.transaction() as draft:
-        refresh_daily_summary(draft, draft.read(PAYMENTS))
+        if args.of_mirror:
+            refresh_daily_summary(draft, draft.read(PAYMENTS))
+        else:
+            refresh_fact_summary(draft)
         store_customer_sketches(draft)
 
 
+def archive(warehouse: Warehouse, args: Namespace) -> None:
+    """Move old facts, and the merchant versions that nothing needs, to another warehouse."""
+    archive_before(warehouse, Warehouse(warehouse.spark, args.location), args.cutoff)
+
+
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Start or resume a streaming job."""
     start, tables = STREAMS[args.job]
@@ -124,6 +144,7 @@ def restore(warehouse: Warehouse, args: Namespace) -> None:
 def add_commands(commands: Commands) -> None:
     command = commands.add(init, run_time_option, creates=True)
     command.add_argument("--from-export", help="start from these tables; their files stay in use")
+    command.add_argument("--namespaces", nargs=2, metavar=("MIRROR", "STAR"), help="catalog names")
 
     loading = commands.add(load, run_time_option, payments_option, creates=True)
     loading.add_argument("--merchants", required=True, help="a CSV file, folder or pattern")
@@ -135,12 +156,22 @@ def add_commands(commands: Commands) -> None:
             "--max-shrink", type=float, default=1.0, help="the share of facts a date may lose"
         )
 
+    command = commands.add(reload, run_time_option)
+    command.add_argument("--max-lost", type=float, default=0.5, help="as a share of a date's facts")
+    command.add_argument("--force", action="store_true", help="load whatever is lost")
+
     command = commands.add(backfill, run_time_option)
     command.add_argument("first", type=date.fromisoformat)
     command.add_argument("last", type=date.fromisoformat)
 
     commands.add(upsert, run_time_option, payments_option)
-    commands.add(summarise)
+    commands.add(summarise).add_argument(
+        "--of-mirror", action="store_true", help="sum all that was ever landed, not the facts"
+    )
+
+    command = commands.add(archive)
+    command.add_argument("cutoff", type=date.fromisoformat, help="the first date that stays")
+    command.add_argument("location", help="the archive's folder")
 
     command = commands.add(stream, creates=True)
     command.add_argument("job", choices=STREAMS)

@@ -79,9 +79,13 @@ def within(column: str, first: date, last: date) -> Column:
     return F.col(column).between(day(first), day(last))
 
 
+def on_or_after(column: str, first: date) -> Column:
+    return F.col(column) >= day(first)
+
+
 def in_trailing_window(column: str, as_of: date, days: int = TRAILING_DAYS) -> Column:
     """Whether ``column`` is at most ``days`` before ``as_of``. Later dates are inside too."""
-    return F.col(column) >= day(as_of - timedelta(days))
+    return on_or_after(column, as_of - timedelta(days))
 
 
 def days_between(first: date, last: date) -> list[date]:

@@ -36,11 +36,6 @@ def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def orphans(rows: DataFrame, foreign_key: str, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``foreign_key`` is the ``key`` of no parent."""
-    return join_unique(rows, parents.select(F.col(key).alias(foreign_key)), [foreign_key], "anti")
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact nulls, distinct values, longest value and dominant value of each column, as text.
 

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import OPEN_END, day
 from tillstar.operators.joins import broadcast_if_tiny, join_unique
 from tillstar.operators.ordering import Numbered, number_rows
 from tillstar.operators.validity import join_as_of
-from tillstar.schema import DIM_MERCHANT, LOOKUPS, MERCHANT, Lookup
+from tillstar.schema import DIM_MERCHANT, FOREIGN_KEYS, LOOKUPS, MERCHANT, Lookup
 from tillstar.sources.warehouse import Tables
 
 
@@ -31,9 +32,15 @@ def distinct_names(payments: DataFrame, lookup: Lookup) -> DataFrame:
     return payments.select(F.col(lookup.source).alias(lookup.label)).dropna().distinct()
 
 
-def unseen_names(payments: DataFrame, members: DataFrame, lookup: Lookup) -> DataFrame:
-    """The names that the payments use and the lookup lacks. Names compare exactly."""
-    return distinct_names(payments, lookup).join(members, lookup.label, "left_anti")
+def unseen_names(payments: DataFrame, tables: Tables, lookups: Sequence[Lookup]) -> DataFrame:
+    """Each ``name`` that the payments use and its ``lookup`` lacks. Names compare exactly."""
+    used = payments.unpivot([], [lookup.source for lookup in lookups], "lookup", "name")
+    names = used.dropna().withColumn("stored", F.lit(False))
+    for lookup in lookups:
+        stored = tables.read(lookup.table).select(F.lit(lookup.source), lookup.label, F.lit(True))
+        names = names.union(stored)
+    merged = names.groupBy("lookup", "name").agg(F.bool_or("stored").alias("stored"))
+    return merged.where("NOT stored").drop("stored")
 
 
 def with_lookup_keys(payments: DataFrame, tables: Tables) -> DataFrame:
@@ -70,9 +77,16 @@ def with_merchant_key(
     *,
     days: Collection[date] | None = None,
     keys_like: DataFrame | None = None,
+    open_ended: bool = False,
 ) -> DataFrame:
-    """Add ``merchant_fk``, the version valid on the payment date, as ``join_as_of`` finds it."""
+    """Add ``merchant_fk``, the version valid on the payment date, as ``join_as_of`` finds it.
+
+    If ``open_ended``, a version that is still in force also covers dates beyond its stored end.
+    """
     versions = tables.read(DIM_MERCHANT)
+    if open_ended:
+        end = F.coalesce(F.nullif(F.col("to_date"), day(OPEN_END)), day(date.max))
+        versions = versions.withColumn("to_date", end)
     dated = join_as_of(
         payments, versions, MERCHANT, "payment_date", how, days=days, keys_like=keys_like
     )
@@ -87,3 +101,14 @@ def merchant_ids(tables: Tables) -> DataFrame:
 def with_merchant_id(facts: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add each fact's merchant. A dangling key gives no row, or null if ``how`` is ``left``."""
     return join_unique(facts, merchant_ids(tables), ["merchant_fk"], how)
+
+
+def with_dangling_keys(facts: DataFrame, tables: Tables) -> DataFrame:
+    """Add whether each foreign key is ``dangling``, and as ``is_orphan`` whether any is."""
+    joined = facts
+    for key, parent in FOREIGN_KEYS.items():
+        known = tables.read(parent).selectExpr(f"{parent.unique[0]} AS {key}", f"true AS has_{key}")
+        joined = join_unique(joined, known, [key], keys_like=facts)
+    flags = (F.isnull(f"has_{key}").alias(key) for key in FOREIGN_KEYS)
+    is_orphan = F.expr(" OR ".join(f"has_{key} IS NULL" for key in FOREIGN_KEYS)).alias("is_orphan")
+    return joined.select(*facts.columns, F.struct(*flags).alias("dangling"), is_orphan)

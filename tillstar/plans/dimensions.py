@@ -17,6 +17,8 @@ from tillstar.operators.validity import placeholders_for
 from tillstar.plans.watermark import new_payments
 from tillstar.schema import DIM_MERCHANT, LOOKUPS, MERCHANT, MERCHANTS, Lookup
 from tillstar.session import run_together
+from tillstar.sources.layout import with_defaults
+from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft
 
 # New merchant versions are numbered in this order, so that the same input gives the same keys.
@@ -35,17 +37,26 @@ class DimensionLoad(NamedTuple):
 
 def extend_lookup(draft: Draft, lookup: Lookup, payments: DataFrame, run_time: datetime) -> int:
     """Append the names that the lookup lacks, and return their number."""
-    members = draft.read(lookup.table)
-    unseen = unseen_names(payments, members, lookup)
-    added = issue_keys(unseen, members, lookup.key, [lookup.label])
+    return _add_names(draft, lookup, unseen_names(payments, draft, [lookup]), run_time)
+
+
+def _add_names(draft: Draft, lookup: Lookup, unseen: DataFrame, run_time: datetime) -> int:
+    own = unseen.where(F.col("lookup") == lookup.source).select(F.col("name").alias(lookup.label))
+    added = issue_keys(own, draft.read(lookup.table), lookup.key, [lookup.label])
     if added.numbers:
-        draft.append(lookup.table, added.rows.withColumn("sys_loading_date", moment(run_time)))
+        draft.append(lookup.table, added.rows, run_time)
     return len(added.numbers)
 
 
 def extend_lookups(draft: Draft, payments: DataFrame, run_time: datetime) -> NamesAdded:
-    """Give every method and status of the payments a key. Stored rows never change."""
-    steps = (partial(extend_lookup, draft, lookup, payments, run_time) for lookup in LOOKUPS)
+    """Give every method and status of the payments a key. Stored rows never change.
+
+    The payments are read once for both, and nothing more is done when no name is new.
+    """
+    unseen = stage(unseen_names(payments, draft, LOOKUPS))
+    if unseen.isEmpty():
+        return NamesAdded()
+    steps = (partial(_add_names, draft, lookup, unseen, run_time) for lookup in LOOKUPS)
     return NamesAdded(*run_together(draft.spark, *steps))
 
 
@@ -57,8 +68,7 @@ def load_lookups(draft: Draft, run_time: datetime) -> NamesAdded:
 def key_versions(versions: DataFrame, stored: DataFrame, run_time: datetime) -> Numbered:
     """Turn keyless merchant versions into rows of the dimension that follow the stored ones."""
     keyed = issue_keys(versions, stored, MERCHANT.surrogate, VERSION_ORDER)
-    stamps = dict.fromkeys(("date_created", "data_modified"), moment(run_time))
-    return keyed._replace(rows=keyed.rows.withColumns(stamps))
+    return keyed._replace(rows=with_defaults(keyed.rows, DIM_MERCHANT, run_time))
 
 
 def stamp_modified(versions: DataFrame, changed: Column, run_time: datetime) -> DataFrame:
@@ -85,9 +95,9 @@ def add_placeholders(draft: Draft, payments: DataFrame, run_time: datetime) -> N
     """Append versions for those payments that no stored version covers, so that none is lost."""
     stored = draft.read(DIM_MERCHANT)
     needed = placeholders_for(payments, stored, MERCHANT, "payment_date")
-    added = key_versions(needed, stored, run_time)
+    added = issue_keys(needed, stored, MERCHANT.surrogate, VERSION_ORDER)
     if added.numbers:
-        draft.append(DIM_MERCHANT, added.rows)
+        draft.append(DIM_MERCHANT, added.rows, run_time)
     return added
 
 

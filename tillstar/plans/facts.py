@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import day, days_between, moment, on_days
+from tillstar.functions.dates import days_between, on_days
 from tillstar.operators.joins import in_id_blocks, join_unique, rows_with_ids
 from tillstar.operators.keys import with_lookup_keys, with_merchant_key
 from tillstar.operators.latest import latest_payments
@@ -23,8 +23,9 @@ from tillstar.operators.sizes import fits_broadcast
 from tillstar.operators.validity import join_periods
 from tillstar.plans.dimensions import NamesAdded, add_placeholders, extend_lookups
 from tillstar.plans.quarantine import quarantine_incomplete
-from tillstar.schema import FACT_PAYMENTS, MERCHANT, PAYMENTS
+from tillstar.schema import AMENDMENTS, FACT_PAYMENTS, MERCHANT, PAYMENTS
 from tillstar.session import run_together
+from tillstar.sources.layout import with_defaults
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft, Tables
 
@@ -78,30 +79,48 @@ class FactLoad:
     inserted: Mapping[date, int] = field(default_factory=dict)
 
 
-def intake_on(tables: Tables, is_wanted: Callable[[PaymentDay], bool]) -> Intake:
+def amended_mirror(tables: Tables) -> DataFrame:
+    """The mirrored payments, with what partial deliveries have said since in place of their rows.
+
+    So a date that is rebuilt keeps its upserted facts. These lose their ingestion date, because
+    they must neither make a date look new nor move the watermark.
+    """
+    if not tables.has(AMENDMENTS):
+        return tables.read(PAYMENTS)
+    amendments = tables.read(AMENDMENTS).drop("ingestion_date")
+    key = ["payment_id"]
+    others = join_unique(tables.read(PAYMENTS), amendments.select(key), key, "anti")
+    return others.unionByName(amendments, allowMissingColumns=True)
+
+
+def intake_on(
+    tables: Tables, is_wanted: Callable[[PaymentDay], bool], open_ended: bool = False
+) -> Intake:
     """Stage the mirrored payments whose last word puts them on a wanted date, ready to load.
 
     A date must be wanted both for its mirrored rows and for those that remain of them, so an
-    incomplete or superseded row counts for nothing.
+    incomplete or superseded row counts for nothing. For ``open_ended``, see ``with_merchant_key``.
     """
-    mirror = Intake.of(tables.read(PAYMENTS).drop("customer_id"))
+    mirror = Intake.of(amended_mirror(tables).drop("customer_id"))
     wanted, sent = mirror.only(is_wanted), mirror.payments
     # Rows of other dates matter only if they supersede a wanted one, so most need no shuffle.
     if 0 < wanted.rows < mirror.rows / 2 and not fits_broadcast(sent):
         sent = in_id_blocks(sent, wanted.payments, "payment_id")
     latest = latest_payments(sent).where(on_days("payment_date", wanted.days))
-    keyed = with_merchant_key(latest, tables, days=wanted.days, keys_like=wanted.payments)
+    keyed = with_merchant_key(
+        latest, tables, days=wanted.days, keys_like=wanted.payments, open_ended=open_ended
+    )
     return Intake.of(stage(keyed)).only(is_wanted) if wanted.days else Intake(keyed, {})
 
 
-def whole_intake(tables: Tables) -> Intake:
+def whole_intake(tables: Tables, open_ended: bool = False) -> Intake:
     """The last word on every payment in the mirror."""
-    return intake_on(tables, lambda _: True)
+    return intake_on(tables, lambda _: True, open_ended)
 
 
-def changed_intake(tables: Tables, watermark: date) -> Intake:
+def changed_intake(tables: Tables, watermark: date, open_ended: bool = False) -> Intake:
     """All payments, old and new, of the dates on which one was ingested after the watermark."""
-    return intake_on(tables, lambda held: (held.last_ingested or watermark) > watermark)
+    return intake_on(tables, lambda held: (held.last_ingested or watermark) > watermark, open_ended)
 
 
 def backfill(draft: Draft, first: date, last: date, run_time: datetime) -> FactLoad:
@@ -135,7 +154,7 @@ def load_facts(
         partial(find_replaced, draft, intake.payments, cleared),
     )
     facts = as_facts(covered, draft, run_time)
-    restate(draft, facts, superseded, cleared, touched={*deleted, *intake.days})
+    restate(draft, facts, superseded, cleared, losing=deleted, gaining=intake.days)
     inserted = {on: held.rows for on, held in intake.days.items()}
     return FactLoad(names, placeholder_keys, deleted, inserted)
 
@@ -161,8 +180,8 @@ def as_facts(keyed: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
 
     A fact's ``ingestion_date`` is the day it entered the warehouse, not the day it was sent.
     """
-    stamps = {"ingestion_date": day(run_time.date()), "sys_loading_date": moment(run_time)}
-    return with_lookup_keys(keyed, tables).withColumns(stamps).select(*FACT_PAYMENTS.columns)
+    resolved = with_lookup_keys(keyed.drop("ingestion_date"), tables)
+    return with_defaults(resolved, FACT_PAYMENTS, run_time).select(*FACT_PAYMENTS.columns)
 
 
 def find_replaced(
@@ -171,7 +190,7 @@ def find_replaced(
     """The facts with the payments' ids outside the cleared dates, and the facts to go per date.
 
     A correction can move a payment to another date, so its old row is looked for on all of them.
-    Only the id column is read for that.
+    Only the id column is read for that, and only in the ranges of these ids.
     """
     stored = tables.read(FACT_PAYMENTS).select("payment_id", "payment_date")
     is_cleared = on_days("payment_date", cleared)
@@ -186,14 +205,16 @@ def restate(
     facts: DataFrame,
     superseded: DataFrame,
     cleared: Collection[date],
-    touched: Collection[date],
+    losing: Collection[date],
+    gaining: Collection[date],
 ) -> None:
-    """Rewrite the ``touched`` dates, those that gain or lose a fact, with the new ``facts``.
+    """Store the new ``facts``, which lie on the ``gaining`` dates, and rewrite the ``losing`` ones.
 
-    A date that is not ``cleared`` also keeps its stored facts, but for the ``superseded`` ones.
-    These are given as distinct pairs of ``payment_id`` and ``payment_date``.
+    A date that is not ``cleared`` keeps its stored facts, but for the ``superseded`` ones. These
+    are given as distinct pairs of ``payment_id`` and ``payment_date``.
     """
-    if shared := set(touched) - set(cleared):
+    if shared := set(losing) - set(cleared):
         stored = draft.read(FACT_PAYMENTS, shared)
         facts = facts.unionByName(join_unique(stored, superseded, superseded.columns, "anti"))
-    draft.replace_days(FACT_PAYMENTS, facts, touched)
+    extended = set(gaining) - set(losing) - set(cleared)
+    draft.replace_days(FACT_PAYMENTS, facts, {*losing, *gaining} - extended, extended)

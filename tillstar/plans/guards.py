@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import functions as F
+
 from tillstar.operators.constraints import repeated_keys
-from tillstar.plans.facts import FactLoad
+from tillstar.operators.joins import join_unique
+from tillstar.plans.facts import FactLoad, Intake
 from tillstar.plans.quarantine import incomplete_rows, malformed_table
-from tillstar.schema import MERCHANTS, PAYMENTS
+from tillstar.schema import FACT_PAYMENTS, MERCHANTS, PAYMENTS
 from tillstar.session import run_together
-from tillstar.sources.warehouse import Tables
+from tillstar.sources.warehouse import Release, Tables
 
 
 class DeliveryRefused(ValueError):
     """A delivery failed a check. The facts and the watermark are as they were."""
 
 
+class DateLoss(NamedTuple):
+    """How many of a date's stored facts a reload would lose, and whether that is too many."""
+
+    payment_date: date
+    stored_facts: int
+    lost_facts: int
+    blocking: bool
+
+
+def date_losses(release: Release, intake: Intake, max_lost: float) -> list[DateLoss]:
+    """Per date of the intake, the facts whose id it lacks. One that only moves is not lost."""
+    stored = release.read(FACT_PAYMENTS, intake.days).select("payment_id", "payment_date")
+    coming = intake.payments.selectExpr("payment_id", "true AS stays")
+    per_date = join_unique(stored, coming, ["payment_id"]).groupBy("payment_date")
+    counts = dict(per_date.agg(F.array(F.count("*"), F.count_if(F.isnull("stays")))).collect())
+    found = ((on, *counts.get(on, (0, 0))) for on in sorted(intake.days))
+    return [DateLoss(on, facts, lost, lost > max_lost * facts) for on, facts, lost in found]
+
+
 def require_faultless(landed: Tables) -> None:
     """Refuse a landed delivery in which anything would be quarantined or a payment id repeats."""
     faults = {"repeated payment ids": repeated_keys(landed.read(PAYMENTS), PAYMENTS.unique)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.records import any_null
 from tillstar.operators.joins import join_unique
 from tillstar.plans.quarantine import REASON, malformed_table
-from tillstar.schema import PAYMENTS, QUARANTINE, Field, Table
+from tillstar.schema import AMENDMENTS, PAYMENTS, QUARANTINE, Field, Table
 from tillstar.session import run_together
 from tillstar.sources.delivery import read_delivery
 from tillstar.sources.scratch import stage
@@ -29,6 +29,8 @@ FILE_FAULTS = ("malformed", "incomplete", "repeated_ids")
 def land(draft: Draft, mirror: Table, path: str, multiline: bool = False) -> None:
     """Replace the mirror table with the sound lines of the CSV files, and quarantine the rest."""
     judged = read_delivery(draft.spark, path, mirror, multiline)
+    if mirror == PAYMENTS:
+        draft.forget(AMENDMENTS)
     run_together(
         draft.spark,
         partial(draft.replace, mirror, judged.where("reason IS NULL")),
@@ -70,6 +72,7 @@ def land_whole_files(draft: Draft, judged: DataFrame, file_names: DataFrame) ->
     accepted = verdicts.where("accepted").select("file_name")
     landed = join_unique(judged, accepted, ["file_name"], "semi")
     faults = verdicts.unpivot("file_name", list(FILE_FAULTS), "reason", "cases")
+    draft.forget(AMENDMENTS)
     run_together(
         draft.spark,
         partial(draft.replace, TRACED_PAYMENTS, landed),

@@ -9,25 +9,26 @@ from datetime import date, datetime
 from enum import Enum
 from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from tillstar.plans.dimensions import DimensionLoad, load_dimensions
 from tillstar.plans.facts import FactLoad, Intake, changed_intake, load_facts
-from tillstar.plans.guards import require_faultless, require_whole_dates
+from tillstar.plans.guards import DateLoss, date_losses, require_faultless, require_whole_dates
 from tillstar.plans.landing import land
 from tillstar.plans.quarantine import incomplete_table, quarantine_incomplete
-from tillstar.plans.setup import initialise
+from tillstar.plans.setup import create_namespaces, create_tables
 from tillstar.plans.watermark import advance_watermark, read_watermark
-from tillstar.schema import MERCHANTS, PAYMENTS
+from tillstar.schema import DIM_MERCHANT, MERCHANTS, PAYMENTS
 from tillstar.session import run_together
 from tillstar.sources.scratch import staging_scope
 from tillstar.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Saved with the dimensions: the mirror contents that they are up to date with.
-MERGED_EXTRACT = "merged_extract"
+# Saved with the dimensions: the mirror contents that they are up to date with, and began with.
+MERGED_EXTRACT, FIRST_EXTRACT = "merged_extract", "first_extract"
 
 
 class Step(Enum):
@@ -80,6 +81,11 @@ class LoadReport:
         return fields
 
 
+class GuardedLoad(NamedTuple):
+    losses: list[DateLoss]
+    published: bool
+
+
 def run_nightly(
     spark: SparkSession,
     merchants_path: str,
@@ -91,15 +97,19 @@ def run_nightly(
     strict: bool = False,
     max_shrink: float = 1.0,
     all_or_nothing: bool = False,
+    by_name: bool = True,
 ) -> LoadReport:
     """Apply a delivery of CSV files to the warehouse at ``location``, creating it if need be.
 
     Faulty lines and rows are quarantined, unless ``strict``, when any fault refuses the delivery.
     With ``multiline``, quoted fields may hold line breaks, at the price of one task per file.
+    A trial run on a copy turns ``by_name`` off, to leave the names in the catalog alone.
     The other options are those of ``load_extract``.
     """
     warehouse = Warehouse(spark, location)
-    initialise(warehouse, run_time)
+    create_tables(warehouse, run_time)
+    if by_name:
+        create_namespaces(warehouse)
     with staging_scope(spark), warehouse.transaction() as draft:
         run_together(
             spark,
@@ -124,6 +134,8 @@ def load_extract(
     Facts, their placeholders and the watermark always appear together. The dimensions are
     published ahead of them, so that a restart need not merge them again, unless ``all_or_nothing``.
     The load is refused if a reloaded date would lose over the share ``max_shrink`` of its facts.
+    The load that begins the merchant history takes every payment to its merchant's latest record,
+    even one dated beyond the stored end of open versions.
     """
     with staging_scope(warehouse.spark), warehouse.transaction() as draft:
         dimensions = _load_dimensions_once(draft, run_time)
@@ -131,7 +143,8 @@ def load_extract(
             draft.publish()
         on_step(Step.DIMENSIONS_WRITTEN)
         watermark = read_watermark(draft)
-        intake = changed_intake(draft, watermark)
+        is_first = draft.marks.get(FIRST_EXTRACT) == draft.marks[MERGED_EXTRACT]
+        intake = changed_intake(draft, watermark, open_ended=is_first)
         facts = _reload_dates(draft, intake, run_time, on_step)
         require_whole_dates(facts, max_shrink)
         return _report(draft, watermark, intake, dimensions, facts)
@@ -141,15 +154,37 @@ def load_facts_only(warehouse: Warehouse, run_time: datetime) -> LoadReport:
     """Load the mirrored payments against the merchant history as it is stored."""
     with staging_scope(warehouse.spark), warehouse.transaction() as draft:
         watermark = read_watermark(draft)
-        _, intake = run_together(
-            draft.spark,
-            partial(quarantine_incomplete, draft, PAYMENTS),
-            partial(changed_intake, draft, watermark),
-        )
+        intake = _screened_intake(draft, watermark)
         facts = _reload_dates(draft, intake, run_time, log_step)
         return _report(draft, watermark, intake, DimensionLoad(), facts)
 
 
+def load_facts_guarded(
+    warehouse: Warehouse, run_time: datetime, max_lost: float = 0.5, force: bool = False
+) -> GuardedLoad:
+    """``load_facts_only``, unless a date would lose over the share ``max_lost`` of its facts.
+
+    That is checked before any write, so a refusal changes nothing but the quarantine. ``force``
+    loads all the same. Either way, the losses of every date to reload are returned.
+    """
+    with staging_scope(warehouse.spark), warehouse.transaction() as draft:
+        intake = _screened_intake(draft, read_watermark(draft))
+        losses = date_losses(draft, intake, max_lost)
+        allowed = force or not any(loss.blocking for loss in losses)
+        if allowed:
+            _reload_dates(draft, intake, run_time, log_step)
+        return GuardedLoad(losses, allowed)
+
+
+def _screened_intake(draft: Draft, watermark: date) -> Intake:
+    _, intake = run_together(
+        draft.spark,
+        partial(quarantine_incomplete, draft, PAYMENTS),
+        partial(changed_intake, draft, watermark),
+    )
+    return intake
+
+
 def _reload_dates(
     draft: Draft, intake: Intake, run_time: datetime, on_step: Callable[[Step], None]
 ) -> FactLoad:
@@ -184,6 +219,8 @@ def _load_dimensions_once(draft: Draft, run_time: datetime) -> DimensionLoad:
         return DimensionLoad()
     quarantine_incomplete(draft, PAYMENTS, MERCHANTS)
     draft.marks[MERGED_EXTRACT] = extract
+    if not draft.contents_of(DIM_MERCHANT).folders:
+        draft.marks[FIRST_EXTRACT] = extract
     return load_dimensions(draft, run_time)
 
 

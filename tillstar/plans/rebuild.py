@@ -14,7 +14,7 @@ from tillstar.plans.dimensions import key_versions
 from tillstar.plans.facts import load_facts, whole_intake
 from tillstar.plans.nightly import LoadReport, load_extract
 from tillstar.plans.quarantine import quarantine_incomplete
-from tillstar.plans.setup import initialise
+from tillstar.plans.setup import create_tables
 from tillstar.plans.watermark import advance_watermark
 from tillstar.schema import DIM_MERCHANT, MERCHANT, MERCHANTS, PAYMENTS
 from tillstar.session import run_together
@@ -46,7 +46,7 @@ def build_star(draft: Draft, run_time: datetime) -> int:
         partial(quarantine_incomplete, draft, PAYMENTS, MERCHANTS),
         partial(build_history, draft, run_time),
     )
-    intake = whole_intake(draft)
+    intake = whole_intake(draft, open_ended=True)
     load_facts(draft, intake, intake.days, run_time)
     if intake.last_ingested:
         advance_watermark(draft, intake.last_ingested, run_time)
@@ -60,7 +60,7 @@ def catch_up(
 
     Each report is yielded once its load is published. Runs share only what the warehouse stores.
     """
-    initialise(warehouse, run_time)
+    create_tables(warehouse, run_time)
     for cutoff in cutoffs:
         arrived = F.col("ingestion_date") <= day(cutoff)
         with warehouse.transaction() as draft:

@@ -13,19 +13,28 @@ from tillstar.functions.dates import distinct_days, on_days
 from tillstar.functions.records import is_placeholder
 from tillstar.operators.constraints import repeated_keys
 from tillstar.operators.history import daily_records
-from tillstar.operators.joins import join_unique
-from tillstar.operators.keys import with_merchant_id
+from tillstar.operators.joins import join_unique, rows_with_ids
+from tillstar.operators.keys import (
+    merchant_ids,
+    with_dangling_keys,
+    with_lookup_keys,
+    with_merchant_key,
+)
+from tillstar.operators.latest import latest_payments
 from tillstar.operators.ordering import rank_within
 from tillstar.operators.validity import flatten_timeline, join_as_of
 from tillstar.plans.dimensions import stamp_modified
+from tillstar.plans.quarantine import REASON
 from tillstar.schema import (
     DERIVED,
     DIM_MERCHANT,
     FACT_PAYMENTS,
+    FOREIGN_KEYS,
     MERCHANT,
     MERCHANT_DETAILS,
     MERCHANT_ID,
     MERCHANTS,
+    PAYMENTS,
     QUARANTINE,
     VALIDITY,
     Field,
@@ -35,6 +44,7 @@ from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft
 
 REMOVED_FACTS = Table("removed_facts", QUARANTINE, FACT_PAYMENTS.fields)
+ORPHANED_FACTS = Table("orphaned_facts", QUARANTINE, (*FACT_PAYMENTS.fields, REASON))
 MERCHANT_TIMELINE = Table(
     "merchant_timeline",
     DERIVED,
@@ -80,16 +90,16 @@ def rekey_facts(draft: Draft) -> DataFrame:
     Returns the facts that named another version, with ``old_merchant_fk`` and ``new_merchant_fk``.
     Where no version covers the date, the new key is null and the fact keeps its old one.
     """
-    stored = draft.read(FACT_PAYMENTS)
-    owned = with_merchant_id(stored.select("payment_id", "payment_date", "merchant_fk"), draft)
-    versions, stored_days = draft.read(DIM_MERCHANT), distinct_days(stored, "payment_date")
+    stored, version_day = draft.read(FACT_PAYMENTS), ["merchant_fk", "payment_date"]
+    owned = stage(stored.select(version_day).distinct().join(merchant_ids(draft), "merchant_fk"))
+    versions, stored_days = draft.read(DIM_MERCHANT), distinct_days(owned, "payment_date")
     dated = join_as_of(owned, versions, MERCHANT, "payment_date", days=stored_days)
-    misplaced = stage(dated.where("NOT version <=> merchant_fk").drop("matches"))
-    version_day = ["merchant_fk", "payment_date"]
-    moves = misplaced.select(*version_day, "version").dropna()
+    wrong = stage(dated.where("NOT version <=> merchant_fk").drop("matches"))
+    misplaced = join_unique(stored.select("payment_id", *version_day), wrong, version_day, "inner")
+    moves = wrong.select(*version_day, "version").dropna()
     days = distinct_days(moves, "payment_date")
     affected = stored.where(on_days("payment_date", days))
-    moved = join_unique(affected, moves.distinct(), version_day, sized_like=moves)
+    moved = join_unique(affected, moves, version_day)
     rekeyed = moved.withColumn("merchant_fk", F.coalesce("version", "merchant_fk"))
     draft.replace_days(FACT_PAYMENTS, rekeyed, days)
     return misplaced.selectExpr(
@@ -101,9 +111,43 @@ def rekey_facts(draft: Draft) -> DataFrame:
     )
 
 
+def repair_orphans(draft: Draft) -> DataFrame:
+    """Resolve dangling keys anew from the last word on each payment in the mirror.
+
+    Returns the facts that had any, as they are now. Unless all of a fact's dangling keys find a
+    replacement, it has a ``reason``, keeps its old keys and moves to a side table. Dimensions do
+    not change, and only the dates that hold an orphan are rewritten.
+    """
+    key = ["payment_id"]
+    orphans = stage(with_dangling_keys(draft.read(FACT_PAYMENTS), draft).where("is_orphan"))
+    days = distinct_days(orphans, "payment_date")
+    sent = rows_with_ids(draft.read(PAYMENTS), stage(orphans.select(key).distinct()), "payment_id")
+    sources = stage(latest_payments(sent).select(*key, "merchant_id", "payment_method", "status"))
+    unkeyed = orphans.withColumn("old", F.struct(*FOREIGN_KEYS)).drop(*FOREIGN_KEYS)
+    sourced = stage(join_unique(unkeyed, sources, key))
+    resolved = with_lookup_keys(with_merchant_key(sourced, draft, days=days), draft)
+    reason = F.coalesce(
+        F.when(F.isnull("merchant_id"), "not in the extract"),
+        *(
+            F.when(F.col(f"dangling.{fk}") & F.isnull(fk), f"no match for {fk}")
+            for fk in FOREIGN_KEYS
+        ),
+    )
+    keys = {
+        fk: F.expr(f"if(dangling.{fk} AND reason IS NULL, {fk}, old.{fk})") for fk in FOREIGN_KEYS
+    }
+    judged = resolved.withColumn("reason", reason).withColumns(keys)
+    outcome = stage(judged.select(ORPHANED_FACTS.columns))
+    sound = with_dangling_keys(draft.read(FACT_PAYMENTS, days), draft).where("NOT is_orphan")
+    repaired = outcome.where("reason IS NULL").drop("reason")
+    draft.append(ORPHANED_FACTS, outcome.where("reason IS NOT NULL"))
+    draft.replace_days(FACT_PAYMENTS, sound.select(repaired.columns).union(repaired), days)
+    return outcome
+
+
 def recluster_facts(
     draft: Draft,
-    distribute_by: Sequence[str] = ("merchant_fk",),
+    distribute_by: Sequence[str] = FACT_PAYMENTS.distribute_by,
     sort_by: Sequence[str] = FACT_PAYMENTS.sort_by,
 ) -> None:
     """Rewrite all facts so that each file holds one date and one range of ``distribute_by``."""

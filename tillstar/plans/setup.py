@@ -6,6 +6,8 @@ from datetime import datetime
 
 from tillstar.plans.watermark import seed_watermark
 from tillstar.schema import MIRROR_TABLES, STAR_TABLES
+from tillstar.sources import catalog
+from tillstar.sources.catalog import Namespaces
 from tillstar.sources.warehouse import Draft, Warehouse
 
 
@@ -20,8 +22,25 @@ def create_star(draft: Draft) -> None:
         draft.create(table)
 
 
-def initialise(warehouse: Warehouse, run_time: datetime) -> None:
+def create_tables(warehouse: Warehouse, run_time: datetime) -> None:
     """Create whichever of the seven tables and the control row are absent, and touch no other."""
     with warehouse.transaction() as draft:
         create_mirror(draft, run_time)
         create_star(draft)
+
+
+def create_namespaces(warehouse: Warehouse, names: Namespaces | None = None) -> None:
+    """Make the tables readable by name, now and after every later job.
+
+    The names default to those that the warehouse had before, or else the usual ones.
+    """
+    with warehouse.transaction() as draft:
+        chosen = names or catalog.remembered(draft) or Namespaces()
+        draft.marks[catalog.NAMESPACES] = " ".join(chosen)
+    catalog.register(warehouse)
+
+
+def initialise(warehouse: Warehouse, run_time: datetime, names: Namespaces | None = None) -> None:
+    """Create the two namespaces, the seven tables and the control row, each only if absent."""
+    create_tables(warehouse, run_time)
+    create_namespaces(warehouse, names)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import distinct_days
 from tillstar.functions.figures import amount_or_zero
 from tillstar.operators.history import current_versions, dated_records
-from tillstar.operators.joins import near_ids
+from tillstar.operators.joins import in_id_blocks
 from tillstar.operators.keys import with_lookup_names, with_merchant_id, with_merchant_key
 from tillstar.operators.latest import greatest_per_key, latest_payments
 from tillstar.plans.facts import Intake, load_facts
+from tillstar.plans.landing import land
 from tillstar.plans.quarantine import quarantine_incomplete
 from tillstar.schema import (
+    AMENDMENTS,
     AMOUNT,
     DERIVED,
     DIM_MERCHANT,
@@ -25,6 +27,7 @@ from tillstar.schema import (
     MERCHANT_DETAILS,
     MERCHANT_ID,
     MERCHANTS,
+    PARTIAL_PAYMENTS,
     PAYMENTS,
     TOTAL,
     Field,
@@ -57,7 +60,7 @@ COMPARED = ("payment_date", "payment_amount", "merchant_id", "payment_method", "
 def compare_with_facts(mirror: DataFrame, tables: Tables) -> DataFrame:
     """The last word on each payment, with the ``action`` of a merge and the facts stored so far."""
     stored = tables.read(FACT_PAYMENTS).drop("ingestion_date", "sys_loading_date")
-    nearby = near_ids(stored, mirror, "payment_id")
+    nearby = in_id_blocks(stored, mirror, "payment_id")
     held = (
         with_lookup_names(with_merchant_id(nearby, tables, "left"), tables)
         .groupBy("payment_id")
@@ -78,13 +81,26 @@ def compare_with_facts(mirror: DataFrame, tables: Tables) -> DataFrame:
     return compared.withColumns(outcome).drop("stored")
 
 
-def upsert_facts(draft: Draft, run_time: datetime) -> None:
-    """Merge the mirrored payments into the facts one by one, and store the change feed.
+def apply_partial_delivery(draft: Draft, path: str, run_time: datetime) -> None:
+    """Land CSV files that hold only part of their dates, and merge them into the facts.
 
-    Facts that the mirror does not mention stay, so it may hold only part of a date.
+    They stay out of the mirror, so that no load takes them for whole dates. They are remembered as
+    amendments to it, so that no rerun or backfill from that older mirror undoes them.
     """
-    quarantine_incomplete(draft, PAYMENTS)
-    mirror = draft.read(PAYMENTS).drop("customer_id")
+    land(draft, PARTIAL_PAYMENTS, path)
+    upsert_facts(draft, run_time, PARTIAL_PAYMENTS)
+    sent = latest_payments(draft.read(PARTIAL_PAYMENTS))
+    earlier = draft.read(AMENDMENTS).join(sent, "payment_id", "anti")
+    draft.replace(AMENDMENTS, earlier.unionByName(sent))
+
+
+def upsert_facts(draft: Draft, run_time: datetime, landed: Table = PAYMENTS) -> None:
+    """Merge the ``landed`` payments into the facts one by one, and store the change feed.
+
+    Facts that they do not mention stay.
+    """
+    quarantine_incomplete(draft, landed)
+    mirror = draft.read(landed).drop("customer_id")
     days = distinct_days(mirror, "payment_date")
     compared = compare_with_facts(mirror, draft)
     keyed = stage(with_merchant_key(compared, draft, days=days, keys_like=mirror))

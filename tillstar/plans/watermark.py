@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import day, distinct_days, moment
+from tillstar.functions.dates import day, distinct_days
 from tillstar.schema import MANAGE_SOURCES, PAYMENTS
 from tillstar.sources.warehouse import Draft, Tables
 
@@ -29,14 +29,9 @@ def seed_watermark(draft: Draft, run_time: datetime, source: str = PAYMENTS_SOUR
         return
     start = day(FIRST_WATERMARK)
     row = control.agg((F.zeroifnull(F.max("table_id")) + 1).alias("table_id")).withColumns(
-        {
-            "table_name": F.lit(source),
-            "from_ts": start,
-            "to_ts": start,
-            "sys_loading_date": moment(run_time),
-        }
+        {"table_name": F.lit(source), "from_ts": start, "to_ts": start}
     )
-    draft.append(MANAGE_SOURCES, row)
+    draft.append(MANAGE_SOURCES, row, run_time)
 
 
 def advance_watermark(

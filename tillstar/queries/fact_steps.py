@@ -12,6 +12,7 @@ from tillstar.operators.joins import join_unique
 from tillstar.operators.keys import with_lookup_keys, with_merchant_key
 from tillstar.operators.validity import key_or_unresolved
 from tillstar.plans import watermark
+from tillstar.plans.dimensions import extend_lookups
 from tillstar.plans.facts import Intake, as_facts, changed_intake, find_replaced, whole_intake
 from tillstar.plans.nightly import load_facts_only
 from tillstar.queries.loads import apply_delivery
@@ -19,6 +20,7 @@ from tillstar.queries.periods import DELIVERY_RUN, EXTRACT_RUN
 from tillstar.reports.star import volume
 from tillstar.schema import (
     CORE_TABLES,
+    DIMENSIONS,
     FACT_PAYMENTS,
     LOOKUPS,
     MANAGE_SOURCES,
@@ -26,6 +28,7 @@ from tillstar.schema import (
     PAYMENTS,
 )
 from tillstar.sources.export import Export
+from tillstar.sources.layout import conformed
 from tillstar.sources.scratch import local_rows
 
 
@@ -131,7 +134,9 @@ def fact_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The covered payments of the next load in the layout of the fact table."""
     export = Export(spark, folder)
     covered = _next_intake(export).payments.where("merchant_fk IS NOT NULL")
-    return as_facts(covered, export, EXTRACT_RUN)
+    with export.working_copy(*DIMENSIONS).transaction() as draft:
+        extend_lookups(draft, covered, EXTRACT_RUN)
+    return conformed(as_facts(covered, draft, EXTRACT_RUN), FACT_PAYMENTS)
 
 
 def fact_delete_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tillstar.queries.common_sql import (
     daily,
 )
 from tillstar.queries.loads_sql import DELIVERY, IS_REPLACED, LOAD_COUNTS
+from tillstar.schema import METHOD, STATUS, Lookup
 
 _IS_NEW = f"ingestion_date > {WATERMARK}"
 _IS_NEW_AT_FIRST = "ingestion_date > DATE '2000-01-01'"
@@ -61,11 +62,27 @@ WITH {KEPT}, {LOADED}
 SELECT payment_id, merchant_id, payment_date, payment_amount
 FROM loaded p WHERE {covering_key("p")} IS NULL"""
 
+
+def _extended_keys(lookup: Lookup) -> str:
+    """The key of every name, once those that only covered payments use have been appended."""
+    table = lookup.table.name
+    return f"""(
+    SELECT {lookup.label} AS {lookup.source}, min({lookup.key}) AS {lookup.foreign_key}
+    FROM {table} GROUP BY ALL
+    UNION ALL
+    SELECT name,
+        (SELECT coalesce(max({lookup.key}), 0) FROM {table}) + row_number() OVER (ORDER BY name)
+    FROM (SELECT {lookup.source} AS name FROM covered EXCEPT SELECT {lookup.label} FROM {table}))"""
+
+
 PROJECTED_FACTS = f"""
-WITH {KEPT}, {LOADED}
-SELECT payment_id, {covering_key("p")} AS merchant_fk, {LOOKUP_KEYS}, payment_date, payment_amount,
+WITH {KEPT}, {LOADED}, covered AS (
+    SELECT * FROM (SELECT *, {covering_key("p")} AS merchant_fk FROM loaded p)
+    WHERE merchant_fk IS NOT NULL)
+SELECT payment_id, merchant_fk, payment_method_fk, payment_status_fk, payment_date, payment_amount,
     {RUN_TIME}::DATE AS ingestion_date, {RUN_TIME} AS sys_loading_date
-FROM loaded p WHERE {covering_key("p")} IS NOT NULL"""
+FROM covered JOIN {_extended_keys(METHOD)} USING (payment_method)
+JOIN {_extended_keys(STATUS)} USING (status)"""
 
 SURVIVING_FACTS = f"WITH {KEPT}, {LOADED} SELECT * FROM fact_payments WHERE NOT {IS_REPLACED}"
 

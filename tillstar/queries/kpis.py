@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +25,21 @@ def kpi_request_answers(spark: SparkSession, folder: str) -> DataFrame:
     return serving.answer_requests(export.read(KPI_REQUESTS), export)
 
 
-def kpi_json_export(spark: SparkSession, folder: str, as_of: date = STAR_AS_OF) -> DataFrame:
-    """Export every merchant's four JSON documents, and read them back."""
-    target = scratch_folder(spark, "documents")
+def kpi_json_export(
+    spark: SparkSession, folder: str, as_of: date = STAR_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Export every merchant's four JSON documents over the last export, and read them back."""
+    target = target or _usual_target(spark, folder)
     serving.export_documents(Export(spark, folder), as_of, target)
     return serving.read_documents(spark, target)
 
 
+@cache
+def _usual_target(spark: SparkSession, folder: str) -> str:
+    """The one scratch folder that all of a session's exports from ``folder`` go to."""
+    return scratch_folder(spark, "documents")
+
+
 def kpi_first_version_gap(spark: SparkSession, folder: str, as_of: date = STAR_AS_OF) -> DataFrame:
     """The figures of each merchant's first version, and what they miss."""
     return kpis.first_version_gap(Export(spark, folder), as_of)

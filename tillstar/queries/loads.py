@@ -32,9 +32,9 @@ from tillstar.plans.upsert import FACT_CHANGES, upsert_facts
 from tillstar.plans.watermark import changed_days, is_new, read_watermark
 from tillstar.queries.periods import DELIVERY_RUN, EXTRACT_AS_OF, EXTRACT_RUN, STAR_AS_OF
 from tillstar.reports.history import shown_versions
-from tillstar.reports.kpis import merchant_kpis
+from tillstar.reports.kpis import merchant_kpis, recent_facts
 from tillstar.reports.loads import fact_changes
-from tillstar.reports.star import volume
+from tillstar.reports.star import kpis_by_version, volume
 from tillstar.schema import (
     CORE_TABLES,
     DIM_MERCHANT,
@@ -65,7 +65,9 @@ def apply_delivery(export: Export, warehouse: Warehouse, run_time: datetime) ->
     """Restore the export's archived CSV files and run the nightly load on them."""
     archives = (export.read(MERCHANTS_CSV), export.read(PAYMENTS_CSV))
     merchants_path, payments_path = for_each(export.spark, archives, restore_delivery)
-    return run_nightly(export.spark, merchants_path, payments_path, warehouse.location, run_time)
+    return run_nightly(
+        export.spark, merchants_path, payments_path, warehouse.location, run_time, by_name=False
+    )
 
 
 def _on_new_placeholder(report: LoadReport) -> Column:
@@ -202,7 +204,8 @@ def late_merchant_placeholders(
         payments = draft.read(PAYMENTS)
         changed = on_days("payment_date", changed_days(payments, read_watermark(draft)))
         added = dimensions.add_placeholders(draft, payments.where(changed), run_time).rows
-    return shown_versions(added.selectExpr(*DIM_MERCHANT.columns, "row_count AS payment_rows"))
+    own = (field.name for field in DIM_MERCHANT.fields if not field.stamped)
+    return shown_versions(added.selectExpr(*own, "row_count AS payment_rows"))
 
 
 def fact_incremental_load(
@@ -335,9 +338,10 @@ def extract_to_merchant_kpis(
     is_real = F.col("merchant_pk") <= real_versions
     latest = F.max(F.when(is_real, F.struct("from_date", "merchant_name")))
     name = F.when(F.isnull(latest), UNKNOWN).otherwise(latest["merchant_name"])
-    merchants = (
+    figures = kpis_by_version(recent_facts(star, as_of))
+    return (
         star.read(DIM_MERCHANT)
+        .join(figures, F.expr("merchant_pk = merchant_fk"), "left")
         .groupBy("merchant_id")
-        .agg(name.alias("merchant_name"), F.count_if(is_real).alias("versions"))
+        .agg(name.alias("merchant_name"), F.count_if(is_real).alias("versions"), *kpi_sums())
     )
-    return merchants.join(merchant_kpis(star, as_of), "merchant_id")

@@ -69,7 +69,7 @@ def stream_merchant_history(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = export.working_copy()
     feed, stream = feed_table(export, MERCHANTS)
     replay(lambda: merchants.start_history(stream, warehouse), feed)
-    return warehouse.release().read(merchants.MERCHANT_HISTORY).withColumns(validity_as_text())
+    return merchants.history(warehouse.release()).withColumns(validity_as_text())
 
 
 def stream_late_merchant_match(spark: SparkSession, folder: str) -> DataFrame:

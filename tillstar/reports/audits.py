@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.figures import total
 from tillstar.functions.records import lower_ascii
-from tillstar.operators.constraints import key_conflicts, orphans, profile_columns
+from tillstar.operators.constraints import key_conflicts, profile_columns
 from tillstar.operators.joins import join_unique
+from tillstar.operators.keys import with_dangling_keys
 from tillstar.schema import (
     CORE_TABLES,
-    DIM_MERCHANT,
     FACT_PAYMENTS,
-    LOOKUPS,
+    FOREIGN_KEYS,
     MERCHANTS,
     PAYMENTS,
     Table,
@@ -26,12 +26,6 @@ from tillstar.sources.delivery import is_invalid, parse_lines
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Tables
 
-# Each foreign key of the facts, and the table whose primary key it names.
-FOREIGN_KEYS = {
-    "merchant_fk": DIM_MERCHANT,
-    **{lookup.foreign_key: lookup.table for lookup in LOOKUPS},
-}
-
 
 def column_violations(lines: DataFrame, mirror: Table) -> DataFrame:
     """Per column of a delivery's data lines, how many values are null and how many invalid.
@@ -75,14 +69,15 @@ def key_violations(tables: Tables, audited: Sequence[Table] = CORE_TABLES) -> Da
 
 def orphaned_facts(tables: Tables) -> DataFrame:
     """One row per fact and foreign key of it that names no row of its dimension."""
-    facts, shown = tables.read(FACT_PAYMENTS), ("payment_id", "payment_date", "payment_amount")
-    reports = (
-        orphans(facts.select(*shown, key), key, tables.read(parent), parent.unique[0]).selectExpr(
-            *shown, f"'{key}' AS fk_column", f"{key} AS fk_value"
-        )
-        for key, parent in FOREIGN_KEYS.items()
+    shown = ("payment_id", "payment_date", "payment_amount")
+    keys = ", ".join(f"'{key}', {key}, dangling.{key}" for key in FOREIGN_KEYS)
+    return (
+        with_dangling_keys(tables.read(FACT_PAYMENTS).select(*shown, *FOREIGN_KEYS), tables)
+        .where("is_orphan")
+        .selectExpr(*shown, f"stack({len(FOREIGN_KEYS)}, {keys}) AS (fk_column, fk_value, dangles)")
+        .where("dangles")
+        .drop("dangles")
     )
-    return reduce(DataFrame.union, reports)
 
 
 def column_profiles(

@@ -25,7 +25,7 @@ MAX_LISTED_KEYS = 1000
 
 def recent_facts(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
     """The facts in the window, with the flag ``rejected``."""
-    return flagged_facts(tables).where(in_trailing_window("payment_date", as_of, days))
+    return flagged_facts(tables, since=as_of - timedelta(days))
 
 
 def version_kpis(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
@@ -42,7 +42,7 @@ def merchant_kpis(tables: Tables, as_of: date, days: int = TRAILING_DAYS) -> Dat
 def kpis_of(tables: Tables, merchant_id: str, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
     """One merchant's KPIs, without aggregating the others. An unknown id gives no row.
 
-    Its keys go into the scan as a filter, which skips most files once the facts are reclustered.
+    Its keys go into the scan as a filter, which skips the files of other merchants' ranges.
     """
     versions = merchant_ids(tables).where(F.col("merchant_id") == merchant_id)
     keys = [version.merchant_fk for version in versions.take(MAX_LISTED_KEYS + 1)]
@@ -80,7 +80,7 @@ def rolling_kpis(tables: Tables, first: date, last: date, days: int = TRAILING_D
 
     Unlike the live figure, each window ends on its ``as_of``.
     """
-    facts = flagged_facts(tables).where(within("payment_date", first - timedelta(days), last))
+    facts = recent_facts(tables, first, days).where(F.col("payment_date") <= day(last))
     counts_towards = F.sequence(
         F.greatest("payment_date", day(first)), F.least(F.date_add("payment_date", days), day(last))
     )

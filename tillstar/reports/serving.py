@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import OPEN_END, TRAILING_DAYS, day
-from tillstar.functions.figures import KPI_NAMES, kpi_body
+from tillstar.functions.dates import OPEN_END, TRAILING_DAYS
+from tillstar.functions.figures import KPI_NAMES, kpi_body, kpi_sums
 from tillstar.operators.joins import join_unique
+from tillstar.operators.keys import merchant_ids
+from tillstar.operators.sizes import fits_broadcast
 from tillstar.reports.kpis import merchant_kpis
-from tillstar.reports.star import flagged_facts, kpis_by_merchant
+from tillstar.reports.star import flagged_facts, kpis_by_version
 from tillstar.schema import DIM_MERCHANT, KPI_FIELDS
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import stage
@@ -33,14 +35,24 @@ def known_merchants(tables: Tables) -> DataFrame:
     return tables.read(DIM_MERCHANT).select("merchant_id").distinct()
 
 
-def kpis_since(windows: DataFrame, tables: Tables, earliest: date) -> DataFrame:
-    """The KPIs for distinct pairs of ``merchant_id`` and ``window_start``, from ``earliest`` on.
+def kpis_since(windows: DataFrame, tables: Tables) -> DataFrame:
+    """The KPIs for each pair of a known ``merchant_id`` and a ``window_start``.
 
-    The starts are slotted in among the merchant's daily totals, which are then summed from the
-    latest backwards. So any number of windows costs one pass.
+    Only the facts of these merchants are summed, each from its own earliest start, unless they are
+    too many to broadcast. The starts are slotted in among the merchant's daily totals, which are
+    then summed from the latest backwards. So any number of windows costs one pass.
     """
-    facts = flagged_facts(tables).where(F.col("payment_date") >= day(earliest))
-    daily = kpis_by_merchant(facts, tables, "payment_date")
+    starts = windows.groupBy("merchant_id").agg(F.collect_set("window_start").alias("starts"))
+    asked = stage(merchant_ids(tables).join(starts, "merchant_id"))
+    keys = asked.select("merchant_fk", F.array_min("starts").alias("since"))
+    (earliest,) = keys.select("since").orderBy("since").first() or (OPEN_END,)
+    facts = flagged_facts(tables, earliest)
+    if fits_broadcast(keys):
+        inside = F.expr("payment_date >= since")
+        facts = join_unique(facts, keys, ["merchant_fk"], "semi", matching=inside)
+    named = kpis_by_version(facts, "payment_date").join(asked.drop("starts"), "merchant_fk")
+    daily = named.groupBy("merchant_id", "payment_date").agg(*kpi_sums())
+    windows = asked.selectExpr("merchant_id", "explode(starts) AS window_start").distinct()
     onwards = Window.partitionBy("merchant_id").orderBy(F.desc("window_start"))
     sums = (
         F.zeroifnull(F.sum(f.name).over(onwards)).cast(f.data_type).alias(f.name)
@@ -59,9 +71,7 @@ def with_kpis(requests: DataFrame, tables: Tables, days: int = TRAILING_DAYS) ->
     """Add ``found`` and the merchant's KPIs as of each request's day, null if it is not found."""
     window = ["merchant_id", "window_start"]
     dated = requests.withColumn("window_start", F.date_sub(F.to_date("requested_at"), days))
-    earliest = dated.agg(F.min("window_start")).first()[0] or OPEN_END
-    asked = dated.select(*window).distinct().join(known_merchants(tables), "merchant_id", "semi")
-    answered = join_unique(dated, stage(kpis_since(asked, tables, earliest)), window)
+    answered = join_unique(dated, stage(kpis_since(dated, tables)), window)
     return answered.withColumn("found", F.isnotnull("payments_count")).drop("window_start")
 
 
@@ -82,32 +92,28 @@ def kpi_documents(kpis: DataFrame) -> DataFrame:
     return bodies.unpivot("merchant_id", list(KPI_NAMES), "kpi", "body")
 
 
-def export_documents(tables: Tables, as_of: date, folder: str) -> str:
+def export_documents(tables: Tables, as_of: date, folder: str, parts: int = 8) -> None:
     """Write every merchant's documents as JSON lines, in place of an earlier export.
 
-    Each export is a numbered edition under ``folder``, whose path is returned. It takes over once
-    it is complete, so clients never find the folder empty or half written.
+    An export always consists of the same ``parts`` files, and a merchant is always in the same one.
+    All are finished beside the folder's content before each takes over, so a client always finds
+    one whole set of a merchant's documents. A folder that holds anything else is refused.
     """
-    edition = _edition_path(folder, max(_editions(tables.spark, folder), default=0) + 1)
-    documents = kpi_documents(merchant_kpis(tables, as_of))
-    documents.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).json(edition)
-    return edition
+    files, names = Files(tables.spark, folder), [f"kpis-{part:05d}.json" for part in range(parts)]
+    if foreign := set(files.names(folder)) - set(names):
+        raise FileExistsError(f"{folder}/{min(foreign)} is no part of an export in {parts} files")
+    incoming = f"{folder}/_incoming-{uuid4().hex}"
+    documents = kpi_documents(merchant_kpis(tables, as_of).repartition(parts, "merchant_id"))
+    try:
+        documents.write.option("maxRecordsPerFile", 0).json(incoming, compression="none")
+        written = {int(name.split("-")[1]): name for name in files.names(incoming)}
+        for part in set(range(parts)) - written.keys():
+            files.create_text(f"{incoming}/{names[part]}", "")
+        for part, name in enumerate(names):
+            files.overwrite(f"{folder}/{name}", f"{incoming}/{written.get(part, name)}")
+    finally:
+        files.remove(incoming)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of the latest complete export under ``folder``."""
-    files = Files(spark, folder)
-    for number in sorted(_editions(spark, folder), reverse=True):
-        edition = _edition_path(folder, number)
-        if files.exists(f"{edition}/_SUCCESS"):
-            return spark.read.schema(DOCUMENT_SCHEMA).json(edition, mode="FAILFAST")
-    raise FileNotFoundError(f"there is no complete export under {folder}")
-
-
-def _editions(spark: SparkSession, folder: str) -> list[int]:
-    found = (re.fullmatch(r"edition-(\d+)", name) for name in Files(spark, folder).names(folder))
-    return [int(match[1]) for match in found if match]
-
-
-def _edition_path(folder: str, number: int) -> str:
-    return f"{folder}/edition-{number:06d}"
+    return spark.read.schema(DOCUMENT_SCHEMA).json(folder, mode="FAILFAST")

@@ -7,6 +7,8 @@ rather than every payment of the busiest merchant.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def flag_name(facts: DataFrame, tables: Tables, lookup: Lookup, name: str, flag:
     return joined.withColumn(flag, F.isnotnull(lookup.key)).drop(lookup.key)
 
 
-def flagged_facts(tables: Tables) -> DataFrame:
-    """All facts, with the flag ``rejected``."""
-    return flag_name(tables.read(FACT_PAYMENTS), tables, STATUS, REJECTED, "rejected")
+def flagged_facts(tables: Tables, since: date | None = None) -> DataFrame:
+    """All facts, or those ``since`` a day, with the flag ``rejected``."""
+    return flag_name(tables.read(FACT_PAYMENTS, since=since), tables, STATUS, REJECTED, "rejected")
 
 
 def kpis_by_version(facts: DataFrame, *by: str) -> DataFrame:

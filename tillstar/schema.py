@@ -6,7 +6,7 @@ validates against and what the audits check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(20,2)"
@@ -20,12 +20,16 @@ UNRESOLVED_KEY = -1
 
 @dataclass(frozen=True)
 class Field:
-    """A column. A row without a value in a ``required`` column cannot enter the star schema."""
+    """A column. A row without a value in a ``required`` column cannot enter the star schema.
+
+    A ``stamped`` column that an insert leaves out defaults to the time, or the day, of the run.
+    """
 
     name: str
     data_type: str
     required: bool = True
     max_length: int | None = None
+    stamped: bool = False
 
 
 @dataclass(frozen=True)
@@ -104,6 +108,7 @@ MERCHANT_DETAILS = (
     Field("phone_number", "string", required=False, max_length=30),
     Field("email", "string", required=False, max_length=200),
 )
+LOADED_AT = Field("sys_loading_date", "timestamp_ntz", stamped=True)
 VALIDITY = (Field("from_date", "date"), Field("to_date", "date"))
 KPI_FIELDS = (
     Field("payments_count", "bigint"),
@@ -136,6 +141,11 @@ PAYMENTS = Table(
     sort_by=("payment_date",),
 )
 
+# A delivery that holds only some rows of its dates is landed apart from the mirror. The last word
+# on each payment that such deliveries brought since the mirror was landed amends the mirror.
+PARTIAL_PAYMENTS = replace(PAYMENTS, name="partial_payments")
+AMENDMENTS = replace(PAYMENTS, name="amendments")
+
 MANAGE_SOURCES = Table(
     "manage_sources",
     MIRROR,
@@ -144,7 +154,7 @@ MANAGE_SOURCES = Table(
         Field("table_name", "string", max_length=200),
         Field("from_ts", "timestamp_ntz"),
         Field("to_ts", "timestamp_ntz"),
-        Field("sys_loading_date", "timestamp_ntz"),
+        LOADED_AT,
     ),
     unique=("table_id",),
 )
@@ -155,7 +165,7 @@ DIM_PAYMENT_METHOD = Table(
     (
         Field("payment_method_pk", "bigint"),
         Field("payment_method_name", "string", max_length=25),
-        Field("sys_loading_date", "timestamp_ntz"),
+        LOADED_AT,
     ),
     unique=("payment_method_pk", "payment_method_name"),
 )
@@ -166,7 +176,7 @@ DIM_PAYMENT_STATUS = Table(
     (
         Field("payment_status_pk", "bigint"),
         Field("payment_status_name", "string", max_length=25),
-        Field("sys_loading_date", "timestamp_ntz"),
+        LOADED_AT,
     ),
     unique=("payment_status_pk", "payment_status_name"),
 )
@@ -179,8 +189,8 @@ DIM_MERCHANT = Table(
         MERCHANT_ID,
         *MERCHANT_DETAILS,
         *VALIDITY,
-        Field("date_created", "timestamp_ntz"),
-        Field("data_modified", "timestamp_ntz"),
+        Field("date_created", "timestamp_ntz", stamped=True),
+        Field("data_modified", "timestamp_ntz", stamped=True),
     ),
     unique=("merchant_pk",),
     sort_by=("merchant_id",),
@@ -196,11 +206,12 @@ FACT_PAYMENTS = Table(
         Field("payment_status_fk", "bigint"),
         Field("payment_date", "date"),
         Field("payment_amount", AMOUNT),
-        Field("ingestion_date", "date"),
-        Field("sys_loading_date", "timestamp_ntz"),
+        Field("ingestion_date", "date", stamped=True),
+        LOADED_AT,
     ),
     unique=("payment_id",),
     day_column="payment_date",
+    distribute_by=("merchant_fk",),
     sort_by=("payment_method_fk", "payment_status_fk"),
 )
 
@@ -246,3 +257,9 @@ STATUS = Lookup(
     foreign_key="payment_status_fk",
 )
 LOOKUPS = (METHOD, STATUS)
+
+# Each foreign key of the facts, and the table whose primary key it names.
+FOREIGN_KEYS = {
+    "merchant_fk": DIM_MERCHANT,
+    **{lookup.foreign_key: lookup.table for lookup in LOOKUPS},
+}

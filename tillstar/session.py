@@ -57,7 +57,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If a step fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

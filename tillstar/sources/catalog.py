@@ -1,46 +1,89 @@
-"""Showing a release in Spark's catalog, for those who query the warehouse with SQL."""
+"""The warehouse's tables by name in Spark's catalog, for those who query it with SQL.
+
+Each name is a view of the table's folders. The warehouse remembers its namespaces, and every job
+that publishes points the views of the tables that it changed at the new release.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from typing import TYPE_CHECKING, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_list
-from tillstar.schema import CORE_TABLES, Table
+from tillstar.schema import CORE_TABLES, MIRROR, STAR, Table
 from tillstar.session import for_each
-from tillstar.sources.warehouse import Contents, Warehouse
 
+if TYPE_CHECKING:
+    from tillstar.sources.warehouse import Contents, Release, Warehouse
+
+log = logging.getLogger(__name__)
+
+# The mark in which a warehouse keeps its namespaces, and the property in which they name it.
+NAMESPACES, OWNER = "namespaces", "tillstar.warehouse"
+
+
+class Namespaces(NamedTuple):
+    """What the mirror and the star schema are called in the catalog."""
+
+    mirror: str = MIRROR.name
+    star: str = STAR.name
 
-def catalog_name(table: Table, prefix: str = "") -> str:
-    return f"{prefix}{table.namespace.name}.{table.name}"
+    def name_of(self, table: Table) -> str:
+        return f"{_identifier(self.star if table.namespace == STAR else self.mirror)}.{table.name}"
 
 
-def register(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES, prefix: str = "") -> None:
-    """Create the commented namespaces if absent, and point a view per table at the latest release.
+def register(warehouse: Warehouse, names: Namespaces | None = None) -> None:
+    """Create the commented namespaces if absent, with a view of each table that exists.
 
-    ``prefix`` keeps the namespaces of several warehouses apart in one catalog.
+    Without ``names`` they are those that the warehouse remembers, or else the usual ones. A session
+    whose catalog is not shared with the loading jobs calls this to see the tables.
     """
     spark, release = warehouse.spark, warehouse.release()
-    for namespace in dict.fromkeys(table.namespace for table in tables):
+    names = names or remembered(release) or Namespaces()
+    for name, namespace in zip(names, (MIRROR, STAR)):
+        if spark.catalog.databaseExists(_identifier(name)) and not _is_owned(name, warehouse):
+            log.warning("%s shows the warehouse at %s from now on", name, warehouse.location)
+        # Dropping a namespace removes its location, so that is not where the data lies.
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(prefix + namespace.name)}"
-            f" COMMENT {_text(namespace.comment)}"
-            f" LOCATION {_text(f'{warehouse.location}/{namespace.name}')}"
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} COMMENT {_text(namespace.comment)}"
+            f" LOCATION {_text(f'{warehouse.location}/catalog/{namespace.name}')}"
         )
-    statements = [
-        f"CREATE OR REPLACE VIEW {catalog_name(table, prefix)}"
-        f" AS {_view_query(table, release.contents_of(table))}"
-        for table in tables
-    ]
-    for_each(spark, statements, spark.sql)
+        owner = f"{_text(OWNER)} = {_text(warehouse.location)}"
+        spark.sql(f"ALTER DATABASE {_identifier(name)} SET DBPROPERTIES ({owner})")
+    _show(release, names, release.contents)
+
+
+def remembered(release: Release) -> Namespaces | None:
+    return Namespaces(*release.marks[NAMESPACES].split()) if NAMESPACES in release.marks else None
 
 
-def describe(spark: SparkSession, table: Table, prefix: str = "") -> DataFrame:
-    """One row per column of a registered table, with its type and the table's row count."""
-    rows = spark.table(catalog_name(table, prefix))
+def refresh(warehouse: Warehouse, release: Release, changed: Collection[str]) -> None:
+    """Show the changed tables of a new release, if the catalog shows this warehouse at all."""
+    names = remembered(release)
+    if names and all(_is_owned(name, warehouse) for name in names):
+        _show(release, names, changed)
+
+
+@contextmanager
+def trial_namespaces(spark: SparkSession) -> Iterator[Namespaces]:
+    """Unused names for a rehearsal, whose namespaces leave the catalog when the block ends."""
+    names = Namespaces(*(f"trial_{uuid4().hex}_{name}" for name in Namespaces()))
+    try:
+        yield names
+    finally:
+        for name in names:
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
+def describe(spark: SparkSession, table: Table, names: Namespaces) -> DataFrame:
+    """One row per column of a named table, with its type and the table's row count."""
+    rows = spark.table(names.name_of(table))
     columns = ", ".join(f"{_text(name)}, {_text(data_type)}" for name, data_type in rows.dtypes)
     return rows.agg(F.count("*").alias("table_rows")).selectExpr(
         f"{_text(table.name)} AS table_name",
@@ -49,14 +92,27 @@ def describe(spark: SparkSession, table: Table, prefix: str = "") -> DataFrame:
     )
 
 
+def _is_owned(name: str, warehouse: Warehouse) -> bool:
+    if not warehouse.spark.catalog.databaseExists(_identifier(name)):
+        return False
+    described = warehouse.spark.sql(f"DESCRIBE DATABASE EXTENDED {_identifier(name)}")
+    return f"({OWNER},{warehouse.location})" in dict(described.collect())["Properties"]
+
+
+def _show(release: Release, names: Namespaces, tables: Collection[str]) -> None:
+    statements = [
+        f"CREATE OR REPLACE VIEW {names.name_of(table)}"
+        f" AS {_view_query(table, release.contents_of(table))}"
+        for table in CORE_TABLES
+        if table.name in tables
+    ]
+    for_each(release.spark, statements, release.spark.sql)
+
+
 def _view_query(table: Table, contents: Contents) -> str:
     kept = f"{table.day_column} NOT IN ({day_list(contents.days)})" if contents.days else "true"
     conditions = dict.fromkeys(contents.folders, kept)
-    days_in = defaultdict(list)
-    for day, folder in contents.days.items():
-        if folder:
-            days_in[folder].append(day)
-    for folder, days in days_in.items():
+    for folder, days in contents.days_by_folder(contents.days).items():
         conditions[folder] = f"{table.day_column} IN ({day_list(days)})"
     declared = ", ".join(f"CAST(NULL AS {f.data_type}) AS {f.name}" for f in table.fields)
     scans = (

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.dates import on_or_after
 from tillstar.schema import Table
 from tillstar.sources.files import Files
 from tillstar.sources.scratch import scratch_folder
@@ -20,8 +22,12 @@ class Export:
     def path_of(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path_of(table))
+    def has(self, table: Table) -> bool:
+        return Files(self.spark, self.folder).exists(self.path_of(table))
+
+    def read(self, table: Table, *, since: date | None = None) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).parquet(self.path_of(table))
+        return rows.where(on_or_after(table.day_column, since)) if since else rows
 
     def working_copy(self, *tables: Table, location: str | None = None) -> Warehouse:
         """A new warehouse that starts with these tables, by default in scratch space.

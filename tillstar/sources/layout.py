@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import moment
 from tillstar.schema import Table
 
 MAX_ROWS_PER_FILE = 20_000_000
 
 
+def with_defaults(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+    """Add those of the table's stamped columns that the rows lack."""
+    given = set(rows.columns)
+    omitted = (field for field in table.fields if field.stamped and field.name not in given)
+    stamps = {field.name: moment(run_time).cast(field.data_type) for field in omitted}
+    return rows.withColumns(stamps)
+
+
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns of ``rows``, in order and typed. A forbidden null fails the job."""
     values = []
@@ -38,7 +49,7 @@ def write_clustered(rows: DataFrame, table: Table, folder: str) -> None:
     elif by_day:
         rows = rows.hint("rebalance", *by_day)
     if table.sort_by:
-        rows = rows.sortWithinPartitions(*by_day, *table.sort_by)
+        rows = rows.sortWithinPartitions(*by_day, *table.sort_by, *table.distribute_by)
     rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*by_day).parquet(folder)
 
 

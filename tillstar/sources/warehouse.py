@@ -19,19 +19,20 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from typing import Any, Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.dates import distinct_days, on_days
+from tillstar.functions.dates import distinct_days, on_days, on_or_after, utc_now
 from tillstar.schema import MANAGE_SOURCES, STAR_TABLES, Table
+from tillstar.sources import catalog
 from tillstar.sources.files import Files
-from tillstar.sources.layout import conformed, no_rows, write_clustered
+from tillstar.sources.layout import conformed, no_rows, with_defaults, write_clustered
 
-# A table that is appended to is compacted when it lies in more folders than this.
+# A table or day that is appended to is compacted when it lies in more folders than this.
 MAX_FOLDERS = 24
 
 # These tables refer to each other, so only one job at a time may change any of them.
@@ -43,7 +44,9 @@ class Tables(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table) -> DataFrame: ...
+    def has(self, table: Table) -> bool: ...
+
+    def read(self, table: Table, *, since: date | None = None) -> DataFrame: ...
 
 
 class PublishConflict(RuntimeError):
@@ -52,13 +55,13 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Contents:
-    """The rows of a table: those in ``folders``, except on ``days``, which have their own folder.
+    """The rows of a table: those in ``folders``, except on ``days``, which have their own folders.
 
-    A day whose folder is None has been emptied.
+    A day without any has been emptied.
     """
 
     folders: tuple[str, ...] = ()
-    days: Mapping[date, str | None] = field(default_factory=dict)
+    days: Mapping[date, tuple[str, ...]] = field(default_factory=dict)
 
     def days_changed_since(self, earlier: Contents) -> set[date] | None:
         """The days that lie in other files than before, or None if all of them may."""
@@ -66,13 +69,24 @@ class Contents:
             return None
         return {day for day, _ in self.days.items() ^ earlier.days.items()}
 
+    def days_by_folder(self, days: Iterable[date]) -> dict[str, list[date]]:
+        found = defaultdict(list)
+        for day in days:
+            for folder in self.days.get(day, ()):
+                found[folder].append(day)
+        return found
+
     def to_json(self) -> dict[str, Any]:
-        days = {day.isoformat(): folder for day, folder in self.days.items()}
+        days = {day.isoformat(): folders for day, folders in self.days.items()}
         return {"folders": self.folders, "days": days}
 
     @classmethod
     def from_json(cls, entry: Mapping[str, Any]) -> Contents:
-        days = {date.fromisoformat(day): folder for day, folder in entry["days"].items()}
+        # Version 0.1 saved one folder or null for a day.
+        days = {
+            date.fromisoformat(day): (saved,) if isinstance(saved, str) else tuple(saved or ())
+            for day, saved in entry["days"].items()
+        }
         return cls(tuple(entry["folders"]), days)
 
 
@@ -107,8 +121,9 @@ class Release:
         }
 
     def folders(self) -> set[str]:
-        named = ((*table.folders, *table.days.values()) for table in self.contents.values())
-        return set().union(*named) - {None}
+        tables = self.contents.values()
+        named = ((*table.folders, *table.days_by_folder(table.days)) for table in tables)
+        return set().union(*named)
 
     def has(self, table: Table) -> bool:
         return table.name in self.contents
@@ -116,13 +131,19 @@ class Release:
     def contents_of(self, table: Table) -> Contents:
         return self.contents.get(table.name, Contents())
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, or those on ``days``. A table that was never written is empty."""
+    def read(
+        self, table: Table, days: Collection[date] | None = None, *, since: date | None = None
+    ) -> DataFrame:
+        """The table's rows, or those on ``days`` or ``since`` a day. No other day is even listed.
+
+        A table that was never written is empty.
+        """
         contents = self.contents_of(table)
+        wanted = (day for day in (contents.days if days is None else days) if day >= (since or day))
         day_folders = defaultdict(list)
-        for day in contents.days if days is None else days:
-            if folder := contents.days.get(day):
-                day_folders[folder.rpartition("/")[0]].append(f"{folder}/{table.day_column}={day}")
+        for folder, held in contents.days_by_folder(wanted).items():
+            paths = (f"{folder}/{table.day_column}={day}" for day in held)
+            day_folders[folder.rpartition("/")[0]] += paths
         scans = [self._scan(table, paths, basePath=base) for base, paths in day_folders.items()]
         if contents.folders:
             rows = self._scan(table, contents.folders)
@@ -131,7 +152,8 @@ class Release:
             elif contents.days:
                 rows = rows.where(~on_days(table.day_column, contents.days))
             scans.append(rows)
-        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
+        rows = reduce(DataFrame.union, scans) if scans else no_rows(self.spark, table)
+        return rows.where(on_or_after(table.day_column, since)) if since else rows
 
     def _listings(self) -> tuple[dict, ...]:
         return self.contents, self.marks, self.batches
@@ -164,15 +186,19 @@ class Draft(Release):
         """Take existing Parquet files as the table's rows. They are not copied, and only read."""
         self.contents[table.name] = Contents((path,))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them. In a table stored by day, the days that gain are rewritten.
+    def forget(self, table: Table) -> None:
+        """Leave the table out of the release. Its files stay, for readers of earlier ones."""
+        self.contents.pop(table.name, None)
 
-        From any other table they are returned as stored, so that they need not be computed again.
+    def append(self, table: Table, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+        """Add rows, and return them. Stamped columns that they lack get ``run_time``, or now.
+
+        Unless the table is stored by day they are returned as stored, not to be computed again.
         """
+        rows = with_defaults(rows, table, run_time or utc_now())
         if table.day_column:
-            days, added = distinct_days(rows, table.day_column), conformed(rows, table)
-            self.replace_days(table, self.read(table, days).union(added), days)
-            return added
+            self.replace_days(table, rows, (), extended=distinct_days(rows, table.day_column))
+            return conformed(rows, table)
         folder = self._write(table, rows)
         added = self._scan(table, [folder])
         if added.isEmpty():
@@ -188,20 +214,31 @@ class Draft(Release):
         else:
             self.contents[table.name] = Contents((self._write(table, rows),))
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows`` all there is on ``days``. One that gets no row disappears."""
-        emptied = dict.fromkeys(days)
-        if not emptied:
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Iterable[date], extended: Collection[date] = ()
+    ) -> None:
+        """Make ``rows`` all there is on ``days``, and add them to what the ``extended`` days have.
+
+        A replaced day that gets no row disappears. An extended one is only rewritten if it still
+        lies in adopted files, or in too many folders.
+        """
+        before = self.contents_of(table)
+        apart = before.days.keys() & extended if before.folders else extended
+        own = {day: before.days.get(day, ()) for day in apart}
+        kept = {day: folders for day, folders in own.items() if len(folders) < MAX_FOLDERS}
+        if rewritten := set(extended) - kept.keys():
+            rows = conformed(rows, table).union(self.read(table, rewritten))
+        if not (touched := {*days, *extended}):
             return
         written = self._write_days(table, rows)
-        if strays := written.keys() - emptied.keys():
+        if strays := written.keys() - touched:
             raise ValueError(f"rows of {table.name} lie outside the replaced days: {min(strays)}")
-        before = self.contents_of(table)
-        self.contents[table.name] = Contents(before.folders, {**before.days, **emptied, **written})
+        after = {day: kept.get(day, ()) + written.get(day, ()) for day in touched}
+        self.contents[table.name] = Contents(before.folders, {**before.days, **after})
 
     def publish(self) -> None:
         """Show all changes so far to readers, at once. Without changes, no release is made."""
-        while self.changed_since(self._published):
+        while changed := self.changed_since(self._published):
             # If the outcome of publishing is unknown, the folders may be in use and must stay.
             written, self._written = self._written, []
             try:
@@ -213,6 +250,7 @@ class Draft(Release):
             else:
                 self.number += 1
                 self._published = self.copy()
+                catalog.refresh(self._warehouse, self, changed)
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote and did not publish."""
@@ -250,10 +288,10 @@ class Draft(Release):
         write_clustered(conformed(rows, table), table, folder)
         return folder
 
-    def _write_days(self, table: Table, rows: DataFrame) -> dict[date, str]:
+    def _write_days(self, table: Table, rows: DataFrame) -> dict[date, tuple[str, ...]]:
         folder = self._write(table, rows)
         names = self._warehouse.files.names(folder)
-        return {date.fromisoformat(name.partition("=")[2]): folder for name in names}
+        return {date.fromisoformat(name.partition("=")[2]): (folder,) for name in names}
 
 
 class Warehouse:

@@ -1,10 +1,14 @@
-"""Streams of merchant records: their history, and the payments that wait for a first record."""
+"""Streams of merchant records: their history, and the payments that wait for a first record.
+
+Their tables are only appended to, so a batch writes what it changes and not the whole state.
+``history``, ``waiting`` and ``waits`` read the present state from them.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,10 +23,15 @@ from tillstar.streaming.batches import start_batches
 RECEIVED_RECORDS = Table(
     "received_records", DERIVED, (MERCHANT_ID, Field("from_date", "date"), *MERCHANT_DETAILS)
 )
-MERCHANT_HISTORY = Table("merchant_history", DERIVED, (MERCHANT_ID, *VALIDITY, *MERCHANT_DETAILS))
+# A merchant's versions are those of its highest ``revision``.
+MERCHANT_HISTORY = Table(
+    "merchant_history",
+    DERIVED,
+    (MERCHANT_ID, *VALIDITY, *MERCHANT_DETAILS, Field("revision", "bigint")),
+)
 
 HELD_PAYMENT = (Field("payment_id", "bigint"), MERCHANT_ID, Field("received_on", "date"))
-WAITING_PAYMENTS = Table("waiting_payments", DERIVED, HELD_PAYMENT)
+UNMATCHED_PAYMENTS = Table("waiting_payments", DERIVED, HELD_PAYMENT)
 RELEASED_PAYMENTS = Table("released_payments", DERIVED, HELD_PAYMENT)
 KNOWN_MERCHANTS = Table("known_merchants", DERIVED, (MERCHANT_ID, Field("known_on", "date")))
 
@@ -43,8 +52,14 @@ def update_history(draft: Draft, batch: DataFrame) -> None:
     touched = stage(batch.select("merchant_id").distinct())
     records = draft.read(RECEIVED_RECORDS).join(touched, "merchant_id", "semi")
     rebuilt = build_versions(daily_records(records, MERCHANT, "from_date"), MERCHANT)
-    others = draft.read(MERCHANT_HISTORY).join(touched, "merchant_id", "anti")
-    draft.replace(MERCHANT_HISTORY, others.unionByName(rebuilt))
+    draft.append(MERCHANT_HISTORY, rebuilt.withColumn("revision", F.lit(draft.number)))
+
+
+def history(tables: Tables) -> DataFrame:
+    """The versions of all merchants. Those of one merchant never overlap."""
+    newest_first = Window.partitionBy("merchant_id").orderBy(F.desc("revision"))
+    ranked = tables.read(MERCHANT_HISTORY).withColumn("age", F.dense_rank().over(newest_first))
+    return ranked.where("age = 1").drop("revision", "age")
 
 
 def start_matching(
@@ -60,24 +75,35 @@ def start_matching(
 
 def match_batch(draft: Draft, batch: DataFrame) -> None:
     """A merchant's first date can only move back, so a payment that didn't wait is not kept."""
-    seen = batch.where("is_record").select("merchant_id", "ingestion_date")
-    first_seen = draft.read(KNOWN_MERCHANTS).union(seen).groupBy("merchant_id")
-    draft.replace(KNOWN_MERCHANTS, first_seen.agg(F.min("known_on").alias("known_on")))
-    received = batch.where("NOT is_record").select("payment_id", "merchant_id", "ingestion_date")
-    unsettled = draft.read(WAITING_PAYMENTS).union(received)
-    matched = join_unique(unsettled, draft.read(KNOWN_MERCHANTS), ["merchant_id"])
+    key = ["merchant_id"]
+    seen = batch.groupBy(key).agg(F.expr("min(ingestion_date) FILTER (WHERE is_record) AS seen_on"))
+    stored = _first_known(draft.read(KNOWN_MERCHANTS).join(seen, key, "semi")).toDF(*key, "before")
+    known_on = F.least("seen_on", "before")
+    merchants = stage(seen.join(stored, key, "left").withColumn("known_on", known_on))
+    received = batch.where("NOT is_record").withColumnRenamed("ingestion_date", "received_on")
+    matched = join_unique(received, merchants, key)
     held = stage(matched.where("known_on IS NULL OR known_on > received_on"))
+    arrived = merchants.where("before IS NULL AND known_on IS NOT NULL")
+    woken = join_unique(draft.read(UNMATCHED_PAYMENTS), arrived, key, "inner")
+    released = woken.unionByName(held.select(woken.columns)).where("known_on > received_on")
     run_together(
         draft.spark,
-        partial(draft.replace, WAITING_PAYMENTS, _first_received(held.where("known_on IS NULL"))),
-        partial(draft.append, RELEASED_PAYMENTS, held.where("known_on IS NOT NULL")),
+        partial(draft.append, KNOWN_MERCHANTS, merchants.where("NOT known_on <=> before")),
+        partial(draft.append, UNMATCHED_PAYMENTS, _first_received(held.where("known_on IS NULL"))),
+        partial(draft.append, RELEASED_PAYMENTS, released),
     )
 
 
+def waiting(tables: Tables) -> DataFrame:
+    """The held payments whose merchant has still not arrived."""
+    known = _first_known(tables.read(KNOWN_MERCHANTS))
+    return join_unique(tables.read(UNMATCHED_PAYMENTS), known, ["merchant_id"], "anti")
+
+
 def waits(tables: Tables) -> DataFrame:
     """The payments that came before their merchant: ``released`` after some days or ``waiting``."""
-    held = tables.read(WAITING_PAYMENTS).union(tables.read(RELEASED_PAYMENTS))
-    matched = join_unique(held, tables.read(KNOWN_MERCHANTS), ["merchant_id"])
+    held = tables.read(RELEASED_PAYMENTS).unionByName(waiting(tables))
+    matched = join_unique(held, _first_known(tables.read(KNOWN_MERCHANTS)), ["merchant_id"])
     return _first_received(matched.where("known_on IS NULL OR known_on > received_on")).selectExpr(
         "payment_id",
         "merchant_id",
@@ -88,6 +114,10 @@ def waits(tables: Tables) -> DataFrame:
     )
 
 
+def _first_known(known: DataFrame) -> DataFrame:
+    return known.groupBy("merchant_id").agg(F.min("known_on").alias("known_on"))
+
+
 def _first_received(matched: DataFrame) -> DataFrame:
     payments = matched.groupBy("payment_id", "merchant_id", "known_on")
     return payments.agg(F.min("received_on").alias("received_on"))

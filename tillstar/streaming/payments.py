@@ -7,7 +7,6 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.dates import distinct_days, in_trailing_window, utc_now, utc_today
@@ -70,7 +69,7 @@ def start_fact_upsert(
 
 
 def upsert_batch(draft: Draft, batch: DataFrame, run_time: datetime) -> None:
-    """The ledger knows where a payment was stored, so only the touched dates' facts are read."""
+    """New facts are appended. A date is rewritten only if the ledger has a superseded one on it."""
     _, changes = run_together(
         draft.spark,
         partial(draft.append, incomplete_table(PAYMENTS), incomplete_rows(batch, PAYMENTS)),
@@ -78,15 +77,15 @@ def upsert_batch(draft: Draft, batch: DataFrame, run_time: datetime) -> None:
     )
     payments = changes.drop("previous")
     superseded = changes.select("payment_id", "previous.payment_date").dropna()
-    dates = changes.select(F.explode(F.array("payment_date", "previous.payment_date")).alias("day"))
-    _, touched = run_together(
+    _, losing, gaining = run_together(
         draft.spark,
         partial(extend_lookups, draft, payments, run_time),
-        partial(distinct_days, dates, "day"),
+        partial(distinct_days, superseded, "payment_date"),
+        partial(distinct_days, payments, "payment_date"),
     )
-    keyed = with_merchant_key(payments, draft, days=touched)
+    keyed = with_merchant_key(payments, draft, days=gaining)
     resolved = keyed.withColumn("merchant_fk", key_or_unresolved("merchant_fk"))
-    restate(draft, as_facts(resolved, draft, run_time), superseded, cleared=(), touched=touched)
+    restate(draft, as_facts(resolved, draft, run_time), superseded, (), losing, gaining)
 
 
 def start_live_kpis(
