@@ -63,12 +63,14 @@ class Files:
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Make one new file of files that were made in this run. HDFS copies no bytes for it."""
         system = self._unchecked()
-        # HDFS wants them in one folder.
-        first, *rest = beside = [self._path(f"{target}.{index}") for index in range(len(parts))]
+        # HDFS wants them in the target's folder and takes them away, whereas a local disk doesn't.
+        beside = [self._path(f"{target}.{index}") for index in range(len(parts))]
         for part, place in zip(parts, beside):
             system.rename(self._path(part), place)
-        system.concat(first, self._array(self._path, rest))
-        self.move(first.toString(), target)
+        system.create(self._path(target), False).close()
+        system.concat(self._path(target), self._array(self._path, beside))
+        for place in beside:
+            system.delete(place, False)
 
     def remove(self, path: str) -> None:
         """Remove a file or folder. Callers pass only paths that they made in this run."""
