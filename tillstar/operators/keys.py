@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import OPEN_END, day
 from tillstar.operators.joins import broadcast_if_tiny, join_unique
 from tillstar.operators.ordering import Numbered, number_rows
+from tillstar.operators.sizes import gathered_if_tiny
 from tillstar.operators.validity import join_as_of
 from tillstar.schema import DIM_MERCHANT, FOREIGN_KEYS, LOOKUPS, MERCHANT, Lookup
 from tillstar.sources.warehouse import Tables
@@ -32,15 +33,14 @@ def distinct_names(payments: DataFrame, lookup: Lookup) -> DataFrame:
     return payments.select(F.col(lookup.source).alias(lookup.label)).dropna().distinct()
 
 
-def unseen_names(payments: DataFrame, tables: Tables, lookups: Sequence[Lookup]) -> DataFrame:
-    """Each ``name`` that the payments use and its ``lookup`` lacks. Names compare exactly."""
+def all_names(payments: DataFrame, tables: Tables, lookups: Sequence[Lookup]) -> DataFrame:
+    """Each ``lookup``'s stored and used names, with the ``key`` if any. Names compare exactly."""
     used = payments.unpivot([], [lookup.source for lookup in lookups], "lookup", "name")
-    names = used.dropna().withColumn("stored", F.lit(False))
+    names = used.dropna().withColumn("key", F.lit(None))
     for lookup in lookups:
-        stored = tables.read(lookup.table).select(F.lit(lookup.source), lookup.label, F.lit(True))
+        stored = tables.read(lookup.table).select(F.lit(lookup.source), lookup.label, lookup.key)
         names = names.union(stored)
-    merged = names.groupBy("lookup", "name").agg(F.bool_or("stored").alias("stored"))
-    return merged.where("NOT stored").drop("stored")
+    return names.groupBy("lookup", "name").agg(F.max("key").alias("key"))
 
 
 def with_lookup_keys(payments: DataFrame, tables: Tables) -> DataFrame:
@@ -50,7 +50,7 @@ def with_lookup_keys(payments: DataFrame, tables: Tables) -> DataFrame:
     """
     for lookup in LOOKUPS:
         keys = (
-            tables.read(lookup.table)
+            gathered_if_tiny(tables.read(lookup.table))
             .groupBy(F.col(lookup.label).alias(lookup.source))
             .agg(F.min(lookup.key).alias(lookup.foreign_key))
         )

@@ -31,18 +31,21 @@ class Numbered(NamedTuple):
     numbers: range
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> Numbered:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, count: int | None = None
+) -> Numbered:
     """Number all rows in ``order`` from ``after`` + 1, without gaps, in the new column ``name``.
 
     No two rows may tie. The numbers then depend neither on how the input is partitioned nor on the
-    size of the cluster.
+    size of the cluster. Rows that are staged and counted already come with their ``count``.
     """
-    staged = stage(rows)
+    staged = stage(rows) if count is None else rows
     position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
     if is_tiny(staged):
         one_slice = staged.coalesce(1)
         numbered = one_slice.sortWithinPartitions(*order).withColumn(name, position + after + 1)
-        return Numbered(numbered, range(after + 1, after + 1 + one_slice.count()))
+        count = one_slice.count() if count is None else count
+        return Numbered(numbered, range(after + 1, after + 1 + count))
     sliced = stage(
         staged.repartitionByRange(*order)
         .sortWithinPartitions(*order)

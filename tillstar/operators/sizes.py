@@ -20,3 +20,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the rows are so few that spreading them over tasks costs more than it saves."""
     return estimated_bytes(rows) <= int(rows.sparkSession.conf.get(TINY_SETTING, str(TINY_BYTES)))
+
+
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """Tiny rows in one task, to be grouped without a shuffle, and others as they are."""
+    return rows.coalesce(1) if is_tiny(rows) else rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import moment
 from tillstar.operators.history import daily_records, expire_versions, new_versions
-from tillstar.operators.keys import issue_keys, unseen_names
-from tillstar.operators.ordering import Numbered
+from tillstar.operators.keys import all_names, issue_keys
+from tillstar.operators.ordering import Numbered, number_rows
+from tillstar.operators.sizes import gathered_if_tiny
 from tillstar.operators.validity import placeholders_for
 from tillstar.plans.watermark import new_payments
 from tillstar.schema import DIM_MERCHANT, LOOKUPS, MERCHANT, MERCHANTS, Lookup
-from tillstar.session import run_together
+from tillstar.session import for_each, run_together
 from tillstar.sources.layout import with_defaults
 from tillstar.sources.scratch import stage
 from tillstar.sources.warehouse import Draft
@@ -35,29 +37,32 @@ class DimensionLoad(NamedTuple):
     versions_added: int = 0
 
 
-def extend_lookup(draft: Draft, lookup: Lookup, payments: DataFrame, run_time: datetime) -> int:
-    """Append the names that the lookup lacks, and return their number."""
-    return _add_names(draft, lookup, unseen_names(payments, draft, [lookup]), run_time)
+def add_names(
+    draft: Draft, lookups: Sequence[Lookup], payments: DataFrame, run_time: datetime
+) -> list[int]:
+    """Append the names that each lookup lacks, and return their numbers.
 
+    The payments are read once for all lookups, and nothing more is done when no name is new.
+    """
+    names = stage(all_names(payments, draft, lookups))
+    state = F.array(F.count_if(F.isnull("key")), F.zeroifnull(F.max("key")))
+    states = dict(gathered_if_tiny(names).groupBy("lookup").agg(state).collect())
 
-def _add_names(draft: Draft, lookup: Lookup, unseen: DataFrame, run_time: datetime) -> int:
-    own = unseen.where(F.col("lookup") == lookup.source).select(F.col("name").alias(lookup.label))
-    added = issue_keys(own, draft.read(lookup.table), lookup.key, [lookup.label])
-    if added.numbers:
-        draft.append(lookup.table, added.rows, run_time)
-    return len(added.numbers)
+    def extend(lookup: Lookup) -> int:
+        count, highest = states.get(lookup.source, (0, 0))
+        if count:
+            unseen = names.where(F.isnull("key") & (F.col("lookup") == lookup.source))
+            labels = unseen.select(F.col("name").alias(lookup.label))
+            added = number_rows(labels, [lookup.label], lookup.key, highest, count)
+            draft.append(lookup.table, added.rows, run_time)
+        return count
 
+    return for_each(draft.spark, lookups, extend)
 
-def extend_lookups(draft: Draft, payments: DataFrame, run_time: datetime) -> NamesAdded:
-    """Give every method and status of the payments a key. Stored rows never change.
 
-    The payments are read once for both, and nothing more is done when no name is new.
-    """
-    unseen = stage(unseen_names(payments, draft, LOOKUPS))
-    if unseen.isEmpty():
-        return NamesAdded()
-    steps = (partial(_add_names, draft, lookup, unseen, run_time) for lookup in LOOKUPS)
-    return NamesAdded(*run_together(draft.spark, *steps))
+def extend_lookups(draft: Draft, payments: DataFrame, run_time: datetime) -> NamesAdded:
+    """Give every method and status of the payments a key. Stored rows never change."""
+    return NamesAdded(*add_names(draft, LOOKUPS, payments, run_time))
 
 
 def load_lookups(draft: Draft, run_time: datetime) -> NamesAdded:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from tillstar.operators.sizes import gathered_if_tiny
 from tillstar.plans.dimensions import DimensionLoad, load_dimensions
 from tillstar.plans.facts import FactLoad, Intake, changed_intake, load_facts
 from tillstar.plans.guards import DateLoss, date_losses, require_faultless, require_whole_dates
@@ -200,7 +201,7 @@ def _report(
     draft: Draft, watermark: date, intake: Intake, dimensions: DimensionLoad, facts: FactLoad
 ) -> LoadReport:
     return LoadReport(
-        rows_quarantined=draft.read(incomplete_table(PAYMENTS)).count(),
+        rows_quarantined=gathered_if_tiny(draft.read(incomplete_table(PAYMENTS))).count(),
         methods_added=dimensions.names.methods + facts.names.methods,
         statuses_added=dimensions.names.statuses + facts.names.statuses,
         versions_added=dimensions.versions_added,

@@ -10,7 +10,7 @@ from tillstar.functions.records import fingerprint
 from tillstar.operators.history import daily_records, expire_versions, in_date_order, new_versions
 from tillstar.operators.keys import distinct_names, with_merchant_key
 from tillstar.operators.validity import placeholders_for
-from tillstar.plans.dimensions import add_placeholders, extend_lookup, key_versions, merge_merchants
+from tillstar.plans.dimensions import add_names, add_placeholders, key_versions, merge_merchants
 from tillstar.plans.watermark import new_payments
 from tillstar.queries.periods import EXTRACT_RUN
 from tillstar.reports.history import ranked_records, shown_versions
@@ -41,7 +41,7 @@ def _opened(export: Export) -> DataFrame:
 def _extended(export: Export, lookup: Lookup) -> DataFrame:
     warehouse = export.working_copy(*CORE_TABLES)
     with warehouse.transaction() as draft:
-        extend_lookup(draft, lookup, new_payments(draft), EXTRACT_RUN)
+        add_names(draft, [lookup], new_payments(draft), EXTRACT_RUN)
     return warehouse.release().read(lookup.table)
 
 

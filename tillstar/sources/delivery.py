@@ -76,9 +76,10 @@ def judge_scanned(lines: DataFrame, table: Table) -> DataFrame:
     """
     judged = judge_lines(lines.withColumn("position", F.monotonically_increasing_id()), table)
     headers = judged.where("in_first_split").groupBy("file_path").agg(F.min("position"))
-    positions = stage(headers.drop("file_path").toDF("position"))
+    # One number per file, which is less than the list of files that Spark holds for the scan.
+    positions = ", ".join(f"{position}L" for (position,) in headers.drop("file_path").collect())
     return (
-        judged.join(positions, "position", "anti")
+        judged.where(f"position NOT IN ({positions or -1})")
         .withColumn("file_name", delivered_name(F.col("file_path")))
         .drop("position", "file_path", "in_first_split")
     )
