@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import queries
 from tillstar.llm.jaccard import drop_near_duplicates
 from tillstar.llm.mixing import mixed_documents, plan_mix
+from tillstar.llm.packing import pack
 from tillstar.llm.pseudonyms import pseudonymise
 from tillstar.llm.quality import select_by_grade
 from tillstar.llm.workspace import workspace
@@ -40,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every drawn document in a sequence of 1,024 tokens."""
-    return queries.packing_plan(docs)
+    """Place every piece of every drawn document, with its token ids, in a sequence of 1,024."""
+    return pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -11,10 +11,10 @@ import math
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +24,35 @@ from tillstar.sources.scratch import stage
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFrame:
     """Give each of the ``token_pieces`` a ``sequence_id`` and its ``offset`` in that sequence.
 
-    Pieces are dealt into shards by hash, whatever their source or document. Each shard is a fair
-    sample of the lengths and is packed alone. Equal lengths go in order of ``doc_id`` and
-    ``piece``, so reruns agree. Repeated pieces are each packed, and no pieces give no rows.
-    Other columns are carried along, except that those with the two new names are replaced.
+    A full piece is a sequence by itself and is not shuffled. The others are dealt into shards by
+    hash, whatever their source or document, so each shard is a fair sample and is packed alone from
+    nothing but its lengths. Equal lengths go in order of ``doc_id`` and ``piece``, so reruns join
+    the same pieces. Repeated pieces are each packed, and no pieces give no rows. Other columns are
+    carried along, except that those with the two new names are replaced.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    first_id = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)), 32)
-    dealt = pieces.withColumns({"sequence_id": first_id, "offset": F.lit(0).cast("long")})
+    row, ticket = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("ticket")
+    staged = stage(pieces.drop("sequence_id", "offset").select(row, ticket))
+    full, short = (staged.where(f"row.length {sign} {capacity}") for sign in ("=", "!="))
+    shards = max(1, math.ceil(short.count() / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        order = pc.sort_indices(shard, [("doc_id", "descending"), ("piece", "descending")])
-        rows, lengths = order.to_pylist(), shard["length"].take(order).to_pylist()
-        ids, offsets = shard["sequence_id"].to_numpy().copy(), np.zeros(len(shard), np.int64)
-        for number, members in enumerate(best_two_fit(lengths, capacity)):
-            filled = 0
-            for member in members:
-                ids[rows[member]] += number
-                offsets[rows[member]] = filled
-                filled += lengths[member]
-        carried = shard.drop_columns(["sequence_id", "offset"])
-        return carried.append_column("sequence_id", [ids]).append_column("offset", [offsets])
-
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, dealt.schema)
+        shard = shard.sort_by([("doc_id", "descending"), ("piece", "descending")])
+        tickets, lengths = shard["ticket"].to_numpy(), shard["length"].to_pylist()
+        ids, offsets = np.zeros((2, len(shard)), np.int64)
+        for members in best_two_fit(lengths, capacity):
+            ids[members] = tickets[members[0]]
+            offsets[members[1:]] = [*accumulate(lengths[member] for member in members[:-1])]
+        return pa.table({"ticket": tickets, "sequence_id": ids, "offset": offsets})
+
+    places = (
+        short.select("ticket", "row.doc_id", "row.piece", "row.length")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+        .groupBy("shard")
+        .applyInArrow(pack_shard, "ticket long, sequence_id long, offset long")
+    )
+    alone = full.selectExpr("row.*", "ticket AS sequence_id", "0L AS offset")
+    shared = short.join(places.hint("shuffle_hash"), "ticket")
+    return alone.union(shared.select("row.*", "sequence_id", "offset"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

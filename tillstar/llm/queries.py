@@ -51,11 +51,11 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> OrdinalModel:
     return fit_grades(documents, labels.select("doc_id", grade.alias("grade")))
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces for sequences of 1,024 tokens, each with a checksum of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +71,9 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes, with its checksum in place of its ids."""
+    pieces = checksummed_pieces(read_table(spark, folder, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
