@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return rows with the columns of ``documents``.
+tables. All but the last return rows with the columns of ``documents``, and carry any
+others along whatever their names. Texts are taken whole, a null outside ``text`` is a value like
+any other, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,29 +21,46 @@ from tillstar.llm.workspace import workspace
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the ordinal model finds more likely sound than junk."""
+    """Keep the documents that the ordinal model finds more likely sound than junk.
+
+    A null text is graded as an empty one. Repeated rows fare alike, and without labels all stay.
+    """
     model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return select_by_grade(docs, model, queries.SOUND)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the least id.
+
+    A text without words is like no other and stays. A repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and keep ``n_chars`` true."""
-    replaced = pseudonymise(docs, queries.pseudonym_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Put pseudonyms in place of personal data, and keep ``n_chars`` true.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
+    rows = docs.select("text", F.struct("*").alias("row"))
+    text = F.col("text")
+    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return pseudonymise(rows, queries.pseudonym_key(spark)).select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is drawn twice stands twice."""
+    """Bring the sources to their weights. A document that is drawn twice stands twice.
+
+    A text without words is never drawn, and repeated rows are drawn together.
+    """
     return mixed_documents(docs, plan_mix(docs, queries.rotating_weights))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every drawn document, with its token ids, in a sequence of 1,024."""
+    """Place every piece of every drawn document, with its token ids, in a sequence of 1,024.
+
+    A null or empty text is the end token alone, and repeated rows are each packed.
+    """
     return pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

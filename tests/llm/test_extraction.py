@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import with_clashes
 from tests.rows import listed
 from tillstar.llm.extraction import extract_main_text, winning_paths
-from tillstar.llm.markup import text_blocks
+from tillstar.llm.markup import read_page
 
 
 def pages_of(spark, rows):
@@ -27,7 +27,7 @@ def pages_of(spark, rows):
     ids=["blanks", "references", "code", "tags", "classes", "layout", "menus", "broken"],
 )
 def test_blocks(html, blocks):
-    assert [block.text for block in text_blocks(html)] == blocks
+    assert [block.text for block in read_page(html).blocks] == blocks
 
 
 def test_the_host_overrules_a_page_whose_chatter_is_longer(spark):
@@ -38,11 +38,15 @@ def test_the_host_overrules_a_page_whose_chatter_is_longer(spark):
     rows = [(at, f"https://www.News.example/{at}", page(at, "word " * 200)) for at in range(6)]
     rows.append((6, "http://news.example:80/6", page(6, "Brief.")))
     rows.append((7, "//lone.example", page(7, "Hi")))
+    rows.append((8, "//news.example", '<div class="story"></div><div class="talk">chat</div>'))
+    rows.append((9, None, f"<div><div>Home</div><div>{'story ' * 9}</div><div>Legal</div></div>"))
     pages = pages_of(spark, rows)
     assert listed(winning_paths(pages), "host", "paths") == [("news.example", ["div.story"])]
     assert listed(extract_main_text(pages), "page_id", "text")[6:] == [
         (6, "Title\nBrief."),
         (7, " ".join(["chat"] * 20)),
+        (8, ""),
+        (9, " ".join(["story"] * 9)),
     ]
 
 

@@ -5,9 +5,11 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents_of, prose
+from tests.rows import counted
 
 CARD = "4111111111111111"
 
@@ -45,3 +47,15 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert card != CARD and len(private) == 60
     assert Counter(row.source for row in mixed) == {"a": 20, "b": 40}
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
+
+
+@pytest.mark.parametrize("odd", [True, False], ids=["odd rows", "no rows"])
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path, odd):
+    long = " a" * 299_999
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "same"), (3, "same"), (4, "SAME"), (5, long)]
+    documents = documents_of(spark, rows * odd).selectExpr("*", "string(NULL) AS lang")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(3, None, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    packed = counted(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length"))
+    assert set(packed) == ({(None, 3), (3, 2), (5, 300_000)} if odd else set())

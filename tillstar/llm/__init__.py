@@ -2,6 +2,9 @@
 
 Nothing else in the library depends on this package. Its Python steps travel with their tasks, so
 executors need its dependencies but not the library itself.
+
+Every operator takes texts whole, however long. A row without an id is handled like any other and
+keeps its null, unless the operator says otherwise.
 """
 
 import sys

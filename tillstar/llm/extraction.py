@@ -7,13 +7,12 @@ pages from few templates, so the path that holds the text on most of them holds
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.markup import Block, text_blocks
+from tillstar.llm.markup import Page, read_page
 from tillstar.llm.texts import Columns, map_texts
 from tillstar.llm.workspace import workspace
 from tillstar.operators.joins import join_unique
@@ -28,10 +27,10 @@ TAG_WEIGHTS = {"article": 3.0, "main": 1.5}
 def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
     """Per page its ``page_id``, ``url``, main ``text`` and the ``path`` that the text came from.
 
-    That is the best-voted of its host's ``winning_paths`` under which the page has text, or failing
-    that its own best. The text's blocks are joined by line breaks. Null or empty ``html`` gives an
-    empty text, and a page without a host decides alone. Repeated rows vote and are returned each
-    time, other columns are ignored, and no pages give no rows.
+    That is the best-voted of its host's ``winning_paths`` that the page has, or failing that its
+    own best. The text's blocks are joined by line breaks. Null or empty ``html`` gives an empty
+    text, and a page without a host decides alone. Repeated rows vote and are returned each time, a
+    null id stays null, other columns are ignored, and no pages give no rows.
     """
     winners = winning_paths(pages, min_share, min_votes)
     html = F.col("html").alias("text")
@@ -67,36 +66,33 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))
 
 
-def _path_scores(blocks: Sequence[Block]) -> Counter[str]:
-    """The paths that hold any text, scored by how much unlinked text they hold how closely."""
+def _best_path(page: Page) -> str | None:
+    """The path that holds the most unlinked text most closely, the first of equals, or None."""
     scores: Counter[str] = Counter()
-    for container in {id(block.container): block.container for block in blocks}.values():
+    for container in {id(block.container): block.container for block in page.blocks}.values():
         credit = container.characters - container.linked_characters
         for depth in range(len(container.path), -1, -1):
             tag = container.path[depth - 1].partition(".")[0] if depth else "body"
             scores[">".join(container.path[:depth])] += credit * TAG_WEIGHTS.get(tag, 1)
             credit *= OUTER_SHARE
-    return scores
+    return max(scores, key=scores.get, default=None)
 
 
-def _best_path(scores: Counter[str]) -> str | None:
-    return max(scores, key=scores.get, default=None)
+def _steps(path: str | None) -> tuple[str, ...]:
+    return tuple(path.split(">")) if path else ()
 
 
 def _vote(pages: pa.RecordBatch) -> Columns:
-    scores = (_path_scores(text_blocks(html)) for html in pages["text"].to_pylist())
-    return {"path": [*map(_best_path, scores)]}
+    return {"path": [_best_path(read_page(html)) for html in pages["text"].to_pylist()]}
 
 
 def _extract(pages: pa.RecordBatch) -> Columns:
     texts, paths = [], []
     for html, winners in zip(pages["text"].to_pylist(), pages["paths"].to_pylist()):
-        blocks = text_blocks(html or "")
-        scores = _path_scores(blocks)
-        # The empty path is the whole body. Every page has one, so it identifies no template.
-        path = next((won for won in winners or () if won and won in scores), _best_path(scores))
-        steps = tuple(path.split(">")) if path else ()
-        inside = (block.text for block in blocks if block.container.path[: len(steps)] == steps)
+        page = read_page(html or "")
+        agreed = next((won for won in winners or () if _steps(won) in page.paths), None)
+        paths.append(agreed or _best_path(page))
+        steps = _steps(paths[-1])
+        inside = (text for container, text in page.blocks if container.path[: len(steps)] == steps)
         texts.append("\n".join(inside))
-        paths.append(path)
     return {"text": texts, "path": paths}

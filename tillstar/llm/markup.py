@@ -9,7 +9,8 @@ from html import unescape
 from typing import NamedTuple
 
 # Elements by their part in a page. Containers can hold an article and make up its path.
-CONTAINERS = {"article", "main", "section", "div", "table", "td", "ul", "ol", "center"}
+LAYOUT_BOXES = {"div", "td"}
+CONTAINERS = LAYOUT_BOXES | {"article", "main", "section", "table", "ul", "ol", "center"}
 FURNITURE = {
     *("nav", "menu", "header", "footer", "aside", "form", "dialog", "button", "select"),
     *("noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video"),
@@ -55,6 +56,14 @@ class Container:
     characters: int = 0
     linked_characters: int = 0
     links: int = 0
+    unnamed_children: int = 0
+
+    def child(self, tag: str, name: str) -> Container:
+        """A container in this one. Layout boxes without a name are told apart by their order."""
+        if not name and tag in LAYOUT_BOXES:
+            self.unnamed_children += 1
+            name = str(self.unnamed_children)
+        return Container((*self.path, f"{tag}.{name}" if name else tag))
 
     @property
     def is_menu(self) -> bool:
@@ -66,6 +75,13 @@ class Block(NamedTuple):
     text: str
 
 
+class Page(NamedTuple):
+    """The ``blocks`` of text in order, and the ``paths`` of all containers, even empty ones."""
+
+    blocks: list[Block]
+    paths: set[tuple[str, ...]]
+
+
 class _Element(NamedTuple):
     tag: str
     block_tag: str
@@ -73,8 +89,8 @@ class _Element(NamedTuple):
     skipped: bool
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, decoded and with single spaces, except for marked furniture."""
+def read_page(html: str) -> Page:
+    """The page without its marked furniture and menus. Text is decoded and has single spaces."""
     reader = _Reader()
     parts = MARKUP.split(OVERLONG_REFERENCE.sub("�", html))
     reader.add_text(parts[0])
@@ -86,12 +102,13 @@ def text_blocks(html: str) -> list[Block]:
         if text:
             reader.add_text(text)
     reader.end_block()
-    return [block for block in reader.blocks if not block.container.is_menu]
+    return Page([block for block in reader.blocks if not block.container.is_menu], reader.paths)
 
 
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        self.paths: set[tuple[str, ...]] = set()
         self._open = [_Element("", "", Container(()), False)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -119,8 +136,9 @@ class _Reader:
         _, block_tag, container, skipped = self._open[-1]
         name, marked = _described(attributes) if attributes and not skipped else ("", False)
         skipped = (skipped and tag != "main") or marked or tag in FURNITURE
-        if tag in CONTAINERS and len(container.path) < MAX_PATH_STEPS:
-            container = Container((*container.path, f"{tag}.{name}" if name else tag))
+        if tag in CONTAINERS and not skipped and len(container.path) < MAX_PATH_STEPS:
+            container = container.child(tag, name)
+            self.paths.add(container.path)
         container.links += tag == "a" and not skipped
         self._open.append(_Element(tag, tag if tag in BLOCKS else block_tag, container, skipped))
         self._open_tags[tag] += 1
