@@ -10,7 +10,7 @@ from tillstar.plans.nightly import load_facts_only
 from tillstar.plans.repair import recluster_facts
 from tillstar.reports.kpis import kpis_of, merchant_kpis
 from tillstar.reports.serving import export_documents, read_documents
-from tillstar.schema import CORE_TABLES, STAR_TABLES
+from tillstar.schema import DIM_MERCHANT, PAYMENTS, STAR_TABLES
 
 
 def test_the_window_has_eight_days_and_no_end(export_of):
@@ -72,7 +72,7 @@ def test_a_year_of_facts_costs_a_lookup_only_its_window_and_keys(export_of):
     warehouse = export_of(
         payments=[payment(day, on=day, sent=day) for day in range(1, 366)],
         dim_merchant=[version(7, "m1", 1)],
-    ).working_copy(*CORE_TABLES)
+    ).working_copy(PAYMENTS, DIM_MERCHANT)
     load_facts_only(warehouse, RUN_TIME)
     figures = kpis_of(warehouse.release(), "m1", jan(365))
     assert len([path for path in figures.inputFiles() if "fact_payments" in path]) == 8

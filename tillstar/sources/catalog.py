@@ -66,7 +66,8 @@ def remembered(release: Release) -> Namespaces | None:
 def refresh(warehouse: Warehouse, release: Release, changed: Collection[str]) -> None:
     """Show the changed tables of a new release, if the catalog shows this warehouse at all."""
     names = remembered(release)
-    if names and all(_is_owned(name, warehouse) for name in names):
+    concerned = any(table.name in changed for table in CORE_TABLES)
+    if names and concerned and all(_is_owned(name, warehouse) for name in names):
         _show(release, names, changed)
 
 

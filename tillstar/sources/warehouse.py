@@ -337,7 +337,8 @@ class Warehouse:
         with self.transaction() as draft:
             if draft.batches != earlier.batches:
                 raise ValueError(f"a streaming job has written since release {number}")
-            draft.contents, draft.marks = earlier.contents, earlier.marks
+            names = {mark: draft.marks[mark] for mark in draft.marks.keys() & {catalog.NAMESPACES}}
+            draft.contents, draft.marks = earlier.contents, earlier.marks | names
 
     def unused_folders(self, keep: int) -> list[str]:
         """The written folders that only releases before the last ``keep`` use.
