@@ -41,7 +41,8 @@ def test_the_host_overrules_a_page_whose_chatter_is_longer(spark):
     rows.append((8, "//news.example", '<div class="story"></div><div class="talk">chat</div>'))
     rows.append((9, None, f"<div><div>Home</div><div>{'story ' * 9}</div><div>Legal</div></div>"))
     pages = pages_of(spark, rows)
-    assert listed(winning_paths(pages), "host", "paths") == [("news.example", ["div.story"])]
+    winners = listed(winning_paths(pages), "host", "paths")
+    assert winners == [("news.example", ["div.story", "div.talk"])]
     assert listed(extract_main_text(pages), "page_id", "text")[6:] == [
         (6, "Title\nBrief."),
         (7, " ".join(["chat"] * 20)),

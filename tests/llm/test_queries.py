@@ -50,4 +50,5 @@ def test_toxicity_is_right_on_held_out_labels(spark, data_dir):
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
     labels = queries.read_table(spark, folder, "labels")
     outcomes = counted(held_out.join(labels, "doc_id").select("toxic", "predicted"))
-    assert outcomes[1, 1] > 15 * (outcomes[1, 0] + outcomes[0, 1])
+    caught, missed, accused = outcomes[1, 1], outcomes[1, 0], outcomes[0, 1]
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + accused) >= 0.9

@@ -30,7 +30,7 @@ def strings_of(spark, random, depth):
     """Strings over two symbols with some positions missing, and the prefix of each suffix."""
     places = [(doc, at) for doc in range(8) for at in range(doc * 13) if random.random() > 0.02]
     symbols = {place: int(random.random() > 0.85) for place in places}
-    ahead = {(doc, at): ((doc, at + step) for step in range(depth)) for doc, at in places}
+    ahead = {(doc, at): [(doc, at + step) for step in range(depth)] for doc, at in places}
     prefixes = {
         place: [*map(symbols.get, takewhile(symbols.__contains__, ahead[place]))]
         for place in places
