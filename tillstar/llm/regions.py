@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_unique
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 
 # A set loads a tile like at least so many shingles, which also bounds the tile's number of pairs.
@@ -160,7 +161,9 @@ def _compared_in_tiles(members: DataFrame, threshold: Fraction, tile_load: int)
         return linked.filter(links > 0)
 
     ddl = "set_id long, connected_to long, links long"
-    return tiled.groupBy("region", "tile").applyInArrow(compare, ddl)
+    # Spark would keep an earlier partitioning by region, with all its tiles in one task.
+    dealt = tiled.repartition(shuffle_partitions(members.sparkSession), "region", "tile")
+    return dealt.groupBy("region", "tile").applyInArrow(compare, ddl)
 
 
 def _overlaps(sets: pa.ChunkedArray, homes: np.ndarray, guests: np.ndarray) -> np.ndarray:
