@@ -8,7 +8,6 @@ import pytest
 from tests.rows import listed, record
 from tillstar.operators.graph import connected_components
 from tillstar.operators.similarity import similar_texts
-from tillstar.operators.sizes import TINY_SETTING
 from tillstar.queries.merchants import merchant_near_duplicates
 from tillstar.sources.scratch import local_rows, stage
 
@@ -35,9 +34,9 @@ def mistyped(random, text, alphabet):
     return text
 
 
-@pytest.mark.parametrize("tiny", [0, 5000, 10**6], ids=["in passes", "both", "in one task"])
-def test_components_of_long_chains_and_stars(spark, as_if_large, configure, tiny):
-    configure(TINY_SETTING, tiny)
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["by shuffles", "by broadcasts"])
+def test_components_of_long_chains_and_stars(spark, as_if_large, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     chain = [(number, number + 1) for number in range(300)]
     star = [(1000, number) for number in range(1001, 1200)]
     edges = local_rows(spark, [*chain, *star, (2000, 2001), (2001, 2000)], "a int, b int")
@@ -48,7 +47,10 @@ def test_components_of_long_chains_and_stars(spark, as_if_large, configure, tiny
 
 
 @pytest.mark.parametrize(("edits", "small_side"), [(2, 1000), (2, 3), (1, 3)])
-def test_similar_texts_misses_no_pair_however_buckets_are_split(spark, edits, small_side):
+def test_similar_texts_misses_no_pair_however_buckets_are_split(
+    spark, monkeypatch, edits, small_side
+):
+    monkeypatch.setattr("tillstar.operators.similarity.PIECE_TEXTS", 8)
     random = Random(edits)
     stems = ["", "ab", "abababab", "aaaaaaaaaaaa", "shop on main"]
     texts = {mistyped(random, stem, "ab\U0001f33f") for stem in stems for _ in range(50)}
