@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -77,10 +78,11 @@ def plan_mix(
     quotas = [math.ceil(targets[source] / block_words) for source in sizes]
     shards = max(1, math.ceil(sum(quotas) / shard_blocks))
 
+    starts = accumulate(sizes.values(), initial=0)
     recipe = local_rows(
         spark,
-        ((source, number, sizes[source], targets[source]) for number, source in enumerate(sizes)),
-        "name string, source_no int, source_size long, target double",
+        zip(sizes, count(), starts, sizes.values(), map(targets.get, sizes)),
+        "name string, source_no int, source_start long, source_size long, target double",
     )
     aimed = sized.join(F.broadcast(recipe), F.expr("source <=> name")).drop("name")
     with workspace(spark) as keep:
@@ -149,12 +151,15 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
 
 
 def _in_blocks(aimed: DataFrame, max_repeats: int, block_words: int, seed: int) -> DataFrame:
-    """Each ``epoch`` of a document that is mostly within the target, and where it starts."""
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    """Each ``epoch`` of a document that is mostly within the target, and where it starts.
+
+    All sources stand in one line that is cut into even slices, so no task gets a whole source.
+    """
+    order = ["source_no", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     return (
-        with_preceding(aimed, ["source_no"], order, before=running_sum(F.col("size")))
+        with_preceding(aimed, [], order, before=running_sum(F.col("size")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-        .withColumn("start", F.expr("epoch * source_size + zeroifnull(before)"))
+        .withColumn("start", F.expr("epoch * source_size + zeroifnull(before) - source_start"))
         .where("start + size / 2 < target")
         .withColumn("block", F.expr(f"start div {block_words}"))
     )
