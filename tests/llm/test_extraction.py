@@ -51,6 +51,20 @@ def test_the_host_overrules_a_page_whose_chatter_is_longer(spark):
     ]
 
 
+def test_a_headline_above_the_text_is_kept_but_not_the_name_of_the_site(spark):
+    story = " ".join(["word"] * 50)
+
+    def page(above, inside=""):
+        title = "<title>Cats &amp;  dogs | Daily</title>"
+        return f'{title}<div class="top"><h1>{above}</h1></div><div class="text">{inside}{story}'
+
+    htmls = page("Cats & <i>dogs</i>"), page("Daily"), page("Cats & dogs", "<h1>Cats & dogs</h1>")
+    pages = pages_of(spark, [(at, "//daily.example", html) for at, html in enumerate(htmls)])
+    headed = f"Cats & dogs\n{story}"
+    texts = listed(extract_main_text(pages), "page_id", "text")
+    assert texts == [(0, headed), (1, story), (2, headed)]
+
+
 def test_odd_pages(spark, as_if_large):
     long = "x" * 3_000_000
     tie = '<div class="one">same</div><div class="two">size</div>'

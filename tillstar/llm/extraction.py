@@ -82,6 +82,19 @@ def _steps(path: str | None) -> tuple[str, ...]:
     return tuple(path.split(">")) if path else ()
 
 
+def _text_on(page: Page, steps: tuple[str, ...]) -> str:
+    """The blocks on a path. Many templates set the headline above it, so that is put first."""
+    above, inside = [], []
+    for block in page.blocks:
+        if block.container.path[: len(steps)] == steps:
+            inside.append(block)
+        elif block.is_headline and not inside:
+            above = [block]
+    if inside and not any(block.is_headline for block in inside):
+        inside = above + inside
+    return "\n".join(block.text for block in inside)
+
+
 def _vote(pages: pa.RecordBatch) -> Columns:
     return {"path": [_best_path(read_page(html)) for html in pages["text"].to_pylist()]}
 
@@ -92,7 +105,5 @@ def _extract(pages: pa.RecordBatch) -> Columns:
         page = read_page(html or "")
         agreed = next((won for won in winners or () if _steps(won) in page.paths), None)
         paths.append(agreed or _best_path(page))
-        steps = _steps(paths[-1])
-        inside = (text for container, text in page.blocks if container.path[: len(steps)] == steps)
-        texts.append("\n".join(inside))
+        texts.append(_text_on(page, _steps(paths[-1])))
     return {"text": texts, "path": paths}

@@ -45,6 +45,7 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -71,8 +72,11 @@ class Container:
 
 
 class Block(NamedTuple):
+    """A run of text. It ``is_headline`` if it is an ``h1`` that the page's title begins with."""
+
     container: Container
     text: str
+    is_headline: bool
 
 
 class Page(NamedTuple):
@@ -91,8 +95,10 @@ class _Element(NamedTuple):
 
 def read_page(html: str) -> Page:
     """The page without its marked furniture and menus. Text is decoded and has single spaces."""
-    reader = _Reader()
-    parts = MARKUP.split(OVERLONG_REFERENCE.sub("�", html))
+    html = OVERLONG_REFERENCE.sub("�", html)
+    title = TITLE.search(html)
+    reader = _Reader(" ".join(unescape(title[1]).split()) if title else "")
+    parts = MARKUP.split(html)
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -106,9 +112,10 @@ def read_page(html: str) -> Page:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, title: str) -> None:
         self.blocks: list[Block] = []
         self.paths: set[tuple[str, ...]] = set()
+        self._title = title
         self._open = [_Element("", "", Container(()), False)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -123,7 +130,9 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._open[-1].container, text))
+            element = self._open[-1]
+            is_headline = element.block_tag == "h1" and self._title.startswith(text)
+            self.blocks.append(Block(element.container, text, is_headline))
         self._texts.clear()
 
     def open(self, tag: str, attributes: str) -> None:
