@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.corpus import with_clashes
 from tests.rows import listed
-from tillstar.llm.kdtree import NOTHING, KdTree
+from tillstar.llm.kdtree import NOTHING, QUERY_BATCH, KdTree
 from tillstar.llm.search import quantised, top_inner_products
 
 
@@ -41,6 +41,14 @@ def test_boxes_and_a_propagated_floor_save_work():
     assert (beyond == NOTHING).all() and tree.points_scored - scored < scored
 
 
+def test_one_tree_answers_several_batches_of_queries():
+    points, queries = np.split(np.random.default_rng(3).integers(-9, 9, (3 * QUERY_BATCH, 4)), [99])
+    tree = KdTree(np.arange(99), points, leaf_size=8)
+    asking, floors = np.full(len(queries), -1), np.full(len(queries), NOTHING)
+    ids, _ = tree.search(asking, queries, floors, k=3)
+    assert (ids == np.argsort(-queries @ points.T, kind="stable")[:, :3]).all()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
     rows = list(enumerate([[1.0, -0.3], [0.6], [], [0.0, 1.0, 9.0], *unusable]))

@@ -6,6 +6,8 @@ import numpy as np
 
 # Below every score: an empty place in a result, or a node that is not waiting to be visited.
 NOTHING = np.iinfo(np.int64).min
+# So many queries walk the tree together, which bounds the memory of a search.
+QUERY_BATCH = 4096
 
 
 class KdTree:
@@ -36,6 +38,14 @@ class KdTree:
         score, and it stops when no box reaches that. Queries step together, so that those at one
         node share a matrix product. Ties go to the smaller id, and a query skips its own id.
         """
+        cuts = range(QUERY_BATCH, len(queries), QUERY_BATCH)
+        batches = zip(*(np.split(values, cuts) for values in (query_ids, queries, floors)))
+        ids, scores = zip(*(self._walk(*batch, k) for batch in batches))
+        return np.vstack(ids), np.vstack(scores)
+
+    def _walk(
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NOTHING)
         floors, active = floors.copy(), np.arange(len(queries))
         waiting = np.full((len(queries), len(self._lows)), NOTHING)

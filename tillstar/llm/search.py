@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with a KD-tree per shard of the vectors.
 
 Each block of queries first searches one shard. The kth score found there goes with the query to
-all other shards, which skip every box below it and return only what reaches it.
+all other shards, which skip every box below it and return only what reaches it. A shard is sent
+and its tree built once per block, so for a task's memory, blocks as large as shards shuffle least.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def top_inner_products(
     queries: DataFrame,
     k: int = 10,
     shard_size: int = 16_384,
-    block_size: int = 4096,
+    block_size: int = 16_384,
     leaf_size: int = 256,
 ) -> DataFrame:
     """Each ``query_id`` with the ``rank`` from 1, ``vec_id`` and ``score`` of its ``k`` best.
