@@ -74,6 +74,26 @@ def test_one_value_has_one_pseudonym_however_it_is_written(replaced):
     assert dotted == date.fromisoformat(replaced["date"])
 
 
+def test_a_value_is_found_whatever_stands_beside_it(spark):
+    cases = [
+        ("{} EUR", "BE68 5390 0754 7034"),
+        ("{} BANK", "ES9121000418450200051332"),
+        ("卡号{}有效", VALID["card"]),
+        ("card_{}_copy", VALID["card"]),
+        ("電話は{}です", VALID["phone"]),
+        ("<{}>", "Иван.δοκιμη@пример.example"),
+    ]
+    texts = [text for around, value in cases for text in (value, around.format(value))]
+    documents = documents_of(spark, enumerate([*texts, f"id{VALID['card']}"]))
+    hidden = pseudonymise(documents, KEY)
+    found = by_id(hidden, "text")
+    for at, (around, value) in enumerate(cases):
+        assert found[2 * at] != value and shape(found[2 * at]) == shape(value)
+        assert found[2 * at + 1] == around.format(found[2 * at])
+    assert found[len(texts)] == f"id{VALID['card']}"
+    assert by_id(pseudonymise(hidden, KEY, undo=True), "text") == by_id(documents, "text")
+
+
 def test_only_the_key_undoes_it_and_odd_rows_stay(spark):
     text = "é " * 1_000_000 + " and ".join(VALID.values())
     documents = documents_of(spark, [(1, text), (1, text), (2, None), (3, ""), (4, INVALID)])

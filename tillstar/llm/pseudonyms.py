@@ -21,12 +21,31 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.feistel import Permutation
 
-ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+# A character is swapped for one of its own alphabet.
+ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 HEX = "0123456789abcdef"
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serial numbers that US social security numbers are issued with.
 SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+# The countries whose IBAN ends on a full group of four, by the groups in its account. Without
+# these, a word in capitals after the IBAN would pass for one more group.
+IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    7: "LC",
+}
+# A letter or digit that makes what it touches part of a longer word. Thai, Japanese, Chinese and
+# Korean letters don't, as those scripts set no space around a number.
+JOINING = r"[^\W_\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]"
 
 # Takes a tweak, some values and the choices for each. Raises ValueError if a value is no choice.
 Swap = Callable[[str, Sequence, Sequence[Sequence]], list]
@@ -89,10 +108,9 @@ def _swap(
 
 
 def _like_for_like(text: str, tweak: str, swap: Swap) -> str:
-    """Digits for digits and Latin letters for letters, in the same case. The rest stays."""
+    """Digits for digits and letters for letters, in the same alphabet and case. The rest stays."""
     lowered = [character.lower() for character in text]
-    alphabets = string.digits, string.ascii_lowercase, ACCENTED
-    choices = [next((among for among in alphabets if one in among), [one]) for one in lowered]
+    choices = [next((among for among in ALPHABETS if one in among), [one]) for one in lowered]
     return "".join(
         old if new == old.lower() else new.upper() if old.isupper() else new
         for old, new in zip(text, swap(tweak, lowered, choices))
@@ -134,6 +152,13 @@ def _iban(value: str, swap: Swap) -> str:
     return _punctuated_like(value, _iban_of(country, account))
 
 
+def _iban_pattern() -> str:
+    group = "(?: ?[A-Z0-9]{4})"
+    exact = (rf"(?:{countries})\d\d{group}{{{count}}}" for count, countries in IBAN_GROUPS.items())
+    other = rf".{{4}}{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(exact)}|{other})"
+
+
 def _ssn(value: str, swap: Swap) -> str:
     return "{:03}-{:02}-{:04}".format(*swap("ssn", [*map(int, value.split("-"))], SSN_PARTS))
 
@@ -178,7 +203,7 @@ def _secret(value: str, swap: Swap) -> str:
 # What a value of each kind looks like, and the function that validates and replaces it.
 FORMATS = {
     "email": (r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    "iban": (_iban_pattern(), _iban),
     "secret": (r"(?=[a-fA-F]*+\d)(?=\d*+[a-fA-F])[0-9a-fA-F]{32,128}", _secret),
     "ipv4": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     "date": (r"\d{4}[-/]\d\d?[-/]\d\d?|\d\d?[-./]\d\d?[-./]\d{4}", _date),
@@ -189,8 +214,5 @@ FORMATS = {
     ),
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
 }
-CANDIDATES = re.compile(
-    r"(?<!\w)(?:{})(?:(?!\w)|(?=T\d\d:))".format(
-        "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
-    )
-)
+ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
+CANDIDATES = re.compile(rf"(?<!{JOINING})(?:{ANY_FORMAT})(?:(?!{JOINING})|(?=T\d\d:))")
