@@ -49,6 +49,37 @@ def test_document_labels_teach_spans_and_unseen_forms(spark):
     assert tagged.count() == 6
 
 
+def test_neither_a_shared_beginning_nor_a_wrong_label_accuses_a_clean_word(spark):
+    random = Random(3)
+    endings = ["zorgon"] * 60 + ["quill"] * 2 + [""] * 400
+    texts = [f"{prose(random, 80)} {ending}" for ending in endings]
+    labels = labels_of(spark, enumerate(int(bool(ending)) for ending in endings))
+    tagger = fit_from_documents(documents_of(spark, enumerate(texts)), labels)
+    unseen = documents_of(spark, enumerate(["zorgons", "zorba", "quill"]))
+    scores = by_id(tag_toxicity(unseen, tagger), "score")
+    assert {at: round(score) for at, score in scores.items()} == {0: 1, 1: 0, 2: 0}
+
+
+def test_words_that_clean_texts_also_use_tell_only_together(spark):
+    random = Random(4)
+
+    def text(doubtful):
+        return " zorg".join(prose(random, 20) for _ in range(doubtful + 1))
+
+    counts = [4] * 60 + [1] * 40 + [0] * 400
+    labels = labels_of(spark, enumerate(int(count > 1) for count in counts))
+    tagger = fit_from_documents(documents_of(spark, enumerate(map(text, counts))), labels)
+    unseen = documents_of(spark, [(count, text(count)) for count in (0, 1, 5)])
+    scores = by_id(tag_toxicity(unseen, tagger), "score")
+    assert scores[0] < scores[1] < 0.5 < scores[5]
+
+
+def test_labelled_texts_without_words_teach_nothing(spark):
+    documents = documents_of(spark, [(1, None), (2, ""), (3, "?!")])
+    tagger = fit_from_documents(documents, labels_of(spark, [(1, 1), (2, 1), (3, 0)]))
+    assert by_id(tag_toxicity(documents, tagger), "score") == {1: 0, 2: 0, 3: 0}
+
+
 def test_a_doubtful_word_is_tagged_only_next_to_a_span(spark):
     rows = [("ba de zorg face fi", [(6, 15)])] * 30 + [("ba face de go fi", [])] * 25
     tagger = fit_tagger(spark.createDataFrame([*rows, (None, None)], f"text string, {SPANS}"))

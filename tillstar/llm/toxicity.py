@@ -35,23 +35,35 @@ CUE_ERROR_RATE = 0.02
 CERTAIN_EVIDENCE = 16.0
 # Training texts are cut into chains of so many tokens. Most are then alike, and are counted.
 CHAIN_TOKENS = 16
+# A stem may tell by being in a document at all, or only by being there in two different words.
+LEAST_FORMS = (1, 2)
+# The curves from a document's evidence to its score that are tried. The first is a plain noisy-or.
+SCALES, SHAPES = np.geomspace(1, 12, 30).tolist(), (1.0, 1.5, 2.0, 3.0, 4.0)
 
 
 class Tagger(NamedTuple):
-    """A token's emission is the ``bias`` plus the ``weights`` of those ``stems`` that it has."""
+    """A token's emission is the ``bias`` plus the ``weights`` of those ``stems`` that it has.
+
+    A document scores 1 - exp(-(evidence / ``scale``) ^ ``shape``).
+    """
 
     stems: list[str]
     weights: np.ndarray
     bias: float
     coupling: float
+    scale: float = 1.0
+    shape: float = 1.0
+
+    def score(self, evidence: np.ndarray) -> np.ndarray:
+        return -np.expm1(-((evidence / self.scale) ** self.shape))
 
 
 def tag_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
-    """Per ``doc_id`` the ``score`` that a toxic span starts anywhere, and the likely ``spans``.
+    """Per ``doc_id`` its ``score`` from 0 to 1, the ``evidence`` for it, and the likely ``spans``.
 
-    The score is a noisy-or of each token's marginal of starting a span. Spans are runs of tokens
-    that are more likely toxic than not, as code point offsets with the end excluded. A null or
-    empty text scores 0. Repeated rows are returned each time, other columns are ignored, and no
+    The evidence sums -log(1 - p) over each token's marginal p of starting a span. Spans are runs of
+    tokens that are more likely toxic than not, as code point offsets with the end excluded. A null
+    or empty text scores 0. Repeated rows are returned each time, other columns are ignored, and no
     documents give no rows.
     """
 
@@ -61,10 +73,12 @@ def tag_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
         by_word = np.append(tagger.weights, 0)[_stem_places(tokens.forms, tagger.stems)].sum(axis=0)
         found = forward_backward(by_word[words.ids] + tagger.bias, words.owners, tagger.coupling)
         starts = np.clip(found.inside - found.continues, 0, 1 - 1e-12)
-        scores = 1 - np.exp(words.total(np.log1p(-starts)))
-        return {"score": scores, "spans": tokens.spans_of(found.inside >= 0.5)}
+        evidence = words.total(-np.log1p(-starts)).astype(float)
+        spans = tokens.spans_of(found.inside >= 0.5)
+        return {"score": tagger.score(evidence), "evidence": evidence, "spans": spans}
 
-    return map_texts(documents.select("doc_id", "text"), tag, f"doc_id long, score double, {SPANS}")
+    ddl = f"doc_id long, score double, evidence double, {SPANS}"
+    return map_texts(documents.select("doc_id", "text"), tag, ddl)
 
 
 def fit_from_documents(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Tagger:
@@ -72,7 +86,20 @@ def fit_from_documents(documents: DataFrame, labels: DataFrame, max_rows: int =
     with workspace(documents.sparkSession):
         sample = labelled_sample(documents, labels, "toxic", max_rows)
         distinct = stage(sample.select("text", (F.col("label") == 1).alias("toxic")).distinct())
-        return fit_tagger(stage(marked_by_cues(distinct)))
+        return calibrated(fit_tagger(stage(marked_by_cues(distinct))), distinct)
+
+
+def calibrated(tagger: Tagger, labelled: DataFrame) -> Tagger:
+    """The tagger with the curve whose scores lie nearest to whether each ``text`` is ``toxic``.
+
+    So where clean documents also have a doubtful word now and then, it takes more than one.
+    """
+    labels_as_ids = labelled.selectExpr("bigint(toxic) AS doc_id", "text")
+    rounded = F.round(F.least("evidence", F.lit(4 * SCALES[-1])), 1)
+    tallies = tag_toxicity(labels_as_ids, tagger).groupBy(rounded, "doc_id").count().collect()
+    evidence, toxic, counts = np.array(tallies, float).reshape(-1, 3).T
+    curves = (tagger._replace(scale=scale, shape=shape) for scale in SCALES for shape in SHAPES)
+    return min(curves, key=lambda curve: round(counts @ (curve.score(evidence) - toxic) ** 2, 1))
 
 
 def fit_tagger(
@@ -108,30 +135,31 @@ def fit_tagger(
 def marked_by_cues(labelled: DataFrame, max_candidates: int = 20_000) -> DataFrame:
     """Token labels from document labels: each staged ``text``, with ``spans`` if it is ``toxic``.
 
-    The spans are its tokens that have a cue, a stem that hardly occurs but in toxic documents. A
-    rare stem can do so by chance. So the candidates are taken by weight of evidence, and one is
-    passed over if better ones have already explained its documents.
+    The spans are its tokens that have a cue, a stem that hardly any but toxic documents have, or
+    have in several forms. A rare stem can do so by chance. So the candidates are taken by weight of
+    evidence, and what one explains beyond the better ones must outweigh its being one of so many.
     """
     toxic, total = labelled.agg(F.count_if("toxic"), F.count("*")).first()
     base_rate = (toxic + 1) / (total + 2)
     gain = math.log(1 / base_rate)
     loss = math.log(1 / CUE_ERROR_RATE)
     candidates = (
-        map_texts(labelled, _documents_by_stem, "stem string, toxic long, clean long")
-        .groupBy("stem")
+        map_texts(labelled, _documents_by_stem, "stem string, forms long, toxic long, clean long")
+        .groupBy("stem", "forms")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("evidence", gain * F.col("toxic") - loss * F.col("clean"))
         .where("toxic > 1 AND evidence > 0")
-        .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem")
+        .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem", "forms")
         .take(max_candidates)
     )
-    holders = _holders(labelled.where("toxic"), [row.stem for row in candidates])
+    holders = _holders(labelled.where("toxic"), sorted({row.stem for row in candidates}))
     cues, explained = [], set()
     for row in candidates:
-        explains = gain * len(holders[row.stem] - explained) > loss * row.clean
-        if explains or (not row.clean and row.evidence >= CERTAIN_EVIDENCE):
+        held = holders[row.stem, row.forms]
+        added = gain * len(held - explained) - loss * row.clean
+        if added > math.log(len(candidates)) or (not row.clean and row.evidence >= CERTAIN_EVIDENCE):
             cues.append(row.stem)
-            explained |= holders[row.stem]
+            explained |= held
 
     def mark(rows: pa.RecordBatch) -> Columns:
         tokens = _Tokens(rows["text"])
@@ -196,37 +224,44 @@ def _has_any(forms: pa.Array, stems: Sequence[str]) -> np.ndarray:
     return (_stem_places(forms, stems) >= 0).any(axis=0)
 
 
-def _occurrences(tokens: _Tokens, stems: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a stem and a text that has it, as two arrays of indexes."""
+def _occurrences(tokens: _Tokens, stems: Sequence[str] | pa.Array) -> np.ndarray:
+    """As three arrays: a stem's index, a text's, and each of ``LEAST_FORMS`` that it has of it."""
     words, texts = tokens.words, len(tokens.words.counts)
-    forms, owners = np.divmod(pd.unique(words.ids * np.int64(texts) + words.owners), texts)
-    places = _stem_places(tokens.forms, stems)[:, forms]
-    return np.divmod(pd.unique((places * np.int64(texts) + owners)[places >= 0]), texts)
+    spellings = tokens.forms.dictionary_encode()
+    ids = spellings.indices.to_numpy()[words.ids]
+    forms, owners = np.divmod(pd.unique(ids * np.int64(texts) + words.owners), texts)
+    places = _stem_places(spellings.dictionary, stems)[:, forms]
+    pairs, held = np.unique((places * np.int64(texts) + owners)[places >= 0], return_counts=True)
+    reached, levels = np.nonzero(held[:, None] >= LEAST_FORMS)
+    return np.array([*np.divmod(pairs[reached], texts), np.take(LEAST_FORMS, levels)])
 
 
 def _documents_by_stem(rows: pa.RecordBatch) -> Columns:
     tokens = _Tokens(rows["text"])
     stems = _stems(tokens.forms).drop_null().unique()
-    found, owners = _occurrences(tokens, stems)
+    found, owners, forms = _occurrences(tokens, stems)
     toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
+    groups, distinct = pd.factorize(forms * len(stems) + found)
+    forms, found = np.divmod(distinct, len(stems))
     return {
-        "stem": stems,
-        "toxic": np.bincount(found[toxic], minlength=len(stems)),
-        "clean": np.bincount(found[~toxic], minlength=len(stems)),
+        "stem": stems.take(found),
+        "forms": forms,
+        "toxic": np.bincount(groups[toxic], minlength=len(distinct)),
+        "clean": np.bincount(groups[~toxic], minlength=len(distinct)),
     }
 
 
-def _holders(texts: DataFrame, stems: list[str]) -> dict[str, set[int]]:
-    """Per stem, the hashes of the texts that have it."""
+def _holders(texts: DataFrame, stems: list[str]) -> dict[tuple[str, int], set[int]]:
+    """Per stem and number of its forms, the hashes of the texts that have at least so many."""
 
     def find(rows: pa.RecordBatch) -> Columns:
-        found, owners = _occurrences(_Tokens(rows["text"]), stems)
-        return {"place": found, "holder": rows["holder"].take(owners)}
+        found, owners, forms = _occurrences(_Tokens(rows["text"]), stems)
+        return {"place": found, "forms": forms, "holder": rows["holder"].take(owners)}
 
     numbered = texts.select("text", F.xxhash64("text").alias("holder"))
-    held = map_texts(numbered, find, "place long, holder long").groupBy("place")
-    listed = held.agg(F.collect_list("holder")).collect()
-    return {stems[place]: set(holders) for place, holders in listed}
+    held = map_texts(numbered, find, "place long, forms long, holder long")
+    listed = held.groupBy("place", "forms").agg(F.collect_list("holder")).collect()
+    return {(stems[place], forms): set(holders) for place, forms, holders in listed}
 
 
 def _tokens_by_stem(rows: pa.RecordBatch) -> Columns:
@@ -244,16 +279,25 @@ def _tokens_by_stem(rows: pa.RecordBatch) -> Columns:
 
 
 def _telling_stems(marked: DataFrame, max_stems: int) -> list[str]:
-    """The stems that are mostly marked, but for those that say no more than their beginning."""
-    shares = dict(
+    """The stems that are mostly marked, but for those that say no more than their beginning.
+
+    A stem is as long as its marked words agree, so that "moron" teaches "morons" but not "more".
+    The share of a rare one is discounted, or the tagger would learn single words by heart.
+    """
+    counted = (
         map_texts(marked, _tokens_by_stem, "stem string, tokens long, marked long")
         .groupBy("stem")
         .agg(F.sum("marked").alias("marked"), F.sum("tokens").alias("tokens"))
         .where("2 * marked >= tokens")
         .orderBy(F.desc("marked"), "stem")
-        .selectExpr("stem", "marked / tokens")
         .take(max_stems)
     )
+    extensible = {(stem[:-1], marks) for stem, marks, _ in counted if not stem.endswith(" ")}
+    shares = {
+        stem: marks / (tokens + 2 * math.sqrt(tokens))
+        for stem, marks, tokens in counted
+        if (stem, marks) not in extensible
+    }
     return [
         stem
         for stem, share in shares.items()
