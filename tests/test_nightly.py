@@ -10,16 +10,21 @@ from tillstar.functions.dates import OPEN_END
 from tillstar.functions.figures import KPI_NAMES
 from tillstar.plans.nightly import run_nightly
 from tillstar.plans.quarantine import incomplete_table, malformed_table
+from tillstar.queries.periods import DELIVERY_RUN
 from tillstar.reports import audits, kpis, serving
 from tillstar.schema import (
     DIM_MERCHANT,
     FACT_PAYMENTS,
     MANAGE_SOURCES,
     MERCHANTS,
+    MERCHANTS_CSV,
     METHOD,
     PAYMENTS,
+    PAYMENTS_CSV,
     STAR_TABLES,
 )
+from tillstar.sources.archive import restore_delivery
+from tillstar.sources.export import Export
 from tillstar.sources.warehouse import Warehouse
 
 # Made-up deliveries. The last lines of the first ones are faulty on purpose.
@@ -170,3 +175,16 @@ def test_one_merchant_is_served_or_not_found(loaded):
         ('{"rejected_payments_count":0}',),
     ]
     assert kpis.kpis_of(loaded, "M2", jan(10)).isEmpty()
+
+
+def test_a_small_delivery_starts_at_most_sixty_jobs(spark, data_dir):
+    export, context = Export(spark, f"{data_dir}/sf0.01"), spark.sparkContext
+    paths = [restore_delivery(export.read(table)) for table in (MERCHANTS_CSV, PAYMENTS_CSV)]
+    location = export.working_copy(*STAR_TABLES, MANAGE_SOURCES).location
+    context.setLocalProperty("spark.jobGroup.id", location)
+    try:
+        report = run_nightly(spark, *paths, location, DELIVERY_RUN, by_name=False)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert report.versions_added and report.placeholder_keys and report.facts_deleted
+    assert 20 < len(context.statusTracker().getJobIdsForGroup(location)) <= 60

@@ -10,7 +10,7 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizes import estimated_bytes, fits_broadcast, is_tiny
+from tillstar.operators.sizes import estimated_bytes, fits_broadcast, gathered_if_tiny, is_tiny
 from tillstar.operators.skew import hot_key_pieces
 from tillstar.sources.scratch import stage
 
@@ -82,7 +82,8 @@ def in_id_ranges(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     The widest gaps between the ids are left out, so a few old ids don't cost all that lies between.
     """
     leading = F.expr(f"length(bin({column}))"), F.expr(f"left(bin({column}), {RANGE_BITS})")
-    clusters = wanted.groupBy(*leading).agg(F.array(F.min(column), F.max(column)).alias("ends"))
+    ids = gathered_if_tiny(wanted.select(column))
+    clusters = ids.groupBy(*leading).agg(F.array(F.min(column), F.max(column)).alias("ends"))
     found = sorted(row.ends for row in clusters.where("ends[0] IS NOT NULL").collect())
     if not found:
         return rows.where("false")

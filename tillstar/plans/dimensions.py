@@ -54,7 +54,7 @@ def add_names(
             unseen = names.where(F.isnull("key") & (F.col("lookup") == lookup.source))
             labels = unseen.select(F.col("name").alias(lookup.label))
             added = number_rows(labels, [lookup.label], lookup.key, highest, count)
-            draft.append(lookup.table, added.rows, run_time)
+            draft.append(lookup.table, added.rows, run_time, may_be_empty=False)
         return count
 
     return for_each(draft.spark, lookups, extend)
@@ -102,7 +102,7 @@ def add_placeholders(draft: Draft, payments: DataFrame, run_time: datetime) -> N
     needed = placeholders_for(payments, stored, MERCHANT, "payment_date")
     added = issue_keys(needed, stored, MERCHANT.surrogate, VERSION_ORDER)
     if added.numbers:
-        draft.append(DIM_MERCHANT, added.rows, run_time)
+        draft.append(DIM_MERCHANT, added.rows, run_time, may_be_empty=False)
     return added
 
 

@@ -19,7 +19,7 @@ from tillstar.functions.dates import days_between, on_days
 from tillstar.operators.joins import in_id_blocks, join_unique, rows_with_ids
 from tillstar.operators.keys import with_lookup_keys, with_merchant_key
 from tillstar.operators.latest import latest_payments
-from tillstar.operators.sizes import fits_broadcast
+from tillstar.operators.sizes import fits_broadcast, gathered_if_tiny
 from tillstar.operators.validity import join_periods
 from tillstar.plans.dimensions import NamesAdded, add_placeholders, extend_lookups
 from tillstar.plans.quarantine import quarantine_incomplete
@@ -51,8 +51,9 @@ class Intake:
 
     @classmethod
     def of(cls, payments: DataFrame) -> Intake:
-        dated = payments.where("payment_date IS NOT NULL").groupBy("payment_date")
-        per_day = dated.agg(F.count("*"), F.max("ingestion_date"))
+        dates = payments.select("payment_date", "ingestion_date").where("payment_date IS NOT NULL")
+        by_date = gathered_if_tiny(dates).groupBy("payment_date")
+        per_day = by_date.agg(F.count("*"), F.max("ingestion_date"))
         # The calendar bounds the number of these rows.
         return cls(payments, {row.payment_date: PaymentDay(*row) for row in per_day.collect()})
 

@@ -218,11 +218,15 @@ def _load_dimensions_once(draft: Draft, run_time: datetime) -> DimensionLoad:
     extract = _extract_digest(draft)
     if draft.marks.get(MERGED_EXTRACT) == extract:
         return DimensionLoad()
-    quarantine_incomplete(draft, PAYMENTS, MERCHANTS)
     draft.marks[MERGED_EXTRACT] = extract
     if not draft.contents_of(DIM_MERCHANT).folders:
         draft.marks[FIRST_EXTRACT] = extract
-    return load_dimensions(draft, run_time)
+    _, dimensions = run_together(
+        draft.spark,
+        partial(quarantine_incomplete, draft, PAYMENTS, MERCHANTS),
+        partial(load_dimensions, draft, run_time),
+    )
+    return dimensions
 
 
 def _extract_digest(release: Release) -> str:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day, distinct_days
+from tillstar.operators.sizes import gathered_if_tiny
 from tillstar.schema import MANAGE_SOURCES, PAYMENTS
+from tillstar.sources.layout import conformed, with_defaults
 from tillstar.sources.warehouse import Draft, Tables
 
 # The control row of the payment load, and the watermark of a warehouse that was never loaded.
@@ -25,26 +27,22 @@ def read_watermark(tables: Tables, source: str = PAYMENTS_SOURCE) -> date:
 def seed_watermark(draft: Draft, run_time: datetime, source: str = PAYMENTS_SOURCE) -> None:
     """Add the source's control row, at the first watermark, unless it has one."""
     control = draft.read(MANAGE_SOURCES)
-    if not control.where(F.col("table_name") == source).isEmpty():
-        return
-    start = day(FIRST_WATERMARK)
-    row = control.agg((F.zeroifnull(F.max("table_id")) + 1).alias("table_id")).withColumns(
-        {"table_name": F.lit(source), "from_ts": start, "to_ts": start}
-    )
-    draft.append(MANAGE_SOURCES, row, run_time)
+    if control.where(F.col("table_name") == source).isEmpty():
+        draft.append(MANAGE_SOURCES, _missing_row(control, source, run_time), may_be_empty=False)
 
 
 def advance_watermark(
     draft: Draft, watermark: date, run_time: datetime, source: str = PAYMENTS_SOURCE
 ) -> None:
     """Store the new watermark as ``to_ts``, and keep the previous one as ``from_ts``."""
-    seed_watermark(draft, run_time, source)
+    control = draft.read(MANAGE_SOURCES)
+    seeded = control.unionByName(_missing_row(control, source, run_time))
     is_source = F.col("table_name") == source
     moved = {
         "from_ts": F.when(is_source, F.col("to_ts")).otherwise(F.col("from_ts")),
         "to_ts": F.when(is_source, day(watermark).cast("timestamp_ntz")).otherwise(F.col("to_ts")),
     }
-    draft.replace(MANAGE_SOURCES, draft.read(MANAGE_SOURCES).withColumns(moved))
+    draft.replace(MANAGE_SOURCES, seeded.withColumns(moved))
 
 
 def is_new(watermark: date) -> Column:
@@ -60,3 +58,17 @@ def new_payments(tables: Tables) -> DataFrame:
 def changed_days(payments: DataFrame, watermark: date) -> list[date]:
     """The payment dates that have new rows, for filters that skip the files of all others."""
     return distinct_days(payments.where(is_new(watermark)), "payment_date")
+
+
+def _missing_row(control: DataFrame, source: str, run_time: datetime) -> DataFrame:
+    """The source's first control row, or no row if it has one."""
+    table_id = (F.zeroifnull(F.max("table_id")) + 1).alias("table_id")
+    held = F.count_if(F.col("table_name") == source).alias("held")
+    start = day(FIRST_WATERMARK)
+    row = (
+        gathered_if_tiny(control)
+        .agg(table_id, held)
+        .where("held = 0")
+        .withColumns({"table_name": F.lit(source), "from_ts": start, "to_ts": start})
+    )
+    return conformed(with_defaults(row, MANAGE_SOURCES, run_time), MANAGE_SOURCES)

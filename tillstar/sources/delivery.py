@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.parsing import has_shape, parse_field, without_null_marker
+from tillstar.operators.sizes import gathered_if_tiny
 from tillstar.schema import Table
 from tillstar.sources.archive import delivered_name
 from tillstar.sources.scratch import stage
@@ -75,7 +76,8 @@ def judge_scanned(lines: DataFrame, table: Table) -> DataFrame:
     positions are staged with the lines, so they hold even if a task has to be run again.
     """
     judged = judge_lines(lines.withColumn("position", F.monotonically_increasing_id()), table)
-    headers = judged.where("in_first_split").groupBy("file_path").agg(F.min("position"))
+    tops = judged.where("in_first_split").select("file_path", "position")
+    headers = gathered_if_tiny(tops).groupBy("file_path").agg(F.min("position"))
     # One number per file, which is less than the list of files that Spark holds for the scan.
     positions = ", ".join(f"{position}L" for (position,) in headers.drop("file_path").collect())
     return (

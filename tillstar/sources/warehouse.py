@@ -190,10 +190,18 @@ class Draft(Release):
         """Leave the table out of the release. Its files stay, for readers of earlier ones."""
         self.contents.pop(table.name, None)
 
-    def append(self, table: Table, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        run_time: datetime | None = None,
+        *,
+        may_be_empty: bool = True,
+    ) -> DataFrame:
         """Add rows, and return them. Stamped columns that they lack get ``run_time``, or now.
 
         Unless the table is stored by day they are returned as stored, not to be computed again.
+        Callers who have counted them turn ``may_be_empty`` off, which saves reading them back.
         """
         rows = with_defaults(rows, table, run_time or utc_now())
         if table.day_column:
@@ -201,7 +209,7 @@ class Draft(Release):
             return conformed(rows, table)
         folder = self._write(table, rows)
         added = self._scan(table, [folder])
-        if added.isEmpty():
+        if may_be_empty and added.isEmpty():
             self._warehouse.files.remove(folder)
             return no_rows(self.spark, table)
         self.contents[table.name] = Contents((*self._compacted(table), folder))
