@@ -9,8 +9,11 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import by_id, documents_of, prose
-from tillstar.llm.repeats import remove_repeats
+from tillstar.llm.phrases import Run
+from tillstar.llm.repeats import _in_portions, remove_repeats
 from tillstar.llm.suffixes import longest_matches, suffix_ranks
+from tillstar.llm.texts import slices_of
+from tillstar.llm.workspace import BATCH_BYTES, BATCH_SETTING
 
 
 def by_counting(texts, length):
@@ -76,5 +79,30 @@ def test_exactly_the_bytes_of_repeats_go(spark, length):
     assert found == dict(enumerate(by_counting(texts, length)))
 
 
+def test_texts_reach_python_in_small_batches(spark, configure, monkeypatch):
+    def refusing_large_batches(texts):
+        if texts.nbytes > 2 * BATCH_BYTES:
+            raise MemoryError(f"{texts.nbytes} bytes in one batch")
+        return slices_of(texts)
+
+    monkeypatch.setattr("tillstar.llm.texts.slices_of", refusing_large_batches)
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(BATCH_SETTING, "64m")
+    # Random digits, made up for the test. The first text is repeated, and so is the second id.
+    texts = [Random(seed).randbytes(20_000).hex() for seed in range(150)]
+    rows = [*enumerate([*texts, texts[0]]), (1, ""), (1, None)]
+    removed = remove_repeats(documents_of(spark, rows).coalesce(1))
+    kept = {row.doc_id: row.kept.decode() for row in removed.collect()}
+    assert kept == dict(enumerate(["", *texts[1:], ""]))
+    assert spark.conf.get(BATCH_SETTING) == "64m"
+
+
+def test_the_runs_of_one_long_text_leave_python_in_small_batches():
+    runs = [Run(65 * place, 65, True, place, b"x" * 464) for place in range(10_000)]
+    portions = [*_in_portions((7, run) for run in runs)]
+    assert [row for rows in portions for row in rows] == [(7, *run) for run in runs]
+    assert max(sum(len(row[-1]) for row in rows) for rows in portions) <= BATCH_BYTES
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents_of(spark, [])).isEmpty()

@@ -7,20 +7,25 @@ its ends. Those ends are settled to the byte by comparing the few windows that s
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstar.llm.phrases import Phrasing, Run
 from tillstar.llm.suffixes import longest_matches
 from tillstar.llm.texts import Columns, map_texts
-from tillstar.llm.workspace import workspace
+from tillstar.llm.workspace import BATCH_BYTES, small_batches, workspace
 from tillstar.operators.constraints import repeated_keys
 from tillstar.operators.joins import join_unique
 from tillstar.sources.scratch import stage
 
 SPANS = "spans array<struct<start: long, end: long>>"
+RUNS = "doc_id long, start int, windows int, proven boolean, anchor long, content binary"
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -35,11 +40,23 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    text = F.coalesce(F.max("text"), F.lit("")).cast("binary").alias("text")
-    texts = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(text)
-    spans = _repeated_spans(texts.where(F.length("text") >= min_bytes), Phrasing(min_bytes))
-    ddl = f"doc_id long, n_bytes long, {SPANS}, kept binary"
-    return map_texts(texts.join(spans, "doc_id", "left"), _cut_out, ddl)
+    spark = documents.sparkSession
+    with workspace(spark) as keep, small_batches(spark):
+        texts = _one_text_per_id(documents)
+        spans = _repeated_spans(texts.where(F.length("text") >= min_bytes), Phrasing(min_bytes))
+        ddl = f"doc_id long, n_bytes long, {SPANS}, kept binary"
+        return keep(map_texts(texts.join(spans, "doc_id", "left"), _cut_out, ddl))
+
+
+def _one_text_per_id(documents: DataFrame) -> DataFrame:
+    """Each id's greatest text as bytes. Only the texts of repeated ids are shuffled and sorted."""
+    key = ["doc_id"]
+    texts = documents.where("doc_id IS NOT NULL").select(*key, "text")
+    repeated = stage(repeated_keys(texts, key))
+    if not repeated.isEmpty():
+        single, rivals = (join_unique(texts, repeated, key, how) for how in ("anti", "semi"))
+        texts = single.unionByName(rivals.groupBy(key).agg(F.max("text").alias("text")))
+    return texts.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
 
 
 def _repeated_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -79,19 +96,38 @@ def _matches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
 
 def _runs(texts: DataFrame, matches: DataFrame, phrasing: Phrasing) -> DataFrame:
-    def judge(rows: pa.RecordBatch) -> Columns:
-        ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
-        matched = rows["positions"], rows["shared"]
-        found = [
-            (doc_id, *run)
-            for doc_id, text, positions, shared in zip(ids, texts, *matched)
-            for run in phrasing.runs(text, _numbers(positions), _numbers(shared))
-        ]
-        names = enumerate(("doc_id", *Run._fields))
-        return {name: [run[index] for run in found] for index, name in names}
-
-    ddl = "doc_id long, start int, windows int, proven boolean, anchor long, content binary"
-    return map_texts(texts.join(matches, "doc_id", "left"), judge, ddl)
+    schema = StructType.fromDDL(RUNS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (
+            (doc_id, run)
+            for rows in batches
+            for doc_id, text, positions, shared in zip(
+                rows["doc_id"].to_pylist(), rows["text"], rows["positions"], rows["shared"]
+            )
+            for run in phrasing.runs(text.as_py(), _numbers(positions), _numbers(shared))
+        )
+        for runs in _in_portions(found):
+            yield pa.record_batch([*zip(*runs)], schema=arrow_schema)
+
+    return texts.join(matches, "doc_id", "left").mapInArrow(judge, schema)
+
+
+def _in_portions(found: Iterable[tuple[int, Run]]) -> Iterator[list[tuple]]:
+    """The documents' runs as rows, about ``BATCH_BYTES`` at a time.
+
+    Runs overlap, so those of a repeated text hold several times its bytes.
+    """
+    rows, size = [], 0
+    for doc_id, run in found:
+        rows.append((doc_id, *run))
+        size += 8 * len(run) + len(run.content)
+        if size >= BATCH_BYTES:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
 
 
 def _unique_windows(runs: DataFrame, length: int) -> DataFrame:
