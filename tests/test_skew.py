@@ -90,6 +90,17 @@ def test_a_small_batch_meets_only_its_own_members_of_a_large_dimension(spark, co
     assert "LeftSemi" in result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("room, join", [(1 << 22, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_rows_are_sorted_only_for_versions_too_many_to_hash(spark, rows, monkeypatch, room, join):
+    monkeypatch.setattr("tillstar.operators.sizes.HASHED_BYTES_PER_TASK", room)
+    period = ("DATE'2024-01-01' AS from_date", "DATE'2024-01-31' AS to_date")
+    versions = stage(spark.range(1000).selectExpr("id AS key", "-id AS pk", *period))
+    dated = rows.selectExpr("key", "DATE'2024-01-05' AS day")
+    result = join_as_of(dated, versions, Versioned("key", "pk", ()), "day")
+    assert counted(result.select("key", "version")) == counted(rows.selectExpr("key", "-key"))
+    assert join in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_cached_join_can_be_repeated(spark, rows):
     with joined_often(rows, ["key"]) as join:
         for step in (1, 5):

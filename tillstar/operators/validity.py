@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_before, distinct_days, validity_clipped_to
 from tillstar.functions.records import is_placeholder
 from tillstar.operators.joins import join_unique
-from tillstar.operators.sizes import fits_broadcast
+from tillstar.operators.sizes import fits_broadcast, fits_hash_join
 from tillstar.schema import UNKNOWN, UNRESOLVED_KEY, Versioned
 
 # A date as a number that is positive in any year.
@@ -37,6 +37,7 @@ def join_as_of(
     Of several, the last issued is taken. An uncovered row gets nulls, or is left out if ``how`` is
     ``inner``. Callers who know the ``days`` that the rows lie on save a pass over them. Only
     versions valid on those days are shuffled and, for a small batch, only those of its members.
+    The rows are sorted only if the versions are too many for a hash table in each task.
     """
     stored = versions.select(dimension.key, dimension.surrogate, "from_date", "to_date")
     needed = distinct_days(rows, at) if days is None else days
@@ -46,6 +47,8 @@ def join_as_of(
         clipped = clipped.join(F.broadcast(members.distinct()), dimension.key, "semi")
     # There are fewer than two periods per version, and per member fewer than two per needed day.
     periods = _periods(_turns(clipped, dimension, F.col(dimension.surrogate)), dimension)
+    if fits_hash_join(stored) and not fits_broadcast(stored):
+        periods = periods.hint("shuffle_hash")
     return join_periods(rows, periods, dimension, at, how, keys_like=keys_like, sized_like=stored)
 
 
