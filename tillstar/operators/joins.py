@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from heapq import nlargest
 from itertools import chain, pairwise
@@ -81,17 +81,7 @@ def in_id_ranges(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     The widest gaps between the ids are left out, so a few old ids don't cost all that lies between.
     """
-    leading = F.expr(f"length(bin({column}))"), F.expr(f"left(bin({column}), {RANGE_BITS})")
-    ids = gathered_if_tiny(wanted.select(column))
-    clusters = ids.groupBy(*leading).agg(F.array(F.min(column), F.max(column)).alias("ends"))
-    found = sorted(row.ends for row in clusters.where("ends[0] IS NOT NULL").collect())
-    if not found:
-        return rows.where("false")
-    gaps = ((before[1], after[0]) for before, after in pairwise(found))
-    widest = sorted(nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    ends = [found[0][0], *chain.from_iterable(widest), found[-1][1]]
-    ranges = (f"{column} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
-    return rows.where(" OR ".join(ranges))
+    return rows.where(_in_ranges(column, _id_ranges(wanted, column)))
 
 
 def in_id_blocks(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -102,7 +92,11 @@ def in_id_blocks(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """
     block = F.shiftright(column, BLOCK_BITS)
     blocks = stage(wanted.select(block.alias(BLOCK)).distinct())
-    ranged = in_id_ranges(rows, wanted, column)
+    ranges = (
+        (low << BLOCK_BITS, ((high + 1) << BLOCK_BITS) - 1)
+        for low, high in _id_ranges(blocks, BLOCK)
+    )
+    ranged = rows.where(_in_ranges(column, ranges))
     return ranged.join(blocks, block == F.col(BLOCK), "semi") if fits_broadcast(blocks) else ranged
 
 
@@ -119,6 +113,23 @@ def rows_with_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFra
     return join_unique(narrow(history, ids, column), ids, [column], "semi")
 
 
+def _id_ranges(wanted: DataFrame, column: str) -> list[tuple[int, int]]:
+    leading = F.expr(f"length(bin({column}))"), F.expr(f"left(bin({column}), {RANGE_BITS})")
+    ids = gathered_if_tiny(wanted.select(column))
+    clusters = ids.groupBy(*leading).agg(F.array(F.min(column), F.max(column)).alias("ends"))
+    found = sorted(row.ends for row in clusters.where("ends[0] IS NOT NULL").collect())
+    if not found:
+        return []
+    gaps = ((before[1], after[0]) for before, after in pairwise(found))
+    widest = sorted(nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [found[0][0], *chain.from_iterable(widest), found[-1][1]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def _in_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> str:
+    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high in ranges) or "false"
+
+
 def _join(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str, matching: Column | None
 ) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_before, distinct_days, validity_clipped_to
 from tillstar.functions.records import is_placeholder
 from tillstar.operators.joins import join_unique
-from tillstar.operators.sizes import fits_broadcast, fits_hash_join
+from tillstar.operators.sizes import fits_broadcast, fits_hash_join, is_tiny
 from tillstar.schema import UNKNOWN, UNRESOLVED_KEY, Versioned
+from tillstar.sources.scratch import stage
 
 # A date as a number that is positive in any year.
 DAY_NUMBER = "(unix_date({}) + 8388608)"
@@ -41,12 +42,12 @@ def join_as_of(
     """
     stored = versions.select(dimension.key, dimension.surrogate, "from_date", "to_date")
     needed = distinct_days(rows, at) if days is None else days
-    clipped = stored.withColumns(validity_clipped_to(needed))
     members = (rows if keys_like is None else keys_like).select(dimension.key)
+    sought = stored
     if fits_broadcast(members) and not fits_broadcast(stored):
-        clipped = clipped.join(F.broadcast(members.distinct()), dimension.key, "semi")
+        sought = stored.join(F.broadcast(members.distinct()), dimension.key, "semi")
     # There are fewer than two periods per version, and per member fewer than two per needed day.
-    periods = _periods(_turns(clipped, dimension, F.col(dimension.surrogate)), dimension)
+    periods = (_sweep_all if is_tiny(stored) else _sweep_overlapping)(sought, dimension, needed)
     if fits_hash_join(stored) and not fits_broadcast(stored):
         periods = periods.hint("shuffle_hash")
     return join_periods(rows, periods, dimension, at, how, keys_like=keys_like, sized_like=stored)
@@ -80,11 +81,15 @@ def placeholders_for(
 
     It lasts from the first to the last of these rows, so it overlaps no other version, and has
     their ``row_count``. A day lies in a gap if it is beyond the reach of the versions that have
-    begun by then, and the days of one gap agree on that reach.
+    begun by then, and the days of one gap agree on that reach. Few rows meet only the versions of
+    their own members.
     """
     starts = versions.where("from_date <= to_date").selectExpr(
         dimension.key, f"from_date AS {at}", "to_date AS reach"
     )
+    members = rows.select(dimension.key)
+    if not is_tiny(starts) and fits_broadcast(members):
+        starts = starts.join(F.broadcast(members.distinct()), dimension.key, "semi")
     return (
         rows.select(dimension.key, at)
         .dropna()
@@ -126,6 +131,45 @@ def flatten_timeline(versions: DataFrame, dimension: Versioned) -> DataFrame:
     )
 
 
+def _sweep_all(versions: DataFrame, dimension: Versioned, days: Collection[date]) -> DataFrame:
+    """Disjoint periods that hold some of the days, with their ``matches`` and last ``version``."""
+    clipped = versions.withColumns(validity_clipped_to(days))
+    return _periods(_turns(clipped, dimension, F.col(dimension.surrogate)), dimension)
+
+
+def _sweep_overlapping(
+    versions: DataFrame, dimension: Versioned, days: Collection[date]
+) -> DataFrame:
+    """The periods of ``_sweep_all``. A member without overlaps has its versions as periods."""
+    key = [dimension.key]
+    periods = (
+        versions.withColumns(validity_clipped_to(days))
+        .where("from_date <= to_date")
+        .selectExpr(
+            *key, "from_date", "to_date", "1L AS matches", f"{dimension.surrogate} AS version"
+        )
+    )
+    overlapping = stage(_overlapping_members(versions, dimension))
+    if overlapping.isEmpty():
+        return periods
+    swept = _sweep_all(join_unique(versions, overlapping, key, "semi"), dimension, days)
+    return join_unique(periods, overlapping, key, "anti").unionByName(swept)
+
+
+def _overlapping_members(versions: DataFrame, dimension: Versioned) -> DataFrame:
+    """The members of which two versions begin together, or one reaches the next one's start."""
+    next_start = F.lead("from_date").over(Window.partitionBy(dimension.key).orderBy("from_date"))
+    return (
+        versions.where("from_date <= to_date")
+        .groupBy(dimension.key, "from_date")
+        .agg(F.count("*").alias("begun"), F.max("to_date").alias("reach"))
+        .withColumn("next_start", next_start)
+        .where("begun > 1 OR next_start <= reach")
+        .select(dimension.key)
+        .distinct()
+    )
+
+
 def _turns(versions: DataFrame, dimension: Versioned, precedence: Column) -> DataFrame:
     """Each ``turn``, a day on which a member's version begins or has just ended.
 

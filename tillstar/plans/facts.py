@@ -19,7 +19,7 @@ from tillstar.functions.dates import days_between, on_days
 from tillstar.operators.joins import in_id_blocks, join_unique, rows_with_ids
 from tillstar.operators.keys import with_lookup_keys, with_merchant_key
 from tillstar.operators.latest import latest_payments
-from tillstar.operators.sizes import fits_broadcast, gathered_if_tiny
+from tillstar.operators.sizes import fits_broadcast, gathered_if_tiny, is_tiny
 from tillstar.operators.validity import join_periods
 from tillstar.plans.dimensions import NamesAdded, add_placeholders, extend_lookups
 from tillstar.plans.quarantine import quarantine_incomplete
@@ -166,6 +166,8 @@ def cover_gaps(draft: Draft, payments: DataFrame, run_time: datetime) -> tuple[D
     Returns all the payments, and the placeholders' keys. Only those that lacked one are joined.
     """
     uncovered = payments.where("merchant_fk IS NULL").drop("merchant_fk")
+    if not is_tiny(payments):
+        uncovered = stage(uncovered)
     added = add_placeholders(draft, uncovered, run_time)
     if not added.numbers:
         return payments, added.numbers
