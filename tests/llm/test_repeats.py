@@ -10,12 +10,19 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import by_id, documents_of, prose
-from tillstar.llm.phrases import Run
+from tillstar.llm.phrases import Phrasing, Run
 from tillstar.llm.queries import repeats_removed
-from tillstar.llm.repeats import _in_portions, remove_repeats
+from tillstar.llm.repeats import (
+    RUNS,
+    _in_portions,
+    _single_windows,
+    _unique_windows,
+    remove_repeats,
+)
 from tillstar.llm.suffixes import longest_matches, suffix_ranks
 from tillstar.llm.texts import slices_of
 from tillstar.llm.workspace import BATCH_BYTES, BATCH_SETTING
+from tillstar.operators.skew import hot_key_pieces
 
 
 def by_counting(texts, length):
@@ -81,6 +88,61 @@ def test_exactly_the_bytes_of_repeats_go(spark, length):
     assert found == dict(enumerate(by_counting(texts, length)))
 
 
+def test_copies_are_sorted_once_and_their_proven_runs_read_once_at_most(spark, monkeypatch):
+    suffixes, compared = [], []
+
+    def counting_suffixes(strings, *settings):
+        suffixes.append(strings.count())
+        return suffix_ranks(strings, *settings)
+
+    def noting_runs(runs, length):
+        compared.extend(runs.collect())
+        return _unique_windows(runs, length)
+
+    monkeypatch.setattr("tillstar.llm.suffixes.suffix_ranks", counting_suffixes)
+    monkeypatch.setattr("tillstar.llm.repeats._unique_windows", noting_runs)
+    passage = prose(Random(3), 2_000)
+    texts = [f"{mark}{passage}{mark}" for mark in "ABCDEFGHIJ"]
+    found = by_id(remove_repeats(documents_of(spark, enumerate(texts))), "n_bytes", "spans", "kept")
+    assert found == dict(enumerate(by_counting(texts, 400)))
+    assert suffixes[0] == len(Phrasing(400).cuts(passage.encode())) - 1
+    proven = [run for run in compared if run.proven]
+    assert len({run.content for run in proven}) == len(proven) > 0
+    assert {run.anchor for run in proven} <= {run.anchor for run in compared if not run.proven}
+
+
+def test_the_ends_of_a_very_common_passage_are_exact(spark, as_if_large, monkeypatch):
+    crowded = []
+
+    def noting_hot_anchors(runs, length):
+        crowded.append(hot_key_pieces(runs, ["anchor"]) is not None)
+        return _unique_windows(runs, length)
+
+    monkeypatch.setattr("tillstar.llm.repeats._unique_windows", noting_hot_anchors)
+    monkeypatch.setattr("tillstar.llm.suffixes.BLOCK_RANKS", 2)
+    random = Random(4)
+    passage = prose(random, 70)
+    texts = [f"{prose(random, 2)} {passage} {prose(random, 8)}" for _ in range(4_000)]
+    found = by_id(remove_repeats(documents_of(spark, enumerate(texts))), "n_bytes", "spans", "kept")
+    assert found == dict(enumerate(by_counting(texts, 400)))
+    assert crowded == [True]
+
+
+def test_runs_that_compress_well_still_spread_over_all_tasks(spark, configure, monkeypatch):
+    tasks = []
+
+    def counting_tasks(runs, length):
+        tasks.append(len({*runs.selectExpr("spark_partition_id()").collect()}))
+        return _single_windows(runs, length)
+
+    monkeypatch.setattr("tillstar.llm.repeats._single_windows", counting_tasks)
+    configure("spark.sql.shuffle.partitions", 4)
+    rows = [(doc, 0, 4, False, doc % 2 * doc, bytes([doc]) + b"\xff" * 402) for doc in range(200)]
+    alone = _unique_windows(spark.createDataFrame(rows, RUNS), 400)
+    assert by_id(alone, "alone") == dict.fromkeys(range(200), [0])
+    assert tasks == [4, 4]
+
+
 def test_texts_reach_python_in_small_batches(spark, configure, monkeypatch):
     def refusing_large_batches(texts):
         if texts.nbytes > 2 * BATCH_BYTES:

@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstar.llm.phrases import Phrasing, Run
-from tillstar.llm.suffixes import longest_matches
-from tillstar.llm.texts import Columns, map_texts
+from tillstar.llm.phrases import Phrases, Phrasing, Run, symbols_of
+from tillstar.llm.suffixes import matches_by_document
+from tillstar.llm.texts import Columns, bounds_of, lists_of, map_texts
 from tillstar.llm.workspace import BATCH_BYTES, small_batches, workspace
 from tillstar.operators.constraints import repeated_keys
 from tillstar.operators.joins import join_unique
+from tillstar.operators.skew import hot_key_pieces
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 
 SPANS = "spans array<struct<start: long, end: long>>"
+PARSED = "doc_id long, n_bytes int, cuts array<int>, symbols array<long>"
+OUTLINES = "array<struct<start: int, windows: int, proven: boolean, anchor: long, digest: long>>"
 RUNS = "doc_id long, start int, windows int, proven boolean, anchor long, content binary"
 
 
@@ -60,58 +64,90 @@ def _one_text_per_id(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    with workspace(texts.sparkSession) as keep:
-        runs = stage(_runs(texts, _matches(texts, phrasing), phrasing))
-        bounds = F.flatten(F.collect_list(F.array("start", "windows"))).alias("runs")
-        alone = stage(_unique_windows(runs, phrasing.length))
-
-        def join_up(rows: pa.Array) -> pa.Array:
-            each = zip(rows.field("runs"), rows.field("alone"))
-            spans = [_spans(*map(_numbers, lists), phrasing.length) for lists in each]
-            return pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+    def join_up(rows: pa.Array) -> pa.Array:
+        spans = [_spans(*map(_numbers, lists), phrasing.length) for lists in zip(*rows.flatten())]
+        return pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
 
-        spans = F.arrow_udf(join_up, SPANS.removeprefix("spans "))(F.struct("runs", "alone"))
-        listed = runs.groupBy("doc_id").agg(bounds).join(alone, "doc_id", "left")
-        return keep(listed.select("doc_id", spans.alias("spans")))
+    with workspace(texts.sparkSession) as keep:
+        outlines = _outlines(texts, phrasing)
+        alone = _unique_windows(_runs_to_compare(texts, outlines, phrasing.length), phrasing.length)
+        lists = F.struct("runs.start", "runs.windows", "alone")
+        spans = F.arrow_udf(join_up, SPANS.removeprefix("spans "))(lists)
+        return keep(outlines.join(alone, "doc_id", "left").select("doc_id", spans.alias("spans")))
 
 
-def _matches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Per document, the ``positions`` of its repeated phrases and how many are ``shared`` there."""
+def _outlines(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """The documents that may hold repeats, with their ``runs`` as far as the phrases tell."""
 
     def parse(rows: pa.RecordBatch) -> Columns:
-        return {"symbols": [*map(phrasing.symbols, rows["text"].to_pylist())]}
-
-    with workspace(texts.sparkSession) as keep:
-        with workspace(texts.sparkSession) as keep_strings:
-            parsed = stage(map_texts(texts, parse, "doc_id long, symbols array<long>"))
-            phrases = parsed.select("doc_id", F.posexplode("symbols").alias("position", "symbol"))
-            repeated = stage(repeated_keys(phrases, ["symbol"]))
-            strings = keep_strings(join_unique(phrases, repeated, ["symbol"], "semi"))
-        return keep(
-            longest_matches(strings, phrasing.depth)
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("position", "shared")).alias("matches"))
-            .selectExpr("doc_id", "matches.position AS positions", "matches.shared")
-        )
+        each = rows["text"].to_pylist()
+        cuts = [phrasing.cuts(text).astype(np.int32) for text in each]
+        symbols = [*map(symbols_of, each, cuts)]
+        return {"n_bytes": [*map(len, each)], "cuts": cuts, "symbols": symbols}
 
+    def judge(rows: pa.Array) -> pa.Array:
+        counts, runs = phrasing.runs(_end_to_end(*rows.flatten()))
+        return lists_of(pa.record_batch(runs).to_struct_array(), counts)
 
-def _runs(texts: DataFrame, matches: DataFrame, phrasing: Phrasing) -> DataFrame:
+    with workspace(texts.sparkSession) as keep:
+        parsed = stage(map_texts(texts, parse, PARSED))
+        phrases = parsed.select("doc_id", F.posexplode("symbols").alias("position", "symbol"))
+        repeated = stage(repeated_keys(phrases, ["symbol"]))
+        strings = join_unique(phrases, repeated, ["symbol"], "semi")
+        matched = parsed.join(matches_by_document(strings, phrasing.depth), "doc_id", "left")
+        lists = F.struct("n_bytes", "cuts", "symbols", "positions", "shared")
+        runs = F.arrow_udf(judge, OUTLINES)(lists)
+        return keep(matched.select("doc_id", runs.alias("runs"))).where("size(runs.start) > 0")
+
+
+def _end_to_end(
+    sizes: pa.Array, cuts: pa.Array, symbols: pa.Array, positions: pa.Array, shared: pa.Array
+) -> Phrases:
+    """The phrases of several texts, from each one's size and lists."""
+    bounds, counts = bounds_of(sizes.to_numpy()), cuts.value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(counts)), counts)
+    symbol_at, shared_at = np.zeros((2, len(owners)), np.int64)
+    symbol_at[np.flatnonzero(owners[:-1] == owners[1:])] = symbols.flatten().to_numpy()
+    earlier = np.repeat(bounds_of(counts)[:-1], positions.value_lengths().fill_null(0).to_numpy())
+    shared_at[earlier + positions.flatten().to_numpy()] = shared.flatten().to_numpy()
+    return Phrases(bounds, bounds[owners] + cuts.flatten().to_numpy(), symbol_at, shared_at)
+
+
+def _runs_to_compare(texts: DataFrame, outlines: DataFrame, length: int) -> DataFrame:
+    """The runs in doubt, with their content.
+
+    The other occurrence of such a window may be a proven one, so those of the same anchor come
+    along, one of each digest.
+    """
     schema = StructType.fromDDL(RUNS)
     arrow_schema = to_arrow_schema(schema)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
-            (doc_id, run)
+            (row["doc_id"], _read_run(row["text"], length, **run))
             for rows in batches
-            for doc_id, text, positions, shared in zip(
-                rows["doc_id"].to_pylist(), rows["text"], rows["positions"], rows["shared"]
-            )
-            for run in phrasing.runs(text.as_py(), _numbers(positions), _numbers(shared))
+            for row in rows.to_pylist()
+            for run in row["runs"]
         )
         for runs in _in_portions(found):
             yield pa.record_batch([*zip(*runs)], schema=arrow_schema)
 
-    return texts.join(matches, "doc_id", "left").mapInArrow(judge, schema)
+    with workspace(texts.sparkSession) as keep:
+        runs = outlines.select("doc_id", F.inline("runs"))
+        doubtful = runs.where("NOT proven")
+        anchors = stage(doubtful.select("anchor").distinct())
+        witnesses = (
+            join_unique(runs.where("proven"), anchors, ["anchor"], "semi")
+            .groupBy("anchor", "digest", "windows", "proven")
+            .agg(F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"))
+        )
+        listed = F.collect_list(F.struct("start", "windows", "proven", "anchor")).alias("runs")
+        wanted = doubtful.unionByName(witnesses).groupBy("doc_id").agg(listed)
+        return keep(texts.join(wanted, "doc_id").mapInArrow(read, schema))
+
+
+def _read_run(text: bytes, length: int, start: int, windows: int, proven: bool, anchor: int) -> Run:
+    return Run(start, windows, proven, anchor, text[start : start + windows + length - 1])
 
 
 def _in_portions(found: Iterable[tuple[int, Run]]) -> Iterator[list[tuple]]:
@@ -133,17 +169,34 @@ def _in_portions(found: Iterable[tuple[int, Run]]) -> Iterator[list[tuple]]:
 def _unique_windows(runs: DataFrame, length: int) -> DataFrame:
     """Per document, the starts of the windows in doubt that turn out to stand ``alone``.
 
-    The other occurrence of such a window may be a proven one, so those of the same anchor are
-    compared too, each content once.
+    The runs of an anchor meet in one task, so their windows are compared without being shuffled.
+    Only where that task would be crowded, or there is no anchor, do the windows travel one by one.
     """
-    doubtful = runs.where("NOT proven").drop("proven")
-    anchors = stage(doubtful.select("anchor").distinct())
-    proven = runs.where("proven").select("anchor", "windows", "content")
-    witnesses = stage(join_unique(proven, anchors, ["anchor"], "semi").distinct())
+    pieces = hot_key_pieces(runs, ["anchor"])
+    crowded = (F.col("anchor") == 0) | (F.lit(False) if pieces is None else pieces > 1)
+    # Runs are tiny beside their windows, so unless the tasks' number is fixed, Spark merges them.
+    tasks = shuffle_partitions(runs.sparkSession)
+    together = _distinct_runs(runs.where(~crowded).repartition(tasks, "anchor"))
+    spread = _distinct_runs(runs.where(crowded)).repartition(tasks, "content")
     return (
-        doubtful.unionByName(witnesses, allowMissingColumns=True)
-        .hint("rebalance")
-        .selectExpr("*", "explode(sequence(0, windows - 1)) AS shift")
+        _single_windows(together, length)
+        .unionByName(_single_windows(spread, length))
+        .groupBy("doc_id")
+        .agg(F.collect_list("start").alias("alone"))
+    )
+
+
+def _distinct_runs(runs: DataFrame) -> DataFrame:
+    """Each content once. It has no ``doc_id`` if it is a repeat for sure: proven, or seen twice."""
+    return runs.groupBy("anchor", "windows", "content").agg(
+        F.expr("if(count(*) > 1 OR any(proven), NULL, max(doc_id)) AS doc_id"),
+        F.max("start").alias("start"),
+    )
+
+
+def _single_windows(runs: DataFrame, length: int) -> DataFrame:
+    return (
+        runs.selectExpr("*", "explode(sequence(0, windows - 1)) AS shift")
         .groupBy("anchor", F.expr(f"xxhash64(substr(content, shift + 1, {length}))"))
         .agg(
             F.count("*").alias("occurrences"),
@@ -151,8 +204,7 @@ def _unique_windows(runs: DataFrame, length: int) -> DataFrame:
             F.max(F.expr("start + shift")).alias("start"),
         )
         .where("occurrences = 1 AND doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("alone"))
+        .select("doc_id", "start")
     )
 
 
@@ -160,13 +212,17 @@ def _numbers(listed: pa.ListScalar) -> np.ndarray:
     return listed.values.to_numpy() if listed.is_valid else np.empty(0, np.int64)
 
 
-def _spans(runs: np.ndarray, alone: np.ndarray, length: int) -> list[tuple[int, int]]:
+def _spans(
+    firsts: np.ndarray, counts: np.ndarray, alone: np.ndarray, length: int
+) -> list[tuple[int, int]]:
     """What the windows of the runs cover, but for those that stand alone."""
-    firsts, counts = runs[::2], runs[1::2]
-    starts = np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    starts = np.sort(starts[~np.isin(starts, alone)])
-    begins = np.diff(starts, prepend=-length - 1) > length
-    return list(zip(starts[begins].tolist(), (starts[np.roll(begins, -1)] + length).tolist()))
+    starts = np.sort(np.concatenate((firsts, alone + 1)))
+    stops = np.sort(np.concatenate((firsts + counts, alone)))
+    filled = starts < stops
+    starts, ends = starts[filled], stops[filled] + (length - 1)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return list(zip(starts[apart[:-1]].tolist(), ends[apart[1:]].tolist()))
 
 
 def _cut_out(rows: pa.RecordBatch) -> Columns:

@@ -18,6 +18,8 @@ from tillstar.sources.scratch import stage
 SUFFIX = ["doc_id", "position"]
 TRIPLE = ["symbol", "second", "third"]
 END = -(1 << 63)
+# Sorted suffixes meet their neighbours in blocks of so many ranks.
+BLOCK_RANKS = 256
 
 
 def suffix_ranks(strings: DataFrame, depth: int, stride: int = 1) -> DataFrame:
@@ -29,7 +31,7 @@ def suffix_ranks(strings: DataFrame, depth: int, stride: int = 1) -> DataFrame:
     """
     with workspace(strings.sparkSession) as keep:
         triples = stage(
-            strings.select(
+            _in_lanes(strings, stride).select(
                 *SUFFIX,
                 "symbol",
                 F.coalesce(_ahead("symbol", 1, stride), F.lit(END)).alias("second"),
@@ -49,32 +51,74 @@ def longest_matches(strings: DataFrame, depth: int) -> DataFrame:
     """Per suffix of staged strings, the most symbols up to ``depth`` that any other has ``shared``.
 
     That other is one of its two neighbours in sorted order, so only adjacent prefixes are compared.
+    The first and last of a block of ranks are lent to the blocks beside it as neighbours.
     """
-    along = Window.partitionBy("doc_id").orderBy("position")
-    string = F.col("position") - F.row_number().over(along)
-    onward = Window.partitionBy("doc_id", "string").orderBy("position").rowsBetween(0, depth - 1)
-    prefixes = strings.withColumn("string", string).select(
-        *SUFFIX, F.collect_list("symbol").over(onward).alias("prefix")
-    )
-    ranked = stage(prefixes.join(suffix_ranks(strings, depth), SUFFIX))
-    ones = ranked.select("rank", F.struct(SUFFIX).alias("one"), "prefix")
-    others = ones.selectExpr("rank + 1 AS rank", "one AS other", "prefix AS other_prefix")
-    agree = F.zip_with("prefix", "other_prefix", lambda one, other: one.eqNullSafe(other))
-    shared = F.array_position(F.array_append(agree, False), False) - 1
+    prefix = F.array("symbol", *(_ahead("symbol", steps, 1) for steps in range(1, depth)))
+    blocks = f"explode(sequence((rank - 1) div {BLOCK_RANKS}, (rank + 1) div {BLOCK_RANKS}))"
+    in_order = Window.partitionBy("block").orderBy("rank")
+    differ = (f"WHEN (prefix[{at}] = other[{at}]) IS NOT TRUE THEN {at}" for at in range(depth))
     return (
-        ones.join(others, "rank")
-        .select("one", "other", shared.alias("shared"))
-        .select(F.inline(F.array("one", "other")), "shared")
-        .groupBy(SUFFIX)
-        .agg(F.max("shared").alias("shared"))
+        _in_lanes(strings, 1)
+        .select(*strings.columns, prefix.alias("prefix"))
+        .join(suffix_ranks(strings, depth), SUFFIX)
+        .withColumn("block", F.expr(blocks))
+        .withColumn("other", F.lag("prefix").over(in_order))
+        .withColumn("common", F.expr(f"CASE {' '.join(differ)} ELSE {depth} END"))
+        .withColumn("shared", F.greatest("common", F.lead("common").over(in_order)))
+        .where(f"block = rank div {BLOCK_RANKS}")
+        .select(*strings.columns, "shared")
     )
 
 
+def matches_by_document(strings: DataFrame, depth: int) -> DataFrame:
+    """``longest_matches`` as each document's lists of ``positions`` and what is ``shared`` there.
+
+    Equal strings are sorted once for all their copies, whose suffixes match to the very end.
+    """
+    along = Window.partitionBy("doc_id").orderBy("position")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "symbol")))
+    with workspace(strings.sparkSession) as keep:
+        whole = stage(
+            strings.withColumn("string", F.col("position") - F.row_number().over(along))
+            .groupBy("doc_id", "string")
+            .agg(F.min("position").alias("first"), in_order["symbol"].alias("symbols"))
+            .selectExpr("doc_id", "first", "symbols", "xxhash64(symbols) AS digest")
+        )
+        distinct = stage(
+            whole.groupBy("digest", "symbols")
+            .agg(F.expr("if(count(*) > 1, size(symbols), 0) AS copied"))
+            .selectExpr("digest AS doc_id", "copied", "posexplode(symbols) AS (position, symbol)")
+        )
+        shared = F.expr(f"greatest(shared, least(copied - position, {depth})) AS shared")
+        found = stage(
+            longest_matches(distinct, depth)
+            .groupBy(F.col("doc_id").alias("digest"))
+            .agg(F.sort_array(F.collect_list(F.struct("position", shared))).alias("matches"))
+            .select("digest", "matches.shared")
+        )
+        positions = F.expr("sequence(first, first + size(shared) - 1) AS positions")
+        return keep(
+            join_unique(whole.drop("symbols"), found, ["digest"], "inner")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct(positions, "shared")).alias("strings"))
+            .selectExpr(
+                "doc_id",
+                "flatten(strings.positions) AS positions",
+                "flatten(strings.shared) AS shared",
+            )
+        )
+
+
 def _ahead(column: str, steps: int, stride: int) -> Column:
     """The value so many symbols further on, or null beyond the end of the string."""
-    along = Window.partitionBy("doc_id").orderBy(F.col("position") % stride, "position")
-    there = F.lead(F.struct("position", column), steps).over(along)
-    return F.when(there["position"] == F.col("position") + steps * stride, there[column])
+    along = Window.partitionBy("doc_id").orderBy("lane", "position")
+    position, value = (F.lead(name, steps).over(along) for name in ("position", column))
+    return F.when(position == F.col("position") + steps * stride, value)
+
+
+def _in_lanes(strings: DataFrame, stride: int) -> DataFrame:
+    """Add the ``lane`` that ``_ahead`` follows. As a column, it lets all steps share one sort."""
+    return strings.withColumn("lane", F.col("position") % stride)
 
 
 def _merged(suffixes: DataFrame, stride: int) -> DataFrame:
@@ -84,7 +128,8 @@ def _merged(suffixes: DataFrame, stride: int) -> DataFrame:
     phase 0 is sorted among each of the two, and goes after the highest rank that precedes it.
     """
     keyed = stage(
-        suffixes.withColumns({f"rank_{steps}": _ahead("rank", steps, stride) for steps in (1, 2)})
+        _in_lanes(suffixes, stride)
+        .withColumns({f"rank_{steps}": _ahead("rank", steps, stride) for steps in (1, 2)})
         .selectExpr("*", "explode(if(phase = 0, array(1, 2), array(phase))) AS steps")
         .selectExpr(
             *(*SUFFIX, "rank", "steps", "symbol"),
