@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.llm.passages import shared_passages
 from tillstar.llm.phrases import Phrases, Phrasing, Run, symbols_of
 from tillstar.llm.suffixes import matches_by_document
 from tillstar.llm.texts import Columns, bounds_of, lists_of, map_texts
@@ -27,29 +28,43 @@ from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 
 SPANS = "spans array<struct<start: long, end: long>>"
+PASSAGES = "passages array<struct<start: long, end: long>>"
 PARSED = "doc_id long, n_bytes int, cuts array<int>, symbols array<long>"
 OUTLINES = "array<struct<start: int, windows: int, proven: boolean, anchor: long, digest: long>>"
 RUNS = "doc_id long, start int, windows int, proven boolean, anchor long, content binary"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Per ``doc_id`` its ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, be it in the
     same document or overlapping. All its occurrences go, and no string crosses documents. Spans are
     maximal, in bytes of UTF-8 with the end excluded, and may cut a character in two.
 
+    A quotation escapes that rule if its words are short or its lines are wrapped anew. With
+    ``passage_words``, a last column has the ``passages`` of at least so many words that another
+    document has too, as spans of the input. They are reported, and do not change what is removed.
+
     A null text is empty. Rows of one ``doc_id`` are one document, with the greatest of their texts.
     Rows without an id and other columns are ignored, and no documents give no rows.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage has at least one word")
     spark = documents.sparkSession
     with workspace(spark) as keep, small_batches(spark):
         texts = _one_text_per_id(documents)
         spans = _repeated_spans(texts.where(F.length("text") >= min_bytes), Phrasing(min_bytes))
         ddl = f"doc_id long, n_bytes long, {SPANS}, kept binary"
-        return keep(map_texts(texts.join(spans, "doc_id", "left"), _cut_out, ddl))
+        marked = texts.join(spans, "doc_id", "left")
+        if passage_words:
+            marked = marked.join(shared_passages(texts, passage_words), "doc_id", "left")
+            marked = marked.withColumn("passages", F.coalesce("passages", F.array()))
+            ddl = f"{ddl}, {PASSAGES}"
+        return keep(map_texts(marked, _cut_out, ddl))
 
 
 def _one_text_per_id(documents: DataFrame) -> DataFrame:
